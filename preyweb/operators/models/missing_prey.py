@@ -73,7 +73,8 @@ def _fit(diets: DataFrame, n_slots: int) -> np.ndarray:
     rows, columns, counts = (column.to_numpy() for column in cells.toArrow().columns)
     gram = _RIDGE * np.eye(n_slots)
     gram[rows, columns] += counts
-    precision = np.linalg.inv(gram)
+    # `inv` can deadlock in OpenBLAS once the process has forked, as it does to launch Spark.
+    precision = np.linalg.pinv(gram, hermitian=True)
     return np.eye(n_slots) - precision / precision.diagonal()
 
 
