@@ -4,26 +4,28 @@ Bit `i` stands for the `i`-th category. One long travels through joins in place
 category, and `bit_or` unites the categories of a whole diet before the shuffle.
 """
 
-import json
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from preyweb.functions.lineage import has_token_sql
 from preyweb.functions.text import quoted
 from preyweb.rules import Category
 
 MAX_CATEGORIES = 63
 
 
-def category_mask(tokens: Column | str, categories: Sequence[Category]) -> Column:
-    """The categories that some token of a lineage admits and none bars; 0 without a lineage."""
+def category_mask(fenced: str, categories: Sequence[Category]) -> Column:
+    """The categories that some token of a `fenced_path` admits and none bars; 0 for null."""
     if len(categories) > MAX_CATEGORIES:
         raise ValueError(f"a mask holds {MAX_CATEGORIES} categories; put more in a rule table")
-    admitted = _bits_naming(tokens, (category.admitted_by for category in categories))
-    barred = _bits_naming(tokens, (category.excludes for category in categories))
-    return F.coalesce(admitted.bitwiseAND(F.bitwise_not(barred)), F.lit(0))
+    bits = (
+        f"IF({_has_any(fenced, category.admitted_by)}"
+        f" AND NOT {_has_any(fenced, category.excludes)}, {1 << bit}L, 0L)"
+        for bit, category in enumerate(categories)
+    )
+    return F.expr(" | ".join(["0L", *bits]))
 
 
 def flag_columns(mask: str, categories: Sequence[Category]) -> list[Column]:
@@ -45,15 +47,5 @@ def each_category(categories: Sequence[Category]) -> Column:
     return F.posexplode(F.lit([category.name for category in categories])).alias("bit", "category")
 
 
-def _bits_naming(tokens: Column | str, name_lists: Iterable[Sequence[str]]) -> Column:
-    """A mask with bit `i` set if the `i`-th list holds one of the tokens."""
-    bits: dict[str, int] = defaultdict(int)
-    for bit, names in enumerate(name_lists):
-        for name in names:
-            bits[name] |= 1 << bit
-    lookup = F.from_json(F.lit(json.dumps(bits)), "map<string, bigint>")
-    return F.aggregate(
-        tokens,
-        F.expr("0L"),
-        lambda mask, token: mask.bitwiseOR(F.coalesce(F.try_element_at(lookup, token), F.lit(0))),
-    )
+def _has_any(fenced: str, names: Sequence[str]) -> str:
+    return "(" + " OR ".join([has_token_sql(fenced, name) for name in names] or ["false"]) + ")"

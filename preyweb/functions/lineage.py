@@ -1,26 +1,44 @@
-"""Expressions on lineages, which list a taxon's ancestors from the top down, joined by `|`."""
+"""Expressions on lineages, which list a taxon's ancestors from the top down, joined by `|`.
+
+Tokens are trimmed of the space and of all control characters below it. No-break spaces are part
+of a name.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The space and all control characters below it. No-break spaces are part of a name.
+from preyweb.functions.text import literal, quoted
+
 _PADDING = "".join(chr(code) for code in range(0x21))
+_PADDED_SEPARATOR = r"[\x00-\x20]*+\|[\x00-\x20]*+"
 
 
-def split_path(path: Column | str) -> Column:
-    """A lineage's tokens, still padded. Cheaper than `path_tokens` where few of them are read."""
+def split_path(path: str) -> Column:
+    """A lineage's tokens, still padded. Empty ones stay, so that parallel lineages line up."""
     return F.split(path, r"\|")
 
 
-def path_tokens(path: Column | str) -> Column:
-    """A lineage's trimmed tokens. Empty ones stay, so that parallel lineages line up."""
-    return F.transform(split_path(path), _trimmed)
+def trimmed(token: Column | str) -> Column:
+    return F.btrim(token, F.lit(_PADDING))
 
 
-def token_at(tokens: Column | str, place: Column) -> Column:
-    """The trimmed token at `place`, counted from 1; null if it is empty or there is none."""
-    return F.nullif(_trimmed(F.get(tokens, place.cast("int") - 1)), F.lit(""))
+def fenced_path(path: str) -> Column:
+    """A lineage with every token trimmed and between two bars, as in `|Animalia|Mollusca|`.
 
+    A whole token can be found there by a plain substring search, without building an array.
+    """
+    return F.regexp_replace(F.expr(f"'|' || {quoted(path)} || '|'"), _PADDED_SEPARATOR, "|")
 
-def _trimmed(token: Column) -> Column:
-    return F.btrim(token, F.lit(_PADDING))
+
+def has_token_sql(fenced: str, token: str) -> str:
+    """SQL for whether a `fenced_path` holds the token."""
+    if "|" in token:
+        raise ValueError(f"{token!r} can't be a token of a lineage")
+    return f"contains({quoted(fenced)}, {literal(f'|{token}|')})"
+
+
+def token_index(fenced: str, token: str) -> Column:
+    """Where a `fenced_path` first holds the token, counted from 0; null if it doesn't."""
+    before = f"substring_index({quoted(fenced)}, {literal(f'|{token}|')}, 1)"
+    n_bars = f"octet_length({before}) - octet_length(replace({before}, '|'))"
+    return F.expr(f"IF({has_token_sql(fenced, token)}, {n_bars}, NULL)")

@@ -1,6 +1,6 @@
 """Expressions on plain text."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,18 +13,32 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def blanks_as_null(names: Iterable[str]) -> list[Column]:
-    """The named columns with empty strings as null, since inputs use both for a missing value."""
-    return [F.expr(f"nullif({quoted(name)}, '') AS {quoted(name)}") for name in names]
+def literal(text: str) -> str:
+    """A string as it must be written inside an SQL expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def rewrite(text: Column, aliases: Aliases) -> Column:
+def blanks_as_null(columns: Iterable[str]) -> list[Column]:
+    """The columns with empty strings as null, since inputs use both for a missing value."""
+    return [F.expr(f"nullif({quoted(name)}, '') AS {quoted(name)}") for name in columns]
+
+
+def contains_any(columns: Iterable[str], parts: Sequence[str]) -> Column:
+    """Whether one of the columns holds one of the substrings. Null holds none."""
+    tests = [f"contains({quoted(name)}, {literal(part)})" for name in columns for part in parts]
+    return F.expr(f"({' OR '.join(tests or ['false'])}) IS TRUE")
+
+
+def rewrite(column: str, aliases: Aliases) -> Column:
     """Replace every occurrence of each alias in turn, inside longer words too."""
-    for old, new in aliases:
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+    if not aliases:
+        return F.col(column)
+    # Nested calls of `replace` would generate a method too long for the JVM to compile.
+    pairs = ", ".join(f"array({literal(old)}, {literal(new)})" for old, new in aliases)
+    step = "(text, pair) -> replace(text, pair[0], pair[1])"
+    return F.expr(f"aggregate(array({pairs}), {quoted(column)}, {step})")
 
 
 def words(name: Column | str) -> Column:
     """The pieces of a name between spaces and no-break spaces."""
-    return F.array_remove(F.split(name, "[ \u00a0]+"), "")
+    return F.array_remove(F.split(name, "[ \N{NO-BREAK SPACE}]+"), "")

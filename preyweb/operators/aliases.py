@@ -1,41 +1,74 @@
 """Unifying the spellings that different taxonomies use for one order or class."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from preyweb.functions.text import rewrite
+from preyweb.functions.text import contains_any, literal, rewrite
 from preyweb.rules import Aliases
 from preyweb.sources.schemas import PREDATOR, PREY
 
-DIET = (*PREDATOR, *PREY, "rank_id", "rank_name")
+ANCESTOR = ("rank_id", "rank_name")
+DIET = (*PREDATOR, *PREY, *ANCESTOR)
 
 
 def unify_spellings(
-    diet: DataFrame, aliases: Mapping[str, Aliases], columns: Sequence[str] = DIET
+    rows: DataFrame, aliases: Mapping[str, Aliases], columns: Sequence[str] = DIET
 ) -> DataFrame:
-    """Rewrite `columns` by the aliases of each row's rank, and merge rows that become equal.
+    """Rewrite `columns` by the aliases of each row's `rank_label`. Rows may become equal.
 
-    By default every column is rewritten, so a prey named Veneridae becomes Veneroidae. Pass
-    `["rank_name"]` to leave predators and prey alone.
+    By default every column is rewritten, so a prey named Veneridae becomes Veneroidae.
     """
-    return diet.withColumns({name: _aliased(name, aliases) for name in columns}).distinct()
+    affected = F.col("_affected")
+    rewritten = {
+        name: F.coalesce(F.when(affected, _aliased(name, aliases)), name) for name in columns
+    }
+    return _mark_affected(rows, aliases, columns).withColumns(rewritten).drop("_affected")
+
+
+def may_merge(columns: Sequence[str], aliases: Mapping[str, Aliases]) -> Column:
+    """Whether one of `columns` holds an old or a new spelling.
+
+    Only such values can change, or come to equal a value that has.
+    """
+    spellings = {name for pairs in aliases.values() for pair in pairs for name in pair}
+    return contains_any(columns, sorted(spellings))
 
 
 def rewritten_values(diet: DataFrame, aliases: Mapping[str, Aliases]) -> DataFrame:
-    """Every value that the aliases change, by column, with the number of rows that hold it."""
+    """Every value that the aliases change, by column, with the number of distinct rows it is in."""
+    old_spellings = [old for pairs in aliases.values() for old, _ in pairs]
     return (
-        diet.unpivot("rank_label", list(DIET), "column_name", "old_value")
-        .withColumn("new_value", _aliased("old_value", aliases))
+        diet.where(contains_any(DIET, old_spellings))
+        .distinct()
+        .unpivot("rank_label", list(DIET), "column_name", "old_value")
+        .groupBy("rank_label", "column_name", "old_value")
+        .agg(_aliased("old_value", aliases).alias("new_value"), F.count("*").alias("n_rows"))
         .where("new_value != old_value")
-        .groupBy("rank_label", "column_name", "old_value", "new_value")
-        .agg(F.count("*").alias("n_rows"))
     )
 
 
-def _aliased(name: str, aliases: Mapping[str, Aliases]) -> Column:
-    result = text = F.col(name)
-    for rank, rank_aliases in aliases.items():
-        result = F.when(F.col("rank_label") == rank, rewrite(text, rank_aliases)).otherwise(result)
-    return result
+def _mark_affected(
+    rows: DataFrame, aliases: Mapping[str, Aliases], columns: Sequence[str]
+) -> DataFrame:
+    """Few rows hold an alias, and one search of the whole row is much cheaper than rewriting it."""
+    affected = _by_rank(aliases, lambda pairs: contains_any(["_text"], [old for old, _ in pairs]))
+    return (
+        rows.withColumn("_text", F.concat_ws("\t", *columns))
+        .withColumn("_affected", F.coalesce(*affected, F.lit(False)))
+        .drop("_text")
+    )
+
+
+def _aliased(column: str, aliases: Mapping[str, Aliases]) -> Column:
+    return F.coalesce(*_by_rank(aliases, partial(rewrite, column)), column)
+
+
+def _by_rank(aliases: Mapping[str, Aliases], value: Callable[[Aliases], Column]) -> list[Column]:
+    """For each rank, a column with the `value` of its aliases in its own rows, else null."""
+    return [
+        F.when(F.expr(f"rank_label = {literal(rank)}"), value(pairs))
+        for rank, pairs in aliases.items()
+    ]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from preyweb.operators.interactions import LINK
 from preyweb.operators.relational import first_per_group, join_on, top_value
-from preyweb.operators.voting import RANK_NAME, RANKED_PREDATOR, RANKED_PREY, ballots
+from preyweb.operators.voting import RANK_NAME, RANKED_PREDATOR, RANKED_PREY
 from preyweb.sources.schemas import PREDATOR
 
 YOUNG_STAGES = ("juvenile", "larva")
@@ -23,9 +23,9 @@ def top_prey(links: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def diversity(diet: DataFrame, winners: DataFrame) -> DataFrame:
+def diversity(choices: DataFrame, winners: DataFrame) -> DataFrame:
     """Shannon's and Levins's index of how a predator's prey spread over their winning names."""
-    prey = ballots(diet).select(*RANKED_PREY, *PREDATOR).distinct()
+    prey = choices.select(*RANKED_PREY, *PREDATOR).distinct()
     groups = (
         join_on(prey, winners, RANKED_PREY)
         .groupBy(*RANKED_PREDATOR, "rank_name")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from preyweb.operators.interactions import LINK
 from preyweb.operators.relational import join_on
-from preyweb.scratch import LoopState
+from preyweb.scratch import LoopState, materialize
 
 
 def prey_counts(links: DataFrame) -> DataFrame:
@@ -21,14 +21,10 @@ def shortest_chains(links: DataFrame) -> DataFrame:
 
     A breadth-first search from all basal resources at once.
     """
-    state = LoopState("depths")
-    taxa, _ = state.save(
-        prey_counts(links).selectExpr(
-            "*",
-            "IF(n_prey = 0, 0, NULL) AS depth",
-            "IF(n_prey = 0, taxon_name, NULL) AS basal_name",
-        )
+    start = prey_counts(links).selectExpr(
+        "*", "IF(n_prey = 0, 0, NULL) AS depth", "IF(n_prey = 0, taxon_name, NULL) AS basal_name"
     )
+    taxa, state = materialize(start, "taxa"), LoopState("depths")
     for depth in count(1):
         frontier = taxa.where(f"depth = {depth - 1}").withColumnRenamed("taxon_name", "prey_name")
         offers = (

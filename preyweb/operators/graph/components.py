@@ -21,11 +21,10 @@ def connected_groups(ties: DataFrame) -> DataFrame:
     while n_pairs != 0:
         merges.append(materialize(_choose_merges(pairs, seed=len(merges)), "merges"))
         contracted = relabel(pairs, merges[-1]).where("source != target")
-        pairs, n_pairs = state.save(
-            contracted.selectExpr(
-                "least(source, target) AS source", "greatest(source, target) AS target"
-            ).distinct()
+        ordered = contracted.selectExpr(
+            "least(source, target) AS source", "greatest(source, target) AS target"
         )
+        pairs, n_pairs = state.save(ordered.distinct(), "count(*)")
 
     labels = merges.pop()
     for earlier in reversed(merges):

@@ -4,18 +4,21 @@ Both solve the sparse system `x[target] = 1 + sum(weight * x[source])`.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from preyweb.operators.graph.chains import prey_counts, shortest_chains
+from preyweb.operators.graph.nodes import number_inner_nodes, relabel
 from preyweb.operators.relational import join_on
-from preyweb.scratch import LoopState, materialize
+from preyweb.scratch import LoopState, materialize, materialize_measured
 
 TOLERANCE = 1e-10
 
 _STEPS = 8
+_STEP_PAIRS = np.triu_indices(_STEPS)
 
 
 def solve_levels(links: DataFrame) -> DataFrame:
@@ -24,11 +27,11 @@ def solve_levels(links: DataFrame) -> DataFrame:
     A name from which no chain leads to a basal resource has none.
     """
     taxa = shortest_chains(links)
-    fed = taxa.where("depth IS NOT NULL").select("taxon_name")
-    feeding = join_on(links, fed.toDF("prey_name"), ["prey_name"], "left_semi")
-    levels = solve_flow(fed, _with_diet_share(feeding).select("prey_name", "pred_name", "share"))
-    return taxa.select("taxon_name", "n_prey").join(
-        levels.toDF("taxon_name", "trophic_level"), "taxon_name", "left"
+    unfed = taxa.where("depth IS NULL").selectExpr("taxon_name AS prey_name")
+    feeding = join_on(links, unfed, ["prey_name"], "left_anti")
+    levels = solve_flow(_with_diet_share(feeding).select("prey_name", "pred_name", "share"))
+    return taxa.join(levels.toDF("taxon_name", "level"), "taxon_name", "left").selectExpr(
+        "taxon_name", "n_prey", "IF(n_prey = 0, 1D, level) AS trophic_level"
     )
 
 
@@ -38,63 +41,84 @@ def page_rank(links: DataFrame, damping: float) -> DataFrame:
     A jump favours no name, so the shares are proportional to the visits of walks that start once
     from every name and end instead of jumping.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     arcs = _with_diet_share(links).select("pred_name", "prey_name", F.col("share") * damping)
-    visits = solve_flow(prey_counts(links).select("taxon_name"), arcs).toDF("taxon_name", "visits")
-    all_visits = visits.agg(F.sum("visits")).scalar()
+    reached = solve_flow(arcs).toDF("taxon_name", "visits")
+    taxa = prey_counts(links).join(reached, "taxon_name", "left").fillna({"visits": 1.0})
+    visits, all_visits = materialize_measured(taxa.drop("n_prey"), "visits", "sum(visits)")
     return visits.select("taxon_name", (F.col("visits") / all_visits).alias("score"))
 
 
-def solve_flow(nodes: DataFrame, arcs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """Solve the system for arcs of (source, target, weight) between different nodes.
+def solve_flow(arcs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """The value of every target, for arcs of (source, target, weight) between different nodes.
 
-    The equations are applied until no value changes by more than `tolerance` of itself. Feeding
-    loops make that slow, so every few steps the recent iterates are mixed into a better start
-    (reduced rank extrapolation). Only the inner products of their changes leave the cluster.
+    Only inner nodes are iterated. A node that no arc enters is 1, and one that no arc leaves
+    follows from the others in a last step.
     """
-    # A weightless arc from each node to itself carries its earlier iterates through a step.
-    own = nodes.toDF("node").selectExpr("node", "node", "0D")
-    arcs = materialize(arcs.toDF("source", "target", "weight").union(own), "arcs")
-    values = arcs.where("source = target").selectExpr("source", "1D AS x0")
+    arcs = materialize(arcs.toDF("source", "target", "weight"), "arcs")
+    inner = number_inner_nodes(arcs)
+    # An arc from a node to itself holds its constant term, and carries its earlier iterates along.
+    entering = relabel(arcs, inner, "left").where("target IS NOT NULL")
+    terms = entering.selectExpr("coalesce(source, target) AS source", "target", "weight").union(
+        inner.selectExpr("number", "number", "1D")
+    )
+    system = terms.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    solution = _iterate(materialize(system, "system"), tolerance).toDF("number", "x")
+    values = inner.join(solution, "number").selectExpr("node AS source", "x")
+    return (
+        join_on(arcs, values, ["source"], "left")
+        .groupBy("target")
+        .agg(F.expr("1 + sum(weight * coalesce(x, 1D)) AS x"))
+    )
+
+
+def _with_diet_share(links: DataFrame) -> DataFrame:
+    shares = links.groupBy("pred_name").agg(F.expr("1 / count(*) AS share"))
+    return join_on(links, shares, ["pred_name"])
+
+
+def _iterate(system: DataFrame, tolerance: float) -> DataFrame:
+    """Apply the equations until no value changes by more than `tolerance` of itself.
+
+    Feeding loops make that slow, so every few steps the recent iterates are mixed into a better
+    start (reduced rank extrapolation). Only the inner products of their changes leave the cluster.
+    """
+    last = f"x{_STEPS}"
+    changes = [f"(x{n + 1} - x{n}) / greatest(abs({last}), 1D) AS d{n}" for n in range(_STEPS)]
+    products = ", ".join(f"sum(d{a} * d{b})" for a, b in zip(*_STEP_PAIRS))
+    measure = f"struct(coalesce(max(abs(d{_STEPS - 1})), 0D), {products})"
+
+    values = system.where("source = target").selectExpr("source", "weight AS x0")
     state, best_change = LoopState("iterates"), math.inf
     while True:
         for step in range(_STEPS):
-            values = _apply_equations(values, arcs, step)
-        values, change = state.save(values, f"coalesce(max(abs({_change(_STEPS - 1)})), 0D)")
+            values = _apply_equations(values, system, step)
+        values, (change, *sums) = state.save(values.selectExpr("*", *changes), measure)
         if change <= tolerance:
-            return values.select("source", f"x{_STEPS}")
+            return values.select("source", last)
 
-        mixture, mixed_change = _best_mixture(values)
+        mixture, mixed_change = _best_mixture(sums)
         # Unless mixing keeps gaining ground, go on with the plain steps, which always converge.
         if mixed_change < best_change / 2:
             values, best_change = values.selectExpr("source", f"{mixture} AS x0"), mixed_change
         else:
-            values = values.selectExpr("source", f"x{_STEPS} AS x0")
-
-
-def _with_diet_share(links: DataFrame) -> DataFrame:
-    shares = links.groupBy("pred_name").agg(F.expr("1 / count(*) AS share"))
-    return join_on(links, shares, ["pred_name"])
+            values = values.selectExpr("source", f"{last} AS x0")
 
 
-def _apply_equations(values: DataFrame, arcs: DataFrame, step: int) -> DataFrame:
+def _apply_equations(values: DataFrame, system: DataFrame, step: int) -> DataFrame:
     earlier = [F.expr(f"max(IF(own, x{past}, NULL)) AS x{past}") for past in range(step + 1)]
     return (
-        join_on(arcs, values, ["source"])
+        join_on(system, values, ["source"])
         .selectExpr("target AS source", "source = target AS own", "weight", *values.columns[1:])
         .groupBy("source")
-        .agg(*earlier, F.expr(f"1 + sum(weight * x{step}) AS x{step + 1}"))
+        .agg(*earlier, F.expr(f"sum(weight * IF(own, 1D, x{step})) AS x{step + 1}"))
     )
 
 
-def _change(step: int) -> str:
-    return f"(x{step + 1} - x{step}) / greatest(abs(x{_STEPS}), 1D)"
-
-
-def _best_mixture(values: DataFrame) -> tuple[str, float]:
+def _best_mixture(sums: Sequence[float]) -> tuple[str, float]:
     """SQL for the mixture of the iterates that the next step changes least, and that change."""
-    rows, columns = np.triu_indices(_STEPS)
-    changes = values.selectExpr(*(f"{_change(step)} AS d{step}" for step in range(_STEPS)))
-    sums = changes.selectExpr(*(f"sum(d{a} * d{b})" for a, b in zip(rows, columns))).first()
+    rows, columns = _STEP_PAIRS
     products = np.zeros((_STEPS, _STEPS))
     products[rows, columns] = products[columns, rows] = sums
 

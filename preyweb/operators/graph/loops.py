@@ -5,25 +5,29 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from preyweb.operators.graph.nodes import name_groups, nodes_of, number_nodes
+from preyweb.operators.graph.nodes import inner_nodes, name_groups, number_inner_nodes, relabel
 from preyweb.operators.relational import join_on
 from preyweb.scratch import LoopState, materialize
 
 _HOPS_PER_SAVE = 5
 
+# A node's own label. The hash of a single long is one-to-one.
+_DRAW = "xxhash64(abs(source))"
+
 # Trimming goes on while a step still removes this share of the links.
-_WORTH_TRIMMING = 0.25
+_WORTH_TRIMMING = 0.4
 
 
 def loop_groups(links: DataFrame) -> DataFrame:
     """Every name on a directed loop, with the smallest name and the size of its loop group.
 
-    Each node learns the smallest node upstream of it and the smallest downstream. Where both are
-    the same, it lies in that node's group. Any other group is among nodes that agree in both, so
-    only links between such nodes go into the next pass.
+    Each node draws a unique label, and learns the smallest one upstream of it and the smallest
+    downstream. Where both are the same, it lies in the group of that label's owner. Any other
+    group is among nodes that agree in both, so only links between such nodes go into the next pass.
     """
-    graph = number_nodes(links)
-    pairs, state = graph.pairs, LoopState("open-links")
+    links = links.toDF("source", "target")
+    names = number_inner_nodes(links).toDF("name", "node")
+    pairs, state = relabel(links, names), LoopState("open-links")
     found = [pairs.limit(0).toDF("node", "label")]
     while (pairs := _trim(pairs, state)) is not None:
         labels = _smallest_both_ways(pairs)
@@ -34,35 +38,36 @@ def loop_groups(links: DataFrame) -> DataFrame:
         pairs = join_on(
             from_undecided, undecided.toDF("target", *sides), ["target", *sides], "left_semi"
         ).drop(*sides)
-    members = reduce(DataFrame.union, found).join(graph.names, "node").select("name", "label")
+    members = reduce(DataFrame.union, found).join(names, "node").select("name", "label")
     return name_groups(members).where("group_size > 1")
 
 
 def _trim(pairs: DataFrame, state: LoopState) -> DataFrame | None:
     """Drop most links that no other leads into or out of; None if no link is left."""
-    n_before = None
-    while True:
-        entered = join_on(pairs, pairs.selectExpr("target AS source").distinct(), ["source"], "semi")
-        left = join_on(entered, pairs.selectExpr("source AS target").distinct(), ["target"], "semi")
-        pairs, n_pairs = state.save(left)
-        if n_pairs == 0:
-            return None
-        if n_before is not None and n_pairs > (1 - _WORTH_TRIMMING) * n_before:
-            return pairs
+    pairs, n_pairs = state.save(pairs, "count(*)")
+    while n_pairs:
         n_before = n_pairs
+        between_inner = relabel(pairs, inner_nodes(pairs).select("node", "node"))
+        pairs, n_pairs = state.save(between_inner, "count(*)")
+        if n_pairs > (1 - _WORTH_TRIMMING) * n_before:
+            return pairs
+    return None
 
 
 def _smallest_both_ways(pairs: DataFrame) -> DataFrame:
-    """Per node, the smallest node that reaches it and the smallest that it reaches."""
+    """Per node, the smallest label that reaches it and the smallest that it reaches."""
     # Negative nodes form a mirror image with reversed links, so one spread serves both directions.
     # A link from each node to itself lets it keep its label without a further join.
-    with_own = pairs.union(nodes_of(pairs).select("node", "node"))
-    arcs = materialize(
-        with_own.selectExpr("stack(2, source, target, -target, -source) AS (source, target)"), "arcs"
-    )
-    labels = arcs.where("source = target").selectExpr("source", "abs(source) AS label", "true AS new")
+    with_own = pairs.selectExpr(
+        "stack(3, source, target, source, source, target, target) AS (source, target)"
+    ).distinct()
+    mirrored = with_own.selectExpr("stack(2, source, target, -target, -source) AS (source, target)")
+    arcs = materialize(mirrored, "arcs")
+    labels = arcs.where("source = target").selectExpr("source", f"{_DRAW} AS label", "true AS new")
     state, n_new = LoopState("labels"), None
     while n_new != 0:
+        if n_new:
+            labels = _jump(labels)
         for _ in range(_HOPS_PER_SAVE):
             labels = _hop(labels, arcs)
         labels, n_new = state.save(labels, "count_if(new)")
@@ -80,3 +85,12 @@ def _hop(labels: DataFrame, arcs: DataFrame) -> DataFrame:
         .groupBy("source")
         .agg(F.expr("min(label) AS label"), F.expr("min(label) < min(IF(own, label, NULL)) AS new"))
     )
+
+
+def _jump(labels: DataFrame) -> DataFrame:
+    """Take on what each label's owner has learned, so that a long loop takes logarithmic time."""
+    owners = labels.selectExpr(f"{_DRAW} AS label", "source < 0 AS mirrored", "label AS further")
+    seekers = labels.withColumn("mirrored", F.expr("source < 0"))
+    return join_on(seekers, owners, ["label", "mirrored"]).selectExpr(
+        "source", "further AS label", "new OR further < label AS new"
+    )

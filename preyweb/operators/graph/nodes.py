@@ -1,50 +1,38 @@
-"""The nodes of a graph given as pairs, and naming groups of them."""
-
-from typing import NamedTuple
+"""The nodes of a graph that is given as pairs of `source` and `target`, and groups of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from preyweb.operators.relational import join_on, number_rows
+from preyweb.operators.relational import join_on
 from preyweb.scratch import materialize
 
 
-class NumberedGraph(NamedTuple):
-    """`names` holds (name, node), and `pairs` the graph as (source, target) nodes."""
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Every pair and its reverse."""
+    return pairs.selectExpr("stack(2, source, target, target, source) AS (source, target)")
 
-    names: DataFrame
-    pairs: DataFrame
 
+def inner_nodes(pairs: DataFrame) -> DataFrame:
+    """Each `node` that is both a source and a target. Only those pass anything on."""
+    ends = pairs.selectExpr("stack(2, source, true, target, false) AS (node, is_source)")
+    roles = ends.groupBy("node").agg(F.expr("min(is_source) != max(is_source) AS is_inner"))
+    return roles.where("is_inner").select("node")
 
-def nodes_of(pairs: DataFrame) -> DataFrame:
-    """The distinct values, null aside, at either end of the pairs, as `node`."""
-    return pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).dropna().distinct()
 
+def number_inner_nodes(pairs: DataFrame) -> DataFrame:
+    """The inner nodes, each with a `number` above 0. Numbers iterate much faster than names."""
+    numbered = inner_nodes(pairs).withColumn("number", F.monotonically_increasing_id() + 1)
+    return materialize(numbered, "inner-nodes")
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Every (source, target) pair and its reverse."""
-    return pairs.selectExpr("stack(2, source, target, target, source) AS (source, target)")
 
-
-def relabel(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace `source` and `target` by their labels, given as a table of (node, label)."""
+def relabel(pairs: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
+    """Replace both ends by their labels, given as a table of (node, label)."""
     for end in ("source", "target"):
-        labelled = join_on(pairs, labels.toDF(end, "_label"), [end])
+        labelled = join_on(pairs, labels.toDF(end, "_label"), [end], how)
         pairs = labelled.withColumn(end, F.col("_label")).drop("_label")
     return pairs
 
 
-def number_nodes(pairs: DataFrame) -> NumberedGraph:
-    """Number the names from 1, which makes long iterations cheaper.
-
-    The order is that of their hashes: repeatable, yet unrelated to the shape of the graph.
-    """
-    pairs = materialize(pairs.toDF("source", "target"), "pairs")
-    numbered = number_rows(nodes_of(pairs).toDF("name"), [F.xxhash64("name"), "name"], "node")
-    names = materialize(numbered, "nodes")
-    return NumberedGraph(names, materialize(relabel(pairs, names), "numbered-pairs"))
-
-
 def name_groups(members: DataFrame) -> DataFrame:
     """Replace `label` by the smallest `name` that bears it and the number of names that do."""
     members = materialize(members, "members")

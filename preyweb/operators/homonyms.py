@@ -5,7 +5,7 @@ category matrix drops resolved ids that share their name with another id of thei
 Both are decided on the table of prey terms, before it meets the much larger table of edges.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from preyweb.functions.identifiers import id_scheme
@@ -14,21 +14,17 @@ from preyweb.sources.schemas import PREDATOR, PREY
 
 PREY_LINK = ("rank_label", *PREY, "resolved_id", "resolved_name")
 
-_TERM_IN_SCHEME = ("rank_label", *PREY, "scheme")
-
 
 def mark_homonyms(prey_ranks: DataFrame) -> DataFrame:
-    """Add `is_homonym`: the row's term has several taxa with this rank in the row's scheme."""
-    rows = prey_ranks.withColumn("scheme", id_scheme("resolved_id"))
-    homonyms = (
-        rows.select(*PREY_LINK, "scheme")
-        .distinct()
-        .groupBy(*_TERM_IN_SCHEME)
-        .agg(F.count("*").alias("n_links"))
-        .where("n_links > 1")
-    )
-    return join_on(rows, homonyms, _TERM_IN_SCHEME, "left").selectExpr(
-        *prey_ranks.columns, "n_links IS NOT NULL AS is_homonym"
+    """Add `is_homonym`: the row's term has several taxa with this rank in the row's scheme.
+
+    A window holds the taxa of one term, however often it is eaten, and those are capped.
+    """
+    rivals = Window.partitionBy("prey_name", "prey_id", "rank_label", id_scheme("resolved_id"))
+    taxon = F.struct("resolved_id", "resolved_name")
+    # Partitioning by the term alone also serves the later steps that group by it.
+    return prey_ranks.repartition(*PREY).withColumn(
+        "is_homonym", F.min(taxon).over(rivals) != F.max(taxon).over(rivals)
     )
 
 
@@ -43,6 +39,10 @@ def one_predator_per_link(prey_ranks: DataFrame, edges: DataFrame) -> DataFrame:
 
 def ids_sharing_a_name(taxa: DataFrame, taxon_id: str, name: str) -> DataFrame:
     """The distinct ids that have a name, null included, in common with another of their scheme."""
-    names = taxa.select(taxon_id, name, id_scheme(taxon_id).alias("scheme")).distinct()
-    shared = names.groupBy(name, "scheme").count().where("count > 1")
+    names = taxa.select(taxon_id, name, id_scheme(taxon_id).alias("scheme"))
+    shared = (
+        names.groupBy(name, "scheme")
+        .agg(F.expr(f"min({taxon_id}) != max({taxon_id}) AS shared"))
+        .where("shared")
+    )
     return join_on(names, shared, [name, "scheme"], "left_semi").select(taxon_id).distinct()

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from preyweb.functions.lineage import path_tokens, split_path, token_at
+from preyweb.functions.lineage import fenced_path, split_path, token_index, trimmed
+from preyweb.functions.text import blanks_as_null
 from preyweb.operators.relational import most_frequent
 from preyweb.sources.schemas import LINEAGE
 
@@ -14,11 +15,12 @@ _ANCESTOR = ("ancestor_name", "ancestor_id", "ancestor_rank")
 
 def unfold_lineages(taxa: DataFrame) -> DataFrame:
     """One row per taxon id, depth and distinct ancestor found there."""
-    tokens = [F.coalesce(path_tokens(path), F.array()).alias(path) for path in LINEAGE]
-    ancestors = [f"nullif(token.{path}, '') AS {name}" for path, name in zip(LINEAGE, _ANCESTOR)]
+    tokens = [F.coalesce(split_path(path), F.array()).alias(path) for path in LINEAGE]
+    ancestors = [trimmed(f"token.{path}").alias(name) for path, name in zip(LINEAGE, _ANCESTOR)]
     return (
         taxa.select("taxon_id", F.posexplode(F.arrays_zip(*tokens)).alias("place", "token"))
-        .selectExpr("taxon_id", "place + 1 AS depth", *ancestors)
+        .select("taxon_id", F.expr("place + 1 AS depth"), *ancestors)
+        .select("taxon_id", "depth", *blanks_as_null(_ANCESTOR))
         .dropna(how="all", subset=_ANCESTOR)
         .distinct()
     )
@@ -30,22 +32,25 @@ def ancestors_at(rows: DataFrame, ranks: Sequence[str]) -> DataFrame:
     `rank_id` and `rank_name` are null where the label is absent or their lineage is too short.
     """
     kept = [name for name in rows.columns if name not in LINEAGE]
-    place = F.col("_place")
+    indexes = {f"_index_{n}": token_index("_labels", rank) for n, rank in enumerate(ranks)}
+    ancestors = [
+        F.struct(
+            F.lit(rank).alias("rank_label"),
+            trimmed(F.get("_ids", index)).alias("rank_id"),
+            trimmed(F.get("_names", index)).alias("rank_name"),
+        )
+        for rank, index in zip(ranks, indexes)
+    ]
     return (
         rows.select(
             *kept,
             split_path("path_ids").alias("_ids"),
             split_path("path_names").alias("_names"),
-            path_tokens("path_ranks").alias("_labels"),
-        )
-        .withColumn("rank_label", F.explode(F.lit(list(ranks))))
-        .withColumn("_place", F.expr("array_position(_labels, rank_label)"))
-        .select(
-            *kept,
-            "rank_label",
-            token_at("_ids", place).alias("rank_id"),
-            token_at("_names", place).alias("rank_name"),
+            fenced_path("path_ranks").alias("_labels"),
         )
+        .withColumns(indexes)
+        .select(*kept, F.inline(F.array(*ancestors)))
+        .select(*kept, "rank_label", *blanks_as_null(["rank_id", "rank_name"]))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from preyweb.functions.categories import category_mask, each_category, flag_columns
 from preyweb.functions.identifiers import species_code
-from preyweb.functions.lineage import path_tokens
+from preyweb.functions.lineage import fenced_path, split_path, trimmed
 from preyweb.operators.relational import join_on
 from preyweb.rules import Category, StudyRules
 from preyweb.sources.schemas import PREDATOR, PREY
@@ -18,12 +18,17 @@ SPECIES = ("id", "name")
 def classify(taxa: DataFrame, categories: Sequence[Category]) -> DataFrame:
     """Add the `mask` of the categories that each row's `path_names` falls in."""
     return (
-        taxa.withColumn("_tokens", path_tokens("path_names"))
-        .withColumn("mask", category_mask("_tokens", categories))
-        .drop("_tokens")
+        taxa.withColumn("_fenced", fenced_path("path_names"))
+        .withColumn("mask", category_mask("_fenced", categories))
+        .drop("_fenced")
     )
 
 
+def taxon_masks(cache: DataFrame, categories: Sequence[Category]) -> DataFrame:
+    """The distinct ids, names and masks of the cache. The long lineages are never shuffled."""
+    return classify(cache, categories).select("taxon_id", "taxon_name", "mask").distinct()
+
+
 def with_species(edges: DataFrame, rules: StudyRules) -> DataFrame:
     """Add the `id` and `name` under which each edge's predator stands in the matrix."""
     return edges.withColumns(
@@ -36,20 +41,9 @@ def unite_masks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.bit_or("mask").alias("mask"))
 
 
-def with_prey_mask(
-    edges: DataFrame, prey_taxa: DataFrame, categories: Sequence[Category]
-) -> DataFrame:
-    """Add the `mask` of each edge's prey, and drop the edges whose prey has no taxon.
-
-    A term's taxa are united first, so the join adds one long to an edge and never multiplies it.
-    """
-    return join_on(edges, unite_masks(classify(prey_taxa, categories), PREY), PREY)
-
-
-def diet_masks(edges: DataFrame, prey_taxa: DataFrame, rules: StudyRules) -> DataFrame:
-    """Per species, the mask of the categories it eats."""
-    classified = with_prey_mask(edges, prey_taxa, rules.categories)
-    return unite_masks(with_species(classified, rules), SPECIES)
+def species_masks(edges: DataFrame, rules: StudyRules) -> DataFrame:
+    """Per species, the categories in the `mask` of any of its edges."""
+    return unite_masks(with_species(unite_masks(edges, PREDATOR), rules), SPECIES)
 
 
 def spread_flags(masks: DataFrame, categories: Sequence[Category]) -> DataFrame:
@@ -141,7 +135,8 @@ def _matching_rules(paths: DataFrame, rule_table: DataFrame) -> DataFrame:
         .where("token != ''")
         .selectExpr("rule_id", "token", "array_contains(excludes, token) AS bars")
     )
-    tokens = paths.withColumn("token", F.explode(path_tokens("path_names")))
+    padded = paths.withColumn("token", F.explode(split_path("path_names")))
+    tokens = padded.withColumn("token", trimmed("token"))
     return (
         join_on(tokens, rule_tokens, ["token"])
         .groupBy("resolved_id", "path_names", "rule_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from preyweb.functions.categories import flag_vector
 from preyweb.operators.category_stats import diet_patterns
 from preyweb.operators.relational import join_on
-from preyweb.scratch import LoopState
+from preyweb.scratch import LoopState, materialize_measured
 
 _PATTERNS_PER_TASK = 100_000
 _MAX_SEEDS = 20
@@ -28,9 +28,8 @@ def find_guilds(masks: DataFrame, n_categories: int, n_guilds: int) -> Guilds:
 
     Equal diets are clustered once, weighted by their number.
     """
-    patterns, n_patterns = LoopState("patterns").save(
-        diet_patterns(masks).withColumn("flags", flag_vector("mask", n_categories))
-    )
+    vectors = diet_patterns(masks).withColumn("flags", flag_vector("mask", n_categories))
+    patterns, n_patterns = materialize_measured(vectors, "patterns", "count(*)")
     if n_patterns <= n_guilds:
         assigned = patterns.withColumn("guild", F.row_number().over(Window.orderBy("mask")) - 1)
     else:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from preyweb.operators.relational import first_per_group, join_on, number_rows
-from preyweb.scratch import LoopState, materialize
+from preyweb.scratch import materialize, materialize_measured
 
 # The most widespread groups that get weights. Their matrix then takes at most 32 MB.
 MAX_MODELLED = 2000
@@ -37,10 +37,9 @@ def likely_groups(pairs: DataFrame, limit: int, max_modelled: int = MAX_MODELLED
     Groups too rare to be modelled come after all others, the more widespread first.
     """
     popularity = pairs.groupBy("rank_name").count()
-    groups, n_groups = LoopState("groups").save(
-        number_rows(popularity, [F.desc("count"), "rank_name"], "number").selectExpr(
-            "rank_name", "number - 1 AS slot"
-        )
+    numbered = number_rows(popularity, [F.desc("count"), "rank_name"], "number")
+    groups, n_groups = materialize_measured(
+        numbered.selectExpr("rank_name", "number - 1 AS slot"), "groups", "count(*)"
     )
     n_modelled = min(n_groups, max_modelled)
     eaten = join_on(pairs, groups, ["rank_name"]).select("pred_id", "slot")

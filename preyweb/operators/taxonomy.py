@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from preyweb.functions.text import blanks_as_null
 from preyweb.operators.relational import first_per_group, join_on
 from preyweb.rules import MAX_LINKS_PER_TERM
-from preyweb.scratch import materialize
+from preyweb.scratch import materialize, scratch_folder, write_table
 from preyweb.sources.schemas import PREDATOR, PREY, TAXON
 
 TERM = ("term_id", "term_name")
@@ -19,11 +19,17 @@ LOOKUP_KEY = ("key_kind", "key_text")
 MATCHED = "SAME_AS"
 UNMATCHED = "NONE"
 
-_AS_RESOLVED = {
-    "taxon_id": "resolved_id",
-    "taxon_name": "resolved_name",
-    "taxon_rank": "resolved_rank",
-}
+
+class TaxonIndex:
+    """Taxa by lookup key. It spares a stream the join with the cache in every batch."""
+
+    def __init__(self, table: DataFrame):
+        self._table = table
+
+    def describe(self, rows: DataFrame, term: Sequence[str]) -> DataFrame:
+        """Add each taxon of the term in columns `term`. Rows without one drop out."""
+        found = _look_up(rows, term, self._table, "taxon").where("taxon IS NOT NULL")
+        return found.select(*rows.columns, "taxon.*")
 
 
 class Taxonomy:
@@ -31,45 +37,66 @@ class Taxonomy:
 
     A term is looked up by its id if the map knows that id, and otherwise by its name. Of the ids
     found there, it keeps the `max_links` smallest that the cache holds. Text compares exactly.
+
+    The limit is applied per lookup key, before any term is joined, so a vague name with a million
+    links costs a term no more than `max_links` rows.
     """
 
     def __init__(
         self, taxon_map: DataFrame, taxon_cache: DataFrame, max_links: int = MAX_LINKS_PER_TERM
     ):
+        if max_links < 1:
+            raise ValueError("max_links must be at least 1")
+        self.max_links = max_links
         self.term_map = taxon_map.select(
             blanks_as_null(["provided_id", "provided_name", "resolved_id"])
         )
-        self.max_links = max_links
-        self._cache = taxon_cache
+        self.cache = identified_taxa(taxon_cache)
+        # Taken now, so that the lookup tables outlast a scratch scope in which they are first used.
+        self._folder = scratch_folder(taxon_map.sparkSession, "taxonomy")
 
-    @cached_property
+    @property
     def taxa(self) -> DataFrame:
-        """The distinct cache rows that have an id."""
-        return materialize(distinct_taxa(self._cache), "taxa")
+        """The distinct cache rows. An id with conflicting entries keeps them all."""
+        return self.cache.distinct()
 
     @cached_property
     def links(self) -> DataFrame:
         """The ids that every lookup key keeps, by `place`. One that keeps none has a null."""
-        kept = self._ranked(self._all_links()).where("resolved_id IS NOT NULL OR place = 1")
-        return materialize(kept, "links")
+        first = self._first_links(self._key_rows().distinct())
+        kept = first.where("resolved_id IS NOT NULL OR place = 1")
+        return write_table(kept, self._folder / "links")
 
-    def prepare(self) -> "Taxonomy":
-        """Store the lookup tables now, so that they outlast any scratch scope entered later."""
-        _ = self.taxa, self.links
-        return self
+    @cached_property
+    def keys(self) -> DataFrame:
+        """Every lookup key, and whether it keeps any id. Much cheaper to build than `links`."""
+        usable = F.expr("bool_or(resolved_id IS NOT NULL) AS usable")
+        return write_table(self._key_rows().groupBy(*LOOKUP_KEY).agg(usable), self._folder / "keys")
 
     def match(self, terms: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
         """Add each `resolved_id` of the term in columns `term`, or null once if it has none."""
-        return _look_up(terms, term, self.links).drop("matched_by")
+        return _look_up(terms, term, self.links, "resolved_id")
+
+    def match_within(self, terms: DataFrame, term: Sequence[str], id_prefix: str) -> DataFrame:
+        """The rows of `match` whose `resolved_id` starts with `id_prefix`."""
+        within = F.col("resolved_id").startswith(id_prefix)
+        # One link of every other id stays, to keep its terms from being looked up by name.
+        links = self.links.where(within | F.expr("key_kind = 'id' AND place = 1"))
+        return _look_up(terms, term, links, "resolved_id").where(within)
 
     def match_kind(self, terms: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
         """Add `matched_by`: 'id', 'name', or null for an unmatched term. No row is multiplied."""
-        return _look_up(terms, term, self.links.where("place = 1")).drop("resolved_id")
+        kinds = self.keys.withColumn("matched_by", F.expr("IF(usable, key_kind, NULL)"))
+        return _look_up(terms, term, kinds, "matched_by")
+
+    def unmatched(self, terms: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
+        """The rows whose term resolves to nothing."""
+        return self.match_kind(terms, term).where("matched_by IS NULL").drop("matched_by")
 
     def resolve(self, terms: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
         """Add a `relation` and each cache row of the term; an unmatched term gets nulls once."""
         spread_id = f"coalesce(_link, {', '.join(term)})"
-        taxa = self.taxa.withColumnsRenamed(_AS_RESOLVED)
+        taxa = as_resolved(self.taxa)
         return (
             self.match(terms, term)
             .withColumnRenamed("resolved_id", "_link")
@@ -81,38 +108,37 @@ class Taxonomy:
             )
         )
 
-    def unmatched(self, terms: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
-        """The rows whose term resolves to nothing."""
-        return self.match_kind(terms, term).where("matched_by IS NULL").drop("matched_by")
+    def index(self, taxa: DataFrame) -> TaxonIndex:
+        """Store rows on taxa under every lookup key that leads to their `taxon_id`."""
+        described = as_resolved(taxa).select("resolved_id", F.struct("*").alias("taxon"))
+        keyed = join_on(self.links, described, ["resolved_id"], "left").select(*LOOKUP_KEY, "taxon")
+        return TaxonIndex(materialize(keyed, "taxon-index"))
 
     def links_per_name(self) -> DataFrame:
         """Per `key_text`, the `n_ids` that a term with that name and no id resolves to."""
-        names = self.links.where("key_kind = 'name'")
-        return names.groupBy("key_text").agg(F.count("resolved_id").alias("n_ids"))
+        names = self._key_rows().where("key_kind = 'name'")
+        n_ids = f"least(count(DISTINCT resolved_id), {self.max_links}) AS n_ids"
+        return names.groupBy("key_text").agg(F.expr(n_ids))
 
     def capped_keys(self) -> DataFrame:
         """The lookup keys with more than `max_links` links, and where the limit cuts them off."""
-        links = materialize(self._all_links().where("resolved_id IS NOT NULL"), "all-links")
+        usable = self._key_rows().where("resolved_id IS NOT NULL")
+        links = materialize(usable.distinct(), "all-links")
         over_limit = (
             links.groupBy(*LOOKUP_KEY)
             .agg(F.count("*").alias("n_links"))
             .where(f"n_links > {self.max_links}")
         )
-        return (
-            self._ranked(join_on(links, over_limit, LOOKUP_KEY))
-            .where(f"place = {self.max_links}")
-            .selectExpr(
-                *LOOKUP_KEY, "n_links", "n_links - place AS n_dropped", "resolved_id AS last_kept_id"
-            )
+        last_kept = self._first_links(join_on(links, over_limit, LOOKUP_KEY)).where(
+            f"place = {self.max_links}"
         )
-
-    def _all_links(self) -> DataFrame:
-        """The distinct links of every lookup key, with null for an id that the cache lacks."""
-        known_ids = (
-            self._cache.where("taxon_id != ''")
-            .selectExpr("taxon_id AS resolved_id", "true AS known")
-            .distinct()
+        return last_kept.selectExpr(
+            *LOOKUP_KEY, "n_links", "n_links - place AS n_dropped", "resolved_id AS last_kept_id"
         )
+
+    def _key_rows(self) -> DataFrame:
+        """Every map row under each of its lookup keys, with null for an id that the cache lacks."""
+        known_ids = self.cache.selectExpr("taxon_id AS resolved_id", "true AS known").distinct()
         return (
             join_on(self.term_map, known_ids, ["resolved_id"], "left")
             .selectExpr(
@@ -120,18 +146,18 @@ class Taxonomy:
                 "IF(known, resolved_id, NULL) AS resolved_id",
             )
             .where("key_text IS NOT NULL")
-            .distinct()
         )
 
-    def _ranked(self, links: DataFrame) -> DataFrame:
+    def _first_links(self, links: DataFrame) -> DataFrame:
         return first_per_group(links, LOOKUP_KEY, [F.asc_nulls_last("resolved_id")], self.max_links)
 
 
-def _look_up(terms: DataFrame, term: Sequence[str], links: DataFrame) -> DataFrame:
+def _look_up(terms: DataFrame, term: Sequence[str], table: DataFrame, value: str) -> DataFrame:
+    """Add each `value` that `table` lists for a term's id, or else for its name."""
     term_id, term_name = term
     by_id, by_name = (
-        links.where(f"key_kind = '{kind}'").selectExpr(
-            f"key_text AS _{kind}", f"resolved_id AS _{kind}_link"
+        table.where(f"key_kind = '{kind}'").selectExpr(
+            f"key_text AS _{kind}", f"{value} AS _by_{kind}"
         )
         for kind in ("id", "name")
     )
@@ -142,28 +168,32 @@ def _look_up(terms: DataFrame, term: Sequence[str], links: DataFrame) -> DataFra
     return (
         terms.join(by_id, F.expr(on_id), "left")
         .join(by_name, F.expr(f"{on_name} AND _id IS NULL"), "left")
-        .selectExpr(
-            *terms.columns,
-            "coalesce(_id_link, _name_link) AS resolved_id",
-            "CASE WHEN _id_link IS NOT NULL THEN 'id' WHEN _name_link IS NOT NULL THEN 'name' END"
-            " AS matched_by",
-        )
+        .selectExpr(*terms.columns, f"coalesce(_by_id, _by_name) AS {value}")
     )
 
 
-def distinct_taxa(taxon_cache: DataFrame) -> DataFrame:
-    """The distinct cache rows that have an id. An id with conflicting entries keeps them all."""
-    return taxon_cache.where("taxon_id != ''").select(blanks_as_null(TAXON)).distinct()
+def identified_taxa(taxon_cache: DataFrame) -> DataFrame:
+    """The cache rows that have an id, repeats kept."""
+    return taxon_cache.where("taxon_id != ''").select(blanks_as_null(TAXON))
 
 
-def replace_predators(edges: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Replace each edge's predator by every taxon it resolves to; unmatched predators drop out.
+def as_resolved(taxa: DataFrame) -> DataFrame:
+    """Name a taxon's id, name and rank as they stand beside the term that resolved to it."""
+    return taxa.withColumnsRenamed(
+        {f"taxon_{field}": f"resolved_{field}" for field in ("id", "name", "rank")}
+    )
 
-    Each distinct predator is resolved once, so the edges themselves meet only one join.
-    """
-    predators = taxonomy.resolve(edges.select(*PREDATOR).distinct(), PREDATOR)
-    matched = predators.where("resolved_id IS NOT NULL")
-    return join_on(edges, matched, PREDATOR).selectExpr(
+
+def predator_taxa(edges: DataFrame, taxonomy: Taxonomy, id_prefix: str = "") -> DataFrame:
+    """The distinct predators of the edges, each with its taxa whose id starts with `id_prefix`."""
+    ids = taxonomy.match_within(edges.select(*PREDATOR).distinct(), PREDATOR, id_prefix)
+    taxa = ids.join(as_resolved(taxonomy.taxa), "resolved_id")
+    return materialize(taxa.select(*PREDATOR, "resolved_id", "resolved_name"), "predators")
+
+
+def replace_predators(edges: DataFrame, predators: DataFrame) -> DataFrame:
+    """Replace each edge's predator by its `predator_taxa`. An edge without any drops out."""
+    return join_on(edges, predators, PREDATOR).selectExpr(
         *PREY, "resolved_id AS pred_id", "resolved_name AS pred_name"
     )
 

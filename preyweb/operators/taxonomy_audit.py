@@ -18,7 +18,8 @@ _SCHEME_PAIR = ("rank_label", "scheme_a", "scheme_b")
 def defects_by_scheme(taxa: DataFrame, term_map: DataFrame) -> DataFrame:
     """Per taxonomy, how many of its ids show each kind of defect."""
     bars = ", ".join(f"length({path}) - length(replace({path}, '|'))" for path in LINEAGE)
-    ids = taxa.groupBy("taxon_id").agg(
+    entries = taxa.distinct()
+    ids = entries.groupBy("taxon_id").agg(
         F.expr("count(*) > 1 AS conflicting"),
         F.expr("bool_or(path_names IS NULL) AS no_path"),
         F.expr(f"bool_or(least({bars}) != greatest({bars})) AS uneven"),

@@ -1,6 +1,7 @@
 """Settling by vote where taxonomies disagree on a prey's ancestor, and counting diet breadth.
 
-Every table carries `rank_label`, so all ranks share the same shuffles.
+Every distinct diet row whose ancestor has an id is one ballot for that ancestor's name. All tables
+carry `rank_label`, so the ranks share their shuffles.
 """
 
 from pyspark.sql import DataFrame
@@ -13,19 +14,34 @@ RANKED_PREY = ("rank_label", *PREY)
 RANKED_PREDATOR = ("rank_label", *PREDATOR)
 RANK_NAME = ("rank_label", "rank_name")
 
+# Aggregates of text sort their input, which is fastest with the most varied key first.
+_PREY_FIRST = ("prey_name", "prey_id", "rank_label")
 
-def ballots(diet: DataFrame) -> DataFrame:
-    """The diet rows that vote, once each: those whose ancestor has an id."""
-    return diet.where("rank_id IS NOT NULL")
+
+def ballots(rows: DataFrame) -> DataFrame:
+    """The rows that may vote: those whose ancestor has an id."""
+    return rows.where("rank_id IS NOT NULL")
 
 
 def count_votes(diet: DataFrame) -> DataFrame:
+    """Per prey and `rank_name`, the ballots among the distinct diet rows."""
     return ballots(diet).groupBy(*RANKED_PREY, "rank_name").agg(F.count("*").alias("n_votes"))
 
 
+def candidates(prey_ranks: DataFrame) -> DataFrame:
+    """Per prey and `rank_name`, the `rank_ids` under which the prey's few taxa have that name.
+
+    Every predator of the prey casts one ballot for each of these, so their number decides the
+    prey's vote without a look at the edges.
+    """
+    names = ballots(prey_ranks).groupBy(*_PREY_FIRST, "rank_name")
+    return names.agg(F.collect_set("rank_id").alias("rank_ids"))
+
+
 def pick_winners(votes: DataFrame) -> DataFrame:
     """Per prey, the `rank_name` with most votes; ties go to the smallest by code point."""
-    return most_frequent(votes, RANKED_PREY, "rank_name", "n_votes")
+    winners = most_frequent(votes, _PREY_FIRST, "rank_name", "n_votes")
+    return winners.select(*RANKED_PREY, "rank_name")
 
 
 def with_winner(rows: DataFrame, winners: DataFrame) -> DataFrame:
@@ -36,14 +52,13 @@ def with_winner(rows: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def majority_names(winners: DataFrame) -> DataFrame:
-    """The names that win for at least one prey."""
-    return winners.select(*RANK_NAME).distinct()
+def distinct_names(rows: DataFrame) -> DataFrame:
+    return rows.select(*RANK_NAME).distinct()
 
 
 def minority_names(votes: DataFrame, majority: DataFrame) -> DataFrame:
     """The names that get votes but never win."""
-    return join_on(votes.select(*RANK_NAME).distinct(), majority, RANK_NAME, "left_anti")
+    return join_on(distinct_names(votes), majority, RANK_NAME, "left_anti")
 
 
 def keep_majority(rows: DataFrame, majority: DataFrame) -> DataFrame:
@@ -51,9 +66,9 @@ def keep_majority(rows: DataFrame, majority: DataFrame) -> DataFrame:
     return join_on(rows, majority, RANK_NAME, "left_semi")
 
 
-def names_eaten(diet: DataFrame, majority: DataFrame) -> DataFrame:
-    """The distinct majority names among each predator's ballots."""
-    return keep_majority(ballots(diet).select(*RANKED_PREDATOR, "rank_name").distinct(), majority)
+def names_eaten(choices: DataFrame, majority: DataFrame) -> DataFrame:
+    """The distinct majority names among those that each predator votes for."""
+    return keep_majority(choices.select(*RANKED_PREDATOR, "rank_name").distinct(), majority)
 
 
 def count_breadth(eaten: DataFrame, majority: DataFrame) -> DataFrame:
@@ -62,10 +77,10 @@ def count_breadth(eaten: DataFrame, majority: DataFrame) -> DataFrame:
     return _with_total(counts, majority)
 
 
-def count_strict_breadth(diet: DataFrame, winners: DataFrame, majority: DataFrame) -> DataFrame:
+def count_strict_breadth(choices: DataFrame, winners: DataFrame, majority: DataFrame) -> DataFrame:
     """Breadth from each prey's own winner only, beside the breadth from all majority names."""
     names = (
-        with_winner(ballots(diet), winners)
+        with_winner(choices, winners)
         .groupBy(*RANKED_PREDATOR, "rank_name")
         .agg(F.bool_or("won").alias("won"))
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,12 +17,13 @@ def run_side_by_side(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], max_running: int = MAX_RUNNING
 ) -> list[Result]:
     """Run the actions and return their results in order. After a failure none is started."""
+    with_job_properties = inheritable_thread_target(spark)
     futures: list[Future] = []
     running: set[Future] = set()
     with ThreadPoolExecutor(max_running) as pool:
         for action in actions:
             running = _unfinished(running, timeout=0)
-            futures.append(pool.submit(inheritable_thread_target(spark)(action)))
+            futures.append(pool.submit(copy_context().run, with_job_properties(action)))
             running.add(futures[-1])
             if len(running) == max_running:
                 running = _unfinished(running, timeout=None)

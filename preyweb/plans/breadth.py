@@ -10,12 +10,13 @@ from preyweb.plans import outputs
 from preyweb.plans.outputs import per_rank, publish_outputs
 from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_STUDY, StudyRules
+from preyweb.scratch import materialize
 from preyweb.sources.release import Release
 
 
 def resolve_prey_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fishes' edges with every taxon of the prey and that taxon's order and class."""
-    return DietStudy.from_tables(spark, data_dir).ranked_edges
+    return DietStudy.from_tables(spark, data_dir).ranks.matched_edges
 
 
 def unmatched_prey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,80 +26,81 @@ def unmatched_prey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prey_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map from provided prey terms to resolved taxa that the homonym check works on."""
-    return DietStudy.from_tables(spark, data_dir).prey_links
+    return DietStudy.from_tables(spark, data_dir).ranks.links
 
 
 def likely_homonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of prey terms that resolve to several taxa within one taxonomy."""
-    return DietStudy.from_tables(spark, data_dir).homonyms
+    return DietStudy.from_tables(spark, data_dir).ranks.homonyms
 
 
 def remove_homonyms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each fish's prey with their orders and classes, and the homonyms left out."""
-    study = DietStudy.from_tables(spark, data_dir)
+    study = DietStudy.from_tables(spark, data_dir, many_readers=True)
     tables = per_rank([outputs.HOMONYMS, outputs.UNALIASED], study.rules)
     publish_outputs(Release(spark, out_dir), study, tables)
-    return study.unaliased_diet
+    return study.ranks.unaliased_diet
 
 
 def one_row_per_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prey link that is no homonym, with just one of its predators as an example."""
     study = DietStudy.from_tables(spark, data_dir)
-    return one_predator_per_link(study.clear_ranks, study.edges)
+    return one_predator_per_link(study.ranks.clear, study.edges)
 
 
 def apply_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fish's prey with their orders and classes, alternative spellings unified."""
-    return DietStudy.from_tables(spark, data_dir).diet
+    return DietStudy.from_tables(spark, data_dir).ranks.diet
 
 
 def prey_rank_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of prey name and order or class, most frequent first, to spot suspicious prey."""
-    return DietStudy.from_tables(spark, data_dir).prey_frequency
+    return DietStudy.from_tables(spark, data_dir).ranks.prey_frequency
 
 
 def voting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diet rows that take part in the vote, to trace where a name's votes come from."""
-    return voting.ballots(DietStudy.from_tables(spark, data_dir).diet)
+    return voting.ballots(DietStudy.from_tables(spark, data_dir).ranks.diet)
 
 
 def rank_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every prey term, the votes for each candidate order and class, and which one won."""
-    study = DietStudy.from_tables(spark, data_dir)
-    return voting.with_winner(study.votes, study.winners).drop("winning_name")
+    diet = DietStudy.from_tables(spark, data_dir).ranks.diet
+    votes = materialize(voting.count_votes(diet), "votes")
+    return voting.with_winner(votes, voting.pick_winners(votes)).drop("winning_name")
 
 
 def rank_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one order and the one class that the vote gives each prey term."""
-    return DietStudy.from_tables(spark, data_dir).winners
+    return DietStudy.from_tables(spark, data_dir).ranks.winners
 
 
 def majority_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order and class names that win the vote for at least one prey."""
-    return DietStudy.from_tables(spark, data_dir).majority
+    return DietStudy.from_tables(spark, data_dir).ranks.majority
 
 
 def minority_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order and class names that get votes but never win, and so drop out of diet breadth."""
-    return DietStudy.from_tables(spark, data_dir).minority
+    return DietStudy.from_tables(spark, data_dir).ranks.minority
 
 
 def keep_majority_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diet rows that count toward breadth: the prey behind each fish's orders and classes."""
     study = DietStudy.from_tables(spark, data_dir)
-    return voting.keep_majority(voting.ballots(study.diet), study.majority)
+    return voting.keep_majority(voting.ballots(study.ranks.diet), study.ranks.majority)
 
 
 def predator_ranks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the prey orders and classes that each fish eats, with the outcome of the vote."""
-    study = DietStudy.from_tables(spark, data_dir)
+    study = DietStudy.from_tables(spark, data_dir, many_readers=True)
     publish_outputs(Release(spark, out_dir), study, per_rank(outputs.VOTE_OUTPUTS, study.rules))
-    return study.names_eaten
+    return study.ranks.names_eaten
 
 
 def diet_breadth(spark: SparkSession, data_dir: str, rules: StudyRules = FISH_STUDY) -> DataFrame:
     """How many prey groups each predator eats at every rank of the study, without any files."""
-    return DietStudy.from_tables(spark, data_dir, rules).breadth
+    return DietStudy.from_tables(spark, data_dir, rules).ranks.breadth
 
 
 def diet_breadth_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,12 +120,13 @@ def diet_breadth_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diet_breadth_per_prey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diet breadth from each prey's own winning name, beside the usual, looser count."""
-    study = DietStudy.from_tables(spark, data_dir)
-    return voting.count_strict_breadth(study.diet, study.winners, study.majority)
+    ranks = DietStudy.from_tables(spark, data_dir, many_readers=True).ranks
+    return voting.count_strict_breadth(ranks.choices, ranks.winners, ranks.majority)
 
 
 def _publish_rank(spark: SparkSession, data_dir: str, out_dir: str | None, rank: str) -> DataFrame:
-    study = DietStudy.from_tables(spark, data_dir, replace(FISH_STUDY, ranks=(rank,)))
+    rules = replace(FISH_STUDY, ranks=(rank,))
+    study = DietStudy.from_tables(spark, data_dir, rules, many_readers=True)
     tables = [outputs.UNRANKED, *per_rank(outputs.RANK_OUTPUTS, study.rules)]
     publish_outputs(Release(spark, out_dir), study, tables)
-    return study.breadth.drop("rank_label")
+    return study.ranks.breadth.drop("rank_label")

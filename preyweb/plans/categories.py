@@ -5,33 +5,36 @@ from pyspark.sql import functions as F
 
 from preyweb.functions.text import blanks_as_null
 from preyweb.operators import category_stats, matrix
+from preyweb.operators.homonyms import ids_sharing_a_name
 from preyweb.operators.lineage import ancestors_at
 from preyweb.operators.relational import join_on
 from preyweb.plans import outputs
 from preyweb.plans.outputs import matrix_output, publish_outputs
 from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_STUDY, PREY_CATEGORIES, StudyRules
+from preyweb.scratch import materialize
 from preyweb.sources.release import Release
+from preyweb.sources.schemas import PREY
 from preyweb.sources.tables import read_table
 from preyweb.sources.text import read_numbered_lines
 
 
 def prey_hierarchy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the fishes' edges with the lineage of every prey taxon, unmatched prey apart."""
-    study = DietStudy.from_tables(spark, data_dir)
+    study = DietStudy.from_tables(spark, data_dir, many_readers=True)
     publish_outputs(Release(spark, out_dir), study, [outputs.HIERARCHY, outputs.UNMATCHED])
-    return study.hierarchy
+    return study.categories.hierarchy
 
 
 def ambiguous_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prey ids barred from the matrix for sharing a name with another id of their taxonomy."""
-    return DietStudy.from_tables(spark, data_dir).ambiguous_ids.toDF("prey_id")
+    return DietStudy.from_tables(spark, data_dir).categories.ambiguous_ids.toDF("prey_id")
 
 
 def remove_ambiguous_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `prey_hierarchy` that count for the matrix: the evidence behind each flag."""
     study = DietStudy.from_tables(spark, data_dir)
-    return study.with_lineages(study.clear_taxa)
+    return study.categories.with_lineages(study.categories.without_ambiguous(study.prey_taxa))
 
 
 def category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,45 +51,48 @@ def prey_category_matrix(
     """Publish the presence table of fishes by prey categories, the study's main result."""
     study = DietStudy.from_tables(spark, data_dir, rules)
     publish_outputs(Release(spark, out_dir), study, [matrix_output(rules)])
-    return study.matrix
+    return study.categories.matrix
 
 
 def matrix_report_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the matrix as one file in species code order, and return that file's lines."""
     release = Release(spark, out_dir)
     prey_category_matrix(spark, data_dir, release.folder)
-    return read_numbered_lines(spark, release.path(matrix_output(FISH_STUDY).folder))
+    return read_numbered_lines(spark, release.text_folder(matrix_output(FISH_STUDY).folder))
 
 
 def matrix_input_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that distort the matrix: bad species codes, and prey in no or several categories."""
     study = DietStudy.from_tables(spark, data_dir)
-    return matrix.input_faults(study.edges, study.prey_taxa, study.rules)
+    return matrix.input_faults(study.edges, _prey_lineages(study), study.rules)
 
 
 def custom_category_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fishes' diets under users' own category rules, with the number of prey matching each."""
     study = DietStudy.from_tables(spark, data_dir)
     rule_table = read_table(spark, data_dir, "category_rules")
-    return matrix.rule_presence(study.edges, study.clear_taxa, rule_table)
+    prey = _prey_lineages(study)
+    ambiguous = ids_sharing_a_name(prey, "resolved_id", "resolved_name")
+    clear = join_on(prey, ambiguous, ["resolved_id"], "left_anti")
+    return matrix.rule_presence(study.edges, clear, rule_table)
 
 
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which prey categories tend to be eaten by the same fishes."""
     study = DietStudy.from_tables(spark, data_dir)
-    return category_stats.cooccurrence(study.masks, study.rules.categories)
+    return category_stats.cooccurrence(study.categories.masks, study.rules.categories)
 
 
 def category_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of up to three prey categories that imply a further one in a fish's diet."""
     study = DietStudy.from_tables(spark, data_dir)
-    return category_stats.association_rules(study.masks, study.rules.categories)
+    return category_stats.association_rules(study.categories.masks, study.rules.categories)
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of fishes eating each prey category, overall and by their own class and order."""
     study = DietStudy.from_tables(spark, data_dir)
-    fishes = study.taxonomy.taxa.where(F.col("taxon_id").startswith(study.rules.predator_prefix))
+    fishes = study.taxonomy.cache.where(F.col("taxon_id").startswith(study.rules.predator_prefix))
     lineages = (
         ancestors_at(fishes, ["class", "order"])
         .groupBy(F.col("taxon_id").alias("pred_id"))
@@ -95,6 +101,11 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("min(rank_name) FILTER (WHERE rank_label = 'order') AS pred_order"),
         )
     )
-    edges = matrix.with_prey_mask(study.edges, study.clear_taxa, study.rules.categories)
-    masks = join_on(matrix.unite_masks(edges, ["pred_id"]), lineages, ["pred_id"])
+    diets = matrix.unite_masks(study.categories.classified_edges, ["pred_id"])
+    masks = join_on(diets, lineages, ["pred_id"])
     return category_stats.shares_by_lineage(masks, study.rules.categories)
+
+
+def _prey_lineages(study: DietStudy) -> DataFrame:
+    lineages = study.prey_taxa.select(*PREY, "resolved_id", "resolved_name", "path_names")
+    return materialize(lineages, "prey-lineages")

@@ -19,6 +19,7 @@ from preyweb.operators.similarity import similar_diets
 from preyweb.plans.inputs import read_export
 from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_STUDY
+from preyweb.scratch import materialize
 from preyweb.sources.schemas import PREDATOR
 
 
@@ -39,13 +40,14 @@ def top_prey_per_predator(spark: SparkSession, data_dir: str, limit: int = 5) ->
 
 def diet_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each fish's prey spread over orders and classes, beyond their plain count."""
-    study = DietStudy.from_tables(spark, data_dir)
-    return diets.diversity(study.diet, study.winners)
+    ranks = DietStudy.from_tables(spark, data_dir).ranks
+    return diets.diversity(ranks.choices, ranks.winners)
 
 
 def prey_group_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fishes depend on each prey order and class, and how many on it alone."""
-    return diets.consumers(DietStudy.from_tables(spark, data_dir).names_eaten)
+    eaten = DietStudy.from_tables(spark, data_dir).ranks.names_eaten
+    return diets.consumers(materialize(eaten, "names-eaten"))
 
 
 def diet_overlap(
@@ -72,7 +74,7 @@ def breadth_by_latitude(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = study.taxonomy.match(sightings, PREDATOR).where(is_fish)
     bands = diets.median_bands(resolved, "resolved_id").toDF("pred_id", "band")
     return (
-        join_on(study.breadth, bands, ["pred_id"], "left")
+        join_on(study.ranks.breadth, bands, ["pred_id"], "left")
         .groupBy("band")
         .agg(
             F.count("*").alias("n_fishes"),

@@ -11,10 +11,10 @@ from preyweb.operators.interactions import (
     extract_interactions,
     interaction_types,
 )
-from preyweb.operators.taxonomy import replace_predators
+from preyweb.operators.taxonomy import predator_taxa, replace_predators
 from preyweb.parallel import run_side_by_side
 from preyweb.plans.inputs import read_export, read_taxonomy
-from preyweb.plans.outputs import GZIPPED, INTERACTIONS_LAYOUT, LABELS_LAYOUT
+from preyweb.plans.outputs import BY_TYPE, CANONICAL, GZIPPED
 from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_STUDY
 from preyweb.scratch import materialize
@@ -35,7 +35,7 @@ def build_interaction_table(
     release = Release(spark, out_dir)
     writes = [
         partial(release.publish, "ingest_interactions", extract_interactions(export), GZIPPED),
-        partial(release.publish, "build_interaction_table", interactions, INTERACTIONS_LAYOUT),
+        partial(release.publish, "build_interaction_table", interactions, CANONICAL),
     ]
     run_side_by_side(spark, writes)
     return interactions
@@ -62,7 +62,7 @@ def trophic_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None
     edges = materialize(export_edges(export), "edges")
     release = Release(spark, out_dir)
     writes = [
-        partial(release.publish, "interaction_labels", interaction_types(export), LABELS_LAYOUT),
+        partial(release.publish, "interaction_labels", interaction_types(export), BY_TYPE),
         partial(release.publish, "trophic_edges", edges, GZIPPED),
     ]
     run_side_by_side(spark, writes)
@@ -71,8 +71,9 @@ def trophic_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def resolve_predators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the edges with each predator replaced by every taxon it resolves to."""
-    edges = export_edges(read_export(spark, data_dir))
-    resolved = materialize(replace_predators(edges, read_taxonomy(spark, data_dir)), "resolved")
+    edges = materialize(export_edges(read_export(spark, data_dir)), "edges")
+    predators = predator_taxa(edges, read_taxonomy(spark, data_dir))
+    resolved = replace_predators(edges, predators)
     Release(spark, out_dir).publish("resolve_predators", resolved, GZIPPED)
     return resolved
 

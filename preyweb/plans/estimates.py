@@ -10,8 +10,8 @@ from preyweb.functions.dates import utc_year
 from preyweb.operators.interactions import LINK, food_web_links, named_feeding, orient
 from preyweb.operators.similarity import minhash_screen, similar_diets
 from preyweb.plans.inputs import read_export
-from preyweb.scratch import materialize, output_folder
-from preyweb.sources.text import replacing
+from preyweb.scratch import materialize
+from preyweb.sources.release import Release
 
 # 2^14 registers: at most 16 kB per sketch, and a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -27,13 +27,9 @@ def approx_link_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
         .groupBy("dataset_name", utc_year("indexed_at").alias("indexed_year"))
         .agg(F.hll_sketch_agg(F.xxhash64(*LINK), _SKETCH_BITS).alias("sketch"))
     )
-    path = f"{output_folder(spark, out_dir)}/link_sketches"
-    replacing(sketches, path).parquet(path)
-    return (
-        spark.read.schema(sketches.schema)
-        .parquet(path)
-        .cube("dataset_name", "indexed_year")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_links"))
+    stored = Release(spark, out_dir).store("link_sketches", sketches)
+    return stored.cube("dataset_name", "indexed_year").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_links")
     )
 
 

@@ -5,13 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from preyweb.operators.interactions import provided_terms
 from preyweb.operators.taxonomy import Taxonomy
 from preyweb.rules import MAX_LINKS_PER_TERM
+from preyweb.sources.files import StorePath
 from preyweb.sources.tables import read_table
+from preyweb.sources.text import read_file_lines
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "interaction_export")
 
 
+def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export: the text files in the folder `export_files`, or a table of their lines."""
+    files = StorePath(spark, f"{data_dir}/export_files")
+    if files.exists():
+        return read_file_lines(spark, str(files))
+    return read_table(spark, data_dir, "export_lines")
+
+
 def read_taxonomy(
     spark: SparkSession, data_dir: str, max_links: int = MAX_LINKS_PER_TERM
 ) -> Taxonomy:

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from preyweb.operators.aliases import DIET
 from preyweb.operators.homonyms import PREY_LINK
 from preyweb.operators.matrix import SPECIES
 from preyweb.parallel import run_side_by_side
@@ -18,8 +17,8 @@ from preyweb.sources.schemas import INTERACTION, PREDATOR
 from preyweb.sources.tsv import Layout
 
 GZIPPED = Layout(gzip=True)
-INTERACTIONS_LAYOUT = Layout(order_by=INTERACTION, gzip=True)
-LABELS_LAYOUT = Layout(order_by=["interaction_type"])
+CANONICAL = Layout(order_by=INTERACTION, gzip=True)
+BY_TYPE = Layout(order_by=["interaction_type"])
 
 # The header of the published prey lineages.
 HIERARCHY_HEADER = ("predId", "predName", "preyId", "preyName", "preyPathIds", "preyPath")
@@ -51,22 +50,29 @@ class Output:
 
 UNMATCHED = Output("unmatched_prey", lambda study: study.unmatched_edges, GZIPPED)
 HIERARCHY = Output(
-    "prey_hierarchy", lambda study: study.hierarchy, Layout(header=HIERARCHY_HEADER, gzip=True)
+    "prey_hierarchy",
+    lambda study: study.categories.hierarchy,
+    Layout(header=HIERARCHY_HEADER, gzip=True),
 )
 
-RANKED = Output("resolve_prey_rank", lambda study: study.ranked_edges, GZIPPED)
-UNRANKED = Output("unmatched_terms", lambda study: study.unranked_edges, GZIPPED)
-LINKS = Output("prey_links", lambda study: study.prey_links, Layout(PREY_LINK, gzip=True))
-HOMONYMS = Output("likely_homonyms", lambda study: study.homonyms, Layout(PREY_LINK))
-UNALIASED = Output("remove_homonyms", lambda study: study.unaliased_diet, Layout(DIET, gzip=True))
-ALIASED = Output("apply_aliases", lambda study: study.diet, Layout(DIET, gzip=True))
-FREQUENCY = Output("prey_rank_frequency", lambda study: study.prey_frequency, Layout(["line_no"]))
-MAJORITY = Output("majority_ranks", lambda study: study.majority, Layout(["rank_name"]))
-MINORITY = Output("minority_ranks", lambda study: study.minority, Layout(["rank_name"]))
-EATEN = Output("predator_ranks", lambda study: study.names_eaten, Layout([*PREDATOR, "rank_name"]))
+# The tables that grow with the edges are left unsorted, which spares each of them a shuffle.
+RANKED = Output("resolve_prey_rank", lambda study: study.ranks.matched_edges, GZIPPED)
+UNRANKED = Output("unmatched_terms", lambda study: study.ranks.unmatched_edges, GZIPPED)
+LINKS = Output("prey_links", lambda study: study.ranks.links, GZIPPED)
+HOMONYMS = Output("likely_homonyms", lambda study: study.ranks.homonyms, Layout(PREY_LINK))
+UNALIASED = Output("remove_homonyms", lambda study: study.ranks.unaliased_diet, GZIPPED)
+ALIASED = Output("apply_aliases", lambda study: study.ranks.diet, GZIPPED)
+FREQUENCY = Output(
+    "prey_rank_frequency", lambda study: study.ranks.prey_frequency, Layout(["line_no"])
+)
+MAJORITY = Output("majority_ranks", lambda study: study.ranks.majority, Layout(["rank_name"]))
+MINORITY = Output("minority_ranks", lambda study: study.ranks.minority, Layout(["rank_name"]))
+EATEN = Output(
+    "predator_ranks", lambda study: study.ranks.names_eaten, Layout([*PREDATOR, "rank_name"])
+)
 BREADTH = Output(
     "diet_breadth_{rank}",
-    lambda study: study.breadth,
+    lambda study: study.ranks.breadth,
     Layout(PREDATOR),
     hidden_columns=["rank_label"],
 )
@@ -80,13 +86,18 @@ def matrix_output(rules: StudyRules) -> Output:
     flags = [category.name for category in rules.categories]
     header = [*SPECIES, *flags, "Categories_total", "Categories_matched"]
     layout = Layout(SPECIES, header, single_file=True)
-    return Output("prey_category_matrix", lambda study: study.matrix, layout)
+    return Output("prey_category_matrix", lambda study: study.categories.matrix, layout)
 
 
 def per_rank(outputs: Iterable[Output], rules: StudyRules) -> list[Output]:
     return [output.at(rank) for output in outputs for rank in rules.ranks]
 
 
+def study_outputs(rules: StudyRules) -> list[Output]:
+    """Every table that a whole run publishes after the resolved edges."""
+    return [UNMATCHED, HIERARCHY, *per_rank(RANK_OUTPUTS, rules), matrix_output(rules)]
+
+
 def publish_outputs(release: Release, study: DietStudy, outputs: Iterable[Output]) -> None:
     """Publish tables of a study, writing the earlier ones while the later ones are built."""
     run_side_by_side(

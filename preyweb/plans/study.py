@@ -1,4 +1,8 @@
-"""A diet study: every table between the resolved edges and the diet breadths and matrix."""
+"""A diet study: every table between the resolved edges and the diet breadths and matrix.
+
+Edges far outnumber prey terms. So whatever depends on the prey alone, which is nearly everything,
+is worked out per distinct term, and only the outcome is joined to the edges.
+"""
 
 from functools import cached_property
 
@@ -6,45 +10,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from preyweb.operators import matrix, voting
-from preyweb.operators.aliases import DIET, unify_spellings
+from preyweb.operators.aliases import ANCESTOR, DIET, may_merge, unify_spellings
 from preyweb.operators.homonyms import PREY_LINK, ids_sharing_a_name, mark_homonyms
-from preyweb.operators.interactions import export_edges
+from preyweb.operators.interactions import export_edges, feeding_edges
 from preyweb.operators.lineage import ancestors_at
 from preyweb.operators.relational import join_on, number_rows
-from preyweb.operators.taxonomy import Taxonomy, replace_predators
+from preyweb.operators.taxonomy import (
+    MATCHED,
+    UNMATCHED,
+    Taxonomy,
+    as_resolved,
+    predator_taxa,
+    replace_predators,
+)
 from preyweb.plans.inputs import read_export, read_taxonomy
 from preyweb.rules import FISH_STUDY, StudyRules
 from preyweb.scratch import materialize
 from preyweb.sources.schemas import PREDATOR, PREY
 
-_RESOLUTION = ("resolved_id", "resolved_name", "resolved_rank", "rank_id", "rank_name", "rank_label")
+_RESOLUTION = ("resolved_id", "resolved_name", "resolved_rank", *ANCESTOR, "rank_label")
 
 
 class DietStudy:
-    """The tables of one study. Each is built on first use; those read repeatedly are stored.
+    """The edges of the predators under study, and the taxa of their prey.
 
-    Prey are resolved once for all ranks and for the matrix. Whatever depends on the prey alone is
-    worked out per distinct prey term, and only its outcome is joined to the edges.
+    `ranks` leads on from here to diet breadth, and `categories` to the matrix. Every table is built
+    on first use, and stored if it is read more than once.
     """
 
-    def __init__(self, resolved: DataFrame, taxonomy: Taxonomy, rules: StudyRules = FISH_STUDY):
-        """`resolved` holds the edges with their prey as provided and their predators resolved."""
+    def __init__(
+        self,
+        resolved: DataFrame,
+        taxonomy: Taxonomy,
+        rules: StudyRules = FISH_STUDY,
+        many_readers: bool = False,
+    ):
+        """`resolved` holds the edges with their prey as provided and their predators resolved.
+
+        Set `many_readers` if several tables will be used, so that their common steps are stored.
+        """
         self._resolved = resolved
         self.taxonomy = taxonomy
         self.rules = rules
+        self.many_readers = many_readers
+        self.ranks = RankTables(self)
+        self.categories = CategoryTables(self)
 
     @classmethod
     def from_export(
-        cls, export: DataFrame, taxonomy: Taxonomy, rules: StudyRules = FISH_STUDY
+        cls,
+        export: DataFrame,
+        taxonomy: Taxonomy,
+        rules: StudyRules = FISH_STUDY,
+        many_readers: bool = False,
     ) -> "DietStudy":
-        return cls(replace_predators(export_edges(export, rules), taxonomy), taxonomy, rules)
+        predators = predator_taxa(feeding_edges(export, rules), taxonomy, rules.predator_prefix)
+        resolved = replace_predators(export_edges(export, rules), predators)
+        return cls(resolved, taxonomy, rules, many_readers)
 
     @classmethod
     def from_tables(
-        cls, spark: SparkSession, data_dir: str, rules: StudyRules = FISH_STUDY
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        rules: StudyRules = FISH_STUDY,
+        many_readers: bool = False,
     ) -> "DietStudy":
         taxonomy = read_taxonomy(spark, data_dir, rules.max_links)
-        return cls.from_export(read_export(spark, data_dir), taxonomy, rules)
+        return cls.from_export(read_export(spark, data_dir), taxonomy, rules, many_readers)
+
+    def shared(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store a table that any one result reads just once, if the study has several readers."""
+        return materialize(rows, label) if self.many_readers else rows
+
+    def with_predators(self, prey_rows: DataFrame) -> DataFrame:
+        """Repeat each row on a prey term for every edge that leads to it."""
+        return join_on(self.edges, prey_rows, PREY)
 
     @cached_property
     def edges(self) -> DataFrame:
@@ -53,66 +94,87 @@ class DietStudy:
         return materialize(self._resolved.where(studied), "edges")
 
     @cached_property
-    def prey_terms(self) -> DataFrame:
-        """Every prey term with each of its taxa, or once with nulls if it has none."""
+    def prey_ids(self) -> DataFrame:
+        """Every prey term with each id that it resolves to, or once with null."""
         terms = self.edges.select(*PREY).distinct()
-        return materialize(self.taxonomy.resolve(terms, PREY), "prey")
+        return self.shared(self.taxonomy.match(terms, PREY), "prey-ids")
 
-    @cached_property
+    def describe_prey(self, taxa: DataFrame) -> DataFrame:
+        """Every prey term with each row of `taxa` that it resolves to."""
+        return self.prey_ids.join(as_resolved(taxa), "resolved_id")
+
+    @property
     def prey_taxa(self) -> DataFrame:
-        return self.prey_terms.where("resolved_id IS NOT NULL")
+        return self.describe_prey(self.taxonomy.taxa)
 
-    @cached_property
+    @property
     def unmatched_edges(self) -> DataFrame:
-        unmatched = self.prey_terms.where("resolved_id IS NULL")
-        return join_on(self.edges, unmatched, PREY).select(*PREY, *PREDATOR, "relation")
+        unmatched = self.with_predators(self.prey_ids.where("resolved_id IS NULL"))
+        return unmatched.select(*PREY, *PREDATOR, F.lit(UNMATCHED).alias("relation"))
 
-    @cached_property
-    def unranked_edges(self) -> DataFrame:
-        """The unmatched edges in the columns of `ranked_edges`."""
-        nothing = F.lit(None).cast("string")
-        return self.unmatched_edges.withColumns(dict.fromkeys(_RESOLUTION, nothing))
+
+class RankTables:
+    """From the prey's ancestors at the study's ranks to the number of those each predator eats."""
+
+    def __init__(self, study: DietStudy):
+        self._study = study
+        self._aliases = study.rules.aliases
+
+    @property
+    def ancestors(self) -> DataFrame:
+        """Every prey taxon at every rank, with nulls where it lacks an ancestor there."""
+        study = self._study
+        return study.describe_prey(ancestors_at(study.taxonomy.taxa, study.rules.ranks))
 
     @cached_property
-    def prey_ranks(self) -> DataFrame:
-        """Every prey taxon with each of its named ancestors at the study's ranks."""
-        ancestors = ancestors_at(self.prey_taxa, self.rules.ranks)
-        return materialize(ancestors.where("rank_name IS NOT NULL"), "prey-ranks")
+    def named(self) -> DataFrame:
+        return self._study.shared(self.ancestors.where("rank_name IS NOT NULL"), "ancestors")
 
     @cached_property
-    def ranked_edges(self) -> DataFrame:
-        return join_on(self.edges, self.prey_ranks, PREY).select(
-            *PREY, *PREDATOR, "relation", *_RESOLUTION
+    def marked(self) -> DataFrame:
+        """The named ancestors, and whether each comes from a homonym."""
+        return self._study.shared(mark_homonyms(self.named), "marked-ancestors")
+
+    @property
+    def clear(self) -> DataFrame:
+        return self.marked.where("NOT is_homonym")
+
+    @property
+    def matched_edges(self) -> DataFrame:
+        return self._study.with_predators(self.named).select(
+            *PREY, *PREDATOR, F.lit(MATCHED).alias("relation"), *_RESOLUTION
         )
 
-    @cached_property
-    def prey_links(self) -> DataFrame:
-        return self.prey_ranks.select(*PREY_LINK).distinct()
+    @property
+    def unmatched_edges(self) -> DataFrame:
+        """The study's unmatched edges in the columns of `matched_edges`."""
+        nothing = F.lit(None).cast("string")
+        return self._study.unmatched_edges.withColumns(dict.fromkeys(_RESOLUTION, nothing))
 
-    @cached_property
-    def marked_ranks(self) -> DataFrame:
-        return mark_homonyms(self.prey_ranks)
+    @property
+    def links(self) -> DataFrame:
+        return self.named.select(*PREY_LINK).distinct()
 
-    @cached_property
+    @property
     def homonyms(self) -> DataFrame:
-        return self.marked_ranks.where("is_homonym").select(*PREY_LINK).distinct()
+        return self.marked.where("is_homonym").select(*PREY_LINK).distinct()
 
-    @cached_property
-    def clear_ranks(self) -> DataFrame:
-        return self.marked_ranks.where("NOT is_homonym")
+    @property
+    def diet_rows(self) -> DataFrame:
+        """Each predator's prey and their ancestors, without homonyms. Rows may repeat."""
+        return self._study.with_predators(self.clear).select("rank_label", *DIET)
 
     @cached_property
     def unaliased_diet(self) -> DataFrame:
-        """Each predator's prey and their ancestors, without homonyms."""
-        return self._diet_rows.distinct()
+        return self._study.shared(self.diet_rows.distinct(), "unaliased-diet")
 
     @cached_property
     def diet(self) -> DataFrame:
-        return materialize(unify_spellings(self._diet_rows, self.rules.aliases), "diet")
+        """The distinct diet rows with their spellings unified."""
+        return self._study.shared(self._as_diet(self.diet_rows), "diet")
 
-    @cached_property
-    def _diet_rows(self) -> DataFrame:
-        return join_on(self.edges, self.clear_ranks, PREY).select("rank_label", *DIET)
+    def _as_diet(self, rows: DataFrame) -> DataFrame:
+        return unify_spellings(rows.select("rank_label", *DIET), self._aliases).distinct()
 
     @cached_property
     def prey_frequency(self) -> DataFrame:
@@ -124,36 +186,80 @@ class DietStudy:
         return number_rows(counts, order, "line_no", group=["rank_label"])
 
     @cached_property
-    def votes(self) -> DataFrame:
-        return voting.count_votes(self.diet)
+    def _candidates(self) -> DataFrame:
+        """The names on offer for every prey term, which is still spelt as in the edges."""
+        ancestors = unify_spellings(self.clear, self._aliases, ANCESTOR)
+        return materialize(voting.candidates(ancestors), "candidates")
+
+    @cached_property
+    def standings(self) -> DataFrame:
+        """Every prey's candidate names, with numbers in proportion to their votes.
+
+        Predators are counted only for terms that an alias may merge, as these pool their ballots.
+        """
+        merges = may_merge(PREY, self._aliases)
+        papers = self._candidates.where(merges).withColumn("rank_id", F.explode("rank_ids"))
+        cast = join_on(self._study.edges.where(merges), papers, PREY)
+        pooled = voting.count_votes(self._as_diet(cast))
+        single = self._candidates.where(~merges).select(
+            *voting.RANKED_PREY, "rank_name", F.size("rank_ids").alias("n_votes")
+        )
+        return self._study.shared(single.union(pooled), "standings")
 
     @cached_property
     def winners(self) -> DataFrame:
-        return materialize(voting.pick_winners(self.votes), "winners")
+        return self._study.shared(voting.pick_winners(self.standings), "winners")
 
     @cached_property
     def majority(self) -> DataFrame:
-        return voting.majority_names(self.winners)
+        """The names that win for at least one prey."""
+        return materialize(voting.distinct_names(self.winners), "majority")
 
-    @cached_property
+    @property
     def minority(self) -> DataFrame:
-        return voting.minority_names(self.votes, self.majority)
+        return voting.minority_names(self._candidates, self.majority)
+
+    @property
+    def choices(self) -> DataFrame:
+        """Each predator's prey with every name that it votes for. Rows may repeat."""
+        rows = self._study.with_predators(self._candidates).drop("rank_ids")
+        return unify_spellings(rows, self._aliases, [*PREDATOR, *PREY])
 
     @cached_property
     def names_eaten(self) -> DataFrame:
-        return materialize(voting.names_eaten(self.diet, self.majority), "names-eaten")
+        return self._study.shared(voting.names_eaten(self.choices, self.majority), "names-eaten")
 
     @cached_property
     def breadth(self) -> DataFrame:
-        return voting.count_breadth(self.names_eaten, self.majority)
+        return self._study.shared(voting.count_breadth(self.names_eaten, self.majority), "breadth")
+
+
+class CategoryTables:
+    """From the prey's lineages to the matrix. Aliases and the vote play no part in it."""
+
+    def __init__(self, study: DietStudy):
+        self._study = study
 
     @cached_property
+    def prey_masks(self) -> DataFrame:
+        """Every prey term with the id, name and category `mask` of each of its taxa."""
+        taxa = matrix.taxon_masks(self._study.taxonomy.cache, self._study.rules.categories)
+        return materialize(self._study.describe_prey(taxa), "prey-masks")
+
+    @property
+    def ambiguous_ids(self) -> DataFrame:
+        return ids_sharing_a_name(self.prey_masks, "resolved_id", "resolved_name")
+
+    def without_ambiguous(self, rows: DataFrame) -> DataFrame:
+        return join_on(rows, self.ambiguous_ids, ["resolved_id"], "left_anti")
+
+    @property
     def hierarchy(self) -> DataFrame:
         """The edges with each taxon of their prey and its whole lineage."""
-        return self.with_lineages(self.prey_taxa)
+        return self.with_lineages(self._study.prey_taxa)
 
     def with_lineages(self, prey_taxa: DataFrame) -> DataFrame:
-        return join_on(self.edges, prey_taxa, PREY).selectExpr(
+        return self._study.with_predators(prey_taxa).selectExpr(
             *PREDATOR,
             "resolved_id AS prey_id",
             "resolved_name AS prey_name",
@@ -161,19 +267,21 @@ class DietStudy:
             "path_names AS prey_path",
         )
 
-    @cached_property
-    def ambiguous_ids(self) -> DataFrame:
-        return ids_sharing_a_name(self.prey_taxa, "resolved_id", "resolved_name")
+    @property
+    def classified_edges(self) -> DataFrame:
+        """The edges that count for the matrix, with the `mask` of their prey.
 
-    @cached_property
-    def clear_taxa(self) -> DataFrame:
-        """The prey taxa that count for the matrix. Aliases and the vote don't apply to them."""
-        return join_on(self.prey_taxa, self.ambiguous_ids, ["resolved_id"], "left_anti")
+        A term's taxa are united first, so the join adds one long to an edge and multiplies none.
+        """
+        masks = matrix.unite_masks(self.without_ambiguous(self.prey_masks), PREY)
+        return self._study.with_predators(masks)
 
     @cached_property
     def masks(self) -> DataFrame:
-        return materialize(matrix.diet_masks(self.edges, self.clear_taxa, self.rules), "masks")
+        """Per species, the mask of the categories it eats."""
+        masks = matrix.species_masks(self.classified_edges, self._study.rules)
+        return materialize(masks, "masks")
 
-    @cached_property
+    @property
     def matrix(self) -> DataFrame:
-        return matrix.spread_flags(self.masks, self.rules.categories)
+        return matrix.spread_flags(self.masks, self._study.rules.categories)

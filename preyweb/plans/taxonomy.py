@@ -1,18 +1,20 @@
 """Jobs on the taxonomies: loading and auditing them, and resolving terms against them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from preyweb.functions.text import blanks_as_null
 from preyweb.operators.graph.components import connected_groups
 from preyweb.operators.interactions import provided_terms
 from preyweb.operators.lineage import ancestors_at, unfold_lineages
-from preyweb.operators.taxonomy import distinct_taxa, map_status
+from preyweb.operators.taxonomy import identified_taxa, map_status
 from preyweb.operators.taxonomy_audit import defects_by_scheme, disagreement
+from preyweb.parallel import run_side_by_side
 from preyweb.plans.inputs import read_export, read_taxonomy
 from preyweb.rules import FISH_STUDY
-from preyweb.scratch import output_folder
+from preyweb.sources.release import Release
 from preyweb.sources.tables import read_table
-from preyweb.sources.text import replacing
 
 
 def load_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,13 +22,14 @@ def load_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     A row's status is 'no_key', 'no_target', 'dangling' if the cache lacks its id, or 'usable'.
     """
-    folder = output_folder(spark, out_dir)
-    for name in ("taxon_map", "taxon_cache"):
-        table, path = read_table(spark, data_dir, name), f"{folder}/{name}.parquet"
-        replacing(table.select(blanks_as_null(table.columns)).distinct(), path).parquet(path)
-    return map_status(
-        read_table(spark, folder, "taxon_map"), read_table(spark, folder, "taxon_cache")
-    )
+    release = Release(spark, out_dir)
+
+    def store(name: str) -> DataFrame:
+        table = read_table(spark, data_dir, name)
+        return release.store(name, table.select(blanks_as_null(table.columns)).distinct())
+
+    writes = [partial(store, "taxon_map"), partial(store, "taxon_cache")]
+    return map_status(*run_side_by_side(spark, writes))
 
 
 def resolve_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,24 +49,24 @@ def capped_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each taxon's three lineage strings unfolded into one row per ancestor."""
-    return unfold_lineages(read_table(spark, data_dir, "taxon_cache").where("taxon_id != ''"))
+    return unfold_lineages(_read_cache(spark, data_dir))
 
 
 def ancestor_at_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every taxon's order and class."""
-    taxa = distinct_taxa(read_table(spark, data_dir, "taxon_cache"))
+    taxa = _read_cache(spark, data_dir).distinct()
     return ancestors_at(taxa, FISH_STUDY.ranks).drop("taxon_rank")
 
 
 def taxonomy_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per taxonomy, its ids with conflicting rows, broken lineages, shared names or no way in."""
     taxonomy = read_taxonomy(spark, data_dir)
-    return defects_by_scheme(taxonomy.taxa, taxonomy.term_map)
+    return defects_by_scheme(taxonomy.cache, taxonomy.term_map)
 
 
 def taxonomy_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two taxonomies put the same name in different orders or classes."""
-    return disagreement(distinct_taxa(read_table(spark, data_dir, "taxon_cache")), FISH_STUDY.ranks)
+    return disagreement(_read_cache(spark, data_dir), FISH_STUDY.ranks)
 
 
 def taxon_id_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +75,7 @@ def taxon_id_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         blanks_as_null(["provided_id", "resolved_id"])
     )
     return connected_groups(ties).toDF("taxon_id", "cluster_id", "cluster_size")
+
+
+def _read_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identified_taxa(read_table(spark, data_dir, "taxon_cache"))

@@ -9,17 +9,16 @@ from preyweb.operators import revisions
 from preyweb.operators.interactions import export_edges
 from preyweb.operators.matrix import changed_cells
 from preyweb.operators.revisions import STAMP
-from preyweb.operators.taxonomy import Taxonomy, distinct_taxa, replace_predators
+from preyweb.operators.taxonomy import Taxonomy, identified_taxa, predator_taxa, replace_predators
 from preyweb.parallel import run_side_by_side
 from preyweb.plans.inputs import read_export, read_taxonomy
 from preyweb.plans.study import DietStudy
-from preyweb.rules import PREY_CATEGORIES
+from preyweb.rules import FISH_PREFIX, PREY_CATEGORIES
 from preyweb.scratch import materialize
 from preyweb.sources.incremental import BatchLog, KeyedTable
 from preyweb.sources.release import Release
 from preyweb.sources.schemas import INTERACTION, TAXON, schema_of
 from preyweb.sources.tables import read_table
-from preyweb.sources.text import replacing
 
 
 class StoredCache:
@@ -42,7 +41,8 @@ class StoredCache:
 
     def load(self, taxon_cache: DataFrame) -> None:
         """Fill the table, unless that has been done before."""
-        unrevised = distinct_taxa(taxon_cache).selectExpr(
+        taxa = identified_taxa(taxon_cache).distinct()
+        unrevised = taxa.selectExpr(
             "*", "false AS removed", "timestamp(NULL) AS revised_at", "bigint(NULL) AS revision_id"
         )
         self._table.upsert(unrevised, batch=0)
@@ -123,8 +123,7 @@ def upsert_taxon_cache(spark: SparkSession, data_dir: str, out_dir: str | None =
     cache = StoredCache(spark, release.path("taxon_cache"))
     cache.load(read_table(spark, data_dir, "taxon_cache"))
     cache.merge(feed)
-    quarantine = release.quarantine_path("taxon_revisions")
-    replacing(revisions.invalid_revisions(feed), quarantine).json(quarantine)
+    release.quarantine("taxon_revisions", revisions.invalid_revisions(feed))
     return cache.read()
 
 
@@ -139,11 +138,12 @@ def matrix_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = materialize(export_edges(read_export(spark, data_dir)), "edges")
     latest = revisions.latest_revisions(read_table(spark, data_dir, "taxon_revisions"))
     current = read_taxonomy(spark, data_dir)
-    revised_cache = materialize(revisions.revised_taxa(current.taxa, latest), "revised")
+    revised_cache = materialize(revisions.revised_taxa(current.cache, latest), "revised")
     revised = Taxonomy(current.term_map, revised_cache)
 
     def masks_under(taxonomy: Taxonomy) -> DataFrame:
-        return DietStudy(replace_predators(edges, taxonomy), taxonomy).masks
+        fishes = predator_taxa(edges, taxonomy, FISH_PREFIX)
+        return DietStudy(replace_predators(edges, fishes), taxonomy).categories.masks
 
     old, new = run_side_by_side(spark, [lambda: masks_under(current), lambda: masks_under(revised)])
     return changed_cells(old, new, PREY_CATEGORIES)

@@ -1,18 +1,20 @@
 """The whole study in one job: from the export and the taxonomies to every published table."""
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from preyweb.operators.interactions import distinct_interactions, feeding_edges, interaction_types
-from preyweb.operators.taxonomy import replace_predators
+from preyweb.operators.relational import small_table
+from preyweb.operators.taxonomy import predator_taxa, replace_predators
 from preyweb.parallel import MAX_RUNNING, run_side_by_side
 from preyweb.plans import outputs
 from preyweb.plans.inputs import read_export, read_taxonomy
 from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_STUDY, StudyRules
+from preyweb.scratch import materialize
 from preyweb.sources.progress import Progress
 from preyweb.sources.release import Release
 from preyweb.sources.schemas import INTERACTION, PREDATOR, PREY, schema_of
@@ -27,7 +29,7 @@ def full_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: StudyRules = FISH_STUDY
 ) -> DataFrame:
     """Publish every table of the study, replacing earlier output, and list their row counts."""
-    return run_study(data_dir, Release(spark, out_dir), rules).drop("reused")
+    return StudyRun(data_dir, Release(spark, out_dir), rules).publish().drop("reused")
 
 
 def full_run_resume(
@@ -37,96 +39,89 @@ def full_run_resume(
 
     If the inputs or the rules have changed since, every table is written again.
     """
-    return run_study(data_dir, Release(spark, out_dir), rules, resume=True)
+    return StudyRun(data_dir, Release(spark, out_dir), rules, resume=True).publish()
 
 
-def run_study(
-    data_dir: str,
-    release: Release,
-    rules: StudyRules = FISH_STUDY,
-    resume: bool = False,
-    max_writers: int = MAX_RUNNING,
-) -> DataFrame:
-    """Publish the study in `release` and return its manifest. The first failure ends the run."""
-    spark = release.spark
-    inputs = {name: locate_table(spark, data_dir, name) for name in _INPUTS}
-    state = {name: f"{path}: {path.fingerprint()}" for name, path in inputs.items()}
-    run = _Run(release, Progress(release, {**state, "rules": repr(rules)}, resume))
-    taxonomy = read_taxonomy(spark, data_dir, rules.max_links)
-
-    # These four feed each other through their files, so a resumed run starts from the last one.
-    interactions = run.publish_and_read(
-        "build_interaction_table",
-        lambda: distinct_interactions(read_export(spark, data_dir)),
-        outputs.INTERACTIONS_LAYOUT,
-        INTERACTION,
-    )
-    run.prepare(
-        "interaction_labels", lambda: interaction_types(interactions), outputs.LABELS_LAYOUT
-    )()
-    edges = run.publish_and_read(
-        "trophic_edges",
-        lambda: feeding_edges(interactions, rules),
-        outputs.GZIPPED,
-        (*PREDATOR, *PREY),
-    )
-    resolved = run.publish_and_read(
-        "resolve_predators",
-        lambda: replace_predators(edges, taxonomy),
-        outputs.GZIPPED,
-        (*PREY, *PREDATOR),
-    )
-
-    study = DietStudy(resolved, taxonomy, rules)
-    remaining = [
-        outputs.UNMATCHED,
-        outputs.HIERARCHY,
-        *outputs.per_rank(outputs.RANK_OUTPUTS, rules),
-        outputs.matrix_output(rules),
-    ]
-    writes = (
-        run.prepare(output.folder, partial(output.rows, study), output.layout)
-        for output in remaining
-    )
-    run_side_by_side(spark, writes, max_writers)
-    return spark.createDataFrame(sorted(run.manifest), _MANIFEST)
-
-
-class _Entry(NamedTuple):
-    output_name: str
-    rank_label: str
-    n_rows: int
-    reused: bool
-
-
-class _Run:
-    """Publishes the tables that are not finished yet, and lists all of them in `manifest`."""
-
-    def __init__(self, release: Release, progress: Progress):
+class _Table(NamedTuple):
+    folder: str
+    build: Callable[[], DataFrame]
+    layout: Layout
+
+
+class StudyRun:
+    """One start of the whole study on a release folder.
+
+    A resumed run builds only what its unfinished tables need, and where it can, from the files of
+    the finished ones instead of the export.
+    """
+
+    def __init__(
+        self, data_dir: str, release: Release, rules: StudyRules = FISH_STUDY, resume: bool = False
+    ):
+        spark = release.spark
+        paths = {name: locate_table(spark, data_dir, name) for name in _INPUTS}
+        inputs = {name: f"{path}: {path.fingerprint()}" for name, path in paths.items()}
+        self._progress = Progress(release, {**inputs, "rules": repr(rules)}, resume)
+        self._export = read_export(spark, data_dir)
+        self._taxonomy = read_taxonomy(spark, data_dir, rules.max_links)
         self._release = release
-        self._progress = progress
-        self.manifest: list[_Entry] = []
-
-    def prepare(
-        self, folder: str, build: Callable[[], DataFrame], layout: Layout
-    ) -> Callable[[], None]:
-        """Build a table unless it is finished, and return the action that completes it."""
-        n_rows = self._progress.finished_rows(folder)
-        if n_rows is not None:
-            return partial(self._list, folder, n_rows, reused=True)
-        return partial(self._publish, folder, build(), layout)
-
-    def publish_and_read(
-        self, folder: str, build: Callable[[], DataFrame], layout: Layout, columns: tuple[str, ...]
-    ) -> DataFrame:
-        self.prepare(folder, build, layout)()
-        return self._release.read(folder, schema_of(*columns), layout)
-
-    def _publish(self, folder: str, rows: DataFrame, layout: Layout) -> None:
-        n_rows = self._release.publish(folder, rows, layout).n_rows
-        self._progress.mark_finished(folder, n_rows)
-        self._list(folder, n_rows, reused=False)
-
-    def _list(self, folder: str, n_rows: int, reused: bool) -> None:
-        rank, _, name = folder.rpartition("/")
-        self.manifest.append(_Entry(name, rank or "none", n_rows, reused))
+        self._rules = rules
+
+    def publish(self, max_writers: int = MAX_RUNNING) -> DataFrame:
+        """Write the unfinished tables and list all of them. The first failure ends the run."""
+        spark = self._release.spark
+        manifest = run_side_by_side(spark, map(self._prepare, self._tables()), max_writers)
+        return small_table(spark, manifest, _MANIFEST)
+
+    def _tables(self) -> Iterator[_Table]:
+        yield _Table("build_interaction_table", lambda: self._interactions, outputs.CANONICAL)
+        yield _Table("interaction_labels", lambda: self._labels, outputs.BY_TYPE)
+        yield _Table("trophic_edges", lambda: self._edges, outputs.GZIPPED)
+        yield _Table("resolve_predators", lambda: self._resolved, outputs.GZIPPED)
+        for output in outputs.study_outputs(self._rules):
+            yield _Table(output.folder, partial(self._rows_of, output), output.layout)
+
+    def _prepare(self, table: _Table) -> Callable[[], tuple]:
+        """Build a table unless it is finished. The action returned gives its manifest row."""
+        rank, _, name = table.folder.rpartition("/")
+        n_finished = self._progress.finished_rows(table.folder)
+        if n_finished is not None:
+            return lambda: (name, rank or "none", n_finished, True)
+        rows = table.build()
+
+        def write() -> tuple:
+            n_rows = self._release.publish(table.folder, rows, table.layout).n_rows
+            self._progress.mark_finished(table.folder, n_rows)
+            return name, rank or "none", n_rows, False
+
+        return write
+
+    def _is_finished(self, folder: str) -> bool:
+        return self._progress.finished_rows(folder) is not None
+
+    @cached_property
+    def _interactions(self) -> DataFrame:
+        if self._is_finished("build_interaction_table"):
+            return self._release.read("build_interaction_table", schema_of(*INTERACTION))
+        return materialize(distinct_interactions(self._export), "interactions")
+
+    @property
+    def _labels(self) -> DataFrame:
+        return interaction_types(self._interactions)
+
+    @property
+    def _edges(self) -> DataFrame:
+        return feeding_edges(self._interactions, self._rules)
+
+    @cached_property
+    def _resolved(self) -> DataFrame:
+        if self._is_finished("resolve_predators"):
+            return self._release.read("resolve_predators", schema_of(*PREY, *PREDATOR))
+        return replace_predators(self._edges, predator_taxa(self._edges, self._taxonomy))
+
+    @cached_property
+    def _study(self) -> DietStudy:
+        return DietStudy(self._resolved, self._taxonomy, self._rules, many_readers=True)
+
+    def _rows_of(self, output: outputs.Output) -> DataFrame:
+        return output.rows(self._study)

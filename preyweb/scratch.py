@@ -4,6 +4,7 @@ A table that several steps read is written there once as Parquet. That cuts its
 the loss of any executor, and tells Spark its true size when it chooses how to join it.
 """
 
+import logging
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -14,17 +15,21 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from preyweb.sources.files import OwnFolder
+from preyweb.sources.files import OwnFolder, StorePath
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
 _roots: dict[str, OwnFolder] = {}
 _roots_lock = threading.Lock()
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A fresh folder that every executor can reach. It lasts until `release_scratch`."""
+    """A fresh folder that every executor can reach.
+
+    It lasts as long as the `scratch_scope` around it, or else until `release_scratch`.
+    """
     application = spark.sparkContext.applicationId
     with _roots_lock:
         if application not in _roots:
@@ -34,7 +39,7 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the scratch folders that this thread took within it."""
+    """Remove, on leaving the block, the scratch folders that were taken within it."""
     folder = scratch_folder(spark, "scope")
     outer = _scope.set(folder)
     try:
@@ -44,11 +49,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """Where a job writes: `out_dir`, or a fresh scratch folder if the caller named none."""
-    return out_dir or str(scratch_folder(spark, "output"))
-
-
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch tables of this application. Results that read them become unusable."""
     with _roots_lock:
@@ -57,9 +57,19 @@ def release_scratch(spark: SparkSession) -> None:
         root.remove()
 
 
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """Where a job writes: `out_dir`, or a fresh scratch folder if the caller named none."""
+    return out_dir or str(scratch_folder(spark, "output"))
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` now and return them as a scan of a scratch table."""
-    return _write_table(rows, scratch_folder(rows.sparkSession, label))
+    return write_table(rows, scratch_folder(rows.sparkSession, label))
+
+
+def materialize_measured(rows: DataFrame, label: str, measure: str) -> tuple[DataFrame, Any]:
+    """`materialize`, with an SQL aggregate of the rows that is taken during the write."""
+    return LoopState(label).save(rows, measure)
 
 
 class LoopState:
@@ -69,20 +79,22 @@ class LoopState:
         self._label = label
         self._folder: OwnFolder | None = None
 
-    def save(self, rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
+    def save(self, rows: DataFrame, measure: str) -> tuple[DataFrame, Any]:
         """Replace the table by `rows`; return it with an SQL aggregate taken during the write."""
         observation = Observation()
         previous, self._folder = self._folder, scratch_folder(rows.sparkSession, self._label)
-        observed = rows.observe(observation, F.expr(measure).alias("measure"))
-        table = _write_table(observed, self._folder)
+        observed = rows.observe(observation, F.expr(f"{measure} AS measure"))
+        table = write_table(observed, self._folder)
         if previous is not None:
             previous.remove()
+        _log.debug("%s: %s", self._label, observation.get)
         return table, observation.get["measure"]
 
 
-def _write_table(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.parquet(str(folder))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+def write_table(rows: DataFrame, new_folder: StorePath) -> DataFrame:
+    """Write `rows` to a folder that doesn't exist yet, and return a scan of it."""
+    rows.write.parquet(str(new_folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(new_folder))
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -90,7 +102,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="preyweb-"))
     return context.getCheckpointDir()

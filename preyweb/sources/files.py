@@ -2,7 +2,10 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What Spark's writers leave in a folder, finished or not.
+_SPARK_OUTPUT = "{part-*,status=*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
 
 
 class StorePath:
@@ -27,7 +30,7 @@ class StorePath:
         return self._store.exists(self._path)
 
     def is_file(self) -> bool:
-        return self.exists() and self._store.getFileStatus(self._path).isFile()
+        return self._store.getFileStatus(self._path).isFile()
 
     def count(self, pattern: str) -> int:
         """How many paths below this folder match the glob pattern."""
@@ -81,3 +84,11 @@ class OwnFolder(StorePath):
 
     def remove(self) -> None:
         self._store.delete(self._path, True)
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at `path`, but refuses to replace anything else."""
+    folder = StorePath(rows.sparkSession, path)
+    if folder.exists() and (folder.is_file() or folder.count("*") > folder.count(_SPARK_OUTPUT)):
+        raise FileExistsError(f"{path} holds something other than the output of an earlier run")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from preyweb.operators.relational import join_on
-from preyweb.sources.files import StorePath
-from preyweb.sources.text import replacing
+from preyweb.sources.files import StorePath, replacing
 
 _COMMITTED = "_COMMITTED"
 

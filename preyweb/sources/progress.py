@@ -35,10 +35,9 @@ class Progress:
     def mark_finished(self, name: str, n_rows: int) -> None:
         self._write(f"tables/{name}", n_rows=n_rows, files=self._files(name))
 
-    def _files(self, name: str) -> list[str | None]:
-        locations = (self._release.path(name), self._release.quarantine_path(name))
-        folders = (StorePath(self._release.spark, location) for location in locations)
-        return [folder.fingerprint() if folder.exists() else None for folder in folders]
+    def _files(self, name: str) -> str | None:
+        folder = StorePath(self._release.spark, self._release.path(name))
+        return folder.fingerprint() if folder.exists() else None
 
     def _read(self, name: str) -> dict:
         note = self._folder / f"{name}.json"

@@ -1,14 +1,20 @@
-"""A release: a folder of published tables, each a folder of tab-separated parts."""
+"""A release: the folder in which a job leaves its tables."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from preyweb.scratch import output_folder
-from preyweb.sources.tsv import Layout, RowCounts, read_tsv, write_tsv
+from preyweb.sources import tsv
+from preyweb.sources.files import replacing
+from preyweb.sources.tsv import PLAIN, Layout, RowCounts
+
+_log = logging.getLogger(__name__)
 
 
 class Release:
-    """Publishes table `name` in `<folder>/name`, and its rejects in `<folder>/quarantine/name`."""
+    """Keeps table `name` in `<folder>/name`. Writing a table replaces an earlier one."""
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
@@ -17,14 +23,32 @@ class Release:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def quarantine_path(self, name: str) -> str:
-        return f"{self.folder}/quarantine/{name}"
+    def text_folder(self, name: str) -> str:
+        """Where the tab-separated files of a published table lie."""
+        return tsv.published_folder(self.path(name))
+
+    def quarantine_path(self, input_name: str) -> str:
+        """Where a job sets aside the rows of an input that it can't use."""
+        return self.path(f"quarantine/{input_name}")
 
-    def publish(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> RowCounts:
-        """Write a table, replacing an earlier one of that name."""
-        return write_tsv(rows, self.path(name), self.quarantine_path(name), layout)
+    def publish(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> RowCounts:
+        """Write a table as tab-separated text."""
+        counts = tsv.write_tsv(rows, self.path(name), layout)
+        _log.info("%s: %d rows, %d of them quarantined", name, counts.n_rows, counts.n_quarantined)
+        return counts
 
-    def read(self, name: str, schema: StructType, layout: Layout = Layout()) -> DataFrame:
+    def read(self, name: str, schema: StructType, layout: Layout = PLAIN) -> DataFrame:
         """A whole table as it was handed to `publish`, quarantined rows included."""
-        published = read_tsv(self.spark, self.path(name), schema, layout.header)
-        return published.union(self.spark.read.schema(schema).json(self.quarantine_path(name)))
+        published = tsv.read_tsv(self.spark, self.text_folder(name), schema, layout.header)
+        return published.union(tsv.read_quarantined(self.spark, self.path(name), schema))
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table as Parquet, and return a scan of it."""
+        path = self.path(f"{name}.parquet")
+        replacing(rows, path).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def quarantine(self, input_name: str, rows: DataFrame) -> None:
+        """Set unusable input rows aside as JSON."""
+        path = self.quarantine_path(input_name)
+        replacing(rows, path).json(path)

@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from preyweb.operators.relational import number_slices
-from preyweb.sources.files import StorePath
+from preyweb.sources.files import replacing
 
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
-_ROW_IN_PARTITION = (1 << 33) - 1
+_STARTS_PARTITION = f"monotonically_increasing_id() % {1 << 33} = 0"
+
+# The fastest level is about three times as fast as the default, for files a fifth larger.
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def read_lines(
@@ -36,31 +39,25 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_id", "line_no", "line_text")
 
 
-def write_lines(
-    lines: DataFrame, path: str, gzip: bool = False, header: str | None = None
-) -> None:
-    """Replace a folder by one file per partition of `lines`, each starting with `header`."""
-    line = F.col("line_text")
-    starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
-    text = lines.select(F.when(starts_file, _as_first_line(line, header)).otherwise(line))
-    replacing(text, path).text(path, compression="gzip" if gzip else "none")
+def write_lines(lines: DataFrame, path: str, gzip: bool = False) -> None:
+    """Replace a folder by one file per partition of `lines`."""
+    save_text(lines.select(as_written(F.col("line_text"))), path, gzip)
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output at `path`, but refuses to replace anything else."""
-    folder = StorePath(rows.sparkSession, path)
-    if folder.is_file() or folder.count("*") > folder.count("{part-*,_SUCCESS,_temporary,.*.crc}"):
-        raise FileExistsError(f"{path} holds something other than the output of an earlier run")
-    return rows.write.mode("overwrite")
+def save_text(text: DataFrame, path: str, gzip: bool, subfolder_by: Sequence[str] = ()) -> None:
+    """Replace a folder by the one column of `text` that is not in `subfolder_by`."""
+    writer = replacing(text, path).partitionBy(*subfolder_by)
+    writer.options(**(_GZIP_OPTIONS if gzip else {"compression": "none"})).text(path)
 
 
-def _as_first_line(line: Column, header: str | None) -> Column:
+def as_written(line: Column, header: str | None = None) -> Column:
+    """The line, and before the first one of a file whatever must precede it."""
     if header is not None:
-        return F.concat(F.lit(header + "\n"), line)
-    # Readers drop a byte order mark at the start of a file, so one that is data needs another.
-    return F.when(
-        line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line)
-    ).otherwise(line)
+        first = F.concat(F.lit(header + "\n"), line)
+    else:
+        # Readers drop a byte order mark at the start of a file, so one that is data needs another.
+        first = F.regexp_replace(line, f"^{_BYTE_ORDER_MARK}", 2 * _BYTE_ORDER_MARK)
+    return F.when(F.expr(_STARTS_PARTITION), first).otherwise(line)
 
 
 def _read_blocks(spark: SparkSession, path: str) -> DataFrame:

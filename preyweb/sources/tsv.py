@@ -3,17 +3,21 @@
 Names in the records start with quotes, end in backslashes and are padded with spaces, all of
 which a CSV dialect would alter. So lines are joined and split here, and the few rows that the
 format can't hold are quarantined as JSON.
+
+A written table is a folder with the subfolders `status=published` and, if needed,
+`status=quarantined`. One pass over the rows fills both, and they are committed together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from preyweb.functions.text import quoted
-from preyweb.sources.text import read_lines, replacing, write_lines
+from preyweb.functions.text import contains_any, quoted
+from preyweb.sources.files import StorePath
+from preyweb.sources.text import as_written, read_lines, save_text, write_lines
 
 
 @dataclass(frozen=True)
@@ -24,12 +28,15 @@ class Layout:
     every file. `single_file` has one task write all lines, so it is for reports only.
     """
 
-    order_by: Sequence[Column | str] = ()
+    order_by: Sequence[str] = ()
     header: Sequence[str] | None = None
     gzip: bool = False
     single_file: bool = False
 
 
+PLAIN = Layout()
+
+
 @dataclass(frozen=True)
 class RowCounts:
     """How many rows a table has, and how many of them went to the quarantine."""
@@ -38,28 +45,35 @@ class RowCounts:
     n_quarantined: int
 
 
-def write_tsv(
-    rows: DataFrame, path: str, quarantine_path: str, layout: Layout = Layout()
-) -> RowCounts:
-    """Replace `path` by the rows, and `quarantine_path` by those with a tab or line break."""
-    unwritable = _has_separator(rows.columns)
+def published_folder(path: str) -> str:
+    """Where the tab-separated files of the table written to `path` lie."""
+    return f"{path}/status=published"
+
+
+def write_tsv(rows: DataFrame, path: str, layout: Layout = PLAIN) -> RowCounts:
+    """Replace `path` by the rows, quarantining those with a tab or line break in a value."""
     header = None if layout.header is None else "\t".join(layout.header)
+    quarantined, line = F.expr("status = 'quarantined'"), F.col("line_text")
     observation = Observation()
-    counted = _arranged(rows, layout).observe(
-        observation, F.count("*").alias("n_rows"), F.count_if(unwritable).alias("n_quarantined")
+    lines = _arranged_lines(rows, layout).observe(
+        observation, F.count("*").alias("n_rows"), F.count_if(quarantined).alias("n_quarantined")
     )
-    write_lines(counted.where(~unwritable).select(_line(rows.columns)), path, layout.gzip, header)
-    counts = RowCounts(**observation.get)
+    text = lines.select("status", F.when(quarantined, line).otherwise(as_written(line, header)))
+    save_text(text, path, layout.gzip, subfolder_by=["status"])
 
-    if header is not None and counts.n_rows == counts.n_quarantined:
-        only_header = rows.sparkSession.sql("SELECT :header AS line_text", {"header": header})
-        write_lines(only_header, path, layout.gzip)
-    # A clean table is not read a second time, but an earlier run's quarantine must still go.
-    rejected = rows.where(unwritable) if counts.n_quarantined else rows.limit(0)
-    replacing(rejected, quarantine_path).json(quarantine_path)
+    counts = RowCounts(**observation.get)
+    if counts.n_rows == counts.n_quarantined:
+        only_header = rows.sparkSession.sql("SELECT string(?) AS line_text", [header]).dropna()
+        write_lines(only_header, published_folder(path), layout.gzip)
     return counts
 
 
+def read_quarantined(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that `write_tsv` set aside when it wrote `path`."""
+    folder = StorePath(spark, f"{path}/status=quarantined")
+    return spark.read.schema(schema).json([str(folder)] if folder.exists() else [])
+
+
 def read_tsv(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -84,22 +98,27 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return lines.withColumn("_fields", F.split("line_text", "\t")).selectExpr(*others, *fields)
 
 
-def _arranged(rows: DataFrame, layout: Layout) -> DataFrame:
+def _arranged_lines(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Each row's `status` and `line_text`, in the partition and the order it is written in."""
+    keys = {f"key_{place}": name for place, name in enumerate(layout.order_by)}
     if layout.single_file:
-        rows = rows.repartition(1)
-        return rows.sortWithinPartitions(*layout.order_by) if layout.order_by else rows
-    return rows.orderBy(*layout.order_by) if layout.order_by else rows
-
-
-def _joined(names: Sequence[str], separator: str) -> str:
-    values = ", ".join(f"coalesce(string({quoted(name)}), '')" for name in names)
-    return f"concat_ws('{separator}', {values})"
-
-
-def _line(names: Sequence[str]) -> Column:
-    return F.expr(_joined(names, r"\t")).alias("line_text")
-
-
-def _has_separator(names: Sequence[str]) -> Column:
-    text = _joined(names, "")
-    return F.expr(" OR ".join(f"contains({text}, '{mark}')" for mark in (r"\t", r"\r", r"\n")))
+        lines = _as_lines(rows, keys).repartition(1)
+    else:
+        lines = _as_lines(rows.repartitionByRange(*layout.order_by) if keys else rows, keys)
+    return lines.sortWithinPartitions("status", *keys)
+
+
+def _as_lines(rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    columns = [quoted(name) for name in rows.columns]
+    fields = ", ".join(f"coalesce(string({column}), '')" for column in columns)
+    texts = [quoted(name) for name, kind in rows.dtypes if kind == "string"]
+    return (
+        rows.withColumn("_texts", F.concat_ws("", *texts))
+        .withColumn("_unfit", contains_any(["_texts"], ["\t", "\r", "\n"]))
+        .selectExpr(
+            "IF(_unfit, 'quarantined', 'published') AS status",
+            rf"IF(_unfit, to_json(struct({', '.join(columns)})), concat_ws('\t', {fields}))"
+            " AS line_text",
+            *(f"{quoted(name)} AS {key}" for key, name in keys.items()),
+        )
+    )

@@ -5,15 +5,20 @@ the results of the statements listed in their `-- uses:` line.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 _PACKAGES = ("plans", "streaming")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> set[str]:
+    return set(_texts())
+
+
 def statement(name: str) -> str:
     """The named statement, made self-contained."""
-    return with_dependencies(_text(name))
+    return with_dependencies(_texts()[name])
 
 
 def with_dependencies(sql: str) -> str:
@@ -30,13 +35,14 @@ def _gather(sql: str, used: dict[str, str]) -> None:
     for line in _USES.findall(sql):
         for name in line.split(", "):
             if name not in used:
-                _gather(_text(name), used)
-                used[name] = _text(name)
+                _gather(_texts()[name], used)
+                used[name] = _texts()[name]
 
 
-def _text(name: str) -> str:
-    for package in _PACKAGES:
-        source = files("preyweb") / package / "sql" / f"{name}.sql"
-        if source.is_file():
-            return source.read_text(encoding="utf-8")
-    raise KeyError(f"there is no statement named {name}")
+@cache
+def _texts() -> dict[str, str]:
+    return {
+        source.name.removesuffix(".sql"): source.read_text(encoding="utf-8")
+        for package in _PACKAGES
+        for source in (files("preyweb") / package / "sql").iterdir()
+    }

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from preyweb.operators.interactions import feeding_edges
+from preyweb.plans.inputs import read_export_lines
 from preyweb.sources.export_lines import bind_by_position
 from preyweb.sources.files import StorePath
 from preyweb.sources.schemas import PREDATOR, PREY, schema_of
-from preyweb.sources.tables import read_table
 from preyweb.streaming.inbox import InboxJob, replay
 
 
@@ -35,4 +35,4 @@ class EdgeLog(InboxJob):
 
 def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct predator-to-prey edges after the export lines have arrived as text files."""
-    return replay(EdgeLog, read_table(spark, data_dir, "export_lines").select("line_text"))
+    return replay(EdgeLog, read_export_lines(spark, data_dir).select("line_text"))

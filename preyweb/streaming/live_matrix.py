@@ -1,30 +1,29 @@
 """Keeping the matrix of fishes by prey categories current while records arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, LongType
 
 from preyweb.operators.homonyms import ids_sharing_a_name
-from preyweb.operators.matrix import SPECIES, classify, spread_flags, unite_masks, with_species
+from preyweb.operators.interactions import feeding_edges
+from preyweb.operators.matrix import SPECIES, spread_flags, taxon_masks, unite_masks, with_species
 from preyweb.operators.relational import join_on
 from preyweb.operators.taxonomy import Taxonomy
 from preyweb.plans.inputs import read_export, read_taxonomy
-from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_STUDY, StudyRules
-from preyweb.scratch import scratch_scope
 from preyweb.sources.incremental import BatchLog, KeyedTable
-from preyweb.sources.schemas import INTERACTION, PREY, schema_of
+from preyweb.sources.schemas import INTERACTION, PREDATOR, PREY, schema_of
 from preyweb.streaming.inbox import InboxJob, replay
 
 _TYPES = {"id": IntegerType(), "mask": LongType()}
 
 
 class LiveMatrix(InboxJob):
-    """Updates the rows of the species that a batch affects, and no others.
+    """The category matrix, of which each batch rewrites only the species that it affects.
 
     A later record can make a prey id ambiguous, which takes back the flags that rested on it. So
-    three logs lie beside the matrix: the prey ids seen under each name, the ids found ambiguous,
-    and which species ate which id.
+    two logs lie beside the matrix: which species ate which taxon, and the ids found ambiguous.
     """
 
     def __init__(
@@ -36,11 +35,11 @@ class LiveMatrix(InboxJob):
         rules: StudyRules = FISH_STUDY,
     ):
         super().__init__(spark, inbox, out_dir)
-        self._taxonomy = taxonomy.prepare()
         self._rules = rules
-        self._seen = self._log("seen", "resolved_id", "resolved_name")
-        self._ambiguous = self._log("ambiguous", "resolved_id")
-        self._meals = self._log("meals", *SPECIES, "resolved_id", "mask")
+        self._taxa = taxonomy.index(taxon_masks(taxonomy.cache, rules.categories))
+        meal = schema_of(*SPECIES, "resolved_id", "resolved_name", "mask", **_TYPES)
+        self._meals = BatchLog(spark, f"{self.folder}/meals", meal)
+        self._ambiguous = BatchLog(spark, f"{self.folder}/ambiguous", schema_of("resolved_id"))
         self._masks = KeyedTable(
             spark, f"{self.folder}/masks", schema_of(*SPECIES, "mask", **_TYPES), SPECIES
         )
@@ -51,34 +50,37 @@ class LiveMatrix(InboxJob):
     def table(self) -> DataFrame:
         return spread_flags(self._masks.read().where("mask IS NOT NULL"), self._rules.categories)
 
-    def _log(self, name: str, *columns: str) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/{name}", schema_of(*columns, **_TYPES))
-
     def _absorb(self, records: DataFrame, batch: int) -> None:
-        with scratch_scope(self.spark):
-            study = DietStudy.from_export(records, self._taxonomy, self._rules)
-            newly_ambiguous = self._find_ambiguous(study.prey_taxa, batch)
-            eaten = join_on(study.edges, classify(study.prey_taxa, self._rules.categories), PREY)
-            new_meals = self._meals.add_unseen(with_species(eaten, self._rules), batch)
-            self._masks.upsert(self._affected_masks(new_meals, newly_ambiguous, batch), batch)
-
-    def _find_ambiguous(self, prey_taxa: DataFrame, batch: int) -> DataFrame:
-        new_names = self._seen.add_unseen(prey_taxa, batch).select("resolved_name").distinct()
-        namesakes = join_on(self._seen.read(batch), new_names, ["resolved_name"], "left_semi")
-        ambiguous = ids_sharing_a_name(namesakes, "resolved_id", "resolved_name")
-        return self._ambiguous.add_unseen(ambiguous, batch)
-
-    def _affected_masks(
-        self, new_meals: DataFrame, newly_ambiguous: DataFrame, batch: int
-    ) -> DataFrame:
-        """The masks of the species with a new or spoilt meal; null for one left without prey."""
+        new_meals = self._meals.add_unseen(self._meals_in(records), batch)
         meals = self._meals.read(batch)
+
+        new_names = new_meals.select("resolved_name").distinct()
+        namesakes = join_on(meals, new_names, ["resolved_name"], "left_semi")
+        taxa = namesakes.select("resolved_id", "resolved_name").distinct()
+        newly_ambiguous = self._ambiguous.add_unseen(
+            ids_sharing_a_name(taxa, "resolved_id", "resolved_name"), batch
+        )
+
         spoilt = join_on(meals, newly_ambiguous, ["resolved_id"], "left_semi")
         affected = new_meals.union(spoilt).select(*SPECIES).distinct()
-        barred = self._ambiguous.read(batch).selectExpr("resolved_id", "true AS barred")
         diets = join_on(meals, affected, SPECIES, "left_semi")
-        marked = join_on(diets, barred, ["resolved_id"], "left")
-        return unite_masks(marked.selectExpr(*SPECIES, "IF(barred, NULL, mask) AS mask"), SPECIES)
+        self._masks.upsert(_clear_masks(diets, self._ambiguous.read(batch)), batch)
+
+    def _meals_in(self, records: DataFrame) -> DataFrame:
+        edges = feeding_edges(records, self._rules).distinct()
+        studied = (
+            self._taxa.describe(edges, PREDATOR)
+            .where(F.col("resolved_id").startswith(self._rules.predator_prefix))
+            .selectExpr(*PREY, "resolved_id AS pred_id", "resolved_name AS pred_name")
+        )
+        return self._taxa.describe(with_species(studied, self._rules), PREY)
+
+
+def _clear_masks(meals: DataFrame, ambiguous_ids: DataFrame) -> DataFrame:
+    """Per species, the mask of its unambiguous prey; null for one that is left without any."""
+    barred = ambiguous_ids.withColumn("barred", F.lit(True))
+    marked = join_on(meals, barred, ["resolved_id"], "left")
+    return unite_masks(marked.selectExpr(*SPECIES, "IF(barred, NULL, mask) AS mask"), SPECIES)
 
 
 def stream_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ class UnmatchedPrey(Register):
 
     def __init__(self, spark: SparkSession, inbox: str, out_dir: str | None, taxonomy: Taxonomy):
         super().__init__(spark, inbox, out_dir)
-        self._taxonomy = taxonomy.prepare()
+        self._taxonomy = taxonomy
 
     def aggregate(self, records: DataFrame) -> DataFrame:
         return (
