@@ -1,7 +1,9 @@
 """The choices that define a diet study: feeding types, predators, aliases and prey categories."""
 
+import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 Aliases = Sequence[tuple[str, str]]
 
@@ -109,5 +111,45 @@ class StudyRules:
     )
     categories: tuple[Category, ...] = PREY_CATEGORIES
 
+    def __post_init__(self) -> None:
+        distinct_lists = {
+            "feeding types": [*self.forward_types, *self.inverse_types],
+            "ranks": self.ranks,
+            "category names": [category.name for category in self.categories],
+        }
+        for what, values in distinct_lists.items():
+            if not values or len(set(values)) < len(values):
+                raise ValueError(f"a study needs {what}, and none of them twice")
+        if any(len(pair) != 2 for pairs in self.aliases.values() for pair in pairs):
+            raise ValueError("an alias is a pair of an old and a new spelling")
+
 
 FISH_STUDY = StudyRules()
+
+
+def load_rules(path: str) -> StudyRules:
+    """The study of fishes as changed by a TOML file, whose keys are fields of `StudyRules`."""
+    with open(path, "rb") as file:
+        changes = _frozen(tomllib.load(file))
+    for name, value in changes.items():
+        if type(value) is not type(getattr(FISH_STUDY, name, None)):
+            raise ValueError(f"{path}: {name} is no rule of a study, or is of the wrong type")
+    if "categories" in changes:
+        changes["categories"] = tuple(map(_category, changes["categories"]))
+    return replace(FISH_STUDY, **changes)
+
+
+def _category(fields: Any) -> Category:
+    match fields:
+        case {"name": str(), **lists} if all(
+            key in ("includes", "excludes") and isinstance(names, tuple)
+            for key, names in lists.items()
+        ):
+            return Category(**fields)
+    raise ValueError(f"a category has a name and lists of includes and excludes, unlike {fields}")
+
+
+def _frozen(value: Any) -> Any:
+    if isinstance(value, dict):
+        return {key: _frozen(item) for key, item in value.items()}
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
