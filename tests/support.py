@@ -1,10 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import gzip
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import UTC, datetime
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from preyweb.sources.schemas import INPUT_SCHEMAS
+from preyweb.sources.schemas import INPUT_SCHEMAS, INTERACTION
 
 
 def sample_dir(scale: str) -> str:
@@ -29,16 +31,70 @@ def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence
     return spark.createDataFrame(_arrow_table(schema, rows), schema)
 
 
+def day(number: int) -> datetime:
+    return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(days=number)
+
+
+def records(interactions: Iterable[Sequence], first_id: int = 0, **fields) -> list[dict]:
+    """Export rows that state the interactions, numbered and indexed a day apart."""
+    return [
+        {"record_id": number, "dataset_name": "trawl", "indexed_at": day(number)}
+        | dict(zip(INTERACTION, interaction))
+        | fields
+        for number, interaction in enumerate(interactions, first_id)
+    ]
+
+
+def eats(predator: str, prey: str) -> tuple:
+    """An interaction between two names without ids."""
+    return None, predator, "eats", None, prey
+
+
+def write_table(path: Path, name: str, rows: Iterable[Sequence | Mapping]) -> None:
+    pq.write_table(_arrow_table(INPUT_SCHEMAS[name], rows), path)
+
+
 def write_inputs(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
     """Write every input table, empty unless given, and return the folder."""
-    for name, schema in INPUT_SCHEMAS.items():
-        pq.write_table(_arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    folder.mkdir(exist_ok=True)
+    for name in INPUT_SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
+def part_files(table: Path) -> list[Path]:
+    """The files of a published table, in name order."""
+    return sorted(table.glob("status=published/part-*"))
+
+
+def published_lines(table: Path) -> list[str]:
+    """The lines of a published table, read without Spark."""
+    contents = (
+        gzip.decompress(file.read_bytes()) if file.suffix == ".gz" else file.read_bytes()
+        for file in part_files(table)
+    )
+    return b"".join(contents).decode().split("\n")[:-1]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings within a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def rows_of(result: DataFrame) -> Counter:
-    """The rows as a multiset of tuples."""
-    return Counter(map(tuple, result.collect()))
+    """The rows as a multiset of tuples, with timestamps in UTC."""
+    return Counter(_tuples(result.toArrow()))
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -57,26 +113,33 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = connect(data_dir).sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"{got} is not {wanted}"
 
 
 def _arrow_table(schema: StructType, rows: Iterable[Sequence | Mapping]) -> pa.Table:
-    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
-    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+    named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _tuples(table: pa.Table) -> Iterator[tuple]:
     columns = (
         [value.astimezone(UTC) if isinstance(value, datetime) else value for value in values]
         for values in table.to_pydict().values()
     )
-    return sorted(zip(*columns), key=lambda row: [repr(v) for v in row if not isinstance(v, float)])
+    return zip(*columns)
+
+
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    def exact_values(row: tuple) -> list[str]:
+        return [repr(value) for value in row if not isinstance(value, float)]
+
+    return sorted(_tuples(table), key=exact_values)
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -1,0 +1,21 @@
+"""Every job whose result plain SQL can state, against that SQL in DuckDB."""
+
+import pytest
+
+from preyweb.catalog import JOBS
+from preyweb.statements import statement, statement_names
+from tests.support import assert_matches_sql, sample_dir
+
+STATED_JOBS = [name for name in JOBS if name in statement_names()]
+MAIN_JOBS = ["full_run", "diet_breadth", "prey_category_matrix", "resolve_terms", "diet_overlap"]
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_sql_on_odd_tables(spark, odd_dir, name):
+    assert_matches_sql(JOBS[name](spark, odd_dir), statement(name), odd_dir)
+
+
+@pytest.mark.parametrize("name", MAIN_JOBS)
+def test_job_matches_its_sql_on_sample_tables(spark, name):
+    data_dir = sample_dir("sf0.01")
+    assert_matches_sql(JOBS[name](spark, data_dir), statement(name), data_dir)
