@@ -47,3 +47,19 @@ def sole_contributions(feeding: DataFrame) -> DataFrame:
             F.expr("count_if(NOT link AND sole) AS n_sole_predators"),
         )
     )
+
+
+def web_structure(feeding: DataFrame) -> DataFrame:
+    """Per dataset, the size of its own web, its connectance, and its taxa at either end."""
+    links = feeding.where("pred_name != prey_name").select("dataset_name", *LINK).distinct()
+    ends = links.selectExpr("*", "stack(2, pred_name, true, prey_name, false) AS (name, eats)")
+    taxa = ends.groupBy("dataset_name", "name").agg(
+        F.expr("count_if(eats) AS n_prey"), F.expr("count_if(NOT eats) AS n_predators")
+    )
+    return taxa.groupBy("dataset_name").agg(
+        F.expr("count(*) AS n_taxa"),
+        F.expr("sum(n_prey) AS n_links"),
+        F.expr("avg(n_prey) / (count(*) - 1) AS connectance"),
+        F.expr("count_if(n_prey = 0) AS n_basal"),
+        F.expr("count_if(n_predators = 0) AS n_top"),
+    )

@@ -35,6 +35,19 @@ def solve_levels(links: DataFrame) -> DataFrame:
     )
 
 
+def level_spread(links: DataFrame) -> DataFrame:
+    """Every consumer's trophic level, and as its `omnivory` the variance of its prey's levels."""
+    levels = solve_levels(links).dropna().withColumnRenamed("taxon_name", "prey_name")
+    return (
+        join_on(links, levels, ["prey_name"])
+        .groupBy(F.col("pred_name").alias("taxon_name"))
+        .agg(
+            F.expr("1 + avg(trophic_level) AS trophic_level"),
+            F.expr("var_pop(trophic_level) AS omnivory"),
+        )
+    )
+
+
 def page_rank(links: DataFrame, damping: float) -> DataFrame:
     """Every name's share of a walk that follows a link with probability `damping`, else jumps.
 

@@ -39,10 +39,12 @@ def one_predator_per_link(prey_ranks: DataFrame, edges: DataFrame) -> DataFrame:
 
 def ids_sharing_a_name(taxa: DataFrame, taxon_id: str, name: str) -> DataFrame:
     """The distinct ids that have a name, null included, in common with another of their scheme."""
-    names = taxa.select(taxon_id, name, id_scheme(taxon_id).alias("scheme"))
-    shared = (
-        names.groupBy(name, "scheme")
-        .agg(F.expr(f"min({taxon_id}) != max({taxon_id}) AS shared"))
-        .where("shared")
-    )
+    names = taxa.select(taxon_id, name).distinct().withColumn("scheme", id_scheme(taxon_id))
+    shared = names.groupBy(name, "scheme").count().where("count > 1")
     return join_on(names, shared, [name, "scheme"], "left_semi").select(taxon_id).distinct()
+
+
+def without_ambiguous_ids(prey_taxa: DataFrame) -> DataFrame:
+    """Drop all rows of each `resolved_id` that shares a name with another among these rows."""
+    ambiguous = ids_sharing_a_name(prey_taxa, "resolved_id", "resolved_name")
+    return join_on(prey_taxa, ambiguous, ["resolved_id"], "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from preyweb.functions.categories import category_mask, each_category, flag_columns
 from preyweb.functions.identifiers import species_code
-from preyweb.functions.lineage import fenced_path, split_path, trimmed
+from preyweb.functions.lineage import fenced_path
 from preyweb.operators.relational import join_on
 from preyweb.rules import Category, StudyRules
 from preyweb.sources.schemas import PREDATOR, PREY
@@ -56,6 +56,17 @@ def spread_flags(masks: DataFrame, categories: Sequence[Category]) -> DataFrame:
     )
 
 
+def cell_support(edges: DataFrame, rules: StudyRules) -> DataFrame:
+    """Per species and category, the number of distinct prey terms whose `mask` has it."""
+    meals = with_species(edges, rules).select(*SPECIES, *PREY, "mask").distinct()
+    return (
+        meals.select("*", each_category(rules.categories))
+        .where("getbit(mask, bit) = 1")
+        .groupBy(*SPECIES, "category")
+        .agg(F.count("*").alias("n_prey"))
+    )
+
+
 def changed_cells(old: DataFrame, new: DataFrame, categories: Sequence[Category]) -> DataFrame:
     """The cells that are set in just one of two tables of masks. An absent species has nulls."""
     paired = (
@@ -104,44 +115,3 @@ def input_faults(edges: DataFrame, prey_taxa: DataFrame, rules: StudyRules) -> D
         .groupBy("fault", "taxon_id")
         .agg(F.sum("count").alias("n_rows"))
     )
-
-
-def rule_presence(edges: DataFrame, prey_taxa: DataFrame, rule_table: DataFrame) -> DataFrame:
-    """Per predator and row of a table of category rules, the number of prey ids that match it."""
-    matches = _matching_rules(prey_taxa.select("resolved_id", "path_names").distinct(), rule_table)
-    prey_ids = prey_taxa.select(*PREY, "resolved_id")
-    eaten = join_on(edges, prey_ids, PREY).select(*PREDATOR, "resolved_id").distinct()
-    counts = (
-        join_on(eaten, matches, ["resolved_id"])
-        .groupBy(*PREDATOR, "rule_id")
-        .agg(F.count("*").alias("n_prey"))
-    )
-    return join_on(counts, rule_table, ["rule_id"]).select(
-        *PREDATOR, "rule_id", "rule_set", "category", "n_prey"
-    )
-
-
-def _matching_rules(paths: DataFrame, rule_table: DataFrame) -> DataFrame:
-    """The distinct (resolved_id, rule_id) that match, found by joining on the tokens they share."""
-    lists = rule_table.selectExpr(
-        "rule_id",
-        "category",
-        "array_compact(coalesce(includes, array())) AS includes",
-        "array_compact(coalesce(excludes, array())) AS excludes",
-    )
-    named = "IF(size(includes) + size(excludes) = 0, array(category), includes || excludes)"
-    rule_tokens = (
-        lists.selectExpr("rule_id", "excludes", f"explode({named}) AS token")
-        .where("token != ''")
-        .selectExpr("rule_id", "token", "array_contains(excludes, token) AS bars")
-    )
-    padded = paths.withColumn("token", F.explode(split_path("path_names")))
-    tokens = padded.withColumn("token", trimmed("token"))
-    return (
-        join_on(tokens, rule_tokens, ["token"])
-        .groupBy("resolved_id", "path_names", "rule_id")
-        .agg(F.bool_or("bars").alias("barred"))
-        .where("NOT barred")
-        .select("resolved_id", "rule_id")
-        .distinct()
-    )

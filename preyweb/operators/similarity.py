@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from preyweb.operators.interactions import LINK
-from preyweb.operators.relational import join_on, join_salted, number_rows
+from preyweb.operators.relational import join_on, number_rows
+from preyweb.operators.salting import join_salted
 from preyweb.scratch import materialize
 
 _MINHASH_WORDS = 4

@@ -24,6 +24,11 @@ def unmatched_prey(spark: SparkSession, data_dir: str) -> DataFrame:
     return DietStudy.from_tables(spark, data_dir).unmatched_edges
 
 
+def unmatched_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unmatched edges in the columns of `resolve_prey_rank`, to read both as one table."""
+    return DietStudy.from_tables(spark, data_dir).ranks.unmatched_edges
+
+
 def prey_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map from provided prey terms to resolved taxa that the homonym check works on."""
     return DietStudy.from_tables(spark, data_dir).ranks.links
@@ -36,7 +41,7 @@ def likely_homonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_homonyms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each fish's prey with their orders and classes, and the homonyms left out."""
-    study = DietStudy.from_tables(spark, data_dir, many_readers=True)
+    study = DietStudy.from_tables(spark, data_dir, stored=["named_ancestors", "unaliased_diet"])
     tables = per_rank([outputs.HOMONYMS, outputs.UNALIASED], study.rules)
     publish_outputs(Release(spark, out_dir), study, tables)
     return study.ranks.unaliased_diet
@@ -45,7 +50,7 @@ def remove_homonyms(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def one_row_per_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prey link that is no homonym, with just one of its predators as an example."""
     study = DietStudy.from_tables(spark, data_dir)
-    return one_predator_per_link(study.ranks.clear, study.edges)
+    return one_predator_per_link(study.ranks.clear_ancestors, study.edges)
 
 
 def apply_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +92,13 @@ def minority_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_majority_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diet rows that count toward breadth: the prey behind each fish's orders and classes."""
-    study = DietStudy.from_tables(spark, data_dir)
-    return voting.keep_majority(voting.ballots(study.ranks.diet), study.ranks.majority)
+    ranks = DietStudy.from_tables(spark, data_dir, stored=["named_ancestors"]).ranks
+    return voting.keep_majority(voting.ballots(ranks.diet), ranks.majority)
 
 
 def predator_ranks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the prey orders and classes that each fish eats, with the outcome of the vote."""
-    study = DietStudy.from_tables(spark, data_dir, many_readers=True)
+    study = DietStudy.from_tables(spark, data_dir, stored=["names_eaten"])
     publish_outputs(Release(spark, out_dir), study, per_rank(outputs.VOTE_OUTPUTS, study.rules))
     return study.ranks.names_eaten
 
@@ -120,13 +125,23 @@ def diet_breadth_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diet_breadth_per_prey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diet breadth from each prey's own winning name, beside the usual, looser count."""
-    ranks = DietStudy.from_tables(spark, data_dir, many_readers=True).ranks
+    ranks = DietStudy.from_tables(spark, data_dir, stored=["winners"]).ranks
     return voting.count_strict_breadth(ranks.choices, ranks.winners, ranks.majority)
 
 
+def diet_breadth_one_per_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diet breadth if every prey link kept just one predator, to compare with such counts."""
+    study = DietStudy.from_tables(spark, data_dir)
+    thinned = one_predator_per_link(study.ranks.clear_ancestors, study.edges)
+    ballots = materialize(voting.ballots(study.ranks.as_diet(thinned)), "ballots")
+    winners = voting.pick_winners(voting.count_votes(ballots))
+    majority = materialize(voting.distinct_names(winners), "majority")
+    return voting.count_breadth(voting.names_eaten(ballots, majority), majority)
+
+
 def _publish_rank(spark: SparkSession, data_dir: str, out_dir: str | None, rank: str) -> DataFrame:
     rules = replace(FISH_STUDY, ranks=(rank,))
-    study = DietStudy.from_tables(spark, data_dir, rules, many_readers=True)
+    study = DietStudy.from_tables(spark, data_dir, rules, stored=outputs.SHARED_TABLES)
     tables = [outputs.UNRANKED, *per_rank(outputs.RANK_OUTPUTS, study.rules)]
     publish_outputs(Release(spark, out_dir), study, tables)
     return study.ranks.breadth.drop("rank_label")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from preyweb.functions.text import blanks_as_null
 from preyweb.operators import category_stats, matrix
-from preyweb.operators.homonyms import ids_sharing_a_name
+from preyweb.operators.custom_categories import rule_presence
+from preyweb.operators.homonyms import without_ambiguous_ids
 from preyweb.operators.lineage import ancestors_at
 from preyweb.operators.relational import join_on
 from preyweb.plans import outputs
@@ -21,7 +22,7 @@ from preyweb.sources.text import read_numbered_lines
 
 def prey_hierarchy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the fishes' edges with the lineage of every prey taxon, unmatched prey apart."""
-    study = DietStudy.from_tables(spark, data_dir, many_readers=True)
+    study = DietStudy.from_tables(spark, data_dir, stored=["prey_ids"])
     publish_outputs(Release(spark, out_dir), study, [outputs.HIERARCHY, outputs.UNMATCHED])
     return study.categories.hierarchy
 
@@ -33,8 +34,8 @@ def ambiguous_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_ambiguous_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `prey_hierarchy` that count for the matrix: the evidence behind each flag."""
-    study = DietStudy.from_tables(spark, data_dir)
-    return study.categories.with_lineages(study.categories.without_ambiguous(study.prey_taxa))
+    study = DietStudy.from_tables(spark, data_dir, stored=["prey_taxa"])
+    return study.categories.with_lineages(without_ambiguous_ids(study.prey_taxa))
 
 
 def category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +68,19 @@ def matrix_input_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.input_faults(study.edges, _prey_lineages(study), study.rules)
 
 
+def matrix_cell_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every flag set in the matrix, the number of prey terms behind it. One is fragile."""
+    study = DietStudy.from_tables(spark, data_dir)
+    return matrix.cell_support(study.categories.classified_edges, study.rules)
+
+
 def custom_category_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fishes' diets under users' own category rules, with the number of prey matching each."""
     study = DietStudy.from_tables(spark, data_dir)
     rule_table = read_table(spark, data_dir, "category_rules")
     prey = _prey_lineages(study)
-    ambiguous = ids_sharing_a_name(prey, "resolved_id", "resolved_name")
-    clear = join_on(prey, ambiguous, ["resolved_id"], "left_anti")
-    return matrix.rule_presence(study.edges, clear, rule_table)
+    meals = study.with_predators(prey.select(*PREY, "resolved_id"))
+    return rule_presence(meals, without_ambiguous_ids(prey), rule_table)
 
 
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,9 @@ BREADTH = Output(
 VOTE_OUTPUTS = (MAJORITY, MINORITY, EATEN, BREADTH)
 RANK_OUTPUTS = (RANKED, LINKS, HOMONYMS, UNALIASED, ALIASED, FREQUENCY, *VOTE_OUTPUTS)
 
+# The tables of a study that several of these outputs are made from.
+SHARED_TABLES = ("prey_ids", "named_ancestors", "diet", "names_eaten")
+
 
 def matrix_output(rules: StudyRules) -> Output:
     """The category matrix: one file, with a line per species in the order of their codes."""

@@ -1,9 +1,4 @@
--- uses: remove_homonyms, alias_side_effects
-WITH changes AS (
-    SELECT rank_label, map(list(old_value), list(new_value)) AS changed
-    FROM (SELECT DISTINCT rank_label, old_value, new_value FROM alias_side_effects)
-    GROUP BY ALL
-)
+-- uses: remove_homonyms, alias_changes
 SELECT DISTINCT rank_label,
        coalesce(changed[pred_id], pred_id) AS pred_id,
        coalesce(changed[pred_name], pred_name) AS pred_name,
@@ -11,4 +6,4 @@ SELECT DISTINCT rank_label,
        coalesce(changed[prey_name], prey_name) AS prey_name,
        coalesce(changed[rank_id], rank_id) AS rank_id,
        coalesce(changed[rank_name], rank_name) AS rank_name
-FROM remove_homonyms LEFT JOIN changes USING (rank_label)
+FROM remove_homonyms LEFT JOIN alias_changes USING (rank_label)

@@ -4,17 +4,25 @@ Edges far outnumber prey terms. So whatever depends on the prey alone, which is
 is worked out per distinct term, and only the outcome is joined to the edges.
 """
 
-from functools import cached_property
+from collections.abc import Callable, Collection
+from functools import cached_property, wraps
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from preyweb.operators import matrix, voting
 from preyweb.operators.aliases import ANCESTOR, DIET, may_merge, unify_spellings
-from preyweb.operators.homonyms import PREY_LINK, ids_sharing_a_name, mark_homonyms
+from preyweb.operators.homonyms import (
+    PREY_LINK,
+    ids_sharing_a_name,
+    mark_homonyms,
+    without_ambiguous_ids,
+)
 from preyweb.operators.interactions import export_edges, feeding_edges
 from preyweb.operators.lineage import ancestors_at
-from preyweb.operators.relational import join_on, number_rows
+from preyweb.operators.relational import number_rows
+from preyweb.operators.salting import SaltedTable
 from preyweb.operators.taxonomy import (
     MATCHED,
     UNMATCHED,
@@ -28,14 +36,27 @@ from preyweb.rules import FISH_STUDY, StudyRules
 from preyweb.scratch import materialize
 from preyweb.sources.schemas import PREDATOR, PREY
 
+# The tables that even a single result reads more than once.
+_ALWAYS_STORED = ("candidates", "majority", "prey_masks", "masks")
+
 _RESOLUTION = ("resolved_id", "resolved_name", "resolved_rank", *ANCESTOR, "rank_label")
 
 
+def table(build: Callable[..., DataFrame]) -> cached_property[DataFrame]:
+    """A table that is built on first use, and computed just once if its name is in `stored`."""
+
+    @wraps(build)
+    def get(tables) -> DataFrame:
+        rows, name = build(tables), build.__name__
+        return materialize(rows, name) if name in tables.stored else rows
+
+    return cached_property(get)
+
+
 class DietStudy:
     """The edges of the predators under study, and the taxa of their prey.
 
-    `ranks` leads on from here to diet breadth, and `categories` to the matrix. Every table is built
-    on first use, and stored if it is read more than once.
+    `ranks` leads on from here to diet breadth, and `categories` to the matrix.
     """
 
     def __init__(
@@ -43,16 +64,17 @@ class DietStudy:
         resolved: DataFrame,
         taxonomy: Taxonomy,
         rules: StudyRules = FISH_STUDY,
-        many_readers: bool = False,
+        stored: Collection[str] = (),
     ):
         """`resolved` holds the edges with their prey as provided and their predators resolved.
 
-        Set `many_readers` if several tables will be used, so that their common steps are stored.
+        A caller that wants several results names in `stored` the tables that these share.
         """
-        self._resolved = resolved
         self.taxonomy = taxonomy
         self.rules = rules
-        self.many_readers = many_readers
+        self.stored = {*_ALWAYS_STORED, *stored}
+        studied = resolved.where(F.col("pred_id").startswith(rules.predator_prefix))
+        self._edges = SaltedTable(studied, PREY, "edges")
         self.ranks = RankTables(self)
         self.categories = CategoryTables(self)
 
@@ -62,11 +84,11 @@ class DietStudy:
         export: DataFrame,
         taxonomy: Taxonomy,
         rules: StudyRules = FISH_STUDY,
-        many_readers: bool = False,
-    ) -> "DietStudy":
+        stored: Collection[str] = (),
+    ) -> Self:
         predators = predator_taxa(feeding_edges(export, rules), taxonomy, rules.predator_prefix)
         resolved = replace_predators(export_edges(export, rules), predators)
-        return cls(resolved, taxonomy, rules, many_readers)
+        return cls(resolved, taxonomy, rules, stored)
 
     @classmethod
     def from_tables(
@@ -74,40 +96,34 @@ class DietStudy:
         spark: SparkSession,
         data_dir: str,
         rules: StudyRules = FISH_STUDY,
-        many_readers: bool = False,
-    ) -> "DietStudy":
+        stored: Collection[str] = (),
+    ) -> Self:
         taxonomy = read_taxonomy(spark, data_dir, rules.max_links)
-        return cls.from_export(read_export(spark, data_dir), taxonomy, rules, many_readers)
-
-    def shared(self, rows: DataFrame, label: str) -> DataFrame:
-        """Store a table that any one result reads just once, if the study has several readers."""
-        return materialize(rows, label) if self.many_readers else rows
-
-    def with_predators(self, prey_rows: DataFrame) -> DataFrame:
-        """Repeat each row on a prey term for every edge that leads to it."""
-        return join_on(self.edges, prey_rows, PREY)
+        return cls.from_export(read_export(spark, data_dir), taxonomy, rules, stored)
 
-    @cached_property
+    @property
     def edges(self) -> DataFrame:
         """The edges of the predators under study, repeats kept."""
-        studied = F.col("pred_id").startswith(self.rules.predator_prefix)
-        return materialize(self._resolved.where(studied), "edges")
+        return self._edges.rows
+
+    def with_predators(self, prey_rows: DataFrame, only: Column | None = None) -> DataFrame:
+        """Repeat each row on a prey term for every edge, or `only` some, that leads to it."""
+        return self._edges.join(prey_rows, only)
 
-    @cached_property
+    @table
     def prey_ids(self) -> DataFrame:
         """Every prey term with each id that it resolves to, or once with null."""
-        terms = self.edges.select(*PREY).distinct()
-        return self.shared(self.taxonomy.match(terms, PREY), "prey-ids")
+        return self.taxonomy.match(self.edges.select(*PREY).distinct(), PREY)
 
     def describe_prey(self, taxa: DataFrame) -> DataFrame:
         """Every prey term with each row of `taxa` that it resolves to."""
         return self.prey_ids.join(as_resolved(taxa), "resolved_id")
 
-    @property
+    @table
     def prey_taxa(self) -> DataFrame:
         return self.describe_prey(self.taxonomy.taxa)
 
-    @property
+    @table
     def unmatched_edges(self) -> DataFrame:
         unmatched = self.with_predators(self.prey_ids.where("resolved_id IS NULL"))
         return unmatched.select(*PREY, *PREDATOR, F.lit(UNMATCHED).alias("relation"))
@@ -117,66 +133,63 @@ class RankTables:
     """From the prey's ancestors at the study's ranks to the number of those each predator eats."""
 
     def __init__(self, study: DietStudy):
+        self.stored = study.stored
         self._study = study
         self._aliases = study.rules.aliases
 
-    @property
+    @table
     def ancestors(self) -> DataFrame:
         """Every prey taxon at every rank, with nulls where it lacks an ancestor there."""
         study = self._study
         return study.describe_prey(ancestors_at(study.taxonomy.taxa, study.rules.ranks))
 
-    @cached_property
-    def named(self) -> DataFrame:
-        return self._study.shared(self.ancestors.where("rank_name IS NOT NULL"), "ancestors")
+    @table
+    def named_ancestors(self) -> DataFrame:
+        """The ancestors that have a name, and whether each comes from a homonym."""
+        return mark_homonyms(self.ancestors.where("rank_name IS NOT NULL"))
 
-    @cached_property
-    def marked(self) -> DataFrame:
-        """The named ancestors, and whether each comes from a homonym."""
-        return self._study.shared(mark_homonyms(self.named), "marked-ancestors")
-
-    @property
-    def clear(self) -> DataFrame:
-        return self.marked.where("NOT is_homonym")
+    @table
+    def clear_ancestors(self) -> DataFrame:
+        return self.named_ancestors.where("NOT is_homonym")
 
-    @property
+    @table
     def matched_edges(self) -> DataFrame:
-        return self._study.with_predators(self.named).select(
+        return self._study.with_predators(self.named_ancestors).select(
             *PREY, *PREDATOR, F.lit(MATCHED).alias("relation"), *_RESOLUTION
         )
 
-    @property
+    @table
     def unmatched_edges(self) -> DataFrame:
         """The study's unmatched edges in the columns of `matched_edges`."""
         nothing = F.lit(None).cast("string")
         return self._study.unmatched_edges.withColumns(dict.fromkeys(_RESOLUTION, nothing))
 
-    @property
+    @table
     def links(self) -> DataFrame:
-        return self.named.select(*PREY_LINK).distinct()
+        return self.named_ancestors.select(*PREY_LINK).distinct()
 
-    @property
+    @table
     def homonyms(self) -> DataFrame:
-        return self.marked.where("is_homonym").select(*PREY_LINK).distinct()
+        return self.named_ancestors.where("is_homonym").select(*PREY_LINK).distinct()
 
-    @property
+    @table
     def diet_rows(self) -> DataFrame:
         """Each predator's prey and their ancestors, without homonyms. Rows may repeat."""
-        return self._study.with_predators(self.clear).select("rank_label", *DIET)
+        return self._study.with_predators(self.clear_ancestors).select("rank_label", *DIET)
 
-    @cached_property
+    @table
     def unaliased_diet(self) -> DataFrame:
-        return self._study.shared(self.diet_rows.distinct(), "unaliased-diet")
+        return self.diet_rows.distinct()
 
-    @cached_property
+    @table
     def diet(self) -> DataFrame:
-        """The distinct diet rows with their spellings unified."""
-        return self._study.shared(self._as_diet(self.diet_rows), "diet")
+        return self.as_diet(self.diet_rows)
 
-    def _as_diet(self, rows: DataFrame) -> DataFrame:
+    def as_diet(self, rows: DataFrame) -> DataFrame:
+        """The distinct diet rows among `rows`, with their spellings unified."""
         return unify_spellings(rows.select("rank_label", *DIET), self._aliases).distinct()
 
-    @cached_property
+    @table
     def prey_frequency(self) -> DataFrame:
         """Pairs of prey name and ancestor, numbered per rank from the most frequent down."""
         counts = self.diet.groupBy("rank_label", "prey_name", "rank_name").agg(
@@ -185,75 +198,62 @@ class RankTables:
         order = [F.desc("n"), F.desc("prey_name"), F.desc("rank_name")]
         return number_rows(counts, order, "line_no", group=["rank_label"])
 
-    @cached_property
-    def _candidates(self) -> DataFrame:
+    @table
+    def candidates(self) -> DataFrame:
         """The names on offer for every prey term, which is still spelt as in the edges."""
-        ancestors = unify_spellings(self.clear, self._aliases, ANCESTOR)
-        return materialize(voting.candidates(ancestors), "candidates")
+        return voting.candidates(unify_spellings(self.clear_ancestors, self._aliases, ANCESTOR))
 
-    @cached_property
+    @table
     def standings(self) -> DataFrame:
         """Every prey's candidate names, with numbers in proportion to their votes.
 
         Predators are counted only for terms that an alias may merge, as these pool their ballots.
         """
         merges = may_merge(PREY, self._aliases)
-        papers = self._candidates.where(merges).withColumn("rank_id", F.explode("rank_ids"))
-        cast = join_on(self._study.edges.where(merges), papers, PREY)
-        pooled = voting.count_votes(self._as_diet(cast))
-        single = self._candidates.where(~merges).select(
+        papers = self.candidates.where(merges).withColumn("rank_id", F.explode("rank_ids"))
+        pooled = voting.count_votes(self.as_diet(self._study.with_predators(papers, only=merges)))
+        single = self.candidates.where(~merges).select(
             *voting.RANKED_PREY, "rank_name", F.size("rank_ids").alias("n_votes")
         )
-        return self._study.shared(single.union(pooled), "standings")
+        return single.union(pooled)
 
-    @cached_property
+    @table
     def winners(self) -> DataFrame:
-        return self._study.shared(voting.pick_winners(self.standings), "winners")
+        return voting.pick_winners(self.standings)
 
-    @cached_property
+    @table
     def majority(self) -> DataFrame:
         """The names that win for at least one prey."""
-        return materialize(voting.distinct_names(self.winners), "majority")
+        return voting.distinct_names(self.winners)
 
-    @property
+    @table
     def minority(self) -> DataFrame:
-        return voting.minority_names(self._candidates, self.majority)
+        return voting.minority_names(self.candidates, self.majority)
 
-    @property
+    @table
     def choices(self) -> DataFrame:
         """Each predator's prey with every name that it votes for. Rows may repeat."""
-        rows = self._study.with_predators(self._candidates).drop("rank_ids")
+        rows = self._study.with_predators(self.candidates.drop("rank_ids"))
         return unify_spellings(rows, self._aliases, [*PREDATOR, *PREY])
 
-    @cached_property
+    @table
     def names_eaten(self) -> DataFrame:
-        return self._study.shared(voting.names_eaten(self.choices, self.majority), "names-eaten")
+        rows = self._study.with_predators(self.candidates)
+        return voting.names_eaten(unify_spellings(rows, self._aliases, PREDATOR), self.majority)
 
-    @cached_property
+    @table
     def breadth(self) -> DataFrame:
-        return self._study.shared(voting.count_breadth(self.names_eaten, self.majority), "breadth")
+        return voting.count_breadth(self.names_eaten, self.majority)
 
 
 class CategoryTables:
     """From the prey's lineages to the matrix. Aliases and the vote play no part in it."""
 
     def __init__(self, study: DietStudy):
+        self.stored = study.stored
         self._study = study
 
-    @cached_property
-    def prey_masks(self) -> DataFrame:
-        """Every prey term with the id, name and category `mask` of each of its taxa."""
-        taxa = matrix.taxon_masks(self._study.taxonomy.cache, self._study.rules.categories)
-        return materialize(self._study.describe_prey(taxa), "prey-masks")
-
-    @property
-    def ambiguous_ids(self) -> DataFrame:
-        return ids_sharing_a_name(self.prey_masks, "resolved_id", "resolved_name")
-
-    def without_ambiguous(self, rows: DataFrame) -> DataFrame:
-        return join_on(rows, self.ambiguous_ids, ["resolved_id"], "left_anti")
-
-    @property
+    @table
     def hierarchy(self) -> DataFrame:
         """The edges with each taxon of their prey and its whole lineage."""
         return self.with_lineages(self._study.prey_taxa)
@@ -267,21 +267,30 @@ class CategoryTables:
             "path_names AS prey_path",
         )
 
-    @property
+    @table
+    def prey_masks(self) -> DataFrame:
+        """Every prey term with the id, name and category `mask` of each of its taxa."""
+        study = self._study
+        return study.describe_prey(matrix.taxon_masks(study.taxonomy.cache, study.rules.categories))
+
+    @table
+    def ambiguous_ids(self) -> DataFrame:
+        return ids_sharing_a_name(self.prey_masks, "resolved_id", "resolved_name")
+
+    @table
     def classified_edges(self) -> DataFrame:
         """The edges that count for the matrix, with the `mask` of their prey.
 
         A term's taxa are united first, so the join adds one long to an edge and multiplies none.
         """
-        masks = matrix.unite_masks(self.without_ambiguous(self.prey_masks), PREY)
-        return self._study.with_predators(masks)
+        clear = without_ambiguous_ids(self.prey_masks)
+        return self._study.with_predators(matrix.unite_masks(clear, PREY))
 
-    @cached_property
+    @table
     def masks(self) -> DataFrame:
         """Per species, the mask of the categories it eats."""
-        masks = matrix.species_masks(self.classified_edges, self._study.rules)
-        return materialize(masks, "masks")
+        return matrix.species_masks(self.classified_edges, self._study.rules)
 
-    @property
+    @table
     def matrix(self) -> DataFrame:
         return matrix.spread_flags(self.masks, self._study.rules.categories)

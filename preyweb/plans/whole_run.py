@@ -4,10 +4,10 @@ from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from preyweb.operators.interactions import distinct_interactions, feeding_edges, interaction_types
-from preyweb.operators.relational import small_table
 from preyweb.operators.taxonomy import predator_taxa, replace_predators
 from preyweb.parallel import MAX_RUNNING, run_side_by_side
 from preyweb.plans import outputs
@@ -22,7 +22,6 @@ from preyweb.sources.tables import locate_table
 from preyweb.sources.tsv import Layout
 
 _INPUTS = ("interaction_export", "taxon_map", "taxon_cache")
-_MANIFEST = "output_name string, rank_label string, n_rows bigint, reused boolean"
 
 
 def full_run(
@@ -47,6 +46,10 @@ class _Table(NamedTuple):
     build: Callable[[], DataFrame]
     layout: Layout
 
+    def manifest_row(self, n_rows: int, reused: bool) -> dict:
+        rank, _, name = self.folder.rpartition("/")
+        return dict(output_name=name, rank_label=rank or "none", n_rows=n_rows, reused=reused)
+
 
 class StudyRun:
     """One start of the whole study on a release folder.
@@ -71,7 +74,7 @@ class StudyRun:
         """Write the unfinished tables and list all of them. The first failure ends the run."""
         spark = self._release.spark
         manifest = run_side_by_side(spark, map(self._prepare, self._tables()), max_writers)
-        return small_table(spark, manifest, _MANIFEST)
+        return spark.createDataFrame(pa.Table.from_pylist(manifest))
 
     def _tables(self) -> Iterator[_Table]:
         yield _Table("build_interaction_table", lambda: self._interactions, outputs.CANONICAL)
@@ -81,20 +84,17 @@ class StudyRun:
         for output in outputs.study_outputs(self._rules):
             yield _Table(output.folder, partial(self._rows_of, output), output.layout)
 
-    def _prepare(self, table: _Table) -> Callable[[], tuple]:
+    def _prepare(self, table: _Table) -> Callable[[], dict]:
         """Build a table unless it is finished. The action returned gives its manifest row."""
-        rank, _, name = table.folder.rpartition("/")
-        n_finished = self._progress.finished_rows(table.folder)
-        if n_finished is not None:
-            return lambda: (name, rank or "none", n_finished, True)
-        rows = table.build()
-
-        def write() -> tuple:
-            n_rows = self._release.publish(table.folder, rows, table.layout).n_rows
-            self._progress.mark_finished(table.folder, n_rows)
-            return name, rank or "none", n_rows, False
+        n_rows = self._progress.finished_rows(table.folder)
+        if n_rows is not None:
+            return partial(table.manifest_row, n_rows, reused=True)
+        return partial(self._write, table, table.build())
 
-        return write
+    def _write(self, table: _Table, rows: DataFrame) -> dict:
+        n_rows = self._release.publish(table.folder, rows, table.layout).n_rows
+        self._progress.mark_finished(table.folder, n_rows)
+        return table.manifest_row(n_rows, reused=False)
 
     def _is_finished(self, folder: str) -> bool:
         return self._progress.finished_rows(folder) is not None
@@ -121,7 +121,7 @@ class StudyRun:
 
     @cached_property
     def _study(self) -> DietStudy:
-        return DietStudy(self._resolved, self._taxonomy, self._rules, many_readers=True)
+        return DietStudy(self._resolved, self._taxonomy, self._rules, stored=outputs.SHARED_TABLES)
 
     def _rows_of(self, output: outputs.Output) -> DataFrame:
         return output.rows(self._study)

@@ -19,6 +19,9 @@ from preyweb.functions.text import contains_any, quoted
 from preyweb.sources.files import StorePath
 from preyweb.sources.text import as_written, read_lines, save_text, write_lines
 
+# What no value may hold.
+SEPARATORS = ("\t", "\r", "\n")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -114,7 +117,7 @@ def _as_lines(rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     texts = [quoted(name) for name, kind in rows.dtypes if kind == "string"]
     return (
         rows.withColumn("_texts", F.concat_ws("", *texts))
-        .withColumn("_unfit", contains_any(["_texts"], ["\t", "\r", "\n"]))
+        .withColumn("_unfit", contains_any(["_texts"], SEPARATORS))
         .selectExpr(
             "IF(_unfit, 'quarantined', 'published') AS status",
             rf"IF(_unfit, to_json(struct({', '.join(columns)})), concat_ws('\t', {fields}))"

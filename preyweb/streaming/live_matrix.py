@@ -56,9 +56,8 @@ class LiveMatrix(InboxJob):
 
         new_names = new_meals.select("resolved_name").distinct()
         namesakes = join_on(meals, new_names, ["resolved_name"], "left_semi")
-        taxa = namesakes.select("resolved_id", "resolved_name").distinct()
         newly_ambiguous = self._ambiguous.add_unseen(
-            ids_sharing_a_name(taxa, "resolved_id", "resolved_name"), batch
+            ids_sharing_a_name(namesakes, "resolved_id", "resolved_name"), batch
         )
 
         spoilt = join_on(meals, newly_ambiguous, ["resolved_id"], "left_semi")

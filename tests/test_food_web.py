@@ -72,6 +72,15 @@ def test_trophic_levels_solve_their_equations(spark, web_dir):
     assert +Counter({name: n for name, n, _ in result}) == Counter(pred for pred, _ in LINKS)
 
 
+def test_omnivory_is_the_variance_of_the_preys_levels(spark, tmp_path):
+    links = [("krill", "alga"), ("herring", "krill"), ("herring", "alga"), *ring("closed", 2)]
+    data_dir = write_inputs(tmp_path, interaction_export=records(eats(*link) for link in links))
+    assert set(rows_of(food_web.omnivory_index(spark, data_dir))) == {
+        ("krill", 2.0, 0.0),
+        ("herring", 2.5, 0.25),
+    }
+
+
 def test_importance_is_the_walkers_long_run_share(spark, web_dir):
     names, eaten = adjacency(LINKS)
     n_prey, anywhere = eaten.sum(axis=1, keepdims=True), 1 / len(names)

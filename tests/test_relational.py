@@ -5,7 +5,8 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from preyweb.operators.relational import first_per_group, join_on, join_salted, number_rows
+from preyweb.operators.relational import first_per_group, join_on, number_rows
+from preyweb.operators.salting import SaltedTable, join_salted
 from tests.support import frame, rows_of, settings
 
 
@@ -30,6 +31,20 @@ def test_salting_changes_no_row_of_a_join(spark):
     assert rows_of(joined) == Counter((k, a, b) for k, a in left for other, b in right if k == other)
 
 
+def test_a_salted_table_spreads_a_key_that_holds_half_its_rows(spark):
+    left = spark.range(40_000).selectExpr("IF(id % 2 = 0, NULL, id) AS key", "id AS a")
+    right = frame(spark, "key bigint, b int", [(None, 1), (None, 2), (7, 3), (8, 4)])
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, shuffled):
+        joined = SaltedTable(left, ["key"], "left").join(right)
+        rows = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in rows.elements()) == rows_of(join_on(left, right, ["key"]))
+    assert max(Counter(task for *_, task in rows).values()) < rows.total() / 3
+
+
 def test_rows_are_numbered_across_partitions(spark):
     rows = keyed_rows(3, 500)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
