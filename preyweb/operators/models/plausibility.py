@@ -13,20 +13,22 @@ from pyspark.sql import functions as F
 
 from preyweb.operators.interactions import LINK
 from preyweb.operators.relational import join_on
-from preyweb.scratch import materialize
+from preyweb.scratch import materialize, materialize_measured
 
 PLACING_RANKS = ("family", "order", "class")
 
-# Circles of kin from the widest inward, each with the value that its members share.
-_CIRCLES = {"web": "''", "order": "`order`", "family": "family", "self": "eater"}
+# A link is unusual if its surprise lies this many standard deviations above the mean.
+UNUSUAL_DEVIATIONS = 2
+
+# A link of more than average surprise is likely reversed if its reverse is this much likelier.
+REVERSAL_ODDS = 100
+
+# Circles of kin from the widest inward, each with the columns in which its members agree.
+_CIRCLES = {"web": [], "order": ["order"], "family": ["family"]}
 
 # The wider circle's share counts as much as this many links of the narrower one.
 _SMOOTHING = 5
 
-# A link is unusual below this share, and likely reversed if its reverse is this many times likelier.
-UNUSUAL_SHARE = 1 / 1000
-REVERSAL_ODDS = 50
-
 _FOOD = ("food_rank", "food_group")
 
 
@@ -34,10 +36,10 @@ def score_links(links: DataFrame, placings: DataFrame) -> DataFrame:
     """Add to each link its `surprise`, that of its reverse, and a `verdict`.
 
     `placings` gives names their family, order and class. A surprise is minus the logarithm of the
-    expected share. It is null unless both ends are placed and the eater's order has other links.
+    expected share. It is null unless both ends are placed and the eater's kin have other links.
     """
     readings = materialize(_both_readings(links, placings), "readings")
-    surprises = (
+    by_link = (
         join_on(readings, _surprises(readings, placings), ["eater", *_FOOD])
         .groupBy(*LINK)
         .agg(
@@ -45,13 +47,17 @@ def score_links(links: DataFrame, placings: DataFrame) -> DataFrame:
             F.expr("avg(surprise) FILTER (WHERE NOT as_stated) AS reverse_surprise"),
         )
     )
-    verdict = f"""
-        CASE WHEN surprise IS NULL THEN 'unassessed'
-             WHEN surprise < {-math.log(UNUSUAL_SHARE)} THEN 'plausible'
-             WHEN surprise - reverse_surprise > {math.log(REVERSAL_ODDS)} THEN 'likely_reversed'
-             ELSE 'unusual_prey' END
-    """
-    return links.join(surprises, list(LINK), "left").withColumn("verdict", F.expr(verdict))
+    moments = "struct(coalesce(avg(surprise), 0D), coalesce(stddev_pop(surprise), 0D))"
+    scored, (mean, deviation) = materialize_measured(by_link, "surprises", moments)
+    surprise = F.col("surprise")
+    is_reversed = surprise - F.col("reverse_surprise") > math.log(REVERSAL_ODDS)
+    verdict = (
+        F.when(surprise.isNull(), "unassessed")
+        .when(is_reversed & (surprise > mean), "likely_reversed")
+        .when(surprise > mean + UNUSUAL_DEVIATIONS * deviation, "unusual_prey")
+        .otherwise("plausible")
+    )
+    return links.join(scored, list(LINK), "left").withColumn("verdict", verdict)
 
 
 def _both_readings(links: DataFrame, placings: DataFrame) -> DataFrame:
@@ -74,36 +80,26 @@ def _both_readings(links: DataFrame, placings: DataFrame) -> DataFrame:
 
 
 def _surprises(readings: DataFrame, placings: DataFrame) -> DataFrame:
-    cells = readings.groupBy("eater", *_FOOD).agg(
-        F.count_if("as_stated").alias("n_eating"), F.count("*").alias("n_links")
-    )
-    circles = ", ".join(f"'{circle}', {kin}" for circle, kin in _CIRCLES.items())
-    members = (
-        join_on(cells, placings.withColumnRenamed("name", "eater"), ["eater"])
-        .selectExpr(*cells.columns, f"stack({len(_CIRCLES)}, {circles}) AS (circle, kin)")
-        .where("kin IS NOT NULL")
-    )
-    members = materialize(members, "circles")
-    eating = members.groupBy("circle", "kin", *_FOOD).agg(F.sum("n_eating").alias("eating"))
-    linked = members.groupBy("circle", "kin", "food_rank").agg(F.sum("n_links").alias("linked"))
-    counts = join_on(eating, linked, ["circle", "kin", "food_rank"])
-    by_circle = (
-        join_on(members, counts, ["circle", "kin", *_FOOD])
-        .groupBy("eater", *_FOOD)
-        .agg(
-            *(
-                F.expr(f"max({count}) FILTER (WHERE circle = '{circle}') AS {circle}_{count}")
-                for circle in _CIRCLES
-                for count in ("eating", "linked")
-            )
-        )
+    counts = readings.groupBy("eater", *_FOOD).agg(
+        F.count_if("as_stated").alias("eating"), F.count("*").alias("linked")
     )
+    placed = join_on(counts, placings.withColumnRenamed("name", "eater"), ["eater"])
+    cells = materialize(placed, "cells")
+
+    def with_total(rows: DataFrame, count: str, key: list[str], circle: str) -> DataFrame:
+        totals = cells.groupBy(*key).agg(F.sum(count).alias(f"{circle}_{count}")).dropna()
+        return join_on(rows, totals, key, "left")
+
+    rows = with_total(cells, "linked", ["eater", "food_rank"], "own")
+    for circle, kin in _CIRCLES.items():
+        rows = with_total(rows, "eating", [*kin, *_FOOD], circle)
+        rows = with_total(rows, "linked", [*kin, "food_rank"], circle)
 
-    share = "(web_eating - self_eating + 1) / (web_linked - self_linked + 2)"
+    share = "(web_eating - eating + 1) / (web_linked - own_linked + 2)"
     for circle in ("order", "family"):
-        others_eating = f"coalesce({circle}_eating - self_eating, 0)"
-        others_linked = f"coalesce({circle}_linked - self_linked, 0)"
+        others_eating = f"coalesce({circle}_eating - eating, 0)"
+        others_linked = f"coalesce({circle}_linked - own_linked, 0)"
         share = f"({others_eating} + {_SMOOTHING} * {share}) / ({others_linked} + {_SMOOTHING})"
-    return by_circle.where("greatest(order_linked, family_linked) > self_linked").selectExpr(
+    return rows.where("greatest(order_linked, family_linked) > own_linked").selectExpr(
         "eater", *_FOOD, f"-ln({share}) AS surprise"
     )

@@ -50,7 +50,7 @@ def prey_category_matrix(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: StudyRules = FISH_STUDY
 ) -> DataFrame:
     """Publish the presence table of fishes by prey categories, the study's main result."""
-    study = DietStudy.from_tables(spark, data_dir, rules)
+    study = DietStudy.from_tables(spark, data_dir, rules, stored=["masks"])
     publish_outputs(Release(spark, out_dir), study, [matrix_output(rules)])
     return study.categories.matrix
 

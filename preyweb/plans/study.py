@@ -37,7 +37,7 @@ from preyweb.scratch import materialize
 from preyweb.sources.schemas import PREDATOR, PREY
 
 # The tables that even a single result reads more than once.
-_ALWAYS_STORED = ("candidates", "majority", "prey_masks", "masks")
+_ALWAYS_STORED = ("candidates", "majority", "prey_masks")
 
 _RESOLUTION = ("resolved_id", "resolved_name", "resolved_rank", *ANCESTOR, "rank_label")
 

@@ -14,7 +14,7 @@ from preyweb.parallel import run_side_by_side
 from preyweb.plans.inputs import read_export, read_taxonomy
 from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_PREFIX, PREY_CATEGORIES
-from preyweb.scratch import materialize
+from preyweb.scratch import materialize, scratch_scope
 from preyweb.sources.incremental import BatchLog, KeyedTable
 from preyweb.sources.release import Release
 from preyweb.sources.schemas import INTERACTION, TAXON, schema_of
@@ -96,23 +96,25 @@ class StoredInteractions:
             return
         records = delivery.select("record_id", "indexed_at", *blanks_as_null(INTERACTION))
         unseen = records.distinct().join(new_ids, "record_id", "left_semi")
-        added = unseen.selectExpr(*INTERACTION, "1L", "indexed_at", "indexed_at")
-        totals = (
-            self._table.read(matching=unseen.select(*INTERACTION).distinct())
-            .union(added)
-            .groupBy(*INTERACTION)
-            .agg(
-                F.sum("n_records").alias("n_records"),
-                F.min("first_indexed").alias("first_indexed"),
-                F.max("last_indexed").alias("last_indexed"),
-            )
+        singly = unseen.selectExpr(
+            "*", "1L AS n_records", "indexed_at AS first_indexed", "indexed_at AS last_indexed"
         )
-        self._table.upsert(totals, batch)
+        with scratch_scope(delivery.sparkSession):
+            added = materialize(_sum_up(singly), "added")
+            self._table.upsert(_sum_up(self._table.read(matching=added).union(added)), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
+def _sum_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*INTERACTION).agg(
+        F.sum("n_records").alias("n_records"),
+        F.min("first_indexed").alias("first_indexed"),
+        F.max("last_indexed").alias("last_indexed"),
+    )
+
+
 def upsert_taxon_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed of revisions into the stored term cache, and return the whole cache.
 
@@ -143,7 +145,8 @@ def matrix_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def masks_under(taxonomy: Taxonomy) -> DataFrame:
         fishes = predator_taxa(edges, taxonomy, FISH_PREFIX)
-        return DietStudy(replace_predators(edges, fishes), taxonomy).categories.masks
+        study = DietStudy(replace_predators(edges, fishes), taxonomy, stored=["masks"])
+        return study.categories.masks
 
     old, new = run_side_by_side(spark, [lambda: masks_under(current), lambda: masks_under(revised)])
     return changed_cells(old, new, PREY_CATEGORIES)

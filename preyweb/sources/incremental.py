@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from preyweb.operators.relational import join_on
+from preyweb.scratch import materialize, scratch_scope
 from preyweb.sources.files import StorePath, replacing
 
 _COMMITTED = "_COMMITTED"
@@ -25,17 +26,25 @@ class BatchLog:
 
     def add_unseen(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store and return the distinct `rows` that no earlier batch had."""
-        columns = self._schema.fieldNames()
-        unseen = join_on(rows.select(*columns).distinct(), self.read(batch - 1), columns, "anti")
-        path = f"{self._folder}/batch={batch}"
-        replacing(unseen, path).parquet(path)
+        columns, path = self._schema.fieldNames(), f"{self._folder}/batch={batch}"
+        unseen = rows.select(*columns).distinct()
+        with scratch_scope(self._spark):
+            if self._paths(batch - 1):
+                # Looking the batch up in the log lets Spark broadcast it, if it is small, and only
+                # scan the log. A plain anti join would have to shuffle the log.
+                arrived = materialize(unseen, "batch")
+                known = join_on(self.read(batch - 1), arrived, columns, "left_semi")
+                unseen = join_on(arrived, known, columns, "left_anti")
+            replacing(unseen, path).parquet(path)
         return self._spark.read.schema(self._schema).parquet(path)
 
     def read(self, up_to: int) -> DataFrame:
         """The rows of all batches up to and including `up_to`."""
+        return self._spark.read.schema(self._schema).parquet(*self._paths(up_to))
+
+    def _paths(self, up_to: int) -> list[str]:
         names = (name for name in self._folder.glob("batch=*") if int(name.split("=")[1]) <= up_to)
-        paths = [f"{self._folder}/{name}" for name in names]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return [f"{self._folder}/{name}" for name in names]
 
 
 class KeyedTable:

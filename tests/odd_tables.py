@@ -24,7 +24,7 @@ PREY_NAMES = [
     *("Veneridae", "Veneroidae", "Nuculanidae", "Nuculidae", "Actinopteri", "Actinopterygii"),
     *("vague", "NULL", "SAME_AS", '"quoted', "back\\", " padded ", "two\nlines", "return\r"),
     *("Praeda a sp.", "Unidentified\N{NO-BREAK SPACE} Praeda b", "\N{BYTE ORDER MARK}marked"),
-    *("Pr\N{LATIN SMALL LETTER AE}da c", "Praede\N{COMBINING ACUTE ACCENT} d", "\N{FISH} bait"),
+    *("Pr\N{LATIN SMALL LETTER AE}da c", "Praede\N{COMBINING ACUTE ACCENT} d", "Taxon \N{FISH}"),
 ]
 LINEAGES = [
     ("Animalia", "Mollusca", "Bivalvia", "Venerida", "Veneridae"),
@@ -44,7 +44,7 @@ TYPES = [*4 * ["eats"], "preysOn", "eatenBy", "preyedUponBy", "Eats", "eats ", "
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 
 
-def generate(seed: int = 1) -> dict[str, list]:
+def generate(seed: int = 13) -> dict[str, list]:
     random = Random(seed)
     export = _with_copies(random, [_record(random, number) for number in range(900)])
     return {

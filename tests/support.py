@@ -92,6 +92,12 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain("formatted")` prints."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
+
+
 def rows_of(result: DataFrame) -> Counter:
     """The rows as a multiset of tuples, with timestamps in UTC."""
     return Counter(_tuples(result.toArrow()))

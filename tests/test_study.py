@@ -6,6 +6,7 @@ import pytest
 
 from preyweb.operators import voting
 from preyweb.operators.homonyms import ids_sharing_a_name, mark_homonyms
+from preyweb.plans.outputs import SHARED_TABLES
 from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_STUDY, PREY_CATEGORIES, Category
 from tests.golden_web import FISH_A, FISH_B, FISH_C, taxon
@@ -14,7 +15,7 @@ from tests.support import eats, frame, records, rows_of, write_inputs
 
 @pytest.fixture(scope="module")
 def study(spark, golden_dir):
-    return DietStudy.from_tables(spark, golden_dir, many_readers=True)
+    return DietStudy.from_tables(spark, golden_dir, stored=SHARED_TABLES)
 
 
 def orders(table, *columns) -> set[tuple]:
