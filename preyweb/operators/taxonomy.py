@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from preyweb.functions.text import blanks_as_null
 from preyweb.operators.relational import first_per_group, join_on
+from preyweb.operators.salting import SaltedTable
+from preyweb.parallel import run_side_by_side
 from preyweb.rules import MAX_LINKS_PER_TERM
 from preyweb.scratch import materialize, scratch_folder, write_table
 from preyweb.sources.schemas import PREDATOR, PREY, TAXON
@@ -184,16 +186,20 @@ def as_resolved(taxa: DataFrame) -> DataFrame:
     )
 
 
-def predator_taxa(edges: DataFrame, taxonomy: Taxonomy, id_prefix: str = "") -> DataFrame:
-    """The distinct predators of the edges, each with its taxa whose id starts with `id_prefix`."""
-    ids = taxonomy.match_within(edges.select(*PREDATOR).distinct(), PREDATOR, id_prefix)
-    taxa = ids.join(as_resolved(taxonomy.taxa), "resolved_id")
-    return materialize(taxa.select(*PREDATOR, "resolved_id", "resolved_name"), "predators")
-
+def replace_predators(edges: DataFrame, taxonomy: Taxonomy, id_prefix: str = "") -> DataFrame:
+    """Replace each edge's predator by each of its taxa whose id starts with `id_prefix`.
 
-def replace_predators(edges: DataFrame, predators: DataFrame) -> DataFrame:
-    """Replace each edge's predator by its `predator_taxa`. An edge without any drops out."""
-    return join_on(edges, predators, PREDATOR).selectExpr(
+    An edge without any drops out. Each distinct predator is resolved once, so the edges themselves
+    meet only one join.
+    """
+    provided, _ = run_side_by_side(
+        edges.sparkSession,
+        [lambda: SaltedTable(edges, PREDATOR, "provided-edges"), lambda: taxonomy.links],
+    )
+    ids = taxonomy.match_within(provided.rows.select(*PREDATOR).distinct(), PREDATOR, id_prefix)
+    taxa = ids.join(as_resolved(taxonomy.taxa), "resolved_id")
+    predators = materialize(taxa.select(*PREDATOR, "resolved_id", "resolved_name"), "predators")
+    return provided.join(predators).selectExpr(
         *PREY, "resolved_id AS pred_id", "resolved_name AS pred_name"
     )
 

@@ -11,7 +11,7 @@ from preyweb.operators.interactions import (
     extract_interactions,
     interaction_types,
 )
-from preyweb.operators.taxonomy import predator_taxa, replace_predators
+from preyweb.operators.taxonomy import replace_predators
 from preyweb.parallel import run_side_by_side
 from preyweb.plans.inputs import read_export, read_taxonomy
 from preyweb.plans.outputs import BY_TYPE, CANONICAL, GZIPPED
@@ -71,9 +71,8 @@ def trophic_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def resolve_predators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the edges with each predator replaced by every taxon it resolves to."""
-    edges = materialize(export_edges(read_export(spark, data_dir)), "edges")
-    predators = predator_taxa(edges, read_taxonomy(spark, data_dir))
-    resolved = replace_predators(edges, predators)
+    edges = export_edges(read_export(spark, data_dir))
+    resolved = replace_predators(edges, read_taxonomy(spark, data_dir))
     Release(spark, out_dir).publish("resolve_predators", resolved, GZIPPED)
     return resolved
 

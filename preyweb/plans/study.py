@@ -19,18 +19,11 @@ from preyweb.operators.homonyms import (
     mark_homonyms,
     without_ambiguous_ids,
 )
-from preyweb.operators.interactions import export_edges, feeding_edges
+from preyweb.operators.interactions import export_edges
 from preyweb.operators.lineage import ancestors_at
 from preyweb.operators.relational import number_rows
 from preyweb.operators.salting import SaltedTable
-from preyweb.operators.taxonomy import (
-    MATCHED,
-    UNMATCHED,
-    Taxonomy,
-    as_resolved,
-    predator_taxa,
-    replace_predators,
-)
+from preyweb.operators.taxonomy import MATCHED, UNMATCHED, Taxonomy, as_resolved, replace_predators
 from preyweb.plans.inputs import read_export, read_taxonomy
 from preyweb.rules import FISH_STUDY, StudyRules
 from preyweb.scratch import materialize
@@ -86,8 +79,7 @@ class DietStudy:
         rules: StudyRules = FISH_STUDY,
         stored: Collection[str] = (),
     ) -> Self:
-        predators = predator_taxa(feeding_edges(export, rules), taxonomy, rules.predator_prefix)
-        resolved = replace_predators(export_edges(export, rules), predators)
+        resolved = replace_predators(export_edges(export, rules), taxonomy, rules.predator_prefix)
         return cls(resolved, taxonomy, rules, stored)
 
     @classmethod

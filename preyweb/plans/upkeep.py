@@ -9,7 +9,7 @@ from preyweb.operators import revisions
 from preyweb.operators.interactions import export_edges
 from preyweb.operators.matrix import changed_cells
 from preyweb.operators.revisions import STAMP
-from preyweb.operators.taxonomy import Taxonomy, identified_taxa, predator_taxa, replace_predators
+from preyweb.operators.taxonomy import Taxonomy, identified_taxa, replace_predators
 from preyweb.parallel import run_side_by_side
 from preyweb.plans.inputs import read_export, read_taxonomy
 from preyweb.plans.study import DietStudy
@@ -144,9 +144,8 @@ def matrix_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     revised = Taxonomy(current.term_map, revised_cache)
 
     def masks_under(taxonomy: Taxonomy) -> DataFrame:
-        fishes = predator_taxa(edges, taxonomy, FISH_PREFIX)
-        study = DietStudy(replace_predators(edges, fishes), taxonomy, stored=["masks"])
-        return study.categories.masks
+        resolved = replace_predators(edges, taxonomy, FISH_PREFIX)
+        return DietStudy(resolved, taxonomy).categories.masks
 
     old, new = run_side_by_side(spark, [lambda: masks_under(current), lambda: masks_under(revised)])
     return changed_cells(old, new, PREY_CATEGORIES)

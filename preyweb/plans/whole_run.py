@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from preyweb.operators.interactions import distinct_interactions, feeding_edges, interaction_types
-from preyweb.operators.taxonomy import predator_taxa, replace_predators
+from preyweb.operators.taxonomy import replace_predators
 from preyweb.parallel import MAX_RUNNING, run_side_by_side
 from preyweb.plans import outputs
 from preyweb.plans.inputs import read_export, read_taxonomy
@@ -117,7 +117,7 @@ class StudyRun:
     def _resolved(self) -> DataFrame:
         if self._is_finished("resolve_predators"):
             return self._release.read("resolve_predators", schema_of(*PREY, *PREDATOR))
-        return replace_predators(self._edges, predator_taxa(self._edges, self._taxonomy))
+        return replace_predators(self._edges, self._taxonomy)
 
     @cached_property
     def _study(self) -> DietStudy:
