@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from preyweb.functions.categories import each_category
+from preyweb.operators.lineage import ancestors_at
+from preyweb.operators.relational import join_on
 from preyweb.rules import Category
 from preyweb.scratch import materialize
 
@@ -93,11 +95,24 @@ def association_rules(
     )
 
 
-def shares_by_lineage(masks: DataFrame, categories: Sequence[Category]) -> DataFrame:
-    """The share of diets with each category: per `pred_order`, per `pred_class` and overall."""
+def shares_by_lineage(
+    masks: DataFrame, taxa: DataFrame, categories: Sequence[Category]
+) -> DataFrame:
+    """The share of diets with each category: per `pred_order`, per `pred_class` and overall.
+
+    `taxa` gives each `pred_id` its class and order, the smallest if its entries conflict.
+    """
+    lineages = (
+        ancestors_at(taxa, ["class", "order"])
+        .groupBy(F.col("taxon_id").alias("pred_id"))
+        .agg(
+            F.expr("min(rank_name) FILTER (WHERE rank_label = 'class') AS pred_class"),
+            F.expr("min(rank_name) FILTER (WHERE rank_label = 'order') AS pred_order"),
+        )
+    )
     finest = ["category", "pred_class", "pred_order"]
     per_order = (
-        diet_patterns(masks, "pred_class", "pred_order")
+        diet_patterns(join_on(masks, lineages, ["pred_id"]), "pred_class", "pred_order")
         .select("*", each_category(categories))
         .groupBy(*finest)
         .agg(F.expr("sum(n_diets) AS n_fishes"), F.expr("sum(n_diets * getbit(mask, bit)) AS n"))

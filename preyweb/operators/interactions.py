@@ -6,7 +6,7 @@ An edge joins two terms, each an id and a name. A link joins two names and ignor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from preyweb.functions.text import blanks_as_null
+from preyweb.functions.text import blanks_as_null, literal
 from preyweb.rules import FISH_STUDY, StudyRules
 from preyweb.sources.schemas import INTERACTION, PREDATOR, PREY
 
@@ -19,15 +19,18 @@ def extract_interactions(export: DataFrame) -> DataFrame:
 
 
 def distinct_interactions(export: DataFrame) -> DataFrame:
+    """Every stated interaction once, of whatever type."""
     return extract_interactions(export).distinct()
 
 
 def interaction_types(export: DataFrame) -> DataFrame:
+    """The distinct types, null included."""
     return export.select(blanks_as_null(["interaction_type"])).distinct()
 
 
 def is_feeding(rules: StudyRules = FISH_STUDY) -> Column:
-    return F.col("interaction_type").isin(*rules.forward_types, *rules.inverse_types)
+    """Whether a row states that one side eats the other. The test reaches a Parquet scan."""
+    return F.col("interaction_type").isin(*rules.feeding_types)
 
 
 def orient(rows: DataFrame, rules: StudyRules = FISH_STUDY) -> DataFrame:
@@ -53,9 +56,20 @@ def feeding_edges(interactions: DataFrame, rules: StudyRules = FISH_STUDY) -> Da
     return orient(interactions, rules).select(*PREDATOR, *PREY)
 
 
-def export_edges(export: DataFrame, rules: StudyRules = FISH_STUDY) -> DataFrame:
-    """The edges of an export. Other types are dropped at the scan, before the de-duplication."""
-    return feeding_edges(distinct_interactions(export.where(is_feeding(rules))), rules)
+def counted_edges(export: DataFrame, rules: StudyRules = FISH_STUDY) -> DataFrame:
+    """The distinct edges of an export, each with the number of types that state it as `n_copies`.
+
+    Most steps don't care how often an edge occurs, and `repeat_copies` serves those that do.
+    """
+    stated = (f"max(int(interaction_type = {literal(name)}))" for name in rules.feeding_types)
+    pairs = orient(export, rules).groupBy(*PREDATOR, *PREY)
+    return pairs.agg(F.expr(" + ".join(stated)).alias("n_copies"))
+
+
+def repeat_copies(rows: DataFrame) -> DataFrame:
+    """Every row `n_copies` times, without that column."""
+    copies = rows.withColumn("n_copies", F.expr("explode(array_repeat(0, n_copies))"))
+    return copies.drop("n_copies")
 
 
 def named_feeding(export: DataFrame) -> DataFrame:

@@ -102,16 +102,18 @@ def input_faults(edges: DataFrame, prey_taxa: DataFrame, rules: StudyRules) -> D
     faulty_prey = (
         classify(prey_taxa, rules.categories)
         .where("bit_count(mask) != 1")
-        .selectExpr(*PREY, f"{prey_fault} AS fault", "resolved_id AS taxon_id")
+        .selectExpr(*PREY, f"{prey_fault} AS fault", "resolved_id AS taxon_id", "1L AS n_taxa")
     )
     faulty_predators = (
         with_species(edges, rules)
         .where("id IS NULL")
-        .selectExpr(*PREY, "'bad_species_code' AS fault", "pred_id AS taxon_id")
+        .selectExpr(*PREY, "'bad_species_code' AS fault", "pred_id AS taxon_id", "n_copies")
     )
+    edges_per_prey = edges.groupBy(*PREY).agg(F.sum("n_copies").alias("n_copies"))
+    taxa_per_prey = prey_taxa.groupBy(*PREY).agg(F.count("*").alias("n_taxa"))
     return (
-        join_on(faulty_prey, edges.groupBy(*PREY).count(), PREY)
-        .union(join_on(faulty_predators, prey_taxa.groupBy(*PREY).count(), PREY))
+        join_on(faulty_prey, edges_per_prey, PREY)
+        .unionByName(join_on(faulty_predators, taxa_per_prey, PREY))
         .groupBy("fault", "taxon_id")
-        .agg(F.sum("count").alias("n_rows"))
+        .agg(F.expr("sum(n_copies * n_taxa) AS n_rows"))
     )

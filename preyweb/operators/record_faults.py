@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from preyweb.functions.text import contains_any
 from preyweb.operators.interactions import is_feeding
-from preyweb.rules import FORWARD_TYPES, INVERSE_TYPES
+from preyweb.rules import FISH_STUDY
 from preyweb.sources.schemas import INTERACTION
 from preyweb.sources.tsv import SEPARATORS
 
 
 def count_faults(export: DataFrame) -> DataFrame:
     """Per dataset, its records and how many of them show each kind of fault."""
-    feeding_types = [name.lower() for name in (*FORWARD_TYPES, *INVERSE_TYPES)]
+    feeding_types = [name.lower() for name in FISH_STUDY.feeding_types]
     faults = {
         "misspelt_type": F.lower(F.trim("interaction_type")).isin(feeding_types) & ~is_feeding(),
         "unwritable": contains_any(INTERACTION, SEPARATORS),

@@ -187,7 +187,7 @@ def as_resolved(taxa: DataFrame) -> DataFrame:
 
 
 def replace_predators(edges: DataFrame, taxonomy: Taxonomy, id_prefix: str = "") -> DataFrame:
-    """Replace each edge's predator by each of its taxa whose id starts with `id_prefix`.
+    """Replace each counted edge's predator by each of its taxa whose id starts with `id_prefix`.
 
     An edge without any drops out. Each distinct predator is resolved once, so the edges themselves
     meet only one join.
@@ -200,7 +200,7 @@ def replace_predators(edges: DataFrame, taxonomy: Taxonomy, id_prefix: str = "")
     taxa = ids.join(as_resolved(taxonomy.taxa), "resolved_id")
     predators = materialize(taxa.select(*PREDATOR, "resolved_id", "resolved_name"), "predators")
     return provided.join(predators).selectExpr(
-        *PREY, "resolved_id AS pred_id", "resolved_name AS pred_name"
+        *PREY, "resolved_id AS pred_id", "resolved_name AS pred_name", "n_copies"
     )
 
 

@@ -53,6 +53,7 @@ def with_winner(rows: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def distinct_names(rows: DataFrame) -> DataFrame:
+    """The names that occur in the rows, per rank."""
     return rows.select(*RANK_NAME).distinct()
 
 

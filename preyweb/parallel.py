@@ -17,13 +17,14 @@ def run_side_by_side(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], max_running: int = MAX_RUNNING
 ) -> list[Result]:
     """Run the actions and return their results in order. After a failure none is started."""
-    with_job_properties = inheritable_thread_target(spark)
     futures: list[Future] = []
     running: set[Future] = set()
     with ThreadPoolExecutor(max_running) as pool:
         for action in actions:
             running = _unfinished(running, timeout=0)
-            futures.append(pool.submit(copy_context().run, with_job_properties(action)))
+            # Each action gets its own copy of the caller's job group and scratch scope.
+            target = inheritable_thread_target(spark)(action)
+            futures.append(pool.submit(copy_context().run, target))
             running.add(futures[-1])
             if len(running) == max_running:
                 running = _unfinished(running, timeout=None)

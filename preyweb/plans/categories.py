@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from preyweb.functions.text import blanks_as_null
 from preyweb.operators import category_stats, matrix
 from preyweb.operators.custom_categories import rule_presence
 from preyweb.operators.homonyms import without_ambiguous_ids
-from preyweb.operators.lineage import ancestors_at
-from preyweb.operators.relational import join_on
 from preyweb.plans import outputs
+from preyweb.plans.inputs import read_cache
 from preyweb.plans.outputs import matrix_output, publish_outputs
 from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_STUDY, PREY_CATEGORIES, StudyRules
@@ -40,8 +38,7 @@ def remove_ambiguous_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known taxon's lineage with a 0/1 column for each prey category."""
-    cache = read_table(spark, data_dir, "taxon_cache").where("taxon_id != ''")
-    lineages = cache.select(blanks_as_null(["taxon_id", "path_names"])).distinct()
+    lineages = read_cache(spark, data_dir).select("taxon_id", "path_names").distinct()
     masks = matrix.classify(lineages, PREY_CATEGORIES)
     return matrix.spread_flags(masks, PREY_CATEGORIES).drop("Categories_total")
 
@@ -78,9 +75,9 @@ def custom_category_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fishes' diets under users' own category rules, with the number of prey matching each."""
     study = DietStudy.from_tables(spark, data_dir)
     rule_table = read_table(spark, data_dir, "category_rules")
-    prey = _prey_lineages(study)
+    prey = without_ambiguous_ids(_prey_lineages(study))
     meals = study.with_predators(prey.select(*PREY, "resolved_id"))
-    return rule_presence(meals, without_ambiguous_ids(prey), rule_table)
+    return rule_presence(meals, prey, rule_table)
 
 
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,17 +96,8 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of fishes eating each prey category, overall and by their own class and order."""
     study = DietStudy.from_tables(spark, data_dir)
     fishes = study.taxonomy.cache.where(F.col("taxon_id").startswith(study.rules.predator_prefix))
-    lineages = (
-        ancestors_at(fishes, ["class", "order"])
-        .groupBy(F.col("taxon_id").alias("pred_id"))
-        .agg(
-            F.expr("min(rank_name) FILTER (WHERE rank_label = 'class') AS pred_class"),
-            F.expr("min(rank_name) FILTER (WHERE rank_label = 'order') AS pred_order"),
-        )
-    )
     diets = matrix.unite_masks(study.categories.classified_edges, ["pred_id"])
-    masks = join_on(diets, lineages, ["pred_id"])
-    return category_stats.shares_by_lineage(masks, study.rules.categories)
+    return category_stats.shares_by_lineage(diets, fishes, study.rules.categories)
 
 
 def _prey_lineages(study: DietStudy) -> DataFrame:

@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from preyweb.operators.interactions import (
+    counted_edges,
     distinct_interactions,
-    export_edges,
     extract_interactions,
     interaction_types,
+    repeat_copies,
 )
 from preyweb.operators.taxonomy import replace_predators
 from preyweb.parallel import run_side_by_side
@@ -48,18 +49,20 @@ def interaction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that datasets state from the predator's side."""
-    return export_edges(read_export(spark, data_dir), replace(FISH_STUDY, inverse_types=()))
+    rules = replace(FISH_STUDY, inverse_types=())
+    return repeat_copies(counted_edges(read_export(spark, data_dir), rules))
 
 
 def inverse_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that datasets state from the prey's side, turned to run from predator to prey."""
-    return export_edges(read_export(spark, data_dir), replace(FISH_STUDY, forward_types=()))
+    rules = replace(FISH_STUDY, forward_types=())
+    return repeat_copies(counted_edges(read_export(spark, data_dir), rules))
 
 
 def trophic_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish all feeding interactions as predator-to-prey edges, with the list of all types."""
     export = read_export(spark, data_dir)
-    edges = materialize(export_edges(export), "edges")
+    edges = repeat_copies(materialize(counted_edges(export), "edges"))
     release = Release(spark, out_dir)
     writes = [
         partial(release.publish, "interaction_labels", interaction_types(export), BY_TYPE),
@@ -71,12 +74,12 @@ def trophic_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def resolve_predators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the edges with each predator replaced by every taxon it resolves to."""
-    edges = export_edges(read_export(spark, data_dir))
-    resolved = replace_predators(edges, read_taxonomy(spark, data_dir))
+    edges = counted_edges(read_export(spark, data_dir))
+    resolved = repeat_copies(replace_predators(edges, read_taxonomy(spark, data_dir)))
     Release(spark, out_dir).publish("resolve_predators", resolved, GZIPPED)
     return resolved
 
 
 def fish_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resolved edges whose predator is a fish, from which all diet jobs start."""
-    return DietStudy.from_tables(spark, data_dir).edges
+    return repeat_copies(DietStudy.from_tables(spark, data_dir).edges)

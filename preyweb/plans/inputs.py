@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from preyweb.operators.interactions import provided_terms
-from preyweb.operators.taxonomy import Taxonomy
+from preyweb.operators.taxonomy import Taxonomy, identified_taxa
 from preyweb.rules import MAX_LINKS_PER_TERM
 from preyweb.sources.files import StorePath
 from preyweb.sources.tables import read_table
@@ -11,6 +11,7 @@ from preyweb.sources.text import read_file_lines
 
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide export, with one row per delivered record."""
     return read_table(spark, data_dir, "interaction_export")
 
 
@@ -22,9 +23,15 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_lines")
 
 
+def read_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cache rows that have an id, repeats kept."""
+    return identified_taxa(read_table(spark, data_dir, "taxon_cache"))
+
+
 def read_taxonomy(
     spark: SparkSession, data_dir: str, max_links: int = MAX_LINKS_PER_TERM
 ) -> Taxonomy:
+    """The term map and the cache, ready to resolve terms."""
     taxon_map = read_table(spark, data_dir, "taxon_map")
     return Taxonomy(taxon_map, read_table(spark, data_dir, "taxon_cache"), max_links)
 

@@ -93,6 +93,7 @@ def matrix_output(rules: StudyRules) -> Output:
 
 
 def per_rank(outputs: Iterable[Output], rules: StudyRules) -> list[Output]:
+    """Each output once for every rank of the study."""
     return [output.at(rank) for output in outputs for rank in rules.ranks]
 
 

@@ -32,8 +32,8 @@ WITH tested AS (
            list_contains(t, 'Aves') AS Aves,
            list_contains(t, 'Mammalia') AS Mammalia,
            list_contains(t, 'Chordata')
-               AND NOT (Actinopterygii OR Chondrichthyes OR Amphibia OR Reptilia OR Aves OR Mammalia)
-               AS Chordata_other,
+               AND NOT (Actinopterygii OR Chondrichthyes OR Amphibia OR Reptilia
+                        OR Aves OR Mammalia) AS Chordata_other,
            list_contains(t, 'Animalia') AND NOT list_has_any(
                t, ['Cnidaria', 'Annelida', 'Mollusca', 'Arthropoda', 'Echinodermata', 'Chordata']
            ) AS Animalia_other,

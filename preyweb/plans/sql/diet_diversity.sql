@@ -1,6 +1,7 @@
 -- uses: judged_rows
 WITH prey AS (
-    SELECT DISTINCT rank_label, pred_id, pred_name, prey_id, prey_name, winning_name FROM judged_rows
+    SELECT DISTINCT rank_label, pred_id, pred_name, prey_id, prey_name, winning_name
+    FROM judged_rows
 ), shares AS (
     SELECT *, n / sum(n) OVER (PARTITION BY rank_label, pred_id, pred_name) AS p
     FROM (SELECT rank_label, pred_id, pred_name, winning_name, count(*) AS n FROM prey GROUP BY ALL)

@@ -5,8 +5,8 @@ WITH predators AS (
     GROUP BY ALL
 ), fitted AS (
     SELECT *,
-           if(count(DISTINCT n_records) OVER () = 1, 0, regr_slope(ln(n_prey), ln(n_records)) OVER ())
-               AS slope,
+           if(count(DISTINCT n_records) OVER () = 1, 0,
+              regr_slope(ln(n_prey), ln(n_records)) OVER ()) AS slope,
            avg(ln(n_prey)) OVER () - slope * avg(ln(n_records)) OVER () AS intercept
     FROM predators
 )

@@ -12,7 +12,8 @@ SELECT scheme,
        count(DISTINCT taxon_id) FILTER (path_names IS NULL) AS n_no_path,
        count(DISTINCT taxon_id) FILTER (list_unique([len(names), len(ids), len(labels)]) > 1)
            AS n_uneven,
-       count(DISTINCT taxon_id) FILTER (n_namesakes > 1 AND taxon_name IS NOT NULL) AS n_shared_name,
+       count(DISTINCT taxon_id) FILTER (n_namesakes > 1 AND taxon_name IS NOT NULL)
+           AS n_shared_name,
        count(DISTINCT taxon_id) FILTER (NOT reachable) AS n_unreachable
 FROM marked
 GROUP BY ALL

@@ -19,7 +19,7 @@ from preyweb.operators.homonyms import (
     mark_homonyms,
     without_ambiguous_ids,
 )
-from preyweb.operators.interactions import export_edges
+from preyweb.operators.interactions import counted_edges, repeat_copies
 from preyweb.operators.lineage import ancestors_at
 from preyweb.operators.relational import number_rows
 from preyweb.operators.salting import SaltedTable
@@ -59,10 +59,13 @@ class DietStudy:
         rules: StudyRules = FISH_STUDY,
         stored: Collection[str] = (),
     ):
-        """`resolved` holds the edges with their prey as provided and their predators resolved.
+        """Store the studied ones of the counted edges, whose predators are already `resolved`.
 
         A caller that wants several results names in `stored` the tables that these share.
         """
+        for name in stored:
+            if not any(name in vars(tables) for tables in (DietStudy, RankTables, CategoryTables)):
+                raise ValueError(f"a study has no table named {name}")
         self.taxonomy = taxonomy
         self.rules = rules
         self.stored = {*_ALWAYS_STORED, *stored}
@@ -79,7 +82,8 @@ class DietStudy:
         rules: StudyRules = FISH_STUDY,
         stored: Collection[str] = (),
     ) -> Self:
-        resolved = replace_predators(export_edges(export, rules), taxonomy, rules.predator_prefix)
+        edges = counted_edges(export, rules)
+        resolved = replace_predators(edges, taxonomy, rules.predator_prefix)
         return cls(resolved, taxonomy, rules, stored)
 
     @classmethod
@@ -95,12 +99,16 @@ class DietStudy:
 
     @property
     def edges(self) -> DataFrame:
-        """The edges of the predators under study, repeats kept."""
+        """The counted edges of the predators under study. A pair may still occur repeatedly."""
         return self._edges.rows
 
     def with_predators(self, prey_rows: DataFrame, only: Column | None = None) -> DataFrame:
-        """Repeat each row on a prey term for every edge, or `only` some, that leads to it."""
-        return self._edges.join(prey_rows, only)
+        """Each row on a prey term with each of its predators; on `only` some edges, if given."""
+        return self._edges.join(prey_rows, only).drop("n_copies")
+
+    def with_every_edge(self, prey_rows: DataFrame) -> DataFrame:
+        """`with_predators`, repeated for every copy of an edge."""
+        return repeat_copies(self._edges.join(prey_rows))
 
     @table
     def prey_ids(self) -> DataFrame:
@@ -117,7 +125,7 @@ class DietStudy:
 
     @table
     def unmatched_edges(self) -> DataFrame:
-        unmatched = self.with_predators(self.prey_ids.where("resolved_id IS NULL"))
+        unmatched = self.with_every_edge(self.prey_ids.where("resolved_id IS NULL"))
         return unmatched.select(*PREY, *PREDATOR, F.lit(UNMATCHED).alias("relation"))
 
 
@@ -146,7 +154,7 @@ class RankTables:
 
     @table
     def matched_edges(self) -> DataFrame:
-        return self._study.with_predators(self.named_ancestors).select(
+        return self._study.with_every_edge(self.named_ancestors).select(
             *PREY, *PREDATOR, F.lit(MATCHED).alias("relation"), *_RESOLUTION
         )
 
@@ -251,7 +259,7 @@ class CategoryTables:
         return self.with_lineages(self._study.prey_taxa)
 
     def with_lineages(self, prey_taxa: DataFrame) -> DataFrame:
-        return self._study.with_predators(prey_taxa).selectExpr(
+        return self._study.with_every_edge(prey_taxa).selectExpr(
             *PREDATOR,
             "resolved_id AS prey_id",
             "resolved_name AS prey_name",

@@ -8,17 +8,17 @@ from preyweb.functions.text import blanks_as_null
 from preyweb.operators.graph.components import connected_groups
 from preyweb.operators.interactions import provided_terms
 from preyweb.operators.lineage import ancestors_at, unfold_lineages
-from preyweb.operators.taxonomy import identified_taxa, map_status
+from preyweb.operators.taxonomy import map_status
 from preyweb.operators.taxonomy_audit import defects_by_scheme, disagreement
 from preyweb.parallel import run_side_by_side
-from preyweb.plans.inputs import read_export, read_taxonomy
+from preyweb.plans.inputs import read_cache, read_export, read_taxonomy
 from preyweb.rules import FISH_STUDY
 from preyweb.sources.release import Release
 from preyweb.sources.tables import read_table
 
 
 def load_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the term map and cache as duplicate-free Parquet tables, and judge every map row.
+    """Store the term map and cache as duplicate-free Parquet tables, and rate every map row.
 
     A row's status is 'no_key', 'no_target', 'dangling' if the cache lacks its id, or 'usable'.
     """
@@ -49,12 +49,12 @@ def capped_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each taxon's three lineage strings unfolded into one row per ancestor."""
-    return unfold_lineages(_read_cache(spark, data_dir))
+    return unfold_lineages(read_cache(spark, data_dir))
 
 
 def ancestor_at_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every taxon's order and class."""
-    taxa = _read_cache(spark, data_dir).distinct()
+    taxa = read_cache(spark, data_dir).distinct()
     return ancestors_at(taxa, FISH_STUDY.ranks).drop("taxon_rank")
 
 
@@ -66,7 +66,7 @@ def taxonomy_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxonomy_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two taxonomies put the same name in different orders or classes."""
-    return disagreement(_read_cache(spark, data_dir), FISH_STUDY.ranks)
+    return disagreement(read_cache(spark, data_dir), FISH_STUDY.ranks)
 
 
 def taxon_id_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,3 @@ def taxon_id_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         blanks_as_null(["provided_id", "resolved_id"])
     )
     return connected_groups(ties).toDF("taxon_id", "cluster_id", "cluster_size")
-
-
-def _read_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identified_taxa(read_table(spark, data_dir, "taxon_cache"))

@@ -7,7 +7,13 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from preyweb.operators.interactions import distinct_interactions, feeding_edges, interaction_types
+from preyweb.operators.interactions import (
+    counted_edges,
+    distinct_interactions,
+    feeding_edges,
+    interaction_types,
+    repeat_copies,
+)
 from preyweb.operators.taxonomy import replace_predators
 from preyweb.parallel import MAX_RUNNING, run_side_by_side
 from preyweb.plans import outputs
@@ -78,9 +84,9 @@ class StudyRun:
 
     def _tables(self) -> Iterator[_Table]:
         yield _Table("build_interaction_table", lambda: self._interactions, outputs.CANONICAL)
-        yield _Table("interaction_labels", lambda: self._labels, outputs.BY_TYPE)
-        yield _Table("trophic_edges", lambda: self._edges, outputs.GZIPPED)
-        yield _Table("resolve_predators", lambda: self._resolved, outputs.GZIPPED)
+        yield _Table("interaction_labels", self._labels, outputs.BY_TYPE)
+        yield _Table("trophic_edges", self._edges, outputs.GZIPPED)
+        yield _Table("resolve_predators", lambda: repeat_copies(self._resolved), outputs.GZIPPED)
         for output in outputs.study_outputs(self._rules):
             yield _Table(output.folder, partial(self._rows_of, output), output.layout)
 
@@ -105,19 +111,18 @@ class StudyRun:
             return self._release.read("build_interaction_table", schema_of(*INTERACTION))
         return materialize(distinct_interactions(self._export), "interactions")
 
-    @property
     def _labels(self) -> DataFrame:
         return interaction_types(self._interactions)
 
-    @property
     def _edges(self) -> DataFrame:
         return feeding_edges(self._interactions, self._rules)
 
     @cached_property
     def _resolved(self) -> DataFrame:
         if self._is_finished("resolve_predators"):
-            return self._release.read("resolve_predators", schema_of(*PREY, *PREDATOR))
-        return replace_predators(self._edges, self._taxonomy)
+            edges = self._release.read("resolve_predators", schema_of(*PREY, *PREDATOR))
+            return edges.selectExpr("*", "1 AS n_copies")
+        return replace_predators(counted_edges(self._interactions, self._rules), self._taxonomy)
 
     @cached_property
     def _study(self) -> DietStudy:

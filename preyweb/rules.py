@@ -113,7 +113,7 @@ class StudyRules:
 
     def __post_init__(self) -> None:
         distinct_lists = {
-            "feeding types": [*self.forward_types, *self.inverse_types],
+            "feeding types": self.feeding_types,
             "ranks": self.ranks,
             "category names": [category.name for category in self.categories],
         }
@@ -123,6 +123,10 @@ class StudyRules:
         if any(len(pair) != 2 for pairs in self.aliases.values() for pair in pairs):
             raise ValueError("an alias is a pair of an old and a new spelling")
 
+    @property
+    def feeding_types(self) -> tuple[str, ...]:
+        return (*self.forward_types, *self.inverse_types)
+
 
 FISH_STUDY = StudyRules()
 

@@ -31,7 +31,8 @@ class Register(InboxJob):
         return changed
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"register": self._entries.writeStream.outputMode("update").foreachBatch(self._store)}
+        changes = self._entries.writeStream.outputMode("update")
+        return {"register": changes.foreachBatch(self._store)}
 
     def table(self) -> DataFrame:
         return self._table.read()

@@ -146,4 +146,5 @@ def test_planted_mistakes_are_the_most_suspicious_links(spark, tmp_path):
     )
     scored = models.suspicious_links(spark, data_dir).collect()
     verdicts = {(row.pred_name, row.prey_name): row.verdict for row in scored}
-    assert verdicts == dict.fromkeys(usual, "plausible") | mistakes | {("cod 3", "mud"): "unassessed"}
+    assert verdicts.pop(("cod 3", "mud")) == "unassessed"
+    assert verdicts == dict.fromkeys(usual, "plausible") | mistakes

@@ -28,7 +28,8 @@ def test_salting_changes_no_row_of_a_join(spark):
     joined = join_salted(
         frame(spark, "key, a int", left), frame(spark, "key, b int", right), ["key"], 16
     )
-    assert rows_of(joined) == Counter((k, a, b) for k, a in left for other, b in right if k == other)
+    expected = Counter((key, a, b) for key, a in left for other, b in right if key == other)
+    assert rows_of(joined) == expected
 
 
 def test_a_salted_table_spreads_a_key_that_holds_half_its_rows(spark):

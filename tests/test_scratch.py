@@ -1,12 +1,15 @@
 """Scratch tables, and actions that run side by side."""
 
+from functools import partial
 from pathlib import Path
+from threading import Barrier
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
 from preyweb.parallel import run_side_by_side
-from preyweb.scratch import SCRATCH_SETTING, LoopState, materialize, scratch_scope
+from preyweb.scratch import SCRATCH_SETTING, LoopState, materialize, scratch_folder, scratch_scope
 
 
 def file_of(table) -> Path:
@@ -18,6 +21,12 @@ def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     assert file_of(table).is_relative_to(spark.conf.get(SCRATCH_SETTING))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(applicationId="other", master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SCRATCH_SETTING):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "numbers")
+
+
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     outside = file_of(materialize(spark.range(3), "outside"))
     with scratch_scope(spark):
@@ -37,6 +46,17 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert not earlier.exists()
 
 
+def test_actions_do_not_share_their_job_properties(spark):
+    both_set = Barrier(2, timeout=30)
+
+    def own_label(label: str) -> str:
+        spark.sparkContext.setLocalProperty("label", label)
+        both_set.wait()
+        return spark.sparkContext.getLocalProperty("label")
+
+    assert run_side_by_side(spark, [partial(own_label, label) for label in "ab"]) == ["a", "b"]
+
+
 def test_no_action_starts_after_a_failure(spark):
     started = []
     actions = [lambda: started.append(1), lambda: 1 / 0, lambda: started.append(3)]

@@ -51,7 +51,7 @@ def test_the_screened_search_finds_nearly_all_pairs_and_no_others(spark, tmp_pat
     export = records(eats(*link) for link in links_of(diets))
     data_dir = write_inputs(tmp_path, interaction_export=export)
     found = set(rows_of(approx_similar_diets(spark, data_dir)))
-    similar = {(a, b, jaccard) for a, b, _, jaccard in all_similar_pairs(diets, 10, Fraction(3, 10))}
+    similar = {(a, b, share) for a, b, _, share in all_similar_pairs(diets, 10, Fraction(3, 10))}
     assert ("twin a", "twin b", 1.0) in found
     assert found <= similar
     assert len(found) >= 0.98 * len(similar) > 100

@@ -50,7 +50,8 @@ def test_sorted_lines_run_through_the_files_in_name_order(spark, release, tmp_pa
 
 def test_a_report_is_one_file_with_one_header(spark, release, tmp_path):
     table = frame(spark, "id int, name", [(10, "b"), (1, "a\tb"), (2, "a"), (None, "c")])
-    release.publish("report", table.repartition(3), Layout(["id"], ["id", "name"], single_file=True))
+    layout = Layout(order_by=["id"], header=["id", "name"], single_file=True)
+    release.publish("report", table.repartition(3), layout)
     assert len(part_files(tmp_path / "report")) == 1
     assert published_lines(tmp_path / "report") == ["id\tname", "\tc", "2\ta", "10\tb"]
 

@@ -2,10 +2,9 @@
 
 from collections import Counter
 
-import pytest
-
 from preyweb.operators import revisions
 from preyweb.plans import upkeep
+from preyweb.plans.stored_tables import StoredCache
 from preyweb.rules import PREY_CATEGORIES
 from preyweb.sources.incremental import BatchLog, KeyedTable
 from preyweb.sources.schemas import INPUT_SCHEMAS, schema_of
@@ -57,10 +56,10 @@ def test_a_batch_that_runs_again_finds_the_same_rows_new(spark, tmp_path):
 
 def test_a_record_counts_once_in_however_many_deliveries(spark, tmp_path):
     first, second, third = records([eats("cod", "krill"), eats("cod", "krill"), eats("cod", "")])
-    for delivery in ([second, second], [third], [first, second], [third]):
-        table = upkeep.StoredInteractions(spark, str(tmp_path))
-        table.merge(frame(spark, INPUT_SCHEMAS["interaction_export"], delivery))
-    assert set(rows_of(table.read())) == {
+    for number, delivery in enumerate([[second, second], [third], [first, second], [third]]):
+        data_dir = write_inputs(tmp_path / str(number), interaction_export=delivery)
+        table = upkeep.merge_delivery(spark, data_dir, str(tmp_path))
+    assert set(rows_of(table)) == {
         (*eats("cod", "krill"), 2, day(0), day(1)),
         (*eats("cod", None), 1, day(2), day(2)),
     }
@@ -68,7 +67,7 @@ def test_a_record_counts_once_in_however_many_deliveries(spark, tmp_path):
 
 def test_a_late_revision_does_not_undo_a_newer_one(spark, tmp_path):
     taxa = [("X:1", "a"), ("X:1", "b"), ("X:2", "c"), ("X:3", "d"), ("X:3", "e"), (None, "f")]
-    cache = upkeep.StoredCache(spark, str(tmp_path))
+    cache = StoredCache(spark, str(tmp_path))
     cache.load(frame(spark, INPUT_SCHEMAS["taxon_cache"], taxa))
     newer = feed(spark, revision(5, "X:1", "put", taxon_name="new"), revision(6, "X:2", "delete"))
     late = feed(spark, *(revision(n, f"X:{n}", "put", taxon_name="late") for n in (1, 2, 4)))

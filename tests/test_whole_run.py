@@ -10,7 +10,13 @@ from preyweb.sources.release import Release
 from preyweb.statements import statement
 from tests.support import assert_matches_sql, frame, part_files, published_lines
 
-EDGE_TABLES = {"build_interaction_table", "interaction_labels", "trophic_edges", "resolve_predators"}
+BEFORE_HIERARCHY = [
+    "build_interaction_table",
+    "interaction_labels",
+    "trophic_edges",
+    "resolve_predators",
+    "unmatched_prey",
+]
 
 
 class FullDisk(Release):
@@ -27,7 +33,7 @@ def test_a_stopped_run_resumes_to_the_tables_of_an_unbroken_one(spark, golden_di
     with pytest.raises(OSError, match="no space left"):
         StudyRun(golden_dir, FullDisk(spark, str(tmp_path))).publish(max_writers=1)
     assert not (tmp_path / "order").exists()
-    finished = {name: part_files(tmp_path / name) for name in [*EDGE_TABLES, "unmatched_prey"]}
+    finished = {name: part_files(tmp_path / name) for name in BEFORE_HIERARCHY}
 
     manifest = full_run_resume(spark, golden_dir, str(tmp_path))
 
