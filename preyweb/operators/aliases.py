@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from preyweb.functions.text import contains_any, literal, rewrite
+from preyweb.operators.relational import with_column_once
 from preyweb.rules import Aliases
 from preyweb.sources.schemas import PREDATOR, PREY
 
 ANCESTOR = ("rank_id", "rank_name")
 DIET = (*PREDATOR, *PREY, *ANCESTOR)
 
+_STEM_LENGTH = 5
+
 
 def unify_spellings(
     rows: DataFrame, aliases: Mapping[str, Aliases], columns: Sequence[str] = DIET
@@ -29,12 +32,13 @@ def unify_spellings(
 
 
 def may_merge(columns: Sequence[str], aliases: Mapping[str, Aliases]) -> Column:
-    """Whether one of `columns` holds an old or a new spelling.
+    """True for every row that the aliases may change in `columns`, or make another row equal to.
 
-    Only such values can change, or come to equal a value that has.
+    Such a row holds an old or a new spelling. The test is for how these start, which many have in
+    common, so it is true for a few other rows as well.
     """
-    spellings = {name for pairs in aliases.values() for pair in pairs for name in pair}
-    return contains_any(columns, sorted(spellings))
+    spellings = (name for pairs in aliases.values() for pair in pairs for name in pair)
+    return contains_any(columns, sorted({name[:_STEM_LENGTH] for name in spellings}))
 
 
 def rewritten_values(diet: DataFrame, aliases: Mapping[str, Aliases]) -> DataFrame:
@@ -55,11 +59,8 @@ def _mark_affected(
 ) -> DataFrame:
     """Few rows hold an alias, and one search of the whole row is much cheaper than rewriting it."""
     affected = _by_rank(aliases, lambda pairs: contains_any(["_text"], [old for old, _ in pairs]))
-    return (
-        rows.withColumn("_text", F.concat_ws("\t", *columns))
-        .withColumn("_affected", F.coalesce(*affected, F.lit(False)))
-        .drop("_text")
-    )
+    joined = rows.withColumn("_text", F.concat_ws("\t", *columns))
+    return with_column_once(joined, "_affected", F.coalesce(*affected, F.lit(False))).drop("_text")
 
 
 def _aliased(column: str, aliases: Mapping[str, Aliases]) -> Column:

@@ -8,21 +8,28 @@ from preyweb.operators.interactions import LINK
 
 def summarize_links(feeding: DataFrame) -> DataFrame:
     """Per link of the oriented feeding rows: its records, datasets, studies and time span."""
-    by_study = feeding.groupBy(*LINK, "dataset_name", "citation").agg(
+    by_dataset = feeding.groupBy(*LINK, "dataset_name").agg(
         F.count_distinct("record_id").alias("n_records"),
         F.expr("bool_or(is_inverse) AS inverse"),
         F.expr("bool_or(NOT is_inverse) AS forward"),
         F.min("observed_at").alias("first_observed"),
         F.max("observed_at").alias("last_observed"),
     )
-    return by_study.groupBy(*LINK).agg(
+    records = by_dataset.groupBy(*LINK).agg(
         F.sum("n_records").alias("n_records"),
-        F.count_distinct("dataset_name").alias("n_datasets"),
-        F.expr("count(DISTINCT nullif(citation, '')) AS n_citations"),
+        F.count("*").alias("n_datasets"),
         F.expr("bool_or(inverse) AND bool_or(forward) AS both_directions"),
         F.min("first_observed").alias("first_observed"),
         F.max("last_observed").alias("last_observed"),
     )
+    # Citations are long. Counted apart, they pass through one shuffle instead of three.
+    studies = feeding.groupBy(*LINK).agg(
+        F.expr("count(DISTINCT nullif(citation, '')) AS n_citations")
+    )
+    counts = ["n_records", "n_datasets", "n_citations"]
+    return records.join(studies, list(LINK)).select(
+        *LINK, *counts, "both_directions", "first_observed", "last_observed"
+    )
 
 
 def sole_contributions(feeding: DataFrame) -> DataFrame:

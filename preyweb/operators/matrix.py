@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from preyweb.functions.categories import category_mask, each_category, flag_columns
 from preyweb.functions.identifiers import species_code
 from preyweb.functions.lineage import fenced_path
-from preyweb.operators.relational import join_on
+from preyweb.operators.relational import join_on, with_column_once
 from preyweb.rules import Category, StudyRules
 from preyweb.sources.schemas import PREDATOR, PREY
 
@@ -17,11 +17,8 @@ SPECIES = ("id", "name")
 
 def classify(taxa: DataFrame, categories: Sequence[Category]) -> DataFrame:
     """Add the `mask` of the categories that each row's `path_names` falls in."""
-    return (
-        taxa.withColumn("_fenced", fenced_path("path_names"))
-        .withColumn("mask", category_mask("_fenced", categories))
-        .drop("_fenced")
-    )
+    fenced = with_column_once(taxa, "_fenced", fenced_path("path_names"))
+    return fenced.withColumn("mask", category_mask("_fenced", categories)).drop("_fenced")
 
 
 def taxon_masks(cache: DataFrame, categories: Sequence[Category]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins and rankings that stay balanced when one key holds a large share of the rows."""
+"""Building blocks of all operators. They stay balanced when one key has many of the rows."""
 
 from collections.abc import Sequence
 
@@ -25,6 +25,15 @@ def join_on(
     return joined.drop(*right_keys.values())
 
 
+def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """`withColumn` for a costly value that later filters depend on.
+
+    Spark would push such a filter down by copying the expression into it, once per use. A
+    generator of a single row keeps it from doing so.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))
+
+
 def most_frequent(counts: DataFrame, group: Sequence[str], value: str, count: str) -> DataFrame:
     """Per group, the `value` with the largest `count`; ties go to the smallest value."""
     return counts.groupBy(*group).agg(top_value(value, count).alias(value))

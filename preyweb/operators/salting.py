@@ -16,7 +16,8 @@ from preyweb.scratch import materialize_measured
 
 ROWS_PER_SLICE = 1000
 
-_SLICES_PER_PARTITION = 32
+# Even multiplied a hundredfold, a slice is then no larger than an average partition.
+_SLICES_PER_PARTITION = 128
 
 # Any further key holds under a 64th of the rows, and is left to Spark's own splitting.
 _MAX_HOT_KEYS = 64

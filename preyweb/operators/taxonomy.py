@@ -21,6 +21,9 @@ LOOKUP_KEY = ("key_kind", "key_text")
 MATCHED = "SAME_AS"
 UNMATCHED = "NONE"
 
+# A selection of links must keep one of every id, or that id's terms would be looked up by name.
+_SHOWS_ID_IS_KNOWN = "(key_kind = 'id' AND place = 1)"
+
 
 class TaxonIndex:
     """Taxa by lookup key. It spares a stream the join with the cache in every batch."""
@@ -82,8 +85,7 @@ class Taxonomy:
     def match_within(self, terms: DataFrame, term: Sequence[str], id_prefix: str) -> DataFrame:
         """The rows of `match` whose `resolved_id` starts with `id_prefix`."""
         within = F.col("resolved_id").startswith(id_prefix)
-        # One link of every other id stays, to keep its terms from being looked up by name.
-        links = self.links.where(within | F.expr("key_kind = 'id' AND place = 1"))
+        links = self.links.where(within | F.expr(_SHOWS_ID_IS_KNOWN))
         return _look_up(terms, term, links, "resolved_id").where(within)
 
     def match_kind(self, terms: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
@@ -113,8 +115,9 @@ class Taxonomy:
     def index(self, taxa: DataFrame) -> TaxonIndex:
         """Store rows on taxa under every lookup key that leads to their `taxon_id`."""
         described = as_resolved(taxa).select("resolved_id", F.struct("*").alias("taxon"))
-        keyed = join_on(self.links, described, ["resolved_id"], "left").select(*LOOKUP_KEY, "taxon")
-        return TaxonIndex(materialize(keyed, "taxon-index"))
+        keyed = join_on(self.links, described, ["resolved_id"], "left")
+        kept = keyed.where(f"taxon IS NOT NULL OR {_SHOWS_ID_IS_KNOWN}")
+        return TaxonIndex(materialize(kept.select(*LOOKUP_KEY, "taxon"), "taxon-index"))
 
     def links_per_name(self) -> DataFrame:
         """Per `key_text`, the `n_ids` that a term with that name and no id resolves to."""

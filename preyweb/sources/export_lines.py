@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from preyweb.operators.relational import join_on
+from preyweb.operators.relational import join_on, with_column_once
 from preyweb.scratch import materialize
 from preyweb.sources.schemas import INPUT_SCHEMAS, INTERACTION
 
@@ -83,7 +83,7 @@ def profile_files(lines: DataFrame) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     line = r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    return lines.withColumn("fields", F.split(F.expr(line), "\t"))
+    return with_column_once(lines, "fields", F.split(F.expr(line), "\t"))
 
 
 def _headers(lines: DataFrame) -> DataFrame:

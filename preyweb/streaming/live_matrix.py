@@ -36,7 +36,9 @@ class LiveMatrix(InboxJob):
     ):
         super().__init__(spark, inbox, out_dir)
         self._rules = rules
-        self._taxa = taxonomy.index(taxon_masks(taxonomy.cache, rules.categories))
+        studied = taxonomy.cache.where(F.col("taxon_id").startswith(rules.predator_prefix))
+        self._predators = taxonomy.index(studied.select("taxon_id", "taxon_name").distinct())
+        self._prey = taxonomy.index(taxon_masks(taxonomy.cache, rules.categories))
         meal = schema_of(*SPECIES, "resolved_id", "resolved_name", "mask", **_TYPES)
         self._meals = BatchLog(spark, f"{self.folder}/meals", meal)
         self._ambiguous = BatchLog(spark, f"{self.folder}/ambiguous", schema_of("resolved_id"))
@@ -67,12 +69,10 @@ class LiveMatrix(InboxJob):
 
     def _meals_in(self, records: DataFrame) -> DataFrame:
         edges = feeding_edges(records, self._rules).distinct()
-        studied = (
-            self._taxa.describe(edges, PREDATOR)
-            .where(F.col("resolved_id").startswith(self._rules.predator_prefix))
-            .selectExpr(*PREY, "resolved_id AS pred_id", "resolved_name AS pred_name")
+        studied = self._predators.describe(edges, PREDATOR).selectExpr(
+            *PREY, "resolved_id AS pred_id", "resolved_name AS pred_name"
         )
-        return self._taxa.describe(with_species(studied, self._rules), PREY)
+        return self._prey.describe(with_species(studied, self._rules), PREY)
 
 
 def _clear_masks(meals: DataFrame, ambiguous_ids: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from preyweb.functions.lineage import fenced_path
 from preyweb.functions.text import contains_any, rewrite, words
 from preyweb.operators.lineage import ancestors_at
 from preyweb.operators.matrix import classify
+from preyweb.plans.inputs import read_cache
 from preyweb.rules import ORDER_ALIASES, PREY_CATEGORIES, Category
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 
 def assert_maps(spark, expression, expected: dict, kind: str = "string") -> None:
@@ -105,6 +106,11 @@ def test_a_category_with_only_exclusions_never_matches(spark):
     assert categories_of(spark, ["A", "C"], categories) == {"A": {"Either"}, "C": set()}
 
 
+def test_a_filter_on_the_mask_does_not_repeat_the_trimming(spark, odd_dir):
+    unclassified = classify(read_cache(spark, odd_dir), PREY_CATEGORIES).where("mask = 0")
+    assert physical_plan(unclassified).count("regexp_replace") == 1
+
+
 def test_a_mask_refuses_what_it_cannot_hold(spark):
     with pytest.raises(ValueError, match="rule table"):
         category_mask("path", [Category(str(number)) for number in range(64)])
