@@ -14,8 +14,11 @@ from preyweb.scratch import release_scratch
 from preyweb.session import build_session
 from preyweb.sources.release import Release
 
+_ROWS_SHOWN = 30
+
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out one command in a session of its own, and remove its scratch tables."""
     arguments = parse_arguments(argv)
     if arguments.command == "list":
         print(listing())
@@ -30,6 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+    """The checked arguments. Their `action` is the function that carries them out."""
     parser = argparse.ArgumentParser(prog="preyweb", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs and streams")
@@ -61,6 +65,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
 
 def listing() -> str:
+    """Every job and stream with its purpose."""
     lines = []
     for title, entries in (("Jobs, for `run`:", JOBS), ("Streams, for `watch`:", STREAMS)):
         lines += [title, *(f"  {name:28}{summary(entry)}" for name, entry in entries.items())]
@@ -76,10 +81,11 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = job(spark, arguments.data, **options)
     if arguments.out:
         result = Release(spark, arguments.out).store(f"results/{arguments.name}", result)
-    result.show(truncate=40)
+    result.show(_ROWS_SHOWN, truncate=40)
 
 
 def watch_inbox(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a stream until it fails, or without `--every`, until it has caught up."""
     stream_type = STREAMS[arguments.name]
     options = {"rules": arguments.rules} if arguments.rules else {}
     if _takes(stream_type, "taxonomy"):
@@ -91,7 +97,7 @@ def watch_inbox(spark: SparkSession, arguments: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
     else:
         stream.catch_up()
-        stream.table().show(truncate=40)
+        stream.table().show(_ROWS_SHOWN, truncate=40)
 
 
 def _rules_file(path: str) -> StudyRules:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from preyweb.operators.relational import join_on
 from preyweb.scratch import materialize_measured
+from preyweb.session import shuffle_partitions
 
 ROWS_PER_SLICE = 1000
 
@@ -37,7 +38,7 @@ class SaltedTable:
         measure = f"struct(count(*), approx_top_k({key_hash}, {_MAX_HOT_KEYS}, {_SKETCH_SIZE}))"
         self.rows, (n_rows, frequent) = materialize_measured(rows, label, measure)
 
-        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_partitions = shuffle_partitions(rows.sparkSession)
         per_slice = max(ROWS_PER_SLICE, n_rows / n_partitions / _SLICES_PER_PARTITION)
         slices = [f"{key}, {math.ceil(n / per_slice)}" for key, n in frequent if n > per_slice]
         self._n_slices = f"try_element_at(map({', '.join(slices)}), {key_hash})" if slices else None

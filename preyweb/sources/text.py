@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from preyweb.operators.relational import number_slices
+from preyweb.session import shuffle_partitions
 from preyweb.sources.files import replacing
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -13,6 +14,9 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _STARTS_PARTITION = f"monotonically_increasing_id() % {1 << 33} = 0"
 
+# Part files are numbered with five digits, so any further ones would sort out of place.
+_MAX_ORDERED_FILES = 100_000
+
 # The fastest level is about three times as fast as the default, for files a fifth larger.
 _GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
@@ -39,6 +43,13 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_id", "line_no", "line_text")
 
 
+def in_file_order(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Partition rows by ranges, which the files written from them will hold in name order."""
+    if shuffle_partitions(rows.sparkSession) > _MAX_ORDERED_FILES:
+        return rows.repartitionByRange(_MAX_ORDERED_FILES, *order_by)
+    return rows.repartitionByRange(*order_by)
+
+
 def write_lines(lines: DataFrame, path: str, gzip: bool = False) -> None:
     """Replace a folder by one file per partition of `lines`."""
     save_text(lines.select(as_written(F.col("line_text"))), path, gzip)
@@ -46,7 +57,7 @@ def write_lines(lines: DataFrame, path: str, gzip: bool = False) -> None:
 
 def save_text(text: DataFrame, path: str, gzip: bool, subfolder_by: Sequence[str] = ()) -> None:
     """Replace a folder by the one column of `text` that is not in `subfolder_by`."""
-    writer = replacing(text, path).partitionBy(*subfolder_by)
+    writer = replacing(text, path).partitionBy(*subfolder_by).option("maxRecordsPerFile", 0)
     writer.options(**(_GZIP_OPTIONS if gzip else {"compression": "none"})).text(path)
 
 

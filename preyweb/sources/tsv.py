@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from preyweb.functions.text import contains_any, quoted
 from preyweb.sources.files import StorePath
-from preyweb.sources.text import as_written, read_lines, save_text, write_lines
+from preyweb.sources.text import as_written, in_file_order, read_lines, save_text, write_lines
 
 # What no value may hold.
 SEPARATORS = ("\t", "\r", "\n")
@@ -107,7 +107,7 @@ def _arranged_lines(rows: DataFrame, layout: Layout) -> DataFrame:
     if layout.single_file:
         lines = _as_lines(rows, keys).repartition(1)
     else:
-        lines = _as_lines(rows.repartitionByRange(*layout.order_by) if keys else rows, keys)
+        lines = _as_lines(in_file_order(rows, layout.order_by) if keys else rows, keys)
     return lines.sortWithinPartitions("status", *keys)
 
 

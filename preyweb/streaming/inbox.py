@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from preyweb.scratch import output_folder, scratch_folder
+from preyweb.session import changed_settings
 from preyweb.sources.files import StorePath
 from preyweb.sources.schemas import INPUT_SCHEMAS
 
@@ -32,16 +33,23 @@ class InboxJob(ABC):
     def table(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, **trigger) -> list[StreamingQuery]:
-        """Start the streams from their checkpoints, with the arguments of Spark's `trigger`."""
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-            for name, writer in self.writers().items()
-        ]
-
-    def catch_up(self) -> None:
+    def start(self, state_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
+        """Start the streams from their checkpoints, with the arguments of Spark's `trigger`.
+
+        The first start fixes the number of state partitions for good. Unless given, it is the
+        session's number of shuffle partitions, which may be far too high for small batches.
+        """
+        writers = {name: writer.trigger(**trigger) for name, writer in self.writers().items()}
+        sizing = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+        with changed_settings(self.spark, sizing):
+            return [
+                writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+                for name, writer in writers.items()
+            ]
+
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process what has arrived since the last stop, and stop again."""
-        queries = self.start(availableNow=True)
+        queries = self.start(state_partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -70,7 +78,7 @@ def replay(
     job = job_type(rows.sparkSession, str(inbox), out_dir=None, **job_arguments)
     for number, delivery in enumerate(deal_deliveries(rows, n_deliveries, job.file_format)):
         delivery.move_to(inbox / f"delivery-{number}")
-        job.catch_up()
+        job.catch_up(state_partitions=rows.sparkSession.sparkContext.defaultParallelism)
     return job.table()
 
 

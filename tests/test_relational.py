@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from preyweb.operators.relational import first_per_group, join_on, number_rows
 from preyweb.operators.salting import SaltedTable, join_salted
-from tests.support import frame, rows_of, settings
+from preyweb.session import changed_settings
+from tests.support import frame, rows_of
 
 
 def keyed_rows(seed: int, n_rows: int) -> list[tuple]:
@@ -39,7 +40,7 @@ def test_a_salted_table_spreads_a_key_that_holds_half_its_rows(spark):
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
-    with settings(spark, shuffled):
+    with changed_settings(spark, shuffled):
         joined = SaltedTable(left, ["key"], "left").join(right)
         rows = rows_of(joined.withColumn("task", F.spark_partition_id()))
     assert Counter(row[:-1] for row in rows.elements()) == rows_of(join_on(left, right, ["key"]))
@@ -48,7 +49,7 @@ def test_a_salted_table_spreads_a_key_that_holds_half_its_rows(spark):
 
 def test_rows_are_numbered_across_partitions(spark):
     rows = keyed_rows(3, 500)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = number_rows(frame(spark, "key, n int", rows), [F.desc("n")], "place", ["key"])
     assert rows_of(numbered) == Counter(
         (key, n, sum(other == key and m >= n for other, m in rows)) for key, n in rows

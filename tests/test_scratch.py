@@ -9,7 +9,9 @@ from urllib.parse import urlparse
 import pytest
 
 from preyweb.parallel import run_side_by_side
+from preyweb.plans.breadth import prey_rank_frequency
 from preyweb.scratch import SCRATCH_SETTING, LoopState, materialize, scratch_folder, scratch_scope
+from tests.support import rows_of
 
 
 def file_of(table) -> Path:
@@ -27,6 +29,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "numbers")
 
 
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, golden_dir):
+    result = prey_rank_frequency(spark, golden_dir)
+    before = rows_of(result)
+    context = spark.sparkContext._jsc
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert rows_of(result) == before
+
+
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     outside = file_of(materialize(spark.range(3), "outside"))
     with scratch_scope(spark):

@@ -7,12 +7,13 @@ from random import Random
 import pytest
 
 from preyweb.plans import text_files
+from preyweb.session import changed_settings
 from preyweb.sources.release import Release
 from preyweb.sources.schemas import INPUT_SCHEMAS
 from preyweb.sources.tables import read_table
 from preyweb.sources.text import read_numbered_lines
 from preyweb.sources.tsv import Layout, RowCounts
-from tests.support import frame, part_files, published_lines, rows_of, settings
+from tests.support import frame, part_files, published_lines, rows_of
 
 AWKWARD = ["\N{BYTE ORDER MARK}first", '"open quote', "back\\", " padded ", "NULL", "#", "ø", None]
 UNWRITABLE = ["a\tb", "a\nb", "a\r"]
@@ -39,7 +40,7 @@ def test_a_table_reads_back_unchanged(spark, release, tmp_path, layout):
 def test_sorted_lines_run_through_the_files_in_name_order(spark, release, tmp_path):
     numbers = Random(0).sample(range(3000), 3000)
     table = frame(spark, "n int, note", [(n, "\t" if n % 7 == 0 else "x") for n in numbers])
-    with settings(spark, MANY_FILES | {"spark.sql.files.maxPartitionBytes": 1000}):
+    with changed_settings(spark, MANY_FILES | {"spark.sql.files.maxPartitionBytes": 1000}):
         release.publish("sorted", table, Layout(["n"]))
         numbered = rows_of(read_numbered_lines(spark, release.text_folder("sorted")))
     expected = [f"{n}\tx" for n in range(3000) if n % 7]
@@ -65,7 +66,7 @@ def test_a_table_without_writable_rows_keeps_its_header(spark, release, tmp_path
 
 def test_a_rerun_replaces_the_table_and_its_quarantine(spark, release):
     first, second = frame(spark, "name", [("old",), ("a\tb",)]), frame(spark, "name", [("new",)])
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with changed_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         release.publish("t", first)
         release.publish("t", second)
     assert list(rows_of(release.read("t", second.schema))) == [("new",)]
