@@ -18,12 +18,11 @@ _STEM_LENGTH = 5
 
 
 def unify_spellings(
-    rows: DataFrame, aliases: Mapping[str, Aliases], columns: Sequence[str] = DIET
+    rows: DataFrame, aliases: Mapping[str, Aliases], columns: Sequence[str]
 ) -> DataFrame:
-    """Rewrite `columns` by the aliases of each row's `rank_label`. Rows may become equal.
-
-    By default every column is rewritten, so a prey named Veneridae becomes Veneroidae.
-    """
+    """Rewrite `columns` by the aliases of each row's `rank_label`. Rows may become equal."""
+    if not aliases or not columns:
+        return rows
     affected = F.col("_affected")
     rewritten = {
         name: F.coalesce(F.when(affected, _aliased(name, aliases)), name) for name in columns

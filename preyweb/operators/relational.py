@@ -77,6 +77,6 @@ def number_slices(
     sizes = placed.groupBy(*keys).agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
     rows_so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy(*slice_by))
     shifts = sizes.select(*keys, (rows_so_far - F.col("_last")).alias("_shift"))
-    return join_on(placed, shifts, keys).select(
-        *rows.columns, F.expr("_place + _shift").alias(name)
-    )
+    # Stored, the shifts have a known size, so the rows needn't be shuffled to meet them.
+    shifted = join_on(placed, materialize(shifts, "shifts"), keys)
+    return shifted.select(*rows.columns, F.expr("_place + _shift").alias(name))

@@ -4,7 +4,7 @@ Edges far outnumber prey terms. So whatever depends on the prey alone, which is
 is worked out per distinct term, and only the outcome is joined to the edges.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property, wraps
 from typing import Self
 
@@ -135,13 +135,12 @@ class RankTables:
     def __init__(self, study: DietStudy):
         self.stored = study.stored
         self._study = study
-        self._aliases = study.rules.aliases
+        self._rules = study.rules
 
     @table
     def ancestors(self) -> DataFrame:
         """Every prey taxon at every rank, with nulls where it lacks an ancestor there."""
-        study = self._study
-        return study.describe_prey(ancestors_at(study.taxonomy.taxa, study.rules.ranks))
+        return self._study.describe_prey(ancestors_at(self._study.taxonomy.taxa, self._rules.ranks))
 
     @table
     def named_ancestors(self) -> DataFrame:
@@ -187,7 +186,12 @@ class RankTables:
 
     def as_diet(self, rows: DataFrame) -> DataFrame:
         """The distinct diet rows among `rows`, with their spellings unified."""
-        return unify_spellings(rows.select("rank_label", *DIET), self._aliases).distinct()
+        return self._aliased(rows.select("rank_label", *DIET), DIET).distinct()
+
+    def _aliased(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        if self._rules.alias_ancestors_only:
+            columns = [name for name in columns if name in ANCESTOR]
+        return unify_spellings(rows, self._rules.aliases_in_use, columns)
 
     @table
     def prey_frequency(self) -> DataFrame:
@@ -201,7 +205,7 @@ class RankTables:
     @table
     def candidates(self) -> DataFrame:
         """The names on offer for every prey term, which is still spelt as in the edges."""
-        return voting.candidates(unify_spellings(self.clear_ancestors, self._aliases, ANCESTOR))
+        return voting.candidates(self._aliased(self.clear_ancestors, ANCESTOR))
 
     @table
     def standings(self) -> DataFrame:
@@ -209,7 +213,7 @@ class RankTables:
 
         Predators are counted only for terms that an alias may merge, as these pool their ballots.
         """
-        merges = may_merge(PREY, self._aliases)
+        merges = may_merge(PREY, self._rules.aliases_in_use)
         papers = self.candidates.where(merges).withColumn("rank_id", F.explode("rank_ids"))
         pooled = voting.count_votes(self.as_diet(self._study.with_predators(papers, only=merges)))
         single = self.candidates.where(~merges).select(
@@ -234,12 +238,12 @@ class RankTables:
     def choices(self) -> DataFrame:
         """Each predator's prey with every name that it votes for. Rows may repeat."""
         rows = self._study.with_predators(self.candidates.drop("rank_ids"))
-        return unify_spellings(rows, self._aliases, [*PREDATOR, *PREY])
+        return self._aliased(rows, [*PREDATOR, *PREY])
 
     @table
     def names_eaten(self) -> DataFrame:
         rows = self._study.with_predators(self.candidates)
-        return voting.names_eaten(unify_spellings(rows, self._aliases, PREDATOR), self.majority)
+        return voting.names_eaten(self._aliased(rows, PREDATOR), self.majority)
 
     @table
     def breadth(self) -> DataFrame:

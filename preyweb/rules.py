@@ -98,7 +98,11 @@ PREY_CATEGORIES = (
 
 @dataclass(frozen=True)
 class StudyRules:
-    """Everything a diet study can vary. The defaults describe the study of fishes."""
+    """Everything a diet study can vary. The defaults describe the study of fishes.
+
+    Aliases apply inside predators and prey too, so that Veneridae becomes Veneroidae, unless
+    `alias_ancestors_only` is set.
+    """
 
     forward_types: tuple[str, ...] = FORWARD_TYPES
     inverse_types: tuple[str, ...] = INVERSE_TYPES
@@ -109,6 +113,7 @@ class StudyRules:
     aliases: Mapping[str, Aliases] = field(
         default_factory=lambda: {"order": ORDER_ALIASES, "class": CLASS_ALIASES}
     )
+    alias_ancestors_only: bool = False
     categories: tuple[Category, ...] = PREY_CATEGORIES
 
     def __post_init__(self) -> None:
@@ -127,6 +132,10 @@ class StudyRules:
     def feeding_types(self) -> tuple[str, ...]:
         return (*self.forward_types, *self.inverse_types)
 
+    @property
+    def aliases_in_use(self) -> dict[str, Aliases]:
+        return {rank: self.aliases[rank] for rank in self.ranks if self.aliases.get(rank)}
+
 
 FISH_STUDY = StudyRules()
 

@@ -6,6 +6,7 @@ import pytest
 
 from preyweb.operators import voting
 from preyweb.operators.homonyms import ids_sharing_a_name, mark_homonyms
+from preyweb.operators.interactions import repeat_copies
 from preyweb.plans.outputs import SHARED_TABLES
 from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_STUDY, PREY_CATEGORIES, Category
@@ -23,7 +24,7 @@ def orders(table, *columns) -> set[tuple]:
 
 
 def test_a_fact_stated_from_both_sides_gives_two_edges_and_a_repeat_none(study):
-    edges = rows_of(study.edges)
+    edges = rows_of(repeat_copies(study.edges))
     assert edges.total() == 10
     assert edges[("P:1", "krill", *FISH_A)] == 2
 
@@ -95,6 +96,12 @@ def test_other_rules_give_another_study(spark, golden_dir):
     assert set(rows_of(matrix)) == {(1, "Fish a", 1, 1, 2, 2), (2, "Seal", 1, 0, 2, 1)}
 
 
+def test_aliases_can_be_kept_out_of_prey_names(spark, golden_dir):
+    rules = replace(FISH_STUDY, alias_ancestors_only=True)
+    winners = DietStudy.from_tables(spark, golden_dir, rules).ranks.winners
+    assert ("Veneridae", "Veneroida") in orders(winners, "prey_name", "rank_name")
+
+
 def test_prey_that_an_alias_merges_pool_their_predators_votes(spark, tmp_path):
     fishes = [FISH_A, FISH_B, FISH_C]
     data_dir = write_inputs(
