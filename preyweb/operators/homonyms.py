@@ -14,18 +14,27 @@ from preyweb.sources.schemas import PREDATOR, PREY
 
 PREY_LINK = ("rank_label", *PREY, "resolved_id", "resolved_name")
 
+# The most rows of one term that a single task may be given.
+MAX_WINDOW_ROWS = 100_000
 
-def mark_homonyms(prey_ranks: DataFrame) -> DataFrame:
+_TERM_IN_SCHEME = ("prey_name", "prey_id", "rank_label", "scheme")
+
+
+def mark_homonyms(prey_ranks: DataFrame, max_taxa_per_term: int) -> DataFrame:
     """Add `is_homonym`: the row's term has several taxa with this rank in the row's scheme.
 
-    A window holds the taxa of one term, however often it is eaten, and those are capped.
+    If no term has many taxa, one shuffle by term does it, and also serves later steps that group
+    by the term. Otherwise the verdicts are aggregated and joined back.
     """
-    rivals = Window.partitionBy("prey_name", "prey_id", "rank_label", id_scheme("resolved_id"))
+    rows = prey_ranks.withColumn("scheme", id_scheme("resolved_id"))
     taxon = F.struct("resolved_id", "resolved_name")
-    # Partitioning by the term alone also serves the later steps that group by it.
-    return prey_ranks.repartition(*PREY).withColumn(
-        "is_homonym", F.min(taxon).over(rivals) != F.max(taxon).over(rivals)
-    )
+    if max_taxa_per_term <= MAX_WINDOW_ROWS:
+        rivals = Window.partitionBy(*_TERM_IN_SCHEME)
+        differ = F.min(taxon).over(rivals) != F.max(taxon).over(rivals)
+        return rows.repartition(*PREY).withColumn("is_homonym", differ).drop("scheme")
+    differ = F.min(taxon) != F.max(taxon)
+    verdicts = rows.groupBy(*_TERM_IN_SCHEME).agg(differ.alias("is_homonym"))
+    return join_on(rows, verdicts, _TERM_IN_SCHEME).drop("scheme")
 
 
 def one_predator_per_link(prey_ranks: DataFrame, edges: DataFrame) -> DataFrame:

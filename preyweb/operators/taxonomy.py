@@ -11,7 +11,7 @@ from preyweb.operators.relational import first_per_group, join_on
 from preyweb.operators.salting import SaltedTable
 from preyweb.parallel import run_side_by_side
 from preyweb.rules import MAX_LINKS_PER_TERM
-from preyweb.scratch import materialize, scratch_folder, write_table
+from preyweb.scratch import materialize, scratch_folder, write_measured, write_table
 from preyweb.sources.schemas import PREDATOR, PREY, TAXON
 
 TERM = ("term_id", "term_name")
@@ -65,12 +65,23 @@ class Taxonomy:
         """The distinct cache rows. An id with conflicting entries keeps them all."""
         return self.cache.distinct()
 
-    @cached_property
+    @property
     def links(self) -> DataFrame:
         """The ids that every lookup key keeps, by `place`. One that keeps none has a null."""
+        links, _ = self._stored_links
+        return links.drop("n_entries")
+
+    @property
+    def max_taxa_per_term(self) -> int:
+        """No term resolves to more cache rows than this."""
+        _, most_entries = self._stored_links
+        return self.max_links * most_entries
+
+    @cached_property
+    def _stored_links(self) -> tuple[DataFrame, int]:
         first = self._first_links(self._key_rows().distinct())
         kept = first.where("resolved_id IS NOT NULL OR place = 1")
-        return write_table(kept, self._folder / "links")
+        return write_measured(kept, self._folder / "links", "coalesce(max(n_entries), 0)")
 
     @cached_property
     def keys(self) -> DataFrame:
@@ -142,13 +153,17 @@ class Taxonomy:
         )
 
     def _key_rows(self) -> DataFrame:
-        """Every map row under each of its lookup keys, with null for an id that the cache lacks."""
-        known_ids = self.cache.selectExpr("taxon_id AS resolved_id", "true AS known").distinct()
+        """Every map row under each of its lookup keys, with its id's `n_entries` in the cache.
+
+        An id that the cache lacks becomes null.
+        """
+        entries = self.cache.groupBy(F.expr("taxon_id AS resolved_id")).count()
         return (
-            join_on(self.term_map, known_ids, ["resolved_id"], "left")
+            join_on(self.term_map, entries, ["resolved_id"], "left")
             .selectExpr(
                 "stack(2, 'id', provided_id, 'name', provided_name) AS (key_kind, key_text)",
-                "IF(known, resolved_id, NULL) AS resolved_id",
+                "IF(count > 0, resolved_id, NULL) AS resolved_id",
+                "count AS n_entries",
             )
             .where("key_text IS NOT NULL")
         )

@@ -145,7 +145,8 @@ class RankTables:
     @table
     def named_ancestors(self) -> DataFrame:
         """The ancestors that have a name, and whether each comes from a homonym."""
-        return mark_homonyms(self.ancestors.where("rank_name IS NOT NULL"))
+        named = self.ancestors.where("rank_name IS NOT NULL")
+        return mark_homonyms(named, self._study.taxonomy.max_taxa_per_term)
 
     @table
     def clear_ancestors(self) -> DataFrame:

@@ -69,7 +69,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, label: str, measure: str) -> tuple[DataFrame, Any]:
     """`materialize`, with an SQL aggregate of the rows that is taken during the write."""
-    return LoopState(label).save(rows, measure)
+    return write_measured(rows, scratch_folder(rows.sparkSession, label), measure)
 
 
 class LoopState:
@@ -81,14 +81,12 @@ class LoopState:
 
     def save(self, rows: DataFrame, measure: str) -> tuple[DataFrame, Any]:
         """Replace the table by `rows`; return it with an SQL aggregate taken during the write."""
-        observation = Observation()
         previous, self._folder = self._folder, scratch_folder(rows.sparkSession, self._label)
-        observed = rows.observe(observation, F.expr(f"{measure} AS measure"))
-        table = write_table(observed, self._folder)
+        table, value = write_measured(rows, self._folder, measure)
         if previous is not None:
             previous.remove()
-        _log.debug("%s: %s", self._label, observation.get)
-        return table, observation.get["measure"]
+        _log.debug("%s: %s", self._label, value)
+        return table, value
 
 
 def write_table(rows: DataFrame, new_folder: StorePath) -> DataFrame:
@@ -97,6 +95,13 @@ def write_table(rows: DataFrame, new_folder: StorePath) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(new_folder))
 
 
+def write_measured(rows: DataFrame, new_folder: StorePath, measure: str) -> tuple[DataFrame, Any]:
+    """`write_table`, with an SQL aggregate of the rows that costs no pass of its own."""
+    observation = Observation()
+    table = write_table(rows.observe(observation, F.expr(f"{measure} AS measure")), new_folder)
+    return table, observation.get["measure"]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from preyweb.operators import voting
-from preyweb.operators.homonyms import ids_sharing_a_name, mark_homonyms
+from preyweb.operators.homonyms import MAX_WINDOW_ROWS, ids_sharing_a_name, mark_homonyms
 from preyweb.operators.interactions import repeat_copies
 from preyweb.plans.outputs import SHARED_TABLES
 from preyweb.plans.study import DietStudy
@@ -138,7 +138,8 @@ def test_ties_go_to_the_smallest_name_by_code_point(spark):
     assert orders(winners, "prey_name", "rank_name") == {("tie", "Nuda"), (None, "B")}
 
 
-def test_the_two_kinds_of_ambiguity_differ(spark):
+@pytest.mark.parametrize("max_taxa_per_term", [2, MAX_WINDOW_ROWS + 1])
+def test_the_two_kinds_of_ambiguity_differ(spark, max_taxa_per_term):
     links = [
         ("renamed", "X:1", "a"),
         ("renamed", "X:1", None),
@@ -154,7 +155,7 @@ def test_the_two_kinds_of_ambiguity_differ(spark):
         "rank_label, prey_id, prey_name, resolved_id, resolved_name",
         [("order", None, *link) for link in links],
     )
-    homonyms = mark_homonyms(table).where("is_homonym")
+    homonyms = mark_homonyms(table, max_taxa_per_term).where("is_homonym")
     assert orders(homonyms, "prey_name") == {("renamed",), ("one scheme",)}
     ambiguous = ids_sharing_a_name(table, "resolved_id", "resolved_name")
     assert set(rows_of(ambiguous)) == {("X:2",), ("X:4",)}

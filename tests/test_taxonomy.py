@@ -86,6 +86,10 @@ def test_an_index_finds_the_same_taxa_as_resolving(taxonomy, terms):
     assert rows_of(taxonomy.index(taxonomy.taxa).describe(terms, TERM)) == rows_of(matched)
 
 
+def test_the_bound_on_a_terms_taxa_allows_for_ids_with_several_entries(taxonomy):
+    assert taxonomy.max_taxa_per_term == 4
+
+
 def test_capped_keys_say_what_was_cut(taxonomy):
     assert list(rows_of(taxonomy.capped_keys())) == [("name", "fish", 3, 1, "Y:2")]
 
