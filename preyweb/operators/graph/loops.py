@@ -28,7 +28,7 @@ def loop_groups(links: DataFrame) -> DataFrame:
     links = links.toDF("source", "target")
     names = number_inner_nodes(links).toDF("name", "node")
     pairs, state = relabel(links, names), LoopState("open-links")
-    found = [pairs.limit(0).toDF("node", "label")]
+    found = [pairs.where("false").toDF("node", "label")]
     while (pairs := _trim(pairs, state)) is not None:
         labels = _smallest_both_ways(pairs)
         found.append(labels.where("upstream = downstream").select("node", "upstream"))

@@ -6,9 +6,7 @@ that everybody eats comes last everywhere, so it proposes no pairs, yet counts i
 Diets stay rows throughout, so none has to fit in one task.
 """
 
-import math
 from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,63 +14,12 @@ from pyspark.sql import functions as F
 from preyweb.operators.interactions import LINK
 from preyweb.operators.relational import join_on, number_rows
 from preyweb.operators.salting import join_salted
+from preyweb.operators.screens import Screen, parity_screen
 from preyweb.scratch import materialize
 
-_MINHASH_WORDS = 4
-_HASHES_PER_WORD = 16
-
-
-class Screen(NamedTuple):
-    """A cheap test that spares most dissimilar pairs the exact count of their shared prey.
-
-    `sketch` is an SQL aggregate over a diet's `prey_name`s. `passes` is an SQL condition on
-    `sketch_a` and `sketch_b`, the diets' sizes `n_a` and `n_b`, and the shared prey `needed`.
-    """
-
-    sketch: str
-    passes: str
-
-
-# Every prey flips one of 64 bits, so sketches differ in no more bits than the diets do in prey.
-# No similar pair fails this.
-PARITY_SCREEN = Screen(
-    sketch="bit_xor(shiftleft(1L, int(xxhash64(prey_name) & 63)))",
-    passes="bit_count(sketch_a ^ sketch_b) <= n_a + n_b - 2 * needed",
-)
-
-
-def minhash_screen(min_jaccard: Fraction, deviations: float = 2.75) -> Screen:
-    """A screen of 64 four-bit MinHashes (Li and König 2010), sharp for diets of any size.
-
-    It lets a pair pass unless its hashes agree `deviations` standard deviations less often than
-    at `min_jaccard`. By default that loses about one in 500 of the pairs right at the threshold.
-    """
-    n_hashes = _MINHASH_WORDS * _HASHES_PER_WORD
-    agreement = float(min_jaccard + (1 - min_jaccard) / 16)
-    spread = math.sqrt(n_hashes * agreement * (1 - agreement))
-    max_different = math.floor(n_hashes * (1 - agreement) + deviations * spread)
-
-    def packed(word: int) -> str:
-        return " | ".join(
-            f"shiftleft(min(xxhash64(xxhash64(prey_name), {word}, {slot})) & 15, {4 * slot})"
-            for slot in range(_HASHES_PER_WORD)
-        )
-
-    def n_different(word: int) -> str:
-        bits = " | ".join(
-            f"shiftright(sketch_a[{word}] ^ sketch_b[{word}], {shift})" for shift in range(4)
-        )
-        return f"bit_count(({bits}) & {0x1111_1111_1111_1111}L)"
-
-    words = range(_MINHASH_WORDS)
-    return Screen(
-        sketch=f"array({', '.join(map(packed, words))})",
-        passes=f"{' + '.join(map(n_different, words))} <= {max_different}",
-    )
-
 
 def similar_diets(
-    links: DataFrame, min_prey: int, min_jaccard: Fraction, screen: Screen = PARITY_SCREEN
+    links: DataFrame, min_prey: int, min_jaccard: Fraction, screen: Screen | None = None
 ) -> DataFrame:
     """The pairs of predators with `min_prey` prey each whose diets reach `min_jaccard`.
 
@@ -80,43 +27,29 @@ def similar_diets(
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
+    screen = screen or parity_screen()
     links = materialize(links, "links")
-    diets = (
-        links.groupBy("pred_name")
-        .agg(F.count("*").alias("n"), F.expr(screen.sketch).alias("sketch"))
-        .where(f"n >= {min_prey}")
-    )
-    candidates = _candidates(_prefixes(links, diets, min_jaccard), min_jaccard, screen)
+    prefixes = _prefixes(_ordered_diets(links, min_prey), min_jaccard, screen)
+    return _verified(_candidates(prefixes, min_jaccard, screen), links)
 
-    # `pred_a` has the shorter diet, so that is the one to unfold.
-    unfolded = join_on(candidates, links.toDF("pred_a", "prey_name"), ["pred_a"])
-    return (
-        join_on(unfolded, links.toDF("pred_b", "prey_name"), ["pred_b", "prey_name"], "left_semi")
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("n_shared"))
-        .where("n_shared >= needed")
-        .selectExpr(
-            "least(pred_a, pred_b) AS pred_a",
-            "greatest(pred_a, pred_b) AS pred_b",
-            "n_shared",
-            "n_shared / (n_a + n_b - n_shared) AS jaccard",
-        )
-    )
 
+def _ordered_diets(links: DataFrame, min_prey: int) -> DataFrame:
+    """The links of long enough diets. `n_left` counts from each prey to the diet's commonest."""
+    long_diets = links.groupBy("pred_name").count().where(f"count >= {min_prey}")
+    popularity = links.groupBy("prey_name").agg(F.count("*").alias("n_predators"))
+    kept = join_on(links, long_diets, ["pred_name"], "left_semi")
+    commonest_first = [F.desc("n_predators"), "prey_name"]
+    rated = join_on(kept, popularity, ["prey_name"])
+    return number_rows(rated, commonest_first, "n_left", group=["pred_name"])
 
-def _prefixes(links: DataFrame, diets: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """The prey that can be the rarest one which a diet shares with a similar diet.
 
-    `n_left` counts the diet's prey from this one to its commonest.
-    """
-    popularity = links.groupBy("prey_name").agg(F.count("*").alias("n_predators"))
-    counted = number_rows(
-        join_on(links, popularity, ["prey_name"]),
-        [F.desc("n_predators"), "prey_name"],
-        "n_left",
-        group=["pred_name"],
+def _prefixes(diets: DataFrame, min_jaccard: Fraction, screen: Screen) -> DataFrame:
+    """The prey that can be the rarest one which a diet shares with a similar diet."""
+    summaries = diets.groupBy("pred_name").agg(
+        F.count("*").alias("n"), screen.sketch.alias("sketch")
     )
-    prefixes = join_on(counted, diets, ["pred_name"]).where(f"n_left >= {_ceil(min_jaccard, 'n')}")
+    enough_left = f"n_left >= {_ceil(min_jaccard, 'n')}"
+    prefixes = join_on(diets, summaries, ["pred_name"]).where(enough_left)
     return materialize(prefixes.select(*LINK, "n", "n_left", "sketch"), "prefixes")
 
 
@@ -132,12 +65,30 @@ def _candidates(prefixes: DataFrame, min_jaccard: Fraction, screen: Screen) -> D
         )
         .where("n_a < n_b OR (n_a = n_b AND pred_a < pred_b)")
         .withColumn("needed", F.expr(_ceil(of_both_sizes, "n_a + n_b")))
-        .where(f"least(left_a, left_b) >= needed AND {screen.passes}")
+        .where("least(left_a, left_b) >= needed")
+        .where(screen.passes)
         .select("pred_a", "pred_b", "n_a", "n_b", "needed")
         .distinct()
     )
 
 
+def _verified(candidates: DataFrame, links: DataFrame) -> DataFrame:
+    # `pred_a` has the shorter diet, so that is the one to unfold.
+    unfolded = join_on(candidates, links.toDF("pred_a", "prey_name"), ["pred_a"])
+    return (
+        join_on(unfolded, links.toDF("pred_b", "prey_name"), ["pred_b", "prey_name"], "left_semi")
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("n_shared"))
+        .where("n_shared >= needed")
+        .selectExpr(
+            "least(pred_a, pred_b) AS pred_a",
+            "greatest(pred_a, pred_b) AS pred_b",
+            "n_shared",
+            "n_shared / (n_a + n_b - n_shared) AS jaccard",
+        )
+    )
+
+
 def _ceil(share: Fraction, count: str) -> str:
     """SQL for the smallest whole number that is at least `share` of `count`."""
     return f"(({count}) * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"

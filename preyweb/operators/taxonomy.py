@@ -110,18 +110,13 @@ class Taxonomy:
 
     def resolve(self, terms: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
         """Add a `relation` and each cache row of the term; an unmatched term gets nulls once."""
-        spread_id = f"coalesce(_link, {', '.join(term)})"
+        # Not an outer join, which Spark could not split for an id with very many entries.
+        ids = materialize(self.match(terms, term), "term-ids")
         taxa = as_resolved(self.taxa)
-        return (
-            self.match(terms, term)
-            .withColumnRenamed("resolved_id", "_link")
-            .join(taxa, F.expr(f"{spread_id} = resolved_id AND _link IS NOT NULL"), "left")
-            .selectExpr(
-                *terms.columns,
-                f"IF(resolved_id IS NULL, '{UNMATCHED}', '{MATCHED}') AS relation",
-                *taxa.columns,
-            )
-        )
+        matched = ids.join(taxa, "resolved_id").withColumn("relation", F.lit(MATCHED))
+        unmatched = ids.where("resolved_id IS NULL").withColumn("relation", F.lit(UNMATCHED))
+        both = matched.unionByName(unmatched, allowMissingColumns=True)
+        return both.select(*terms.columns, "relation", *taxa.columns)
 
     def index(self, taxa: DataFrame) -> TaxonIndex:
         """Store rows on taxa under every lookup key that leads to their `taxon_id`."""

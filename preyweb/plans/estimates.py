@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from preyweb.functions.dates import utc_year
 from preyweb.operators.interactions import LINK, food_web_links, named_feeding, orient
-from preyweb.operators.similarity import minhash_screen, similar_diets
+from preyweb.operators.screens import minhash_screen
+from preyweb.operators.similarity import similar_diets
 from preyweb.plans.inputs import read_export
 from preyweb.scratch import materialize
 from preyweb.sources.release import Release

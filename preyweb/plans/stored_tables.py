@@ -91,9 +91,12 @@ class StoredInteractions:
         singly = unseen.selectExpr(
             "*", "1L AS n_records", "indexed_at AS first_indexed", "indexed_at AS last_indexed"
         )
+        totals = _sum_up(singly)
         with scratch_scope(delivery.sparkSession):
-            added = materialize(_sum_up(singly), "added")
-            self._table.upsert(_sum_up(self._table.read(matching=added).union(added)), batch)
+            if batch > 0:
+                added = materialize(totals, "added")
+                totals = _sum_up(self._table.look_up(added).union(added))
+            self._table.upsert(totals, batch)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -7,6 +7,7 @@ the loss of any executor, and tells Spark its true size when it chooses how to j
 import logging
 import tempfile
 import threading
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -20,7 +21,9 @@ from preyweb.sources.files import OwnFolder, StorePath
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 _log = logging.getLogger(__name__)
-_roots: dict[str, OwnFolder] = {}
+
+# Per application, the folder that it has made in each shared folder.
+_roots: dict[str, dict[str, OwnFolder]] = defaultdict(dict)
 _roots_lock = threading.Lock()
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -30,11 +33,11 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
     It lasts as long as the `scratch_scope` around it, or else until `release_scratch`.
     """
-    application = spark.sparkContext.applicationId
     with _roots_lock:
-        if application not in _roots:
-            _roots[application] = OwnFolder(spark, _shared_folder(spark), "preyweb")
-        return OwnFolder(spark, str(_scope.get() or _roots[application]), label)
+        roots, shared = _roots[spark.sparkContext.applicationId], _shared_folder(spark)
+        if shared not in roots:
+            roots[shared] = OwnFolder(spark, shared, "preyweb")
+    return OwnFolder(spark, str(_scope.get() or roots[shared]), label)
 
 
 @contextmanager
@@ -52,8 +55,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch tables of this application. Results that read them become unusable."""
     with _roots_lock:
-        root = _roots.pop(spark.sparkContext.applicationId, None)
-    if root is not None:
+        roots = _roots.pop(spark.sparkContext.applicationId, {})
+    for root in roots.values():
         root.remove()
 
 

@@ -75,17 +75,19 @@ class KeyedTable:
         live = self._live_folders()
         return _batch_of(live[-1]) if live else -1
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The whole table, or its rows for the distinct keys in `matching`."""
+    def read(self) -> DataFrame:
+        """The whole table. While the changes are few, the snapshot needs no shuffle."""
         live = self._live_folders()
-        rows = self._scan(live[:1], matching).drop("_batch")
-        if len(live) == 2:
-            return self._overlay(rows, self._scan(live[1:], matching))
-        if len(live) > 2:
-            latest = F.max_by(F.struct(*self._columns), "_batch").alias("row")
-            changes = self._scan(live[1:], matching).groupBy(*self._key).agg(latest)
-            return self._overlay(rows, changes.select("row.*"))
-        return rows
+        snapshot = self._scan(live[:1]).drop("_batch")
+        if len(live) <= 1:
+            return snapshot
+        changes = self._scan(live[1:])
+        latest = changes.drop("_batch") if len(live) == 2 else self._latest(changes)
+        return join_on(snapshot, changes, self._key, "left_anti").union(latest)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current row of each of the distinct `keys`, in a table with one row per key."""
+        return self._latest(join_on(self._scan(self._live_folders()), keys, self._key, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert `rows`, replacing all stored rows of their keys, unless `batch` is already in.
@@ -95,11 +97,12 @@ class KeyedTable:
         live = self._live_folders()
         if live and batch <= _batch_of(live[-1]):
             return
+        rows = rows.select(*self._columns)
         kind = "changes" if 0 < len(live) <= self._max_changes else "snapshot"
         if live and kind == "snapshot":
-            rows = self._overlay(self.read(), rows)
+            rows = join_on(self.read(), rows, self._key, "left_anti").union(rows)
         target = self._folder / f"{batch:012d}-{kind}"
-        stored = rows.select(*self._columns, F.expr(f"{batch}L AS _batch"))
+        stored = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
         replacing(stored, str(target)).parquet(str(target))
         (target / _COMMITTED).write_text("")
 
@@ -111,16 +114,14 @@ class KeyedTable:
             live = [name] if name.endswith("snapshot") else [*live, name]
         return live
 
-    def _scan(self, names: Sequence[str], matching: DataFrame | None) -> DataFrame:
+    def _scan(self, names: Sequence[str]) -> DataFrame:
         paths = [f"{self._folder}/{name}" for name in names]
-        rows = self._spark.read.schema(self._stored_schema).parquet(*paths)
-        if not paths:
-            return rows.limit(0)
-        return rows if matching is None else join_on(rows, matching, self._key, "left_semi")
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = join_on(rows, changes, self._key, "left_anti")
-        return kept.union(changes.select(*self._columns))
+        return self._spark.read.schema(self._stored_schema).parquet(*paths)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        values = [name for name in self._columns if name not in self._key]
+        latest = (F.max_by(name, "_batch").alias(name) for name in values)
+        return versions.groupBy(*self._key).agg(*latest).select(*self._columns)
 
 
 def _batch_of(folder_name: str) -> int:

@@ -17,10 +17,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # On tables this small, the JVM's optimising compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     with build_session("preyweb-tests", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
