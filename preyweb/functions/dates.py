@@ -7,9 +7,11 @@ _SECONDS_PER_DAY = 86_400
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The date in UTC."""
     days = F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY)
     return F.date_from_unix_date(days.cast("int"))
 
 
 def utc_year(instant: Column | str) -> Column:
+    """The year in UTC."""
     return F.year(utc_date(instant))

@@ -19,6 +19,7 @@ def split_path(path: str) -> Column:
 
 
 def trimmed(token: Column | str) -> Column:
+    """A token without its padding."""
     return F.btrim(token, F.lit(_PADDING))
 
 

@@ -59,7 +59,7 @@ class DietStudy:
         rules: StudyRules = FISH_STUDY,
         stored: Collection[str] = (),
     ):
-        """Store the studied ones of the counted edges, whose predators are already `resolved`.
+        """Start from the counted edges that `replace_predators` gives. This runs a Spark job.
 
         A caller that wants several results names in `stored` the tables that these share.
         """
@@ -121,10 +121,12 @@ class DietStudy:
 
     @table
     def prey_taxa(self) -> DataFrame:
+        """Every prey term with each of its taxa and that taxon's lineages."""
         return self.describe_prey(self.taxonomy.taxa)
 
     @table
     def unmatched_edges(self) -> DataFrame:
+        """The edges whose prey resolves to nothing."""
         unmatched = self.with_every_edge(self.prey_ids.where("resolved_id IS NULL"))
         return unmatched.select(*PREY, *PREDATOR, F.lit(UNMATCHED).alias("relation"))
 
@@ -150,10 +152,12 @@ class RankTables:
 
     @table
     def clear_ancestors(self) -> DataFrame:
+        """The named ancestors that come from no homonym."""
         return self.named_ancestors.where("NOT is_homonym")
 
     @table
     def matched_edges(self) -> DataFrame:
+        """Every edge with each named ancestor of its prey."""
         return self._study.with_every_edge(self.named_ancestors).select(
             *PREY, *PREDATOR, F.lit(MATCHED).alias("relation"), *_RESOLUTION
         )
@@ -166,10 +170,12 @@ class RankTables:
 
     @table
     def links(self) -> DataFrame:
+        """Per rank, the distinct pairs of a prey term and a taxon with a named ancestor."""
         return self.named_ancestors.select(*PREY_LINK).distinct()
 
     @table
     def homonyms(self) -> DataFrame:
+        """The links of the terms that have several within one taxonomy."""
         return self.named_ancestors.where("is_homonym").select(*PREY_LINK).distinct()
 
     @table
@@ -179,10 +185,12 @@ class RankTables:
 
     @table
     def unaliased_diet(self) -> DataFrame:
+        """The distinct diet rows, spelt as in the taxonomies."""
         return self.diet_rows.distinct()
 
     @table
     def diet(self) -> DataFrame:
+        """The distinct diet rows, with their spellings unified."""
         return self.as_diet(self.diet_rows)
 
     def as_diet(self, rows: DataFrame) -> DataFrame:
@@ -224,6 +232,7 @@ class RankTables:
 
     @table
     def winners(self) -> DataFrame:
+        """The name that the vote gives each prey."""
         return voting.pick_winners(self.standings)
 
     @table
@@ -233,6 +242,7 @@ class RankTables:
 
     @table
     def minority(self) -> DataFrame:
+        """The names that get votes but win for no prey."""
         return voting.minority_names(self.candidates, self.majority)
 
     @table
@@ -243,11 +253,13 @@ class RankTables:
 
     @table
     def names_eaten(self) -> DataFrame:
+        """The distinct majority names in each predator's diet."""
         rows = self._study.with_predators(self.candidates)
         return voting.names_eaten(self._aliased(rows, PREDATOR), self.majority)
 
     @table
     def breadth(self) -> DataFrame:
+        """How many majority names each predator eats, and how many there are."""
         return voting.count_breadth(self.names_eaten, self.majority)
 
 
@@ -280,6 +292,7 @@ class CategoryTables:
 
     @table
     def ambiguous_ids(self) -> DataFrame:
+        """The prey ids that share a name with another prey id of their taxonomy."""
         return ids_sharing_a_name(self.prey_masks, "resolved_id", "resolved_name")
 
     @table
@@ -298,4 +311,5 @@ class CategoryTables:
 
     @table
     def matrix(self) -> DataFrame:
+        """Per species, a 0/1 column for every category, and their totals."""
         return matrix.spread_flags(self.masks, self._study.rules.categories)

@@ -10,41 +10,52 @@ from preyweb.operators.relational import join_on
 from preyweb.scratch import materialize, scratch_scope
 from preyweb.sources.files import StorePath, replacing
 
-_COMMITTED = "_COMMITTED"
+# Spark's own marker of a finished write. It is written here too, as a session may turn it off.
+_COMMITTED = "_SUCCESS"
 
 
 class BatchLog:
-    """A set of rows that only grows, partitioned by the batch that brought each row.
+    """A set of rows that only grows, with a subfolder for the rows that each batch brought.
 
-    A batch that runs again after a failure replaces its own partition.
+    A batch that runs again after a failure replaces its own subfolder. When there are more than
+    `max_parts`, they are merged into one, and can be left to the store's retention rules.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, max_parts: int = 50):
         self._spark = spark
         self._folder = StorePath(spark, path)
         self._schema = schema
+        self._max_parts = max_parts
 
     def add_unseen(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store and return the distinct `rows` that no earlier batch had."""
-        columns, path = self._schema.fieldNames(), f"{self._folder}/batch={batch}"
+        n_parts = len(self._parts(batch - 1))
+        if n_parts > self._max_parts:
+            _commit(self.read(batch - 1), self._folder / f"{batch - 1:012d}-merged")
+
+        columns, part = self._schema.fieldNames(), f"{batch:012d}-added"
         unseen = rows.select(*columns).distinct()
         with scratch_scope(self._spark):
-            if self._paths(batch - 1):
+            if n_parts:
                 # Looking the batch up in the log lets Spark broadcast it, if it is small, and only
                 # scan the log. A plain anti join would have to shuffle the log.
                 arrived = materialize(unseen, "batch")
                 known = join_on(self.read(batch - 1), arrived, columns, "left_semi")
                 unseen = join_on(arrived, known, columns, "left_anti")
-            replacing(unseen, path).parquet(path)
-        return self._spark.read.schema(self._schema).parquet(path)
+            _commit(unseen, self._folder / part)
+        return self._scan([part])
 
     def read(self, up_to: int) -> DataFrame:
         """The rows of all batches up to and including `up_to`."""
-        return self._spark.read.schema(self._schema).parquet(*self._paths(up_to))
+        return self._scan(self._parts(up_to))
+
+    def _parts(self, up_to: int) -> list[str]:
+        parts = [part for part in _committed(self._folder) if _batch_of(part) <= up_to]
+        return _since_last("merged", parts)
 
-    def _paths(self, up_to: int) -> list[str]:
-        names = (name for name in self._folder.glob("batch=*") if int(name.split("=")[1]) <= up_to)
-        return [f"{self._folder}/{name}" for name in names]
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        paths = [f"{self._folder}/{part}" for part in parts]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
 
 class KeyedTable:
@@ -101,18 +112,11 @@ class KeyedTable:
         kind = "changes" if 0 < len(live) <= self._max_changes else "snapshot"
         if live and kind == "snapshot":
             rows = join_on(self.read(), rows, self._key, "left_anti").union(rows)
-        target = self._folder / f"{batch:012d}-{kind}"
         stored = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-        replacing(stored, str(target)).parquet(str(target))
-        (target / _COMMITTED).write_text("")
+        _commit(stored, self._folder / f"{batch:012d}-{kind}")
 
     def _live_folders(self) -> list[str]:
-        """The last snapshot and the changes after it."""
-        live: list[str] = []
-        for marker in self._folder.glob(f"*/{_COMMITTED}"):
-            name = marker.split("/")[0]
-            live = [name] if name.endswith("snapshot") else [*live, name]
-        return live
+        return _since_last("snapshot", _committed(self._folder))
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         paths = [f"{self._folder}/{name}" for name in names]
@@ -124,5 +128,20 @@ class KeyedTable:
         return versions.groupBy(*self._key).agg(*latest).select(*self._columns)
 
 
+def _commit(rows: DataFrame, target: StorePath) -> None:
+    replacing(rows, str(target)).parquet(str(target))
+    (target / _COMMITTED).write_text("")
+
+
+def _committed(folder: StorePath) -> list[str]:
+    """The names of the finished subfolders, in the order of their batches."""
+    return [marker.split("/")[0] for marker in folder.glob(f"*/{_COMMITTED}")]
+
+
+def _since_last(kind: str, names: list[str]) -> list[str]:
+    start = max((place for place, name in enumerate(names) if name.endswith(kind)), default=0)
+    return names[start:]
+
+
 def _batch_of(folder_name: str) -> int:
     return int(folder_name.split("-")[0])

@@ -13,6 +13,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def statement_names() -> set[str]:
+    """The names of all statements, both of jobs and of the steps that they share."""
     return set(_texts())
 
 

@@ -39,7 +39,9 @@ def test_a_keyed_table_ignores_repeated_and_uncommitted_batches(spark, tmp_path)
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(frame(spark, PAIRS, [("a", "first")]), 0)
     table.upsert(frame(spark, PAIRS, [("a", "repeated")]), 0)
-    frame(spark, PAIRS, [("a", "uncommitted")]).write.parquet(f"{tmp_path}/{1:012d}-changes")
+    unfinished = tmp_path / f"{1:012d}-changes"
+    frame(spark, PAIRS, [("a", "uncommitted")]).write.parquet(str(unfinished))
+    (unfinished / "_SUCCESS").unlink()
     assert list(rows_of(table.read())) == [("a", "first")]
     table.upsert(frame(spark, PAIRS, [("b", "retried")]), 1)
     assert set(rows_of(table.read())) == {("a", "first"), ("b", "retried")}
@@ -54,6 +56,16 @@ def test_a_batch_that_runs_again_finds_the_same_rows_new(spark, tmp_path):
     assert log.read(1).count() == 2
 
 
+def test_a_log_keeps_every_row_once_when_its_parts_are_merged(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), PAIRS, max_parts=2)
+    rows = [(str(number), None) for number in range(5)]
+    for batch in (0, 1, 2, 3, 3, 4):
+        unseen = log.add_unseen(frame(spark, PAIRS, rows[: batch + 1]), batch)
+        assert rows_of(unseen) == {rows[batch]: 1}
+    assert list(tmp_path.glob("*-merged"))
+    assert rows_of(log.read(4)) == Counter(rows)
+
+
 def test_a_record_counts_once_in_however_many_deliveries(spark, tmp_path):
     first, second, third = records([eats("cod", "krill"), eats("cod", "krill"), eats("cod", "")])
     for number, delivery in enumerate([[second, second], [third], [first, second], [third]]):
