@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from preyweb.catalog import JOBS, STREAMS, summary
 from preyweb.plans.inputs import read_taxonomy
@@ -81,7 +81,7 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = job(spark, arguments.data, **options)
     if arguments.out:
         result = Release(spark, arguments.out).store(f"results/{arguments.name}", result)
-    result.show(_ROWS_SHOWN, truncate=40)
+    _show(result)
 
 
 def watch_inbox(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -97,7 +97,12 @@ def watch_inbox(spark: SparkSession, arguments: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
     else:
         stream.catch_up()
-        stream.table().show(_ROWS_SHOWN, truncate=40)
+        _show(stream.table())
+
+
+def _show(rows: DataFrame) -> None:
+    # One row more than is shown lets Spark say that there are others.
+    rows.limit(_ROWS_SHOWN + 1).orderBy(rows.columns[:2]).show(_ROWS_SHOWN, truncate=40)
 
 
 def _rules_file(path: str) -> StudyRules:

@@ -62,6 +62,23 @@ def test_an_earlier_record_that_arrives_late_corrects_the_register(spark, tmp_pa
     assert list(rows_of(stream.deliver([late, early]))) == [("cod", "krill", 0, "trawl", day(0))]
 
 
+def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
+    stream = Rehearsal(spark, tmp_path, FirstReports)
+    job = stream.new_job()
+    (query,) = job.start(state_partitions=2, processingTime="100 milliseconds")
+    try:
+        for number, record in enumerate(records([eats("cod", "krill"), eats("seal", "cod")]), 1):
+            write_table(tmp_path / "upload", "interaction_export", [record])
+            (tmp_path / "upload").rename(stream.inbox / f"{number}.parquet")
+            # The first wait may end with a poll that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert job.table().count() == number
+    finally:
+        query.stop()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_a_failed_batch_is_neither_lost_nor_counted_twice(
     spark, tmp_path, monkeypatch, after_writing
