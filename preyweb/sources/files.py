@@ -26,12 +26,20 @@ class StorePath:
     def uri(self) -> str:
         return self._store.makeQualified(self._path).toUri().toString()
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme. Unlike `uri`, it has no percent escapes."""
+        return self._store.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._store.exists(self._path)
 
     def is_file(self) -> bool:
         return self._store.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._store.getContentSummary(self._path).getLength()
+
     def count(self, pattern: str) -> int:
         """How many paths below this folder match the glob pattern."""
         return len(self._matches(pattern))
@@ -65,6 +73,12 @@ class StorePath:
     def make_folder(self) -> None:
         self._store.mkdirs(self._path)
 
+    def make_empty_folder(self) -> None:
+        """Make a folder to fill with new files. One that already holds any is refused."""
+        if self.exists() and (self.is_file() or self.count("*")):
+            raise FileExistsError(f"{self} is not an empty folder")
+        self.make_folder()
+
     def move_to(self, target: "StorePath") -> None:
         if not self._store.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
