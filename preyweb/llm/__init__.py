@@ -5,9 +5,9 @@ only the columns that they name, so other columns never clash with theirs, and t
 being unique or present. `jobs` applies each of them to a folder of tables.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# The code of a task travels with it, so this package needn't be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import preyweb
+
+# The code of a task travels with it, so the package needn't be installed on the executors.
+cloudpickle.register_pickle_by_value(preyweb)

@@ -1,8 +1,10 @@
 """What the corpus operators share on the DataFrame side: words, row keys and working space."""
 
+import pickle
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,16 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(text_of()))).first()[0] or 0
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of a class that the executors may be unable to import."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[None]:
     """A block for steps whose intermediate data are as large as the corpus.
