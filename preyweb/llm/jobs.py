@@ -1,14 +1,27 @@
 """The corpus jobs: each applies one operator, as it is run in production, to a folder of tables."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from preyweb.llm.corpus import text_of
+from preyweb.llm.corpus import text_of, words_of
+from preyweb.llm.decontamination import flag_leaks
+from preyweb.llm.encoders import WordEncoder
+from preyweb.llm.html_extraction import extract_main_text
+from preyweb.llm.jaccard_join import Similarity, jaccard_components
+from preyweb.llm.kneser_ney import score_documents
+from preyweb.llm.kneser_ney_training import train_kneser_ney
 from preyweb.llm.licenses import scan_licenses
 from preyweb.llm.line_dedup import remove_site_lines, visible_text
 from preyweb.llm.mixing import Recipe, cyclic_weights, plan_mix
 from preyweb.llm.quality import score_quality
+from preyweb.llm.substring_dedup import remove_repeated_passages
+from preyweb.llm.token_shards import checksum_token_shards, write_token_shards
+from preyweb.scratch import output_folder
 
 TRAINING_MIX = Recipe(cyclic_weights(1, 2, 3), scale=1.0, max_epochs=3)
+TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -16,6 +29,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains items of the benchmark, and which."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return flag_leaks(read_corpus_table(spark, data_dir), items)
+
+
 def pages_without_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page, without the lines that its site repeats.
 
@@ -42,11 +61,64 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 90% of their three-word shingles."""
+    similarity = Similarity(shingle_words=3, min_percent=90)
+    groups = jaccard_components(read_corpus_table(spark, data_dir), similarity)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     return plan_mix(read_corpus_table(spark, data_dir), TRAINING_MIX)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeated passages of 35 words, and a digest of the words left."""
+    cut = remove_repeated_passages(read_corpus_table(spark, data_dir), window_words=35)
+    kept_sha256 = F.sha2(F.array_join(words_of(F.col("text")), " "), 256)
+    return cut.select("doc_id", "n_words", "n_removed", kept_sha256.alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a trigram model learnt from six sevenths of them."""
+    docs = read_corpus_table(spark, data_dir)
+    held_out = F.expr("crc32(string(doc_id)) % 7 <=> 2")
+    model = train_kneser_ney(docs.where(~held_out), order=3)
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences whose text or notice each document holds."""
     return scan_licenses(read_corpus_table(spark, data_dir))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, as plain text."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_blocks", "n_template_blocks"
+    )
+
+
+def token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all documents as token shards, and list what reading the files back gives."""
+    return export_tokens(read_corpus_table(spark, data_dir), out_dir)
+
+
+def export_tokens(
+    docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """`token_files` for any documents. The tokenizer's folder defaults to $TOKENIZER_DIR."""
+    spark, tokenizer_dir = docs.sparkSession, tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    folder = f"{output_folder(spark, out_dir)}/tokens"
+    write_token_shards(docs, WordEncoder(f"{tokenizer_dir}/{TOKENIZER_FILE}"), END_ID, folder)
+    return checksum_token_shards(spark, folder)
