@@ -224,7 +224,9 @@ class RankTables:
         """
         merges = may_merge(PREY, self._rules.aliases_in_use)
         papers = self.candidates.where(merges).withColumn("rank_id", F.explode("rank_ids"))
-        pooled = voting.count_votes(self.as_diet(self._study.with_predators(papers, only=merges)))
+        cast = self._study.with_predators(papers, only=merges).select("rank_label", *DIET)
+        # The candidates' ancestors are aliased already, and a second pass could change them again.
+        pooled = voting.count_votes(self._aliased(cast, [*PREDATOR, *PREY]).distinct())
         single = self.candidates.where(~merges).select(
             *voting.RANKED_PREY, "rank_name", F.size("rank_ids").alias("n_votes")
         )

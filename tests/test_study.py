@@ -159,3 +159,24 @@ def test_the_two_kinds_of_ambiguity_differ(spark, max_taxa_per_term):
     assert orders(homonyms, "prey_name") == {("renamed",), ("one scheme",)}
     ambiguous = ids_sharing_a_name(table, "resolved_id", "resolved_name")
     assert set(rows_of(ambiguous)) == {("X:2",), ("X:4",)}
+
+
+@pytest.mark.parametrize(
+    ("aliases", "prey", "order", "unified"),
+    [
+        (FISH_STUDY.aliases, "Mysidae", "Mysidaceacea", "Mysidacea"),
+        ({"order": (("Decapod", "Decapoda"),)}, "Decapod larvae", "Decapod", "Decapoda"),
+    ],
+)
+def test_the_vote_applies_each_alias_once(spark, tmp_path, aliases, prey, order, unified):
+    data_dir = write_inputs(
+        tmp_path,
+        interaction_export=records([eats("Fish a", prey)]),
+        taxon_map=[(None, "Fish a", FISH_A[0]), (None, prey, "X:1")],
+        taxon_cache=[FISH_A, taxon("X:1", prey, f"Animalia|Arthropoda|Crustacea|{order}", "c", "o")],
+    )
+    ranks = DietStudy.from_tables(spark, data_dir, replace(FISH_STUDY, aliases=aliases)).ranks
+    assert rows_of(ranks.winners) == rows_of(voting.pick_winners(voting.count_votes(ranks.diet)))
+    assert orders(ranks.majority, "rank_name") == {(unified,)}
+    assert ranks.minority.isEmpty()
+    assert orders(ranks.breadth, "n_ranks") == {(1,)}
