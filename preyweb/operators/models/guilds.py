@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from preyweb.scratch import LoopState, materialize_measured
 
 _PATTERNS_PER_TASK = 100_000
 _MAX_SEEDS = 20
+_FIRST_STEPS = 300
 
 
 class Guilds(NamedTuple):
@@ -54,11 +55,19 @@ def _cluster(patterns: DataFrame, n_patterns: int, n_guilds: int) -> DataFrame:
         .sortWithinPartitions("mask")
         .withColumn("features", array_to_vector("flags"))
     )
-    k_means = KMeans(k=n_guilds, weightCol="n_diets", predictionCol="guild", maxIter=300, tol=0.0)
+    k_means = KMeans(k=n_guilds, weightCol="n_diets", predictionCol="guild", tol=0.0)
     state = LoopState("guilds")
     for seed in range(_MAX_SEEDS):
-        clustered = k_means.setSeed(seed).fit(points).transform(points).drop("features")
+        clustered = _converge(k_means.setSeed(seed), points).transform(points).drop("features")
         assigned, n_filled = state.save(clustered, "size(collect_set(guild))")
         if n_filled == n_guilds:
             return assigned
     raise RuntimeError(f"none of {_MAX_SEEDS} seeds fills {n_guilds} guilds; ask for fewer")
+
+
+def _converge(k_means: KMeans, points: DataFrame) -> KMeansModel:
+    """A fit whose centres have stopped moving. One that ran out of steps gets twice as many."""
+    n_steps = _FIRST_STEPS
+    while (model := k_means.setMaxIter(n_steps).fit(points)).summary.numIter == n_steps:
+        n_steps *= 2
+    return model

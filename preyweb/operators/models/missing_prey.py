@@ -1,23 +1,22 @@
 """Predicting the prey groups that a predator eats but nobody has recorded.
 
-The model regresses the presence of each group on that of all others, with a ridge (Steck 2019).
-It needs only the matrix of co-occurrence counts, which the tasks sum in one pass.
+The model is a three-step random walk (Paudel and others 2016): from a predator to one of its groups,
+to another predator of that group, and on to one of that predator's groups. Its weights are a sparse
+table with a row for each pair of groups that some predator eats both of.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from preyweb.operators.relational import first_per_group, join_on, number_rows
-from preyweb.scratch import materialize, materialize_measured
+from preyweb.operators.salting import join_salted
+from preyweb.scratch import materialize
 
-# The most widespread groups that get weights. Their matrix then takes at most 32 MB.
-MAX_MODELLED = 2000
+# Walks end at widespread groups too readily, so a weight is divided by this power of their number.
+_DAMPING = 0.3
 
-_RIDGE = 20.0
+# What a group gets for being widespread. It orders the groups that no walk reaches.
+_PRIOR_WEIGHT = 1e-6
 
 
 def hide_one_pair(pairs: DataFrame, min_pairs: int = 4) -> DataFrame:
@@ -31,74 +30,38 @@ def hide_one_pair(pairs: DataFrame, min_pairs: int = 4) -> DataFrame:
     )
 
 
-def likely_groups(pairs: DataFrame, limit: int, max_modelled: int = MAX_MODELLED) -> DataFrame:
-    """Per `pred_id`, the `limit` likeliest `rank_name`s that only other predators are paired with.
+def likely_groups(pairs: DataFrame, limit: int) -> DataFrame:
+    """Per `pred_id`, the `limit` likeliest `rank_name`s that only other predators are paired with."""
+    popularity = pairs.groupBy("rank_name").agg(F.count("*").alias("n_eaters"))
+    groups = materialize(number_rows(popularity, [F.desc("n_eaters"), "rank_name"], "slot"), "groups")
+    sizes = pairs.groupBy("pred_id").agg(F.count("*").alias("n_eaten"))
+    described = join_on(join_on(pairs, groups, ["rank_name"]), sizes, ["pred_id"])
+    eaten = materialize(described.select("pred_id", "n_eaten", "slot", "n_eaters"), "diets")
 
-    Groups too rare to be modelled come after all others, the more widespread first.
-    """
-    popularity = pairs.groupBy("rank_name").count()
-    numbered = number_rows(popularity, [F.desc("count"), "rank_name"], "number")
-    groups, n_groups = materialize_measured(
-        numbered.selectExpr("rank_name", "number - 1 AS slot"), "groups", "count(*)"
+    walked = join_salted(eaten, _walk_weights(eaten), ["slot"]).selectExpr(
+        "pred_id", "next_slot AS slot", "weight / n_eaten AS chance"
     )
-    n_modelled = min(n_groups, max_modelled)
-    eaten = join_on(pairs, groups, ["rank_name"]).select("pred_id", "slot")
-    diets = materialize(
-        eaten.groupBy("pred_id").agg(
-            F.expr(f"collect_list(slot) FILTER (WHERE slot < {n_modelled}) AS slots"),
-            F.count("*").alias("n_eaten"),
-        ),
-        "diets",
+    # Of the groups that no walk reaches, only the most widespread can take a place.
+    widespread = sizes.selectExpr(
+        "pred_id", f"explode(sequence(1, n_eaten + {limit})) AS slot", "0D AS chance"
     )
-    scored = _score(diets, _fit(diets, n_modelled), limit)
-    if n_groups > n_modelled:
-        scored = scored.union(_stand_ins(diets, eaten, n_modelled, limit))
+    chances = walked.union(widespread).groupBy("pred_id", "slot").agg(F.sum("chance").alias("chance"))
+    uneaten = join_on(chances, eaten, ["pred_id", "slot"], "left_anti")
+    # Rounding keeps the order of a sum's terms from deciding between equal scores.
+    score = F.expr(f"round(chance + {_PRIOR_WEIGHT}D * ln(1 + n_eaters), 12)")
+    scored = join_on(uneaten, groups, ["slot"]).withColumn("score", score)
     best = first_per_group(scored, ["pred_id"], [F.desc("score"), "slot"], limit)
-    return join_on(best, groups, ["slot"]).select("pred_id", "place", "rank_name", "score")
-
-
-def _fit(diets: DataFrame, n_slots: int) -> np.ndarray:
-    """The weight of each eaten group, by row, for every other group."""
-
-    def cooccurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((n_slots, n_slots), np.int64)
-        for batch in batches:
-            for slots in batch["slots"]:
-                counts[np.ix_(slots, slots)] += 1
-        rows, columns = counts.nonzero()
-        yield pd.DataFrame({"a": rows, "b": columns, "n": counts[rows, columns]})
-
-    cells = diets.mapInPandas(cooccurrences, "a int, b int, n bigint").groupBy("a", "b").sum("n")
-    rows, columns, counts = (column.to_numpy() for column in cells.toArrow().columns)
-    gram = _RIDGE * np.eye(n_slots)
-    gram[rows, columns] += counts
-    # `inv` can deadlock in OpenBLAS once the process has forked, as it does to launch Spark.
-    precision = np.linalg.pinv(gram, hermitian=True)
-    return np.eye(n_slots) - precision / precision.diagonal()
-
-
-def _score(diets: DataFrame, weights: np.ndarray, limit: int) -> DataFrame:
-    shared = diets.sparkSession.sparkContext.broadcast(weights)
-
-    def best_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for pred_id, slots in zip(batch["pred_id"], batch["slots"]):
-                scores = shared.value[np.sort(slots)].sum(axis=0)
-                candidates = np.delete(np.arange(len(scores)), slots)
-                best = candidates[np.argsort(-scores[candidates], kind="stable")[:limit]]
-                rows += [(pred_id, slot, scores[slot]) for slot in best]
-            if rows:
-                yield pd.DataFrame(rows, columns=["pred_id", "slot", "score"])
-
-    return diets.mapInPandas(best_slots, "pred_id string, slot bigint, score double")
+    return best.select("pred_id", "place", "rank_name", "score")
 
 
-def _stand_ins(diets: DataFrame, eaten: DataFrame, n_modelled: int, limit: int) -> DataFrame:
-    """Enough unmodelled groups for the predators that run out of modelled ones."""
-    candidates = diets.where(f"size(slots) + {limit} > {n_modelled}").selectExpr(
-        "pred_id", f"explode(sequence({n_modelled}L, n_eaten + {limit} - 1)) AS slot"
+def _walk_weights(eaten: DataFrame) -> DataFrame:
+    """The damped chance of getting from a `slot` to each `next_slot` through a predator."""
+    onward = eaten.selectExpr(
+        "pred_id", "slot AS next_slot", f"pow(n_eaters, -{_DAMPING}) / n_eaten AS step"
     )
-    return join_on(candidates, eaten, ["pred_id", "slot"], "left_anti").withColumn(
-        "score", F.lit(float("-inf"))
+    return (
+        join_salted(eaten, onward, ["pred_id"])
+        .where("slot != next_slot")
+        .groupBy("slot", "next_slot")
+        .agg(F.expr("sum(step / n_eaters) AS weight"))
     )

@@ -2,8 +2,9 @@
 
 The model asks what share of the relatives' links have them eating the prey's order, and its class.
 Links in which they are eaten count in the total, so a typical prey that turns up as a predator is
-a surprise. A family's share is smoothed toward its order's, and that toward the whole web's. The
-predator's own links are left out at every level, so a wrong record can't vouch for itself.
+a surprise. A family's share is smoothed toward its order's, that toward its class's, and that toward
+the whole web's, which is all that is left for a predator without known kin. The predator's own links
+are left out at every level, so a wrong record can't vouch for itself.
 """
 
 import math
@@ -24,7 +25,7 @@ UNUSUAL_DEVIATIONS = 2
 REVERSAL_ODDS = 100
 
 # Circles of kin from the widest inward, each with the columns in which its members agree.
-_CIRCLES = {"web": [], "order": ["order"], "family": ["family"]}
+_CIRCLES = {"web": [], "class": ["class"], "order": ["order"], "family": ["family"]}
 
 # The wider circle's share counts as much as this many links of the narrower one.
 _SMOOTHING = 5
@@ -33,10 +34,11 @@ _FOOD = ("food_rank", "food_group")
 
 
 def score_links(links: DataFrame, placings: DataFrame) -> DataFrame:
-    """Add to each link its `surprise`, that of its reverse, and a `verdict`.
+    """Add to each link its `surprise`, that of its reverse, their `basis` and a `verdict`.
 
     `placings` gives names their family, order and class. A surprise is minus the logarithm of the
-    expected share. It is null unless both ends are placed and the eater's kin have other links.
+    expected share. `basis` is the closest circle of the predator's kin that has other links. It is
+    'prey_not_placed', and the surprise null, if nothing is known about what the prey is.
     """
     readings = materialize(_both_readings(links, placings), "readings")
     by_link = (
@@ -45,6 +47,7 @@ def score_links(links: DataFrame, placings: DataFrame) -> DataFrame:
         .agg(
             F.expr("avg(surprise) FILTER (WHERE as_stated) AS surprise"),
             F.expr("avg(surprise) FILTER (WHERE NOT as_stated) AS reverse_surprise"),
+            F.expr("max(closeness) FILTER (WHERE as_stated) AS closeness"),
         )
     )
     moments = "struct(coalesce(avg(surprise), 0D), coalesce(stddev_pop(surprise), 0D))"
@@ -57,7 +60,9 @@ def score_links(links: DataFrame, placings: DataFrame) -> DataFrame:
         .when(surprise > mean + UNUSUAL_DEVIATIONS * deviation, "unusual_prey")
         .otherwise("plausible")
     )
-    return links.join(scored, list(LINK), "left").withColumn("verdict", verdict)
+    basis = F.coalesce(F.get(F.lit(list(_CIRCLES)), "closeness"), F.lit("prey_not_placed"))
+    judged = links.join(scored, list(LINK), "left").withColumns({"basis": basis, "verdict": verdict})
+    return judged.drop("closeness")
 
 
 def _both_readings(links: DataFrame, placings: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def _surprises(readings: DataFrame, placings: DataFrame) -> DataFrame:
     counts = readings.groupBy("eater", *_FOOD).agg(
         F.count_if("as_stated").alias("eating"), F.count("*").alias("linked")
     )
-    placed = join_on(counts, placings.withColumnRenamed("name", "eater"), ["eater"])
+    placed = join_on(counts, placings.withColumnRenamed("name", "eater"), ["eater"], "left")
     cells = materialize(placed, "cells")
 
     def with_total(rows: DataFrame, count: str, key: list[str], circle: str) -> DataFrame:
@@ -96,10 +101,10 @@ def _surprises(readings: DataFrame, placings: DataFrame) -> DataFrame:
         rows = with_total(rows, "linked", [*kin, "food_rank"], circle)
 
     share = "(web_eating - eating + 1) / (web_linked - own_linked + 2)"
-    for circle in ("order", "family"):
+    closeness = "0"
+    for number, circle in list(enumerate(_CIRCLES))[1:]:
         others_eating = f"coalesce({circle}_eating - eating, 0)"
         others_linked = f"coalesce({circle}_linked - own_linked, 0)"
         share = f"({others_eating} + {_SMOOTHING} * {share}) / ({others_linked} + {_SMOOTHING})"
-    return rows.where("greatest(order_linked, family_linked) > own_linked").selectExpr(
-        "eater", *_FOOD, f"-ln({share}) AS surprise"
-    )
+        closeness = f"IF({others_linked} > 0, {number}, {closeness})"
+    return rows.selectExpr("eater", *_FOOD, f"-ln({share}) AS surprise", f"{closeness} AS closeness")

@@ -46,6 +46,13 @@ def test_guilds_do_not_depend_on_the_layout_of_the_rows(spark):
     assert rows_of(first) == rows_of(second)
 
 
+def test_a_fit_that_runs_out_of_steps_is_continued(spark, monkeypatch):
+    masks = frame(spark, "id int, mask bigint", [(n, n * n % 1021) for n in range(400)])
+    converged = rows_of(find_guilds(masks, 10, 4).members)
+    monkeypatch.setattr("preyweb.operators.models.guilds._FIRST_STEPS", 1)
+    assert rows_of(find_guilds(masks, 10, 4).members) == converged
+
+
 def test_few_distinct_diets_get_a_guild_each(spark):
     masks = frame(spark, "id int, mask bigint", [(1, 5), (2, 0), (3, 5)])
     assert set(rows_of(find_guilds(masks, 3, 8).members)) == {(1, 1, 0.0), (2, 0, 0.0), (3, 1, 0.0)}
@@ -98,18 +105,29 @@ def test_hidden_orders_are_recovered_more_often_than_by_popularity(spark, data_d
     assert sum(row.is_hidden for rows in predictions.values() for row in rows) > n_by_popularity
 
 
-def test_groups_beyond_the_model_still_fill_the_places(spark):
-    pairs = [("a", "x"), ("a", "y"), ("b", "x"), ("b", "y"), ("b", "z"), ("c", "x"), ("c", "w")]
-    predicted = likely_groups(frame(spark, "pred_id, rank_name", pairs), limit=2, max_modelled=2)
+def test_every_candidate_can_fill_a_place(spark):
+    pairs = map(tuple, ["ax", "ay", "bx", "by", "bz", "cx", "cw", "dv"])
+    predicted = likely_groups(frame(spark, "pred_id, rank_name", pairs), limit=2)
     assert set(rows_of(predicted.drop("score"))) == {
-        ("a", 1, "w"),
-        ("a", 2, "z"),
+        ("a", 1, "z"),
+        ("a", 2, "w"),
         ("b", 1, "w"),
+        ("b", 2, "v"),
         ("c", 1, "y"),
         ("c", 2, "z"),
+        ("d", 1, "x"),
+        ("d", 2, "y"),
     }
 
 
+def test_the_rarest_of_thousands_of_groups_can_be_predicted(spark):
+    pairs = [(f"fish {n}", f"order {(n + step) % 2500}") for n in range(2500) for step in range(3)]
+    pairs += [("expert", "rare"), ("expert", "rarest"), ("novice", "rare")]
+    predicted = likely_groups(frame(spark, "pred_id, rank_name", pairs), limit=1)
+    (best,) = predicted.where("pred_id = 'novice'").collect()
+    assert (best.rank_name, best.score) == ("rarest", pytest.approx(1 / 4, abs=1e-5))
+
+
 def test_classes_of_unseen_names_beat_the_commonest_guess(spark, data_dir):
     by_role = defaultdict(list)
     for row in models.predict_class_from_name(spark, data_dir).collect():
@@ -134,10 +152,11 @@ def test_planted_mistakes_are_the_most_suspicious_links(spark, tmp_path):
         for b in members
     ]
     mistakes = {("krill 1", "cod 1"): "likely_reversed", ("cod 2", "kelp 2"): "unusual_prey"}
+    unplaced = [("cod 3", "mud"), ("monster", "krill 3")]
     names = [(f"{kind} {number}", kind) for kind in kinds for number in members]
     data_dir = write_inputs(
         tmp_path,
-        interaction_export=records(eats(*link) for link in [*usual, *mistakes, ("cod 3", "mud")]),
+        interaction_export=records(eats(*link) for link in [*usual, *mistakes, *unplaced]),
         taxon_map=[(None, name, name) for name, _ in names],
         taxon_cache=[
             (name, name, "species", f"{kind}s|{kind}ales|{kind}idae", None, "class|order|family")
@@ -147,4 +166,6 @@ def test_planted_mistakes_are_the_most_suspicious_links(spark, tmp_path):
     scored = models.suspicious_links(spark, data_dir).collect()
     verdicts = {(row.pred_name, row.prey_name): row.verdict for row in scored}
     assert verdicts.pop(("cod 3", "mud")) == "unassessed"
-    assert verdicts == dict.fromkeys(usual, "plausible") | mistakes
+    assert verdicts == dict.fromkeys([*usual, unplaced[1]], "plausible") | mistakes
+    bases = {(row.pred_name, row.prey_name): row.basis for row in scored if row.basis != "family"}
+    assert bases == dict(zip(unplaced, ["prey_not_placed", "web"]))
