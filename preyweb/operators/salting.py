@@ -6,6 +6,7 @@ right rows are copied to each slice. Null keys equal each other, as in `join_on`
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,28 +21,38 @@ ROWS_PER_SLICE = 1000
 # Even multiplied a hundredfold, a slice is then no larger than an average partition.
 _SLICES_PER_PARTITION = 128
 
-# Any further key holds under a 64th of the rows, and is left to Spark's own splitting.
-_MAX_HOT_KEYS = 64
-_SKETCH_SIZE = 1000
+# With this many slices for each partition a key is evenly spread. More would only be more copies.
+_MAX_SPREAD = 2
+
+# As many keys are sliced as there are partitions, so any other holds less than an average one.
+_MIN_HOT_KEYS, _MAX_HOT_KEYS = 64, 60_000
+_COUNTERS_PER_HOT_KEY = 16
 
 
 class SaltedTable:
     """A stored table that is joined on `keys` repeatedly.
 
-    Its hot keys come from a sketch of fixed size that is filled while the table is written, so
+    Its hot keys come from a sketch of bounded size that is filled while the table is written, so
     finding them takes no pass of its own. The sketch affects the cost of a join, never its rows.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], label: str):
         self._keys = keys
         key_hash = f"xxhash64({', '.join(keys)})"
-        measure = f"struct(count(*), approx_top_k({key_hash}, {_MAX_HOT_KEYS}, {_SKETCH_SIZE}))"
-        self.rows, (n_rows, frequent) = materialize_measured(rows, label, measure)
-
         n_partitions = shuffle_partitions(rows.sparkSession)
+        n_hot = min(max(n_partitions, _MIN_HOT_KEYS), _MAX_HOT_KEYS)
+        sketch = f"approx_top_k({key_hash}, {n_hot}, {n_hot * _COUNTERS_PER_HOT_KEY})"
+        self.rows, (n_rows, hot) = materialize_measured(rows, label, f"struct(count(*), {sketch})")
+
+        # Rounded up to powers of two, the numbers of slices take only a few set lookups per row.
         per_slice = max(ROWS_PER_SLICE, n_rows / n_partitions / _SLICES_PER_PARTITION)
-        slices = [f"{key}, {math.ceil(n / per_slice)}" for key, n in frequent if n > per_slice]
-        self._n_slices = f"try_element_at(map({', '.join(slices)}), {key_hash})" if slices else None
+        tiers = defaultdict(list)
+        for key, n in hot:
+            if n > per_slice:
+                n_slices = 2 ** math.ceil(math.log2(n / per_slice))
+                tiers[min(n_slices, _MAX_SPREAD * n_partitions)].append(f"{key}L")
+        cases = [f"WHEN {key_hash} IN ({', '.join(tier)}) THEN {n}" for n, tier in tiers.items()]
+        self._n_slices = f"CASE {' '.join(cases)} END" if cases else None
 
     def join(self, right: DataFrame, only: Column | None = None) -> DataFrame:
         """Join the table, or `only` some of its rows, with `right`."""
@@ -56,9 +67,10 @@ def join_salted(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
     """A join that counts its left keys first, and so slices any number of hot ones."""
+    most = _MAX_SPREAD * shuffle_partitions(left.sparkSession)
     crowded = (
         left.groupBy(*keys)
-        .agg(F.expr(f"int(ceil(count(*) / {rows_per_slice})) AS _slices"))
+        .agg(F.expr(f"int(least(ceil(count(*) / {rows_per_slice}), {most})) AS _slices"))
         .where("_slices > 1")
     )
     left, right = (join_on(side, crowded, keys, "left") for side in (left, right))
