@@ -18,19 +18,38 @@ from preyweb.operators.screens import Screen, parity_screen
 from preyweb.scratch import materialize
 
 
-def similar_diets(
-    links: DataFrame, min_prey: int, min_jaccard: Fraction, screen: Screen | None = None
-) -> DataFrame:
-    """The pairs of predators with `min_prey` prey each whose diets reach `min_jaccard`.
+def similar_diets(links: DataFrame, min_prey: int, min_jaccard: Fraction) -> DataFrame:
+    """All pairs of predators with `min_prey` prey each whose diets reach `min_jaccard`.
 
-    `links` must be distinct. With the default screen no pair is missed.
+    `links` must be distinct.
     """
+    links, screen = materialize(links, "links"), parity_screen()
+    meetings = prefix_meetings(links, min_prey, min_jaccard, screen)
+    possible = meetings.where("least(left_a, left_b) >= needed").where(screen.passes)
+    return verified(possible, links)
+
+
+def prefix_meetings(
+    links: DataFrame, min_prey: int, min_jaccard: Fraction, screen: Screen
+) -> DataFrame:
+    """A row for every prey that two diets both have near their start."""
+    prefixes = _prefixes(_ordered_diets(links, min_prey), min_jaccard, screen)
+    # A diet's partner is at least as long, so more must be shared and its prefix is shorter.
+    shorter = prefixes.where(f"n_left >= {_ceil(min_jaccard / (1 + min_jaccard), '2 * n')}")
+    meetings = join_salted(
+        shorter.toDF("pred_a", "prey_name", "n_a", "left_a", "sketch_a"),
+        prefixes.toDF("pred_b", "prey_name", "n_b", "left_b", "sketch_b"),
+        ["prey_name"],
+    )
+    return shorter_first(meetings, min_jaccard)
+
+
+def shorter_first(pairs: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """The pairs in which `pred_a` has the shorter diet, with the number of shared prey `needed`."""
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
-    screen = screen or parity_screen()
-    links = materialize(links, "links")
-    prefixes = _prefixes(_ordered_diets(links, min_prey), min_jaccard, screen)
-    return _verified(_candidates(prefixes, min_jaccard, screen), links)
+    needed = F.expr(_ceil(min_jaccard / (1 + min_jaccard), "n_a + n_b"))
+    return pairs.where("n_a < n_b OR (n_a = n_b AND pred_a < pred_b)").withColumn("needed", needed)
 
 
 def _ordered_diets(links: DataFrame, min_prey: int) -> DataFrame:
@@ -53,28 +72,11 @@ def _prefixes(diets: DataFrame, min_jaccard: Fraction, screen: Screen) -> DataFr
     return materialize(prefixes.select(*LINK, "n", "n_left", "sketch"), "prefixes")
 
 
-def _candidates(prefixes: DataFrame, min_jaccard: Fraction, screen: Screen) -> DataFrame:
-    of_both_sizes = min_jaccard / (1 + min_jaccard)
-    # A diet's partner is at least as long, so more must be shared and its prefix is shorter.
-    shorter = prefixes.where(f"n_left >= {_ceil(of_both_sizes, '2 * n')}")
-    return (
-        join_salted(
-            shorter.toDF("pred_a", "prey_name", "n_a", "left_a", "sketch_a"),
-            prefixes.toDF("pred_b", "prey_name", "n_b", "left_b", "sketch_b"),
-            ["prey_name"],
-        )
-        .where("n_a < n_b OR (n_a = n_b AND pred_a < pred_b)")
-        .withColumn("needed", F.expr(_ceil(of_both_sizes, "n_a + n_b")))
-        .where("least(left_a, left_b) >= needed")
-        .where(screen.passes)
-        .select("pred_a", "pred_b", "n_a", "n_b", "needed")
-        .distinct()
-    )
-
-
-def _verified(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    # `pred_a` has the shorter diet, so that is the one to unfold.
-    unfolded = join_on(candidates, links.toDF("pred_a", "prey_name"), ["pred_a"])
+def verified(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Those distinct pairs from `shorter_first` that share enough prey, with their similarity."""
+    distinct = pairs.select("pred_a", "pred_b", "n_a", "n_b", "needed").distinct()
+    candidates = materialize(distinct, "candidates")
+    unfolded = join_salted(candidates, links.toDF("pred_a", "prey_name"), ["pred_a"])
     return (
         join_on(unfolded, links.toDF("pred_b", "prey_name"), ["pred_b", "prey_name"], "left_semi")
         .groupBy(*candidates.columns)

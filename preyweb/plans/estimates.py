@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from preyweb.functions.dates import utc_year
+from preyweb.operators.banding import likely_similar_diets
 from preyweb.operators.interactions import LINK, food_web_links, named_feeding, orient
-from preyweb.operators.screens import minhash_screen
-from preyweb.operators.similarity import similar_diets
 from preyweb.plans.inputs import read_export
 from preyweb.scratch import materialize
 from preyweb.sources.release import Release
@@ -72,9 +71,8 @@ def approx_similar_diets(
 ) -> DataFrame:
     """Nearly all pairs of predators with similar diets, at a threshold too loose to verify all.
 
-    Only pairs whose MinHash sketches agree well enough are verified. Every reported similarity is
+    Only diets that agree in a band of MinHashes are ever compared. Every reported similarity is
     exact, and equal diets are never missed.
     """
     links = food_web_links(read_export(spark, data_dir))
-    pairs = similar_diets(links, min_prey, min_jaccard, minhash_screen(min_jaccard))
-    return pairs.drop("n_shared")
+    return likely_similar_diets(links, min_prey, min_jaccard).drop("n_shared")

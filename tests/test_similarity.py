@@ -7,7 +7,9 @@ from random import Random
 
 import pytest
 
-from preyweb.operators.similarity import similar_diets
+from preyweb.operators.banding import band_meetings, likely_similar_diets
+from preyweb.operators.screens import parity_screen
+from preyweb.operators.similarity import prefix_meetings, similar_diets
 from preyweb.operators.spelling import nearest_names
 from preyweb.plans.curation import suggest_name_matches
 from preyweb.plans.estimates import approx_similar_diets
@@ -57,6 +59,19 @@ def test_the_screened_search_finds_nearly_all_pairs_and_no_others(spark, tmp_pat
     assert len(found) >= 0.98 * len(similar) > 100
 
 
+def test_bands_pair_far_fewer_diets_than_the_exact_search_when_all_prey_are_common(spark):
+    random, prey = Random(4), [f"prey {number}" for number in range(200)]
+    diets = {f"fish {number}": set(random.sample(prey, 15)) for number in range(400)}
+    links = frame(spark, "pred_name, prey_name", links_of(diets))
+    n_exact = prefix_meetings(links, 10, Fraction(3, 10), parity_screen()).count()
+    assert band_meetings(links, Fraction(3, 10)).count() < n_exact / 10
+
+
+def test_equal_diets_meet_even_if_they_have_one_prey(spark):
+    links = frame(spark, "pred_name, prey_name", map(tuple, ["ax", "bx", "cy"]))
+    assert list(rows_of(likely_similar_diets(links, 1, Fraction(1, 2)))) == [("a", "b", 1, 1.0)]
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for n_read, letter in enumerate(a, 1):
