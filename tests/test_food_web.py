@@ -1,5 +1,6 @@
 """The graph algorithms, against dense matrix versions on small made-up webs."""
 
+import logging
 from collections import Counter
 from itertools import pairwise, product
 from random import Random
@@ -10,7 +11,7 @@ import pytest
 from preyweb.operators.graph.components import connected_groups
 from preyweb.operators.graph.loops import loop_groups
 from preyweb.plans import food_web
-from tests.support import eats, frame, records, rows_of, write_inputs
+from tests.support import eats, frame, records, rows_of, sample_dir, write_inputs
 
 
 def random_links(seed: int, n_names: int, n_links: int) -> set[tuple[str, str]]:
@@ -126,3 +127,12 @@ def test_modules_recover_planted_compartments(spark, tmp_path):
     }
     connectors = {row.taxon_name for row in result if row.n_inner_links < row.n_links}
     assert connectors == {name for bridge in bridges for name in bridge}
+
+
+def test_modules_are_swept_until_they_settle(spark, caplog):
+    with caplog.at_level(logging.DEBUG, "preyweb.operators.graph.modules"):
+        members = food_web.food_web_modules(spark, sample_dir("sf0.01"))
+    sums = members.groupBy("module_name").sum("n_inner_links", "n_links").drop("module_name")
+    inner, ends = np.array(sums.collect()).T
+    assert (inner / ends.sum() - (ends / ends.sum()) ** 2).sum() >= 0.5
+    assert max(record.args[1] for record in caplog.records) > 4
