@@ -1,5 +1,6 @@
 """Food chains and triangles among the distinct links between different names."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from preyweb.operators.interactions import LINK
 from preyweb.operators.relational import join_on
-from preyweb.scratch import LoopState, materialize
+from preyweb.operators.salting import join_salted
+from preyweb.scratch import LoopState, materialize, materialize_measured
 
 
 def prey_counts(links: DataFrame) -> DataFrame:
@@ -19,30 +21,26 @@ def prey_counts(links: DataFrame) -> DataFrame:
 def shortest_chains(links: DataFrame) -> DataFrame:
     """`prey_counts` with the `depth` and `basal_name` of the nearest basal resource, if any.
 
-    A breadth-first search from all basal resources at once.
+    A breadth-first search from all basal resources at once. A level writes only the taxa that it
+    reaches, and the links of the predators that are still to be reached.
     """
-    start = prey_counts(links).selectExpr(
-        "*", "IF(n_prey = 0, 0, NULL) AS depth", "IF(n_prey = 0, taxon_name, NULL) AS basal_name"
-    )
-    taxa, state = materialize(start, "taxa"), LoopState("depths")
+    taxa = materialize(prey_counts(links), "taxa")
+    levels = [taxa.where("n_prey = 0").selectExpr("taxon_name", "0 depth", "taxon_name basal_name")]
+    open_links, state = links, LoopState("open-links")
     for depth in count(1):
-        frontier = taxa.where(f"depth = {depth - 1}").withColumnRenamed("taxon_name", "prey_name")
+        frontier = levels[-1].withColumnRenamed("taxon_name", "prey_name")
         offers = (
-            join_on(links, frontier, ["prey_name"])
+            join_on(open_links, frontier, ["prey_name"])
             .groupBy(F.col("pred_name").alias("taxon_name"))
-            .agg(F.min("basal_name").alias("offer"))
-        )
-        taxa, goes_on = state.save(
-            taxa.join(offers, "taxon_name", "left").selectExpr(
-                "taxon_name",
-                "n_prey",
-                f"coalesce(depth, IF(offer IS NULL, NULL, {depth})) AS depth",
-                "coalesce(basal_name, offer) AS basal_name",
-            ),
-            f"count_if(depth = {depth}) > 0 AND count_if(depth IS NULL) > 0",
+            .agg(F.lit(depth).alias("depth"), F.min("basal_name").alias("basal_name"))
         )
-        if not goes_on:
-            return taxa
+        reached, n_reached = materialize_measured(offers, "level", "count(*)")
+        if not n_reached:
+            return taxa.join(reduce(DataFrame.union, levels), "taxon_name", "left")
+        levels.append(reached)
+        settled = reached.selectExpr("taxon_name AS pred_name")
+        unsettled = join_on(open_links, settled, ["pred_name"], "left_anti")
+        open_links, _ = state.save(unsettled, "count(*)")
 
 
 def shared_prey(links: DataFrame) -> DataFrame:
@@ -60,7 +58,8 @@ def shared_prey(links: DataFrame) -> DataFrame:
         "IF(n_of_prey < n_of_pred, prey_name, pred_name) AS shorter",
         "IF(n_of_prey < n_of_pred, pred_name, prey_name) AS longer",
     )
-    unfolded = join_on(ordered, links.toDF("shorter", "third"), ["shorter"])
+    diets = links.toDF("shorter", "third")
+    unfolded = join_salted(materialize(ordered, "links"), diets, ["shorter"])
     return (
         join_on(unfolded, links.toDF("longer", "third"), ["longer", "third"], "left_semi")
         .groupBy(*LINK, "n_of_prey")
