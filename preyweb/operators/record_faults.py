@@ -1,8 +1,11 @@
 """Faults of single records that the dataset's maintainers could mend."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from preyweb.functions.dates import utc_date
 from preyweb.functions.text import contains_any
 from preyweb.operators.interactions import is_feeding
 from preyweb.rules import FISH_STUDY
@@ -13,12 +16,15 @@ from preyweb.sources.tsv import SEPARATORS
 def count_faults(export: DataFrame) -> DataFrame:
     """Per dataset, its records and how many of them show each kind of fault."""
     feeding_types = [name.lower() for name in FISH_STUDY.feeding_types]
+    letters = F.lower(F.regexp_replace("interaction_type", "[^A-Za-z]", ""))
     faults = {
-        "misspelt_type": F.lower(F.trim("interaction_type")).isin(feeding_types) & ~is_feeding(),
-        "unwritable": contains_any(INTERACTION, SEPARATORS),
+        "misspelt_type": letters.isin(feeding_types) & ~is_feeding(),
+        "unwritable": contains_any([*INTERACTION, "citation"], SEPARATORS),
         "off_the_globe": F.expr("abs(latitude) > 90 OR abs(longitude) > 180"),
         "zero_position": F.expr("latitude = 0 AND longitude = 0"),
         "future_date": F.expr("observed_at > indexed_at"),
+        # Software that lacks a date tends to write the start of 1970.
+        "placeholder_date": utc_date("observed_at") == date(1970, 1, 1),
     }
     records = export.withColumns(faults).select("record_id", "dataset_name", *faults).distinct()
     return records.groupBy("dataset_name").agg(
