@@ -53,6 +53,9 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     watch.add_argument("--data", help="folder of the taxonomy tables, for streams that resolve")
     watch.add_argument("--rules", type=_rules_file, help="TOML file that changes the study's rules")
     watch.add_argument("--every", help="interval such as '5 minutes'; else catch up once and stop")
+    watch.add_argument(
+        "--state-partitions", type=int, help="partitions of the state, which the first start fixes"
+    )
 
     arguments = parser.parse_args(argv)
     if arguments.command != "list":
@@ -93,16 +96,15 @@ def watch_inbox(spark: SparkSession, arguments: argparse.Namespace) -> None:
         options["taxonomy"] = read_taxonomy(spark, arguments.data, max_links)
     stream = stream_type(spark, arguments.inbox, arguments.out, **options)
     if arguments.every:
-        stream.start(processingTime=arguments.every)
+        stream.start(arguments.state_partitions, processingTime=arguments.every)
         spark.streams.awaitAnyTermination()
     else:
-        stream.catch_up()
+        stream.catch_up(arguments.state_partitions)
         _show(stream.table())
 
 
 def _show(rows: DataFrame) -> None:
-    # One row more than is shown lets Spark say that there are others.
-    rows.limit(_ROWS_SHOWN + 1).orderBy(rows.columns[:2]).show(_ROWS_SHOWN, truncate=40)
+    rows.orderBy(rows.columns[:2]).show(_ROWS_SHOWN, truncate=40)
 
 
 def _rules_file(path: str) -> StudyRules:
