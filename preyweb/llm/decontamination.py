@@ -52,10 +52,10 @@ class LeakSearch:
 def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """`doc_id`, `doc_key`, `item_id` and best `similarity` for each item in each document.
 
-    `items` has `item_id` and `text`. Case, ASCII punctuation and white space are ignored. A document
-    shorter than an item is compared whole. Null or blank texts, and those with fewer words than a
-    shingle, match nothing. Repeated rows give repeated results, ids may be null, and the result is
-    empty if either table is.
+    `items` has `item_id` and `text`. Case, ASCII punctuation and white space are ignored. A
+    document shorter than an item is compared whole. Null or blank texts, and those with fewer words
+    than a shingle, match nothing. Repeated rows give repeated results, ids may be null, and the
+    result is empty if either table is.
     """
     text = F.make_valid_utf8(text_of()).alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), doc_key(), text)
@@ -154,7 +154,7 @@ class _ItemIndex:
         return np.where(end > first, first, -1)
 
     def _least_hits_by_size(self, sizes: np.ndarray) -> np.ndarray:
-        """A similarity of t needs t / (2 - t) of the item's weight, even in the heaviest shingles."""
+        """A similarity of t needs t / (2 - t) of an item's weight, even in its heaviest parts."""
         share = self._search.min_similarity / (2 - self._search.min_similarity)
         item_weights = segment_sums(self._weights[self._find(self._shingles)], self._bounds)
         needed = np.arange(sizes.max(initial=0) + 1)

@@ -58,8 +58,8 @@ class HashArrays:
 
     def _search(self, arrays: dict, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bisect all the hashes' buckets in step: whether each is found, and at which entry."""
-        bounds, keys, wanted = arrays["bucket_bounds"], arrays["keys"], hashes.astype(self._key_type)
-        buckets = self._buckets(hashes, len(bounds) - 1)
+        bounds, keys = arrays["bucket_bounds"], arrays["keys"]
+        buckets, wanted = self._buckets(hashes, len(bounds) - 1), hashes.astype(self._key_type)
         first, last = bounds[buckets].astype(np.int64), bounds[buckets + 1].astype(np.int64) - 1
         is_filled = first <= last
         if not is_filled.any():

@@ -42,8 +42,9 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 class KneserNeyModel:
     """Where a model's tables are, and its few global numbers.
 
-    The tables are `words` (id, count), and for each order k `grams<k>` (c) and `contexts<k>` (total,
-    spare). `root` is the empty context. `discounts` has a row per order, for counts from 0 to 3.
+    The tables are `words` (id, count), and for each order k `grams<k>` (c) and `contexts<k>`
+    (total, spare). `root` is the empty context. `discounts` has a row per order, for counts from 0
+    to 3.
     """
 
     folder: str
@@ -62,7 +63,8 @@ def save_model(spark: SparkSession, model: KneserNeyModel) -> None:
 def load_model(spark: SparkSession, folder: str) -> KneserNeyModel:
     """A model that was trained earlier, wherever its folder is now."""
     path = StorePath(spark, folder)
-    return KneserNeyModel(**json.loads((path / _DESCRIPTION).read_text()) | {"folder": path.qualified()})
+    description = json.loads((path / _DESCRIPTION).read_text())
+    return KneserNeyModel(**description | {"folder": path.qualified()})
 
 
 def model_table(folder: str, name: str, n_shards: int) -> HashArrays:
@@ -98,7 +100,7 @@ def score_documents(
     """
     if not model.folder.startswith("file:"):
         if StorePath(docs.sparkSession, model.folder).size() > max_copy_bytes:
-            raise ValueError(f"{model.folder} is too large to copy; put it on a mounted file system")
+            raise ValueError(f"{model.folder} is too large to copy; it must be mounted")
         docs.sparkSession.sparkContext.addFile(model.folder, recursive=True)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

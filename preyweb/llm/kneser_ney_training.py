@@ -90,7 +90,8 @@ class _Training:
         discounts = [estimate_discounts(spectrum)]
 
         for k in range(order, 1, -1):
-            n_grams, shorter, shards = sum(spectrum), [id_width] * (k - 1), grams.shards(self._spark)
+            n_grams, shorter = sum(spectrum), [id_width] * (k - 1)
+            shards = grams.shards(self._spark)
             contexts = self._new_tally(f"contexts{k}", n_grams, shorter, [count_width, spare_width])
             contexts.fill(shards, _context_records(grams, discounts[0]))
             self._store(f"contexts{k}", contexts)
@@ -109,9 +110,9 @@ class _Training:
         self, name: str, n_records: int, key_widths: list[int], count_widths: list[int]
     ) -> Tally:
         self._n_shards[name] = n_records // self._records_per_shard + 1
-        self._scratch[name] = scratch_folder(self._spark, name)
-        self._scratch[name].make_folder()
-        return Tally(self._scratch[name].qualified(), self._n_shards[name], key_widths, count_widths)
+        self._scratch[name] = folder = scratch_folder(self._spark, name)
+        folder.make_folder()
+        return Tally(folder.qualified(), self._n_shards[name], key_widths, count_widths)
 
     def _store(self, name: str, tally: Tally, entries: Callable | None = None) -> None:
         """Turn a tally that is no longer needed into the model's table of that name."""

@@ -37,8 +37,8 @@ def compress(ids: np.ndarray, ends: np.ndarray, min_count: int = 5) -> tuple[Gra
 
     Pairs are replaced until none occurs `min_count` times; below five, a rule costs more than it
     saves. A round replaces at once all occurrences that are more frequent than both pairs that they
-    overlap. A pair that is rare can never become part of a frequent one, so symbols between two such
-    pairs are settled, and later rounds pass over less and less.
+    overlap. A pair that is rare can never become part of a frequent one, so symbols between two
+    such pairs are settled, and later rounds pass over less and less.
     """
     is_used = np.bincount(ids) > 0
     alphabet = np.flatnonzero(is_used)

@@ -72,7 +72,8 @@ def test_the_sample_pages_give_their_articles(spark):
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", article))
         expected[page.page_id] = "\n".join(filter(None, blocks))
-    assert dict(jobs.page_main_text(spark, data_dir).select("page_id", "text").collect()) == expected
+    texts = jobs.page_main_text(spark, data_dir).select("page_id", "text")
+    assert dict(texts.collect()) == expected
 
 
 @settings(deadline=None, database=None)

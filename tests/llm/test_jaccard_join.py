@@ -4,7 +4,12 @@ from itertools import accumulate, combinations
 import numpy as np
 import pytest
 
-from preyweb.llm.jaccard_join import Blocking, Similarity, jaccard_components, keep_one_per_component
+from preyweb.llm.jaccard_join import (
+    Blocking,
+    Similarity,
+    jaccard_components,
+    keep_one_per_component,
+)
 from preyweb.llm.sparse_product import overlap_counts
 from tests.llm.corpora import (
     documents,

@@ -29,7 +29,8 @@ class PlainModel:
             ratio = n[1] / (n[1] + 2 * n[2])
             for gram, count in level.items():
                 k = min(count, 3)
-                self.counts[gram], self.discount[gram] = count, k - (k + 1) * ratio * n[k + 1] / n[k]
+                self.counts[gram] = count
+                self.discount[gram] = k - (k + 1) * ratio * n[k + 1] / n[k]
                 self.total[gram[:-1]] += count
                 self.spare[gram[:-1]] += self.discount[gram]
             self.vocabulary, level = list(level), Counter(gram[1:] for gram in level)

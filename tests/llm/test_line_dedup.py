@@ -31,7 +31,7 @@ def test_matches_brute_force(spark):
     sites = ["http://a.test/", "https://me@A.test:80/x?y", "//b.test#top", "no address", None]
     stock = ["Home", "Contact", "", "Rare", "Rarer"]
     texts = [
-        "\n".join([*draw.choices(stock, [9, 5, 3, 2, 1], k=3), prose(seed, 9)]) for seed in range(90)
+        "\n".join([*draw.choices(stock, [9, 5, 3, 2, 1], k=3), prose(n, 9)]) for n in range(90)
     ]
     texts += [*ODD_TEXTS, "Home\nbody\n" * 50_000]
     rows = [(number, draw.choice(sites), text) for number, text in enumerate(texts)]

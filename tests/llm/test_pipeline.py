@@ -7,7 +7,8 @@ ITEM = prose(500, 30)
 
 
 def write_tables(spark, folder, texts: list[str | None]):
-    rows = [(n, text, None, ["a", "b", None][n % 3], len(text or "")) for n, text in enumerate(texts)]
+    sources = ["a", "b", None]
+    rows = [(n, text, None, sources[n % 3], len(text or "")) for n, text in enumerate(texts)]
     docs = with_clutter(frame(spark, SCHEMA, rows + rows[:1]), "row", "doc_key", "size")
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "item_id long, text", [(0, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
