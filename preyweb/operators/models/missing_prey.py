@@ -1,8 +1,8 @@
 """Predicting the prey groups that a predator eats but nobody has recorded.
 
-The model is a three-step random walk (Paudel and others 2016): from a predator to one of its groups,
-to another predator of that group, and on to one of that predator's groups. Its weights are a sparse
-table with a row for each pair of groups that some predator eats both of.
+The model is a three-step random walk (Paudel and others 2016): from a predator to one of its
+groups, to another predator of that group, and on to one of that predator's groups. Its weights are
+a sparse table with a row for each pair of groups that some predator eats both of.
 """
 
 from pyspark.sql import DataFrame
@@ -31,9 +31,10 @@ def hide_one_pair(pairs: DataFrame, min_pairs: int = 4) -> DataFrame:
 
 
 def likely_groups(pairs: DataFrame, limit: int) -> DataFrame:
-    """Per `pred_id`, the `limit` likeliest `rank_name`s that only other predators are paired with."""
+    """Per `pred_id`, the `limit` likeliest `rank_name`s that only other predators have."""
     popularity = pairs.groupBy("rank_name").agg(F.count("*").alias("n_eaters"))
-    groups = materialize(number_rows(popularity, [F.desc("n_eaters"), "rank_name"], "slot"), "groups")
+    numbered = number_rows(popularity, [F.desc("n_eaters"), "rank_name"], "slot")
+    groups = materialize(numbered, "groups")
     sizes = pairs.groupBy("pred_id").agg(F.count("*").alias("n_eaten"))
     described = join_on(join_on(pairs, groups, ["rank_name"]), sizes, ["pred_id"])
     eaten = materialize(described.select("pred_id", "n_eaten", "slot", "n_eaters"), "diets")
@@ -45,7 +46,8 @@ def likely_groups(pairs: DataFrame, limit: int) -> DataFrame:
     widespread = sizes.selectExpr(
         "pred_id", f"explode(sequence(1, n_eaten + {limit})) AS slot", "0D AS chance"
     )
-    chances = walked.union(widespread).groupBy("pred_id", "slot").agg(F.sum("chance").alias("chance"))
+    offers = walked.union(widespread)
+    chances = offers.groupBy("pred_id", "slot").agg(F.sum("chance").alias("chance"))
     uneaten = join_on(chances, eaten, ["pred_id", "slot"], "left_anti")
     # Rounding keeps the order of a sum's terms from deciding between equal scores.
     score = F.expr(f"round(chance + {_PRIOR_WEIGHT}D * ln(1 + n_eaters), 12)")

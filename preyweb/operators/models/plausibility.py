@@ -2,9 +2,9 @@
 
 The model asks what share of the relatives' links have them eating the prey's order, and its class.
 Links in which they are eaten count in the total, so a typical prey that turns up as a predator is
-a surprise. A family's share is smoothed toward its order's, that toward its class's, and that toward
-the whole web's, which is all that is left for a predator without known kin. The predator's own links
-are left out at every level, so a wrong record can't vouch for itself.
+a surprise. A family's share is smoothed toward its order's, that toward its class's, and that
+toward the whole web's, which is all that is left for a predator without known kin. The predator's
+own links are left out at every level, so a wrong record can't vouch for itself.
 """
 
 import math
@@ -61,8 +61,8 @@ def score_links(links: DataFrame, placings: DataFrame) -> DataFrame:
         .otherwise("plausible")
     )
     basis = F.coalesce(F.get(F.lit(list(_CIRCLES)), "closeness"), F.lit("prey_not_placed"))
-    judged = links.join(scored, list(LINK), "left").withColumns({"basis": basis, "verdict": verdict})
-    return judged.drop("closeness")
+    judged = links.join(scored, list(LINK), "left")
+    return judged.withColumns({"basis": basis, "verdict": verdict}).drop("closeness")
 
 
 def _both_readings(links: DataFrame, placings: DataFrame) -> DataFrame:
@@ -107,4 +107,6 @@ def _surprises(readings: DataFrame, placings: DataFrame) -> DataFrame:
         others_linked = f"coalesce({circle}_linked - own_linked, 0)"
         share = f"({others_eating} + {_SMOOTHING} * {share}) / ({others_linked} + {_SMOOTHING})"
         closeness = f"IF({others_linked} > 0, {number}, {closeness})"
-    return rows.selectExpr("eater", *_FOOD, f"-ln({share}) AS surprise", f"{closeness} AS closeness")
+    return rows.selectExpr(
+        "eater", *_FOOD, f"-ln({share}) AS surprise", f"{closeness} AS closeness"
+    )

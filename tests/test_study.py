@@ -173,7 +173,7 @@ def test_the_vote_applies_each_alias_once(spark, tmp_path, aliases, prey, order,
         tmp_path,
         interaction_export=records([eats("Fish a", prey)]),
         taxon_map=[(None, "Fish a", FISH_A[0]), (None, prey, "X:1")],
-        taxon_cache=[FISH_A, taxon("X:1", prey, f"Animalia|Arthropoda|Crustacea|{order}", "c", "o")],
+        taxon_cache=[FISH_A, taxon("X:1", prey, f"||Crustacea|{order}", "c", "o")],
     )
     ranks = DietStudy.from_tables(spark, data_dir, replace(FISH_STUDY, aliases=aliases)).ranks
     assert rows_of(ranks.winners) == rows_of(voting.pick_winners(voting.count_votes(ranks.diet)))
