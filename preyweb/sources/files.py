@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that they work on any store that Spark can read."""
 
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -51,10 +52,17 @@ class StorePath:
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def fingerprint(self) -> str:
-        """Text that changes when files are added, removed or rewritten here."""
-        summary = self._store.getContentSummary(self._path)
-        modified = self._store.getFileStatus(self._path).getModificationTime()
-        return f"{summary.getFileCount()} files, {summary.getLength()} bytes, modified {modified}"
+        """A digest of the relative path, length and modification time of every file here."""
+        root = self._store.getFileStatus(self._path)
+        prefix, pending, files = root.getPath().toString(), [root], []
+        while pending:
+            entry = pending.pop()
+            if entry.isDirectory():
+                pending += self._store.listStatus(entry.getPath())
+            else:
+                name = entry.getPath().toString().removeprefix(prefix)
+                files.append((name, entry.getLen(), entry.getModificationTime()))
+        return sha256(repr(sorted(files)).encode()).hexdigest()
 
     def read_text(self) -> str:
         stream = self._store.open(self._path)
