@@ -1,13 +1,13 @@
 """The export as raw text: lines of tab-separated fields, in files that don't always agree."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from preyweb.operators.relational import join_on, with_column_once
+from preyweb.operators.relational import join_on
 from preyweb.scratch import materialize
 from preyweb.sources.schemas import INPUT_SCHEMAS, INTERACTION
+from preyweb.sources.text import split_fields
+from preyweb.sources.text_tables import Parsed
 
 _EXPORT_FIELDS = INPUT_SCHEMAS["interaction_export"].fieldNames()
 
@@ -20,16 +20,9 @@ _IS_SHORT = f"size(fields) < {MIN_FIELDS}"
 _IS_BLANK = "fields = array('')"
 
 
-class Parsed(NamedTuple):
-    """The interactions read from lines, and the lines, unchanged, that could not be read."""
-
-    rows: DataFrame
-    rejected: DataFrame
-
-
 def bind_by_position(lines: DataFrame, skip_headers: bool = True) -> Parsed:
     """Take the interaction from the standard places of each line, and reject short lines."""
-    split = _with_fields(lines)
+    split = split_fields(lines)
     if skip_headers:
         split = split.where(f"NOT {_IS_HEADER}")
     fields = [f"nullif(fields[{place}], '') AS {name}" for name, place in STANDARD_PLACES.items()]
@@ -44,7 +37,7 @@ def bind_by_header(lines: DataFrame) -> Parsed:
 
     Files without a header and lines with another number of fields than theirs are rejected.
     """
-    body = join_on(_with_fields(lines), _headers(lines), ["file_id"], "left").where(
+    body = join_on(split_fields(lines), _headers(lines), ["file_id"], "left").where(
         "NOT fields <=> header"
     )
     fields = [f"nullif(get(fields, {name}_place), '') AS {name}" for name in INTERACTION]
@@ -61,7 +54,7 @@ def profile_files(lines: DataFrame) -> DataFrame:
     standard = " AND ".join(
         f"get(fields, {place}) <=> '{name}'" for name, place in STANDARD_PLACES.items()
     )
-    kinds = _with_fields(lines).selectExpr(
+    kinds = split_fields(lines).selectExpr(
         "file_id",
         "line_no",
         f"CASE WHEN {_IS_HEADER} THEN {standard} END AS standard",
@@ -81,18 +74,13 @@ def profile_files(lines: DataFrame) -> DataFrame:
     return files.selectExpr("file_id", f"{layout} END AS layout", "n_lines", *counts)
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    line = r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-    return with_column_once(lines, "fields", F.split(F.expr(line), "\t"))
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     """One row per file that starts with a header: its fields, and where the wanted ones stand."""
     first_lines = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
     candidates = lines.where(F.col("line_text").startswith(_EXPORT_FIELDS[0]))
     places = [f"int(array_position(fields, '{name}')) - 1 AS {name}_place" for name in INTERACTION]
     headers = (
-        _with_fields(candidates.join(first_lines, ["file_id", "line_no"], "left_semi"))
+        split_fields(candidates.join(first_lines, ["file_id", "line_no"], "left_semi"))
         .where(_IS_HEADER)
         .selectExpr("file_id", "fields AS header", *places)
     )

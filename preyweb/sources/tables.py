@@ -1,12 +1,17 @@
 """The input tables, read with their declared schemas."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from preyweb.sources.files import StorePath
 from preyweb.sources.schemas import INPUT_SCHEMAS
-from preyweb.sources.tsv import read_tsv
+from preyweb.sources.text_tables import read_text_table
+
+TEXT_SUFFIXES = (".tsv.gz", ".tsv")
+_SUFFIXES = (".parquet", *TEXT_SUFFIXES)
 
-_SUFFIXES = (".parquet", ".tsv.gz", ".tsv")
+_log = logging.getLogger(__name__)
 
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> StorePath:
@@ -19,12 +24,15 @@ def locate_table(spark: SparkSession, data_dir: str, name: str) -> StorePath:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table from Parquet, or by position from tab-separated text.
+    """Read an input table from Parquet, or from tab-separated text with or without headers.
 
-    Text may start with a header line of the declared column names.
+    Broken lines of text are left out with a warning. `import_text_tables` keeps them for mending.
     """
     schema = INPUT_SCHEMAS[name]
     path = str(locate_table(spark, data_dir, name))
     if path.endswith(".parquet"):
         return spark.read.schema(schema).parquet(path)
-    return read_tsv(spark, path, schema, header=schema.fieldNames())
+    parsed = read_text_table(spark, path, schema)
+    if n_rejected := parsed.rejected.count():
+        _log.warning("%s: %d broken lines left out; see import_text_tables", path, n_rejected)
+    return parsed.rows

@@ -1,11 +1,12 @@
 """Folders of text files, as tables with one `line_text` per row."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from preyweb.operators.relational import number_slices
+from preyweb.operators.relational import number_slices, with_column_once
 from preyweb.session import shuffle_partitions
 from preyweb.sources.files import replacing
 
@@ -33,13 +34,21 @@ def read_lines(
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder with `line_no` counting from 1 through its files in name order."""
-    numbered = number_slices(_read_blocks(spark, path), ["file_id", "block"], "line_no")
+    numbered = number_slices(read_blocks(spark, path), ["file_id", "block"], "line_no")
     return numbered.select("line_no", "line_text")
 
 
+def read_numbered_folders(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """`read_numbered_lines` for several folders at once, each with its key as `folder`."""
+    named = (read_blocks(spark, path).withColumn("folder", F.lit(n)) for n, path in paths.items())
+    lines = reduce(DataFrame.union, named)
+    numbered = number_slices(lines, ["file_id", "block"], "line_no", group=["folder"])
+    return numbered.select("folder", "line_no", "line_text")
+
+
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder with each line's file as `file_id` and its place there as `line_no`."""
-    numbered = number_slices(_read_blocks(spark, path), ["block"], "line_no", group=["file_id"])
+    numbered = number_slices(read_blocks(spark, path), ["block"], "line_no", group=["file_id"])
     return numbered.select("file_id", "line_no", "line_text")
 
 
@@ -71,7 +80,14 @@ def as_written(line: Column, header: str | None = None) -> Column:
     return F.when(F.expr(_STARTS_PARTITION), first).otherwise(line)
 
 
-def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
+def split_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's tab-separated `fields`, after dropping one carriage return from its end."""
+    line = r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    return with_column_once(lines, "fields", F.split(F.expr(line), "\t"))
+
+
+def read_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that line feeds end, each with its `file_id` and the offset of its `block`."""
     return spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file_id",
         "_metadata.file_block_start AS block",

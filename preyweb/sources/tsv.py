@@ -29,12 +29,15 @@ class Layout:
 
     With `order_by`, lines are sorted within and across the files in name order. `header` starts
     every file. `single_file` has one task write all lines, so it is for reports only.
+    `sorted_lines` takes the place of `order_by`: it writes each distinct line once, sorted as a
+    whole text.
     """
 
     order_by: Sequence[str] = ()
     header: Sequence[str] | None = None
     gzip: bool = False
     single_file: bool = False
+    sorted_lines: bool = False
 
 
 PLAIN = Layout()
@@ -83,8 +86,8 @@ def read_tsv(
     schema: StructType,
     header: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read files by position, skipping the lines that repeat `header`."""
-    lines = read_lines(spark, path)
+    """Read files that `write_tsv` wrote. For any others, see `text_tables`."""
+    lines = read_lines(spark, path, line_end="\n")
     if header is not None:
         lines = lines.where(F.col("line_text") != "\t".join(header))
     return parse_lines(lines, schema)
@@ -103,6 +106,9 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def _arranged_lines(rows: DataFrame, layout: Layout) -> DataFrame:
     """Each row's `status` and `line_text`, in the partition and the order it is written in."""
+    if layout.sorted_lines:
+        lines = in_file_order(_as_lines(rows, {}).distinct(), ["line_text"])
+        return lines.sortWithinPartitions("status", "line_text")
     keys = {f"key_{place}": name for place, name in enumerate(layout.order_by)}
     if layout.single_file:
         lines = _as_lines(rows, keys).repartition(1)

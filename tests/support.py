@@ -5,20 +5,34 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from preyweb.sources.schemas import INPUT_SCHEMAS, INTERACTION
 
+# The jobs that start from something other than the folder of input tables.
+JOBS_ON_FILES = (
+    "diff_releases",
+    "full_run_resume",
+    "import_text_tables",
+    "matrix_from_hierarchy",
+    "merge_parts",
+    "vote_from_diet_files",
+)
+
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001 and sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -81,6 +95,20 @@ def physical_plan(rows: DataFrame) -> str:
     return explain(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collects the plan of every table that is written within the block."""
+    plans, create_writer = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(physical_plan(rows))
+        create_writer(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", recording)
+        yield plans
+
+
 def rows_of(result: DataFrame) -> Counter:
     """The rows as a multiset of tuples, with timestamps in UTC."""
     return Counter(_tuples(result.toArrow()))

@@ -7,13 +7,23 @@ from random import Random
 import pytest
 
 from preyweb.plans import text_files
+from preyweb.plans.categories import prey_category_matrix
 from preyweb.session import changed_settings
 from preyweb.sources.release import Release
 from preyweb.sources.schemas import INPUT_SCHEMAS
 from preyweb.sources.tables import read_table
 from preyweb.sources.text import read_numbered_lines
 from preyweb.sources.tsv import Layout, RowCounts
-from tests.support import frame, part_files, published_lines, rows_of
+from preyweb.statements import statement
+from tests import golden_web
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    part_files,
+    published_lines,
+    rows_of,
+    write_inputs,
+)
 
 AWKWARD = ["\N{BYTE ORDER MARK}first", '"open quote', "back\\", " padded ", "NULL", "#", "ø", None]
 UNWRITABLE = ["a\tb", "a\nb", "a\r"]
@@ -91,15 +101,46 @@ def test_parts_with_appended_gzip_members_merge_into_sorted_lines(spark, tmp_pat
     assert b"".join(merged) == b"B\na\nb\t1\n"
 
 
-def test_input_tables_may_be_text(spark, tmp_path):
+def test_text_is_bound_by_each_files_header_or_else_by_position(spark, tmp_path, caplog):
+    files = tmp_path / "taxon_map.tsv"
+    files.mkdir()
     text = b'provided_id\tprovided_name\tresolved_id\n\t"cod\tX:1\nP:2\n'
-    (tmp_path / "taxon_map.tsv.gz").write_bytes(gzip.compress(text))
+    (files / "usual.gz").write_bytes(gzip.compress(text))
+    reordered = b"resolved_id\tremark\tprovided_name\tprovided_id\r\nX:3\t\te\rel\t\r\n"
+    (files / "reordered").write_bytes(reordered)
+    (files / "headerless").write_bytes(b"P:4\tNULL\tX:4\r\r\n")
     table = read_table(spark, str(tmp_path), "taxon_map")
-    assert set(rows_of(table)) == {(None, '"cod', "X:1"), ("P:2", None, None)}
+    expected = [(None, '"cod', "X:1"), (None, "e\rel", "X:3"), ("P:4", "NULL", "X:4\r")]
+    assert rows_of(table) == Counter(expected)
+    assert "1 broken lines left out" in caplog.text
     with pytest.raises(FileNotFoundError, match="taxon_cache"):
         read_table(spark, str(tmp_path), "taxon_cache")
 
 
+def test_an_import_quarantines_broken_lines_and_refuses_a_short_header(spark, tmp_path):
+    text, out = tmp_path / "export_lines.tsv", tmp_path / "out"
+    text.write_bytes(b"line_text\tfile_id\tline_no\nfine\t1\t\nbad\tone\t2\r\nshort\n")
+    for _ in range(2):
+        counts = text_files.import_text_tables(spark, str(tmp_path), str(out))
+    assert list(rows_of(counts)) == [("export_lines", 1, 2)]
+    assert list(rows_of(read_table(spark, str(out), "export_lines"))) == [(1, None, "fine")]
+    rejects = b"".join(file.read_bytes() for file in out.glob("quarantine/export_lines/part-*"))
+    assert sorted(rejects.split(b"\n")) == [b"", b"bad\tone\t2\r", b"short"]
+
+    text.write_text("file_id\tline_text\n")
+    with pytest.raises(ValueError, match="lacks line_no"):
+        text_files.import_text_tables(spark, str(tmp_path), str(out))
+
+
+def test_stray_carriage_returns_give_the_same_matrix_from_text(spark, golden_dir, tmp_path):
+    data_dir = write_inputs(tmp_path, **golden_web.TABLES)
+    (tmp_path / "taxon_cache.parquet").unlink()
+    lines = ("\t".join([*row, "", "", ""][:6]) for row in golden_web.TAXON_CACHE)
+    (tmp_path / "taxon_cache.tsv").write_bytes("\r\n".join(lines).replace("|", "\r|").encode())
+    matrix = prey_category_matrix(spark, data_dir)
+    assert_matches_sql(matrix, statement("prey_category_matrix"), golden_dir)
+
+
 def test_a_folder_of_export_files_is_read_by_position_or_by_header(spark, tmp_path):
     files, data_dir = tmp_path / "export_files", str(tmp_path)
     files.mkdir()
