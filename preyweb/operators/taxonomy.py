@@ -32,9 +32,13 @@ class TaxonIndex:
         self._table = table
 
     def describe(self, rows: DataFrame, term: Sequence[str]) -> DataFrame:
-        """Add each taxon of the term in columns `term`. Rows without one drop out."""
-        found = _look_up(rows, term, self._table, "taxon").where("taxon IS NOT NULL")
-        return found.select(*rows.columns, "taxon.*")
+        """Add each taxon of the term in columns `term`. Rows without one drop out.
+
+        Each distinct term is looked up once, and a hot term's rows meet its taxa in many tasks.
+        """
+        stored = SaltedTable(rows, term, "undescribed")
+        found = _look_up(stored.rows.select(*term).distinct(), term, self._table, "taxon")
+        return stored.join(found.where("taxon IS NOT NULL")).select(*rows.columns, "taxon.*")
 
 
 class Taxonomy:
@@ -65,6 +69,11 @@ class Taxonomy:
         """The distinct cache rows. An id with conflicting entries keeps them all."""
         return self.cache.distinct()
 
+    def taxa_among(self, ids: DataFrame) -> DataFrame:
+        """The `taxa` with a `resolved_id` in `ids`. The others' lineages are never compared."""
+        wanted = ids.selectExpr("resolved_id AS taxon_id")
+        return self.cache.join(wanted, "taxon_id", "left_semi").distinct()
+
     @property
     def links(self) -> DataFrame:
         """The ids that every lookup key keeps, by `place`. One that keeps none has a null."""
@@ -210,7 +219,8 @@ def replace_predators(edges: DataFrame, taxonomy: Taxonomy, id_prefix: str = "")
         [lambda: SaltedTable(edges, PREDATOR, "provided-edges"), lambda: taxonomy.links],
     )
     ids = taxonomy.match_within(provided.rows.select(*PREDATOR).distinct(), PREDATOR, id_prefix)
-    taxa = ids.join(as_resolved(taxonomy.taxa), "resolved_id")
+    within = taxonomy.cache.where(F.col("taxon_id").startswith(id_prefix)).distinct()
+    taxa = ids.join(as_resolved(within), "resolved_id")
     predators = materialize(taxa.select(*PREDATOR, "resolved_id", "resolved_name"), "predators")
     return provided.join(predators).selectExpr(
         *PREY, "resolved_id AS pred_id", "resolved_name AS pred_name", "n_copies"

@@ -18,6 +18,7 @@ from preyweb.sources.tsv import Layout
 
 GZIPPED = Layout(gzip=True)
 CANONICAL = Layout(order_by=INTERACTION, gzip=True)
+SORTED_LINES = Layout(sorted_lines=True, gzip=True)
 BY_TYPE = Layout(order_by=["interaction_type"])
 
 # The header of the published prey lineages.
@@ -42,7 +43,10 @@ class Output:
         return self.name if self.rank is None else f"{self.rank}/{self.name}"
 
     def rows(self, study: DietStudy) -> DataFrame:
-        rows = self.table(study)
+        return self.share_of(self.table(study))
+
+    def share_of(self, rows: DataFrame) -> DataFrame:
+        """The rows and columns of a table that go into this output's files."""
         if self.rank is not None:
             rows = rows.where(F.col("rank_label") == self.rank)
         return rows.drop(*self.hidden_columns)
@@ -58,10 +62,7 @@ HIERARCHY = Output(
 # The tables that grow with the edges are left unsorted, which spares each of them a shuffle.
 RANKED = Output("resolve_prey_rank", lambda study: study.ranks.matched_edges, GZIPPED)
 UNRANKED = Output("unmatched_terms", lambda study: study.ranks.unmatched_edges, GZIPPED)
-LINKS = Output("prey_links", lambda study: study.ranks.links, GZIPPED)
 HOMONYMS = Output("likely_homonyms", lambda study: study.ranks.homonyms, Layout(PREY_LINK))
-UNALIASED = Output("remove_homonyms", lambda study: study.ranks.unaliased_diet, GZIPPED)
-ALIASED = Output("apply_aliases", lambda study: study.ranks.diet, GZIPPED)
 FREQUENCY = Output(
     "prey_rank_frequency", lambda study: study.ranks.prey_frequency, Layout(["line_no"])
 )
@@ -77,11 +78,21 @@ BREADTH = Output(
     hidden_columns=["rank_label"],
 )
 
+# The files that curators edit and compare. Their folder tells the rank, so their lines don't.
+LINKS, UNALIASED, ALIASED = CURATED_OUTPUTS = tuple(
+    Output(name, table, GZIPPED, hidden_columns=["rank_label"])
+    for name, table in (
+        ("prey_links", lambda study: study.ranks.links),
+        ("remove_homonyms", lambda study: study.ranks.unaliased_diet),
+        ("apply_aliases", lambda study: study.ranks.diet),
+    )
+)
+
 VOTE_OUTPUTS = (MAJORITY, MINORITY, EATEN, BREADTH)
 RANK_OUTPUTS = (RANKED, LINKS, HOMONYMS, UNALIASED, ALIASED, FREQUENCY, *VOTE_OUTPUTS)
 
 # The tables of a study that several of these outputs are made from.
-SHARED_TABLES = ("prey_ids", "named_ancestors", "diet", "names_eaten")
+SHARED_TABLES = ("named_ancestors", "ranked_edges", "diet", "names_eaten")
 
 
 def matrix_output(rules: StudyRules) -> Output:
@@ -94,6 +105,8 @@ def matrix_output(rules: StudyRules) -> Output:
 
 def per_rank(outputs: Iterable[Output], rules: StudyRules) -> list[Output]:
     """Each output once for every rank of the study."""
+    if rules.sorted_files:
+        outputs = (replace(o, layout=SORTED_LINES) if o in CURATED_OUTPUTS else o for o in outputs)
     return [output.at(rank) for output in outputs for rank in rules.ranks]
 
 

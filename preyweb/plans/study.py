@@ -30,7 +30,7 @@ from preyweb.scratch import materialize
 from preyweb.sources.schemas import PREDATOR, PREY
 
 # The tables that even a single result reads more than once.
-_ALWAYS_STORED = ("candidates", "majority", "prey_masks")
+_ALWAYS_STORED = ("prey_ids", "candidates", "majority", "prey_masks")
 
 _RESOLUTION = ("resolved_id", "resolved_name", "resolved_rank", *ANCESTOR, "rank_label")
 
@@ -106,9 +106,13 @@ class DietStudy:
         """Each row on a prey term with each of its predators; on `only` some edges, if given."""
         return self._edges.join(prey_rows, only).drop("n_copies")
 
+    def with_edges(self, prey_rows: DataFrame) -> DataFrame:
+        """`with_predators`, with each edge's `n_copies`."""
+        return self._edges.join(prey_rows)
+
     def with_every_edge(self, prey_rows: DataFrame) -> DataFrame:
         """`with_predators`, repeated for every copy of an edge."""
-        return repeat_copies(self._edges.join(prey_rows))
+        return repeat_copies(self.with_edges(prey_rows))
 
     @table
     def prey_ids(self) -> DataFrame:
@@ -119,10 +123,15 @@ class DietStudy:
         """Every prey term with each row of `taxa` that it resolves to."""
         return self.prey_ids.join(as_resolved(taxa), "resolved_id")
 
+    @property
+    def taxa_eaten(self) -> DataFrame:
+        """The distinct cache rows that some prey term resolves to."""
+        return self.taxonomy.taxa_among(self.prey_ids)
+
     @table
     def prey_taxa(self) -> DataFrame:
         """Every prey term with each of its taxa and that taxon's lineages."""
-        return self.describe_prey(self.taxonomy.taxa)
+        return self.describe_prey(self.taxa_eaten)
 
     @table
     def unmatched_edges(self) -> DataFrame:
@@ -142,7 +151,7 @@ class RankTables:
     @table
     def ancestors(self) -> DataFrame:
         """Every prey taxon at every rank, with nulls where it lacks an ancestor there."""
-        return self._study.describe_prey(ancestors_at(self._study.taxonomy.taxa, self._rules.ranks))
+        return self._study.describe_prey(ancestors_at(self._study.taxa_eaten, self._rules.ranks))
 
     @table
     def named_ancestors(self) -> DataFrame:
@@ -155,10 +164,15 @@ class RankTables:
         """The named ancestors that come from no homonym."""
         return self.named_ancestors.where("NOT is_homonym")
 
+    @table
+    def ranked_edges(self) -> DataFrame:
+        """The counted edges with each named ancestor of their prey: the study's largest join."""
+        return self._study.with_edges(self.named_ancestors)
+
     @table
     def matched_edges(self) -> DataFrame:
         """Every edge with each named ancestor of its prey."""
-        return self._study.with_every_edge(self.named_ancestors).select(
+        return repeat_copies(self.ranked_edges).select(
             *PREY, *PREDATOR, F.lit(MATCHED).alias("relation"), *_RESOLUTION
         )
 
@@ -181,7 +195,7 @@ class RankTables:
     @table
     def diet_rows(self) -> DataFrame:
         """Each predator's prey and their ancestors, without homonyms. Rows may repeat."""
-        return self._study.with_predators(self.clear_ancestors).select("rank_label", *DIET)
+        return self.ranked_edges.where("NOT is_homonym").select("rank_label", *DIET)
 
     @table
     def unaliased_diet(self) -> DataFrame:
@@ -256,6 +270,8 @@ class RankTables:
     @table
     def names_eaten(self) -> DataFrame:
         """The distinct majority names in each predator's diet."""
+        if "diet" in self.stored:
+            return voting.names_eaten(voting.ballots(self.diet), self.majority)
         rows = self._study.with_predators(self.candidates)
         return voting.names_eaten(self._aliased(rows, PREDATOR), self.majority)
 

@@ -122,7 +122,8 @@ class StudyRun:
         if self._is_finished("resolve_predators"):
             edges = self._release.read("resolve_predators", schema_of(*PREY, *PREDATOR))
             return edges.selectExpr("*", "1 AS n_copies")
-        return replace_predators(counted_edges(self._interactions, self._rules), self._taxonomy)
+        edges = counted_edges(self._interactions, self._rules)
+        return materialize(replace_predators(edges, self._taxonomy), "resolved")
 
     @cached_property
     def _study(self) -> DietStudy:

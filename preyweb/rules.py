@@ -101,7 +101,8 @@ class StudyRules:
     """Everything a diet study can vary. The defaults describe the study of fishes.
 
     Aliases apply inside predators and prey too, so that Veneridae becomes Veneroidae, unless
-    `alias_ancestors_only` is set.
+    `alias_ancestors_only` is set. `sorted_files` sorts the lines of the link and diet files, at the
+    price of two shuffles each, so that releases can be compared line by line.
     """
 
     forward_types: tuple[str, ...] = FORWARD_TYPES
@@ -115,6 +116,7 @@ class StudyRules:
     )
     alias_ancestors_only: bool = False
     categories: tuple[Category, ...] = PREY_CATEGORIES
+    sorted_files: bool = False
 
     def __post_init__(self) -> None:
         distinct_lists = {

@@ -1,14 +1,18 @@
 """Publishing a whole study, and resuming one that stopped."""
 
+import os
+import re
 from pathlib import Path
 
 import pytest
 
-from preyweb.plans.whole_run import StudyRun, full_run_resume
+from preyweb.catalog import JOBS
+from preyweb.plans.whole_run import StudyRun, full_run, full_run_resume
+from preyweb.session import changed_settings
 from preyweb.sources.progress import Progress
 from preyweb.sources.release import Release
 from preyweb.statements import statement
-from tests.support import assert_matches_sql, frame, part_files, published_lines
+from tests.support import assert_matches_sql, frame, part_files, published_lines, written_plans
 
 BEFORE_HIERARCHY = [
     "build_interaction_table",
@@ -72,3 +76,49 @@ def test_a_table_is_kept_only_when_resuming_on_the_same_inputs(release, version,
 def test_a_table_whose_files_changed_is_not_finished(release):
     part_files(Path(release.path("names")))[0].write_text("")
     assert Progress(release, {"version": "1"}, resume=True).finished_rows("names") is None
+
+
+def test_a_part_rewritten_at_the_same_length_is_noticed(release):
+    (part,) = part_files(Path(release.path("names")))
+    written = part.stat().st_mtime
+    part.write_text("eel\n")
+    os.utime(part, (written, written + 1))
+    assert Progress(release, {"version": "1"}, resume=True).finished_rows("names") is None
+
+
+def test_a_whole_run_reads_its_edges_at_most_six_times(spark, golden_dir):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        with written_plans() as plans:
+            full_run(spark, golden_dir)
+    assert 0 < len(re.findall(r"Location: .*/edges-\w+\]", "\n".join(plans))) <= 6
+
+
+VOTE_FILES = ("majority_ranks", "minority_ranks", "predator_ranks")
+
+
+@pytest.mark.parametrize(
+    ("job", "n_lines"),
+    [
+        ("build_interaction_table", {"ingest_interactions": 13, "build_interaction_table": 12}),
+        ("remove_homonyms", {"order/likely_homonyms": 2, "class/remove_homonyms": 12}),
+        (
+            "predator_ranks",
+            {f"order/{name}": n for name, n in zip(VOTE_FILES, [5, 1, 7])}
+            | {"order/diet_breadth_order": 2, "class/diet_breadth_class": 2},
+        ),
+        (
+            "diet_breadth_order",
+            {"unmatched_terms": 1, "order/resolve_prey_rank": 17, "order/prey_links": 11}
+            | {"order/prey_rank_frequency": 8, "order/diet_breadth_order": 2},
+        ),
+        (
+            "diet_breadth_class",
+            {f"class/{name}": n for name, n in zip(VOTE_FILES, [4, 0, 6])}
+            | {"class/apply_aliases": 12, "class/diet_breadth_class": 2},
+        ),
+    ],
+)
+def test_a_job_of_its_own_publishes_its_files(spark, golden_dir, tmp_path, job, n_lines):
+    JOBS[job](spark, golden_dir, str(tmp_path))
+    assert all(part_files(tmp_path / name) for name in n_lines)
+    assert {name: len(published_lines(tmp_path / name)) for name in n_lines} == n_lines
