@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from preyweb.operators.interactions import provided_terms
+from preyweb.operators.revisions import latest_revisions, revised_taxa
 from preyweb.operators.taxonomy import Taxonomy, identified_taxa
 from preyweb.rules import MAX_LINKS_PER_TERM
+from preyweb.scratch import materialize
 from preyweb.sources.files import StorePath
 from preyweb.sources.tables import read_table
 from preyweb.sources.text import read_file_lines
@@ -36,6 +38,13 @@ def read_taxonomy(
     return Taxonomy(taxon_map, read_table(spark, data_dir, "taxon_cache"), max_links)
 
 
+def revised_taxonomy(current: Taxonomy, data_dir: str) -> Taxonomy:
+    """The taxonomy as it will be once the pending revisions are applied to its cache."""
+    latest = latest_revisions(read_table(current.cache.sparkSession, data_dir, "taxon_revisions"))
+    cache = materialize(revised_taxa(current.cache, latest), "revised")
+    return Taxonomy(current.term_map, cache, current.max_links)
+
+
 def unmatched_names(export: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """The distinct `term_name`s of the export's terms that resolve to nothing."""
     named_terms = provided_terms(export).where("term_name IS NOT NULL")

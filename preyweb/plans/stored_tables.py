@@ -1,5 +1,7 @@
 """Tables that outlive a run, and that feeds and deliveries are merged into."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, TimestampType
@@ -7,9 +9,10 @@ from pyspark.sql.types import BooleanType, LongType, TimestampType
 from preyweb.functions.text import blanks_as_null
 from preyweb.operators.revisions import STAMP, latest_revisions
 from preyweb.operators.taxonomy import identified_taxa
-from preyweb.scratch import materialize, scratch_scope
+from preyweb.scratch import scratch_scope
+from preyweb.sources.clustering import Clustering
 from preyweb.sources.incremental import BatchLog, KeyedTable
-from preyweb.sources.schemas import INTERACTION, TAXON, schema_of
+from preyweb.sources.schemas import TAXON, schema_of
 
 
 class StoredCache:
@@ -58,15 +61,16 @@ class StoredCache:
         return self._table.read().where("NOT removed").select(*TAXON)
 
 
-class StoredInteractions:
-    """The distinct interactions with their record counts, merged one delivery at a time.
+class RecordCounts:
+    """Per `key`, its number of records and when they were indexed, merged a delivery at a time.
 
-    Beside the table lie the ids of the records merged so far, so none is counted twice.
+    Beside the table lie the ids of the records merged so far, so none is counted twice. Of both, a
+    merge reads only the pages near the delivery's own ids and keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
         schema = schema_of(
-            *INTERACTION,
+            *key,
             "n_records",
             "first_indexed",
             "last_indexed",
@@ -74,37 +78,35 @@ class StoredInteractions:
             first_indexed=TimestampType(),
             last_indexed=TimestampType(),
         )
-        self._table = KeyedTable(spark, f"{path}/interactions", schema, INTERACTION)
-        self._ids = BatchLog(
-            spark, f"{path}/record_ids", schema_of("record_id", record_id=LongType())
-        )
+        self._key = key
+        self._table = KeyedTable(spark, f"{path}/counts", schema, key)
+        ids = schema_of("record_id", record_id=LongType())
+        self._ids = BatchLog(spark, f"{path}/record_ids", ids, Clustering(ids.names, by_value=True))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Insert the delivery's new interactions and update the known ones."""
+        """Insert the delivery's new keys and update the known ones. Empty strings are null."""
         # The table numbers the batches, so the ids of a merge that failed are replaced.
         batch = self._table.last_batch() + 1
         new_ids = self._ids.add_unseen(delivery, batch)
         if new_ids.isEmpty():
             return
-        records = delivery.select("record_id", "indexed_at", *blanks_as_null(INTERACTION))
+        records = delivery.select("record_id", "indexed_at", *blanks_as_null(self._key))
         unseen = records.distinct().join(new_ids, "record_id", "left_semi")
         singly = unseen.selectExpr(
             "*", "1L AS n_records", "indexed_at AS first_indexed", "indexed_at AS last_indexed"
         )
-        totals = _sum_up(singly)
+        totals = self._sum_up(singly)
         with scratch_scope(delivery.sparkSession):
             if batch > 0:
-                added = materialize(totals, "added")
-                totals = _sum_up(self._table.look_up(added).union(added))
+                totals = self._sum_up(self._table.with_stored_versions(totals))
             self._table.upsert(totals, batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-
-def _sum_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*INTERACTION).agg(
-        F.sum("n_records").alias("n_records"),
-        F.min("first_indexed").alias("first_indexed"),
-        F.max("last_indexed").alias("last_indexed"),
-    )
+    def _sum_up(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self._key).agg(
+            F.sum("n_records").alias("n_records"),
+            F.min("first_indexed").alias("first_indexed"),
+            F.max("last_indexed").alias("last_indexed"),
+        )

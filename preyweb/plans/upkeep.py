@@ -7,18 +7,19 @@ from preyweb.operators.interactions import counted_edges
 from preyweb.operators.matrix import changed_cells
 from preyweb.operators.taxonomy import Taxonomy, replace_predators
 from preyweb.parallel import run_side_by_side
-from preyweb.plans.inputs import read_export, read_taxonomy
-from preyweb.plans.stored_tables import StoredCache, StoredInteractions
+from preyweb.plans.inputs import read_export, read_taxonomy, revised_taxonomy
+from preyweb.plans.stored_tables import RecordCounts, StoredCache
 from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_PREFIX, PREY_CATEGORIES
 from preyweb.scratch import materialize
 from preyweb.sources.release import Release
+from preyweb.sources.schemas import INTERACTION
 from preyweb.sources.tables import read_table
 
 
 def merge_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the export, as one more delivery, into the stored table of distinct interactions."""
-    table = StoredInteractions(spark, Release(spark, out_dir).path("merged_interactions"))
+    table = RecordCounts(spark, Release(spark, out_dir).path("merged_interactions"), INTERACTION)
     table.merge(read_export(spark, data_dir))
     return table.read()
 
@@ -46,10 +47,8 @@ def follow_replaced_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the category matrix that change when the taxonomy revisions are applied."""
     edges = materialize(counted_edges(read_export(spark, data_dir)), "edges")
-    latest = revisions.latest_revisions(read_table(spark, data_dir, "taxon_revisions"))
     current = read_taxonomy(spark, data_dir)
-    revised_cache = materialize(revisions.revised_taxa(current.cache, latest), "revised")
-    revised = Taxonomy(current.term_map, revised_cache)
+    revised = revised_taxonomy(current, data_dir)
 
     def masks_under(taxonomy: Taxonomy) -> DataFrame:
         resolved = replace_predators(edges, taxonomy, FISH_PREFIX)

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from preyweb.operators.relational import join_on
-from preyweb.scratch import materialize, scratch_scope
+from preyweb.scratch import scratch_scope
+from preyweb.sources.clustering import SPOT, Clustering
 from preyweb.sources.files import StorePath, replacing
 
 # Spark's own marker of a finished write. It is written here too, as a session may turn it off.
 _COMMITTED = "_SUCCESS"
 
+_SPOT_FIELD = StructField(SPOT, LongType())
+
 
 class BatchLog:
     """A set of rows that only grows, with a subfolder for the rows that each batch brought.
@@ -21,33 +24,46 @@ class BatchLog:
     `max_parts`, they are merged into one, and can be left to the store's retention rules.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, max_parts: int = 50):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        clustering: Clustering | None = None,
+        max_parts: int = 50,
+    ):
         self._spark = spark
         self._folder = StorePath(spark, path)
-        self._schema = schema
+        self._columns = schema.fieldNames()
+        self._schema = StructType([*schema, _SPOT_FIELD])
+        self._clustering = clustering or Clustering(self._columns)
         self._max_parts = max_parts
 
     def add_unseen(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store and return the distinct `rows` that no earlier batch had."""
-        n_parts = len(self._parts(batch - 1))
-        if n_parts > self._max_parts:
-            _commit(self.read(batch - 1), self._folder / f"{batch - 1:012d}-merged")
+        earlier = self._parts(batch - 1)
+        if len(earlier) > self._max_parts:
+            merged = self._scan(earlier).orderBy(SPOT)
+            _commit(merged, self._folder / f"{batch - 1:012d}-merged")
 
-        columns, part = self._schema.fieldNames(), f"{batch:012d}-added"
-        unseen = rows.select(*columns).distinct()
+        unseen, part = rows.select(*self._columns).distinct(), f"{batch:012d}-added"
         with scratch_scope(self._spark):
-            if n_parts:
-                # Looking the batch up in the log lets Spark broadcast it, if it is small, and only
-                # scan the log. A plain anti join would have to shuffle the log.
-                arrived = materialize(unseen, "batch")
-                known = join_on(self.read(batch - 1), arrived, columns, "left_semi")
-                unseen = join_on(arrived, known, columns, "left_anti")
-            _commit(unseen, self._folder / part)
-        return self._scan([part])
+            if earlier:
+                arrived = self._clustering.probe(unseen)
+                known = arrived.find_in(self._scan(earlier), self._columns)
+                unseen = join_on(arrived.rows, known, self._columns, "left_anti")
+            _commit(self._clustering.arrange(unseen), self._folder / part)
+        return self._scan([part]).drop(SPOT)
 
     def read(self, up_to: int) -> DataFrame:
         """The rows of all batches up to and including `up_to`."""
-        return self._scan(self._parts(up_to))
+        return self._scan(self._parts(up_to)).drop(SPOT)
+
+    def look_up(self, keys: DataFrame, up_to: int) -> DataFrame:
+        """The rows of `read` that agree with one of `keys` in the columns of the clustering."""
+        key = self._clustering.columns
+        probe = self._clustering.probe(keys.select(*key).distinct())
+        return probe.find_in(self._scan(self._parts(up_to)), key)
 
     def _parts(self, up_to: int) -> list[str]:
         parts = [part for part in _committed(self._folder) if _batch_of(part) <= up_to]
@@ -77,8 +93,9 @@ class KeyedTable:
         self._spark = spark
         self._folder = StorePath(spark, path)
         self._columns = schema.fieldNames()
-        self._stored_schema = StructType([*schema, StructField("_batch", LongType())])
+        self._stored_schema = StructType([*schema, StructField("_batch", LongType()), _SPOT_FIELD])
         self._key = key
+        self._clustering = Clustering(key)
         self._max_changes = max_changes
 
     def last_batch(self) -> int:
@@ -89,16 +106,18 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The whole table. While the changes are few, the snapshot needs no shuffle."""
         live = self._live_folders()
-        snapshot = self._scan(live[:1]).drop("_batch")
+        snapshot = self._scan(live[:1]).select(*self._columns)
         if len(live) <= 1:
             return snapshot
         changes = self._scan(live[1:])
-        latest = changes.drop("_batch") if len(live) == 2 else self._latest(changes)
+        latest = changes.select(*self._columns) if len(live) == 2 else self._latest(changes)
         return join_on(snapshot, changes, self._key, "left_anti").union(latest)
 
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current row of each of the distinct `keys`, in a table with one row per key."""
-        return self._latest(join_on(self._scan(self._live_folders()), keys, self._key, "left_semi"))
+    def with_stored_versions(self, rows: DataFrame) -> DataFrame:
+        """`rows`, and the current row of each of their keys, in a table with one row per key."""
+        probe = self._clustering.probe(rows.select(*self._columns))
+        versions = probe.find_in(self._scan(self._live_folders()), self._key)
+        return self._latest(versions).union(probe.rows)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert `rows`, replacing all stored rows of their keys, unless `batch` is already in.
@@ -113,7 +132,7 @@ class KeyedTable:
         if live and kind == "snapshot":
             rows = join_on(self.read(), rows, self._key, "left_anti").union(rows)
         stored = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-        _commit(stored, self._folder / f"{batch:012d}-{kind}")
+        _commit(self._clustering.arrange(stored), self._folder / f"{batch:012d}-{kind}")
 
     def _live_folders(self) -> list[str]:
         return _since_last("snapshot", _committed(self._folder))

@@ -1,5 +1,8 @@
 """Keeping the matrix of fishes by prey categories current while records arrive."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,8 +13,11 @@ from preyweb.operators.interactions import feeding_edges
 from preyweb.operators.matrix import SPECIES, spread_flags, taxon_masks, unite_masks, with_species
 from preyweb.operators.relational import join_on
 from preyweb.operators.taxonomy import Taxonomy
+from preyweb.parallel import run_side_by_side
 from preyweb.plans.inputs import read_export, read_taxonomy
 from preyweb.rules import FISH_STUDY, StudyRules
+from preyweb.scratch import materialize, scratch_scope
+from preyweb.sources.clustering import Clustering
 from preyweb.sources.incremental import BatchLog, KeyedTable
 from preyweb.sources.schemas import INTERACTION, PREDATOR, PREY, schema_of
 from preyweb.streaming.inbox import InboxJob, replay
@@ -23,7 +29,9 @@ class LiveMatrix(InboxJob):
     """The category matrix, of which each batch rewrites only the species that it affects.
 
     A later record can make a prey id ambiguous, which takes back the flags that rested on it. So
-    two logs lie beside the matrix: which species ate which taxon, and the ids found ambiguous.
+    logs lie beside the matrix, each laid out for one question: which ids have a name, what a
+    species ate, and who ate an id. A batch looks up only its own names, species and newly ambiguous
+    ids.
     """
 
     def __init__(
@@ -39,9 +47,10 @@ class LiveMatrix(InboxJob):
         studied = taxonomy.cache.where(F.col("taxon_id").startswith(rules.predator_prefix))
         self._predators = taxonomy.index(studied.select("taxon_id", "taxon_name").distinct())
         self._prey = taxonomy.index(taxon_masks(taxonomy.cache, rules.categories))
-        meal = schema_of(*SPECIES, "resolved_id", "resolved_name", "mask", **_TYPES)
-        self._meals = BatchLog(spark, f"{self.folder}/meals", meal)
-        self._ambiguous = BatchLog(spark, f"{self.folder}/ambiguous", schema_of("resolved_id"))
+        self._names = self._log("names", ["resolved_name"], "resolved_id")
+        self._meals = self._log("meals", SPECIES, "resolved_id", "mask")
+        self._eaters = self._log("eaters", ["resolved_id"], *SPECIES)
+        self._ambiguous = self._log("ambiguous", ["resolved_id"])
         self._masks = KeyedTable(
             spark, f"{self.folder}/masks", schema_of(*SPECIES, "mask", **_TYPES), SPECIES
         )
@@ -52,20 +61,25 @@ class LiveMatrix(InboxJob):
     def table(self) -> DataFrame:
         return spread_flags(self._masks.read().where("mask IS NOT NULL"), self._rules.categories)
 
-    def _absorb(self, records: DataFrame, batch: int) -> None:
-        new_meals = self._meals.add_unseen(self._meals_in(records), batch)
-        meals = self._meals.read(batch)
+    def _log(self, name: str, key: Sequence[str], *values: str) -> BatchLog:
+        schema = schema_of(*key, *values, **_TYPES)
+        return BatchLog(self.spark, f"{self.folder}/{name}", schema, Clustering(key))
 
-        new_names = new_meals.select("resolved_name").distinct()
-        namesakes = join_on(meals, new_names, ["resolved_name"], "left_semi")
-        newly_ambiguous = self._ambiguous.add_unseen(
-            ids_sharing_a_name(namesakes, "resolved_id", "resolved_name"), batch
-        )
-
-        spoilt = join_on(meals, newly_ambiguous, ["resolved_id"], "left_semi")
-        affected = new_meals.union(spoilt).select(*SPECIES).distinct()
-        diets = join_on(meals, affected, SPECIES, "left_semi")
-        self._masks.upsert(_clear_masks(diets, self._ambiguous.read(batch)), batch)
+    def _absorb(self, records: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            meals = materialize(self._meals_in(records).drop(*PREY).distinct(), "meals")
+            logs = (self._names, self._meals, self._eaters)
+            additions = (partial(log.add_unseen, meals, batch) for log in logs)
+            new_names, new_meals, _ = run_side_by_side(self.spark, additions)
+
+            namesakes = self._names.look_up(new_names, batch)
+            newly_ambiguous = self._ambiguous.add_unseen(
+                ids_sharing_a_name(namesakes, "resolved_id", "resolved_name"), batch
+            )
+            spoilt = self._eaters.look_up(newly_ambiguous, batch)
+            affected = new_meals.select(*SPECIES).union(spoilt.select(*SPECIES))
+            diets = self._meals.look_up(affected, batch)
+            self._masks.upsert(_clear_masks(diets, self._ambiguous.read(batch)), batch)
 
     def _meals_in(self, records: DataFrame) -> DataFrame:
         edges = feeding_edges(records, self._rules).distinct()

@@ -10,8 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from preyweb.functions.dates import utc_date
 from preyweb.operators.interactions import LINK, is_feeding, named_feeding, orient
+from preyweb.operators.relational import join_on
 from preyweb.operators.taxonomy import Taxonomy
 from preyweb.plans.inputs import read_export, read_taxonomy
+from preyweb.plans.stored_tables import RecordCounts
 from preyweb.scratch import materialize, scratch_scope
 from preyweb.sources.incremental import KeyedTable
 from preyweb.sources.schemas import INTERACTION, PREY
@@ -27,9 +29,6 @@ class Register(InboxJob):
     def aggregate(self, records: DataFrame) -> DataFrame:
         """The running aggregate of the stream, with one row per `key`."""
 
-    def worth_storing(self, changed: DataFrame) -> DataFrame:
-        return changed
-
     def writers(self) -> dict[str, DataStreamWriter]:
         changes = self._entries.writeStream.outputMode("update")
         return {"register": changes.foreachBatch(self._store)}
@@ -49,7 +48,7 @@ class Register(InboxJob):
         # The state store advances only if the batch is computed once and in full, which an upsert
         # that repeats after a failure, or reads its rows twice, would not ensure.
         with scratch_scope(self.spark):
-            self._table.upsert(self.worth_storing(materialize(changed, "changed")), batch)
+            self._table.upsert(materialize(changed, "changed"), batch)
 
 
 class FirstReports(Register):
@@ -93,33 +92,28 @@ class DailyIntake(Register):
         )
 
 
-class UnmatchedPrey(Register):
+class UnmatchedPrey(InboxJob):
     """A worklist of the prey terms that resolve to nothing, with their records.
 
-    Terms are looked up after counting, so a prey costs one lookup per batch however hot it is.
+    A prey costs one lookup per batch however hot it is, and records of matched prey leave no trace.
     """
 
-    key = PREY
-
     def __init__(self, spark: SparkSession, inbox: str, out_dir: str | None, taxonomy: Taxonomy):
         super().__init__(spark, inbox, out_dir)
         self._taxonomy = taxonomy
+        self._worklist = RecordCounts(spark, f"{self.folder}/worklist", PREY)
 
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        return (
-            orient(records)
-            .select("record_id", *PREY, "indexed_at")
-            .dropDuplicates(["record_id"])
-            .groupBy(*PREY)
-            .agg(
-                F.count("*").alias("n_records"),
-                F.min("indexed_at").alias("first_indexed"),
-                F.max("indexed_at").alias("last_indexed"),
-            )
-        )
+    def writers(self) -> dict[str, DataStreamWriter]:
+        meals = orient(self.arriving_records()).select("record_id", *PREY, "indexed_at")
+        return {"worklist": meals.writeStream.foreachBatch(self._absorb)}
 
-    def worth_storing(self, changed: DataFrame) -> DataFrame:
-        return self._taxonomy.unmatched(changed, PREY)
+    def table(self) -> DataFrame:
+        return self._worklist.read()
+
+    def _absorb(self, meals: DataFrame, batch: int) -> None:
+        unknown = self._taxonomy.unmatched(meals.select(*PREY).distinct(), PREY)
+        with scratch_scope(self.spark):
+            self._worklist.merge(materialize(join_on(meals, unknown, PREY, "left_semi"), "meals"))
 
 
 def stream_first_reports(spark: SparkSession, data_dir: str) -> DataFrame:

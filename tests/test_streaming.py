@@ -10,7 +10,7 @@ from preyweb.sources.incremental import KeyedTable
 from preyweb.statements import statement
 from preyweb.streaming.edge_log import EdgeLog
 from preyweb.streaming.live_matrix import LiveMatrix, stream_category_matrix
-from preyweb.streaming.registers import DailyIntake, FirstReports
+from preyweb.streaming.registers import DailyIntake, FirstReports, UnmatchedPrey
 from tests.golden_web import FISH_A, FISH_B, FISH_C
 from tests.support import (
     assert_matches_sql,
@@ -93,6 +93,21 @@ def test_a_failed_batch_is_neither_lost_nor_counted_twice(
     assert list(rows_of(stream.deliver([second, third]))) == [("trawl", day(0).date(), 3, 2, 1)]
 
 
+def test_matched_prey_leave_no_state_and_a_failed_batch_counts_once(
+    spark, golden_dir, tmp_path, monkeypatch
+):
+    stream = Rehearsal(spark, tmp_path, UnmatchedPrey, taxonomy=read_taxonomy(spark, golden_dir))
+    matched, first, second = records([eats("cod", "krill"), *2 * [eats("cod", "gravel")]])
+    stream.deliver([matched, first])
+    fail_next_upsert(monkeypatch, after_writing=False)
+    with pytest.raises(StreamingQueryException, match="connection lost"):
+        stream.deliver([first, second])
+    assert list(rows_of(stream.catch_up())) == [(None, "gravel", 2, day(1), day(2))]
+    remembered = spark.read.parquet(f"{stream.out}/worklist/record_ids/*")
+    assert sorted(row.record_id for row in remembered.collect()) == [1, 2]
+    assert not list(stream.out.glob("checkpoints/*/state"))
+
+
 def test_an_edge_is_appended_once_and_short_lines_are_quarantined(spark, tmp_path):
     def line(source: str, kind: str, target: str) -> str:
         return "\t".join(["1", "", source, *9 * [""], kind, "", "", target])

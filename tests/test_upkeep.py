@@ -4,8 +4,10 @@ from collections import Counter
 
 from preyweb.operators import revisions
 from preyweb.plans import upkeep
-from preyweb.plans.stored_tables import StoredCache
+from preyweb.plans.stored_tables import RecordCounts, StoredCache
 from preyweb.rules import PREY_CATEGORIES
+from preyweb.session import changed_settings
+from preyweb.sources.clustering import Probe
 from preyweb.sources.incremental import BatchLog, KeyedTable
 from preyweb.sources.schemas import INPUT_SCHEMAS, schema_of
 from preyweb.statements import statement
@@ -77,6 +79,30 @@ def test_a_record_counts_once_in_however_many_deliveries(spark, tmp_path):
     }
 
 
+def test_a_small_delivery_reads_little_of_a_large_table(spark, tmp_path, monkeypatch):
+    def delivery(start: int, end: int):
+        numbers = spark.range(start, end, 1, 1)
+        return numbers.selectExpr("id AS record_id", "string(id) AS key", "now() AS indexed_at")
+
+    table, n_stored, n_scanned = RecordCounts(spark, str(tmp_path), ["key"]), 600_000, []
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        table.merge(delivery(0, n_stored))
+    find_in = Probe.find_in
+
+    def measuring(*arguments):
+        found = find_in(*arguments)
+        found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        n_scanned.append(scan.metrics().apply("numOutputRows").value())
+        return found
+
+    monkeypatch.setattr(Probe, "find_in", measuring)
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        table.merge(delivery(n_stored - 2, n_stored + 2))
+    assert len(n_scanned) == 2 and 0 < max(n_scanned) < n_stored / 10
+    assert table.read().groupBy().sum("n_records").first()[0] == n_stored + 2
+
+
 def test_a_late_revision_does_not_undo_a_newer_one(spark, tmp_path):
     taxa = [("X:1", "a"), ("X:1", "b"), ("X:2", "c"), ("X:3", "d"), ("X:3", "e"), (None, "f")]
     cache = StoredCache(spark, str(tmp_path))
