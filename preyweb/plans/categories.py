@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from preyweb.operators import category_stats, matrix
+from preyweb.operators import category_stats, kinship, matrix
 from preyweb.operators.custom_categories import rule_presence
 from preyweb.operators.homonyms import without_ambiguous_ids
 from preyweb.plans import outputs
@@ -20,7 +20,7 @@ from preyweb.sources.text import read_numbered_lines
 
 def prey_hierarchy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the fishes' edges with the lineage of every prey taxon, unmatched prey apart."""
-    study = DietStudy.from_tables(spark, data_dir, stored=["prey_ids"])
+    study = DietStudy.from_tables(spark, data_dir)
     publish_outputs(Release(spark, out_dir), study, [outputs.HIERARCHY, outputs.UNMATCHED])
     return study.categories.hierarchy
 
@@ -100,6 +100,22 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_stats.shares_by_lineage(diets, fishes, study.rules.categories)
 
 
+def infer_unstudied_diets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prey categories of every listed species, from its closest relatives if unstudied."""
+    study = DietStudy.from_tables(spark, data_dir)
+    species = study.taxonomy.cache.where(F.col("taxon_id").startswith(study.rules.species_prefix))
+    diets = matrix.unite_masks(study.categories.classified_edges, ["pred_id"])
+    return kinship.diets_from_relatives(diets.toDF("taxon_id", "mask"), species, PREY_CATEGORIES)
+
+
+def prey_taxonomic_distinctness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart each fish's prey lie in each taxonomy, which tells the true generalists."""
+    study = DietStudy.from_tables(spark, data_dir)
+    prey = kinship.with_lineage(without_ambiguous_ids(_prey_lineages(study)))
+    meals = study.with_predators(prey.select(*PREY, "scheme", "lineage").distinct())
+    return kinship.taxonomic_distinctness(meals)
+
+
 def _prey_lineages(study: DietStudy) -> DataFrame:
     lineages = study.prey_taxa.select(*PREY, "resolved_id", "resolved_name", "path_names")
     return materialize(lineages, "prey-lineages")
