@@ -15,6 +15,7 @@ from preyweb.plans import (
     estimates,
     food_web,
     models,
+    republish,
     taxonomy,
     text_files,
     upkeep,
@@ -32,6 +33,7 @@ _JOB_MODULES = (
     categories,
     taxonomy,
     text_files,
+    republish,
     curation,
     ecology,
     food_web,

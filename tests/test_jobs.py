@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from preyweb.catalog import JOBS
 from preyweb.scratch import materialize
 from preyweb.statements import statement, statement_names
-from tests.support import assert_matches_sql, physical_plan, sample_dir, write_inputs
+from tests.support import JOBS_ON_FILES, assert_matches_sql, physical_plan, sample_dir, write_inputs
 
 STATED_JOBS = [name for name in JOBS if name in statement_names()]
 MAIN_JOBS = ["full_run", "diet_breadth", "prey_category_matrix", "resolve_terms", "diet_overlap"]
-UNSTATED_JOBS = sorted(JOBS.keys() - {*STATED_JOBS, "full_run_resume", "merge_parts"})
+UNSTATED_JOBS = sorted(JOBS.keys() - {*STATED_JOBS, *JOBS_ON_FILES})
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
