@@ -11,6 +11,7 @@ from preyweb.llm.words import split_words
 
 _SLOT_BITS = 22
 _MAX_CACHED_IDS = 1 << 24
+_CACHE_ENTRY = np.dtype([("hash", "u8"), ("start", "u4"), ("count", "u4")])
 _WORDS_PER_CALL = 200
 
 
@@ -27,7 +28,8 @@ class TextEncoder:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+        counts = np.fromiter(map(len, ids), np.int64)
+        return np.fromiter(chain.from_iterable(ids), np.uint32), counts
 
 
 class WordEncoder(TextEncoder):
@@ -39,7 +41,7 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, tokenizer_file: str):
         super().__init__(tokenizer_file)
-        sample = b" Two  words,\tit's\r\n\x0b\x0cthen 12 3 more "
+        sample = b" Two  words,\tit's.\r\n\x0b\x0cthen 12 3 more... a.b "
         if not np.array_equal(super().encode([sample])[0], super().encode(sample.split())[0]):
             raise ValueError(f"{tokenizer_file} encodes white space, so it needs a TextEncoder")
         self._n_cached = _MAX_CACHED_IDS
@@ -62,15 +64,15 @@ class WordEncoder(TextEncoder):
         return ids.astype(np.uint32), segment_sums(counts, words.bounds)
 
     def _start_cache(self) -> None:
-        self._entries = np.zeros(1 << _SLOT_BITS, [("hash", "u8"), ("start", "u4"), ("count", "u4")])
+        self._entries = np.zeros(1 << _SLOT_BITS, _CACHE_ENTRY)
         id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._ids, self._n_cached = np.empty(_MAX_CACHED_IDS, id_type), 0
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> np.ndarray:
         """Tokenize the words, keep their ids, and return their cache entries."""
-        ids, word_of = [], []
+        decoded, ids, word_of = [word.decode(errors="replace") for word in words], [], []
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[first : first + _WORDS_PER_CALL]]
+            some = decoded[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             word_of += [first + number for number in encoding.word_ids]
@@ -80,4 +82,4 @@ class WordEncoder(TextEncoder):
             self._ids = np.resize(self._ids, self._n_cached)
         self._ids[start : self._n_cached] = ids
         columns = [hashes, start + bounds_of(counts)[:-1], counts]
-        return np.rec.fromarrays(columns, dtype=self._entries.dtype).view(np.ndarray)
+        return np.rec.fromarrays(columns, dtype=_CACHE_ENTRY).view(np.ndarray)
