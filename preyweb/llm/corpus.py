@@ -14,6 +14,9 @@ from preyweb.session import changed_settings
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# What a row weighs without its text, so that very many empty ones still get split.
+_ROW_BYTES = 16
+
 _DROP_USED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -57,7 +60,7 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together, from which operators choose how finely to split work."""
-    return docs.agg(F.sum(F.octet_length(text_of()))).first()[0] or 0
+    return docs.agg(F.sum(F.octet_length(text_of()) + _ROW_BYTES)).first()[0] or 0
 
 
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
