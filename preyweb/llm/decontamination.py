@@ -25,7 +25,10 @@ from preyweb.llm.simhash import HammingIndex, fingerprints
 from preyweb.llm.words import hash_windows, split_words, window_starts
 from preyweb.scratch import materialize
 
+# A table of bytes blanks the frequent ASCII punctuation, and a pattern the rest.
+_OTHER_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _PUNCTUATION_TO_SPACE = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
+
 _LEAKS = "doc_id long, doc_key binary, item_id long, similarity double"
 _SLICE_BYTES = 1 << 20
 _WINDOWS_PER_LOOKUP = 256
@@ -52,12 +55,12 @@ class LeakSearch:
 def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """`doc_id`, `doc_key`, `item_id` and best `similarity` for each item in each document.
 
-    `items` has `item_id` and `text`. Case, ASCII punctuation and white space are ignored. A
+    `items` has `item_id` and `text`. Case, punctuation and white space are ignored. A
     document shorter than an item is compared whole. Null or blank texts, and those with fewer words
     than a shingle, match nothing. Repeated rows give repeated results, ids may be null, and the
     result is empty if either table is.
     """
-    text = F.make_valid_utf8(text_of()).alias("text")
+    text = F.regexp_replace(F.make_valid_utf8(text_of()), _OTHER_PUNCTUATION, " ").alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), doc_key(), text)
     items = items.select(F.col("item_id").cast("long"), text).distinct()
     n_parts = max(1, math.ceil(text_bytes(items) / search.max_index_bytes))

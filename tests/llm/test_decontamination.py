@@ -23,6 +23,7 @@ ROWS = with_odd_rows(
         *(f"{prose(n, 20)} {edited(text, n % 3, n)} {prose(50 + n, 20)}" for n, text in ITEMS[:20]),
         *(" ".join(words(ITEMS[15][1])[:length]) for length in (55, 42, 39)),
         f"{ITEMS[1][1].upper()}### {ITEMS[2][1].replace(' ', ',  ')}",
+        f"“{ITEMS[3][1].replace(' ', '—')}”",
         f"{PROMPT} {prose(70, 40)}",
     ]
 )
@@ -33,7 +34,7 @@ def benchmark(spark, items=ITEMS):
 
 
 def shingles(text: str | None) -> list[tuple]:
-    return runs(re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower()), 5)
+    return runs(re.findall(r"[^\W_]+", (text or "").lower()), 5)
 
 
 def brute_force(rows: list[tuple]) -> Counter:
