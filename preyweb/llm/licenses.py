@@ -1,8 +1,9 @@
 """Finding licence texts and notices by their Dice coefficient, in built-in functions only.
 
-A notice is a small part of a document, so every line and paragraph is compared as well as the whole
-text. Two sets reach a coefficient of t only if their sizes are within a factor of (2 - t) / t, so a
-passage meets just the templates of about its size.
+A notice is a small part of a document, so every sentence, line and paragraph is compared as well as
+the whole text. Two sets reach a coefficient of t only if neither is over (2 - t) / t times their
+overlap. So a passage meets just the templates of about its size, and only if enough of its bigrams
+are in any template at all.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,8 @@ from preyweb.operators.relational import with_column_once
 # Templates up to this size are broadcast. More of them are joined as Spark sees fit.
 _MAX_BROADCAST_CHARS = 2_000_000
 
+_SENTENCE_END, _LINE_END, _PARAGRAPH_END = "[\t\n]", "\n", "\n[ \t]*\n"
+
 # Keeps rounding from pruning a pair that is exactly at the limit.
 _SLACK = 1e-9
 
@@ -47,8 +50,8 @@ def scan_licenses(
 
 
 def _passages(keyed: DataFrame) -> DataFrame:
-    lines, paragraphs = F.split("text", "\n"), F.split("text", "\n *\n")
-    passages = F.array_distinct(F.concat(lines, paragraphs, F.array("text")))
+    pieces = (F.split("text", end) for end in (_SENTENCE_END, _LINE_END, _PARAGRAPH_END))
+    passages = F.array_distinct(F.concat(*pieces, F.array("text")))
     numbered = F.posexplode(passages).alias("place", "text")
     return _with_bigrams(_normalised(keyed).select("doc_key", numbered))
 
@@ -58,9 +61,12 @@ def _matches(passages: DataFrame, templates: Sequence[Template], min_dice: float
     max_ratio = (2 - min_dice) / min_dice + _SLACK
     wordings = _banded_templates(passages.sparkSession, templates, max_ratio)
     size, wanted = F.size("bigrams"), F.size("wording")
+    if sum(len(text) for _, text in templates) <= _MAX_BROADCAST_CHARS:
+        passages = passages.where(size <= _n_known_bigrams(wordings) * max_ratio)
+        wordings = F.broadcast(wordings)
     comparable = (size <= wanted * max_ratio) & (wanted <= size * max_ratio)
     dice = F.try_divide(2 * F.size(F.array_intersect("bigrams", "wording")), size + wanted)
-    pairs = passages.withColumn("band", _size_band(size)).join(wordings, "band")
+    pairs = passages.where(size > 0).withColumn("band", _size_band(size)).join(wordings, "band")
     return pairs.withColumn("dice", F.when(comparable, dice)).where(F.col("dice") >= min_dice)
 
 
@@ -72,11 +78,14 @@ def _banded_templates(
     table = _with_bigrams(_normalised(spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))))
     size = F.size("bigrams")
     bands = F.sequence(_size_band(size / max_ratio), _size_band(size * max_ratio))
-    banded = table.select(
-        "license", F.col("bigrams").alias("wording"), F.explode(bands).alias("band")
-    )
-    is_small = sum(len(text) for _, text in templates) <= _MAX_BROADCAST_CHARS
-    return F.broadcast(banded) if is_small else banded
+    return table.withColumn("band", F.explode(bands)).withColumnRenamed("bigrams", "wording")
+
+
+def _n_known_bigrams(wordings: DataFrame) -> Column:
+    """How many of a passage's `bigrams` any template has."""
+    bigrams = wordings.select(F.explode("wording")).distinct().collect()
+    known = ", ".join(f"{bigram}L" for (bigram,) in bigrams) or "NULL"
+    return F.expr(f"size(filter(bigrams, bigram -> bigram IN ({known})))")
 
 
 def _size_band(size: Column) -> Column:
@@ -84,9 +93,10 @@ def _size_band(size: Column) -> Column:
 
 
 def _normalised(rows: DataFrame) -> DataFrame:
-    """Put `text` in lower case, with spaces for punctuation and one spelling of "license"."""
+    """Put `text` in lower case, with tabs after sentences and spaces for other punctuation."""
     spelt = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    return rows.withColumn("text", F.regexp_replace(spelt, r"[^a-z \n\p{L}\p{N}]", " "))
+    parted = F.regexp_replace(spelt, "[.!?|] ", "\t")
+    return rows.withColumn("text", F.regexp_replace(parted, r"[^a-z \t\n\p{L}\p{N}]", " "))
 
 
 def _with_bigrams(rows: DataFrame) -> DataFrame:

@@ -12,12 +12,14 @@ def bigrams(text: str) -> set[tuple]:
     return set(runs(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens")), 2))
 
 
+RESERVED = "LicenseRef-All-Rights-Reserved"
 WORDINGS = [(name, bigrams(text)) for name, text in COMMON_LICENSES]
 
 
 def brute_force(text: str) -> tuple:
     found = []
-    for passage in map(bigrams, {text, *text.split("\n"), *re.split(r"\n[^\w\n]*\n", text)}):
+    ends = (r"[.!?|] |[\t\n]", r"\n", r"\n[^\w\n]*\n")
+    for passage in map(bigrams, {text, *(piece for end in ends for piece in re.split(end, text))}):
         scores = ((-2 * len(passage & w) / (len(passage) + len(w)), name) for name, w in WORDINGS)
         if (best := min(scores))[0] <= -0.8:
             found.append(best)
@@ -44,9 +46,10 @@ def test_notices_and_commented_headers_are_told_apart(spark):
         "import os\n#" + header.replace("\n", "\n# ") + "\n" + prose(1, 300),
         "RELEASED under the MIT Licence!\nLicensed under CC BY-NC 4.0.",
         "They spoke of the MIT campus and of a license to drive.",
+        "Copyright 2020 Example Ltd. All rights reserved. Imprint and contact",
     ]
     found = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
-    assert [row.licenses for row in found] == [["GPL-2.0"], ["CC-BY-NC-4.0", "MIT"], []]
+    assert [row.licenses for row in found] == [["GPL-2.0"], ["CC-BY-NC-4.0", "MIT"], [], [RESERVED]]
 
 
 def test_the_size_bound_and_ties(spark):
