@@ -44,7 +44,7 @@ def digest(*values: Column | str) -> Column:
 
 def doc_key() -> Column:
     """The key that ties a result to its document even where ids are null or repeated."""
-    return digest("doc_id", text_of()).alias("doc_key")
+    return digest(F.col("doc_id").cast("long"), text_of()).alias("doc_key")
 
 
 def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:

@@ -71,7 +71,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix of `plan_mix` in the columns of `docs`: a row for each time a document is read.
 
-    The one reading per source during which the budget runs out ends at that word.
+    The one reading per source during which the budget runs out ends at that word. A document
+    without words is never read.
     """
     taken = "epochs * size * copies + last_epoch_words AS taken"
     allotted = _allot(docs, recipe).selectExpr("key", "size", taken).where("taken > 0")

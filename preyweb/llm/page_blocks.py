@@ -14,6 +14,8 @@ _MARKUP = re.compile(
     rf"(?is){HIDDEN_CONTENT}|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<rest>{TAG_REST})"
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+# `unescape` refuses numbers of thousands of digits. None of this length is a character.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Classes such as "has-sidebar" describe an element's surroundings, not the element.
@@ -61,6 +63,7 @@ class Block(NamedTuple):
 
 def page_blocks(html: str) -> list[Block]:
     """All visible blocks in page order. Unclosed and stray tags are tolerated."""
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:

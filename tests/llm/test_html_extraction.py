@@ -54,7 +54,7 @@ def test_markup_alone_serves_single_and_odd_pages(spark):
         '<form><p>Outside<main class="x"><p>Body<p><a href=x>Only a link</a></main>': "Body",
         '<div class="post has-sidebar">Text</div></b></div>': "Text",
         "<nav>Nothing else</nav><style>never closed": "",
-        "plain text": "plain text",
+        f"plain text &#{'9' * 5000};": "plain text \N{REPLACEMENT CHARACTER}",
         "<div>" * 50_000 + long: long,
         "": "",
         None: "",
