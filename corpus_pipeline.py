@@ -2,8 +2,12 @@
 
 Each stage takes a session, all that the stage before it kept, and the folder of input tables. All
 but the last return the columns of `documents`.
+
+    spark-submit corpus_pipeline.py --data IN --out OUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +16,9 @@ from preyweb.llm.jaccard_join import Similarity, keep_one_per_component
 from preyweb.llm.jobs import TRAINING_MIX, export_tokens, read_corpus_table
 from preyweb.llm.mixing import mix_documents
 from preyweb.llm.quality import keep_good_documents
-from preyweb.scratch import scratch_folder, write_table
+from preyweb.scratch import scratch_folder, scratch_scope, write_table
+from preyweb.session import build_session
+from preyweb.sources.release import Release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, TRAINING_MIX).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the token shards, and return each document's place and checksum as read from them."""
-    return export_tokens(docs)
+    return export_tokens(docs, out_dir)
 
 
 STAGES = [
@@ -49,13 +57,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each is written as Parquet and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each is written as Parquet and read again by the next.
+
+    The token files go to `<out_dir>/tokens`, or else to a scratch folder.
+    """
     docs, previous = read_corpus_table(spark, sf_dir), None
     for name, stage in STAGES:
         folder = scratch_folder(spark, name)
-        docs = write_table(stage(spark, docs, sf_dir), folder)
+        options = {"out_dir": out_dir} if stage is write_tokens else {}
+        docs = write_table(stage(spark, docs, sf_dir, **options), folder)
         if previous is not None:
             previous.remove()
         previous = folder
     return docs
+
+
+def main() -> None:
+    """Leave the token files in `OUT/tokens`, and a row per document in `OUT/tokens.parquet`."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with `documents` and `benchmark`")
+    parser.add_argument("--out", required=True, help="folder for the output")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as spark, scratch_scope(spark):
+        Release(spark, arguments.out).store("tokens", run(spark, arguments.data, arguments.out))
+
+
+if __name__ == "__main__":
+    main()
