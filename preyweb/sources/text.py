@@ -21,6 +21,12 @@ _MAX_ORDERED_FILES = 100_000
 # The fastest level is about three times as fast as the default, for files a fifth larger.
 _GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
+# On a local disk Spark hides a checksum beside each file, which an edit by hand leaves stale.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def read_lines(
     spark: SparkSession, path: str | Sequence[str], line_end: str | None = None
@@ -88,7 +94,8 @@ def split_fields(lines: DataFrame) -> DataFrame:
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     """The lines that line feeds end, each with its `file_id` and the offset of its `block`."""
-    return spark.read.text(path, lineSep="\n").selectExpr(
+    lines = spark.read.options(**_WITHOUT_CHECKSUMS).text(path, lineSep="\n")
+    return lines.selectExpr(
         "_metadata.file_path AS file_id",
         "_metadata.file_block_start AS block",
         "value AS line_text",

@@ -3,6 +3,7 @@
 import gzip
 
 from preyweb.plans import republish
+from preyweb.plans.categories import prey_hierarchy
 from preyweb.plans.outputs import HIERARCHY_HEADER
 from preyweb.session import changed_settings
 from tests import golden_web
@@ -54,6 +55,15 @@ def test_the_vote_reads_edited_diet_files_as_they_are(spark, tmp_path):
     assert gzip.decompress(edited.read_bytes()) == texts["order"]
 
 
+def test_a_published_file_can_be_edited_in_place(spark, golden_dir, tmp_path):
+    prey_hierarchy(spark, golden_dir, str(tmp_path))
+    for part in part_files(tmp_path / "prey_hierarchy"):
+        text = gzip.decompress(part.read_bytes())
+        part.write_bytes(gzip.compress(text.replace(b"Aves", b"Mammalia")))
+    matrix = republish.matrix_from_hierarchy(spark, f"{tmp_path}/prey_hierarchy/status=published")
+    assert set(rows_of(matrix.select("id", "Aves", "Mammalia"))) == {(2, 0, 0), (10, 0, 1)}
+
+
 def test_the_matrix_reads_an_edited_hierarchy_by_its_header(spark, tmp_path):
     rows = [
         HIERARCHY_HEADER,
