@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from preyweb.llm.arrays import bounds_of
-from preyweb.llm.packets import pack, pack_by_shard, shard_of, unpack
+from preyweb.llm.packets import group_evenly, pack, pack_by_shard, shard_of, unpack
 
-_PACKETS = "shard long, packet binary, block long"
+_PACKETS = "shard int, packet binary, block int"
 
 
 @dataclass(frozen=True)
@@ -61,9 +61,10 @@ class TextBlocks:
     """Rows with a `text`, in blocks. All steps of one query share a single shuffle of them."""
 
     def __init__(self, docs: DataFrame, n_bytes: int, sizing: Sizing):
-        n_blocks = max(1, math.ceil(n_bytes / sizing.block_bytes))
+        self._n_blocks = max(1, math.ceil(n_bytes / sizing.block_bytes))
         self.n_shards = max(1, math.ceil(n_bytes / sizing.shard_bytes))
-        self._docs = docs.withColumn("block", F.pmod(F.xxhash64(*docs.columns), F.lit(n_blocks)))
+        block = F.pmod(F.xxhash64(*docs.columns), F.lit(self._n_blocks))
+        self._docs = docs.withColumn("block", block.cast("int"))
 
     def ask(
         self,
@@ -88,11 +89,12 @@ class TextBlocks:
             values = answer(*unpack(received["packet"], widths))
             return received.set_column(1, "packet", pack([values], [1], bounds_of(n_records)))
 
-        return self.apply(send, _PACKETS, *earlier).groupBy("shard").applyInArrow(reply, _PACKETS)
+        sent = self.apply(send, _PACKETS, *earlier)
+        return group_evenly(sent, "shard", self.n_shards).applyInArrow(reply, _PACKETS)
 
     def apply(self, work: Callable[..., pa.Table], schema: str, *answers: DataFrame) -> DataFrame:
         """Call `work` with each block's rows and, per earlier question, its array of answers."""
-        blocks, n_questions = self._docs.groupBy("block"), len(answers)
+        blocks, n_questions = group_evenly(self._docs, "block", self._n_blocks), len(answers)
         if not answers:
             return blocks.applyInArrow(lambda docs: work(docs), schema)
 
@@ -105,5 +107,5 @@ class TextBlocks:
             table.select("shard", "packet", F.col("block").alias("to"), F.lit(n).alias("question"))
             for n, table in enumerate(answers)
         ]
-        mail = reduce(DataFrame.union, numbered)
-        return blocks.cogroup(mail.groupBy("to")).applyInArrow(work_with_answers, schema)
+        mail = group_evenly(reduce(DataFrame.union, numbered), "to", self._n_blocks)
+        return blocks.cogroup(mail).applyInArrow(work_with_answers, schema)

@@ -9,8 +9,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from preyweb.llm.arrays import narrowed, run_starts
+from preyweb.session import shuffle_partitions
 
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
@@ -25,6 +27,12 @@ def shard_order(hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarr
     return order, shards[order]
 
 
+def group_evenly(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by an int below `n_groups`. Tasks take the groups in turn, as hashing would clump."""
+    n_tasks = min(n_groups, shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
+
+
 def pack(columns: Sequence[np.ndarray], widths: Sequence[int], bounds: np.ndarray) -> pa.Array:
     """One packet for each segment of the records. Bytes beyond a column's width are cut off."""
     fields = [
@@ -42,7 +50,7 @@ def pack_by_shard(
     """Rows of `shard` and `packet`, for records that are in the order of their shards."""
     firsts = run_starts(shards)
     packets = pack(columns, widths, np.append(firsts, len(shards)))
-    return pa.record_batch({"shard": shards[firsts].astype(np.int64), "packet": packets})
+    return pa.record_batch({"shard": shards[firsts].astype(np.int32), "packet": packets})
 
 
 def unpack(packets: pa.ChunkedArray, widths: Sequence[int]) -> list[np.ndarray]:

@@ -63,7 +63,7 @@ class Tally:
             spectrum = np.bincount(np.minimum(counts[0], 5).view(np.int64), minlength=6)
             return pa.table({"figures": [[*spectrum[1:].tolist(), int(counts[0].sum())]]})
 
-        packets = rows.mapInArrow(send, "shard long, packet binary")
+        packets = rows.mapInArrow(send, "shard int, packet binary")
         every_shard = self.shards(rows.sparkSession).withColumn("packet", F.unhex(F.lit("")))
         shards = packets.union(every_shard).groupBy("shard")
         figures = shards.applyInArrow(merge, "figures array<long>")
@@ -73,7 +73,7 @@ class Tally:
     def shards(self, spark: SparkSession) -> DataFrame:
         """A row for every `shard`, from which to work on its file."""
         n_tasks = min(self.n_shards, shuffle_partitions(spark))
-        return spark.range(0, self.n_shards, 1, n_tasks).toDF("shard")
+        return spark.range(0, self.n_shards, 1, n_tasks).selectExpr("int(id) AS shard")
 
     def read(self, shard_rows: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Records]]:
         """The number and the records of each shard among some rows of `shards`."""
