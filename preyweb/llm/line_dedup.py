@@ -34,6 +34,8 @@ def remove_site_lines(pages: DataFrame, max_share: float = 0.1, min_pages: int =
         digest("page_id", "url", "text").alias("page_key"),
         F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array()).alias("lines"),
     )
+    # Stored, the texts needn't be derived from their markup a second time.
+    split = materialize(split, "page-lines")
     hashes = F.transform("lines", lambda line: F.when(line != "", F.xxhash64(line)))
     hashed = split.select("page_key", "host", hashes.alias("lines")).dropDuplicates(["page_key"])
     hashed = materialize(hashed, "line-hashes").where("host IS NOT NULL")
