@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -33,8 +34,8 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order of appearance, and the place of each key among them."""
-    encoded = pc.dictionary_encode(pa.array(keys))
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+    places, distinct = pd.factorize(keys)
+    return distinct, places
 
 
 def one_place_each(numbers: np.ndarray, n_distinct: int) -> np.ndarray:
