@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from preyweb.llm.array_files import read_arrays, write_arrays
 from preyweb.llm.arrays import factorize, hash_rows, narrowed, one_place_each
-from preyweb.llm.packets import pack_by_shard, shard_order, unpack
+from preyweb.llm.packets import group_evenly, pack_by_shard, shard_order, unpack
 from preyweb.session import shuffle_partitions
 
 
@@ -65,7 +65,7 @@ class Tally:
 
         packets = rows.mapInArrow(send, "shard int, packet binary")
         every_shard = self.shards(rows.sparkSession).withColumn("packet", F.unhex(F.lit("")))
-        shards = packets.union(every_shard).groupBy("shard")
+        shards = group_evenly(packets.union(every_shard), "shard", self.n_shards)
         figures = shards.applyInArrow(merge, "figures array<long>")
         *spectrum, total = figures.agg(*(F.sum(F.col("figures")[n]) for n in range(6))).collect()[0]
         return spectrum, total
