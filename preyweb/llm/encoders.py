@@ -13,6 +13,7 @@ _SLOT_BITS = 22
 _MAX_CACHED_IDS = 1 << 24
 _CACHE_ENTRY = np.dtype([("hash", "u8"), ("start", "u4"), ("count", "u4")])
 _WORDS_PER_CALL = 200
+_DIVIDER = b" \x01 "
 
 
 class TextEncoder:
@@ -44,6 +45,7 @@ class WordEncoder(TextEncoder):
         sample = b" Two  words,\tit's.\r\n\x0b\x0cthen 12 3 more... a.b "
         if not np.array_equal(super().encode([sample])[0], super().encode(sample.split())[0]):
             raise ValueError(f"{tokenizer_file} encodes white space, so it needs a TextEncoder")
+        self._divider_ids, _ = super().encode([_DIVIDER])
         self._n_cached = _MAX_CACHED_IDS
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,16 +72,24 @@ class WordEncoder(TextEncoder):
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> np.ndarray:
         """Tokenize the words, keep their ids, and return their cache entries."""
-        decoded, ids, word_of = [word.decode(errors="replace") for word in words], [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = decoded[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            word_of += [first + number for number in encoding.word_ids]
-        counts = np.bincount(np.array(word_of, np.int64), minlength=len(words))
+        firsts = range(0, len(words) + 1, _WORDS_PER_CALL)
+        groups = (words[first : first + _WORDS_PER_CALL] for first in firsts)
+        ids, counts = map(np.concatenate, zip(*map(self._encode_together, groups)))
         start, self._n_cached = self._n_cached, self._n_cached + len(ids)
         if self._n_cached > len(self._ids):
             self._ids = np.resize(self._ids, self._n_cached)
         self._ids[start : self._n_cached] = ids
         columns = [hashes, start + bounds_of(counts)[:-1], counts]
         return np.rec.fromarrays(columns, dtype=_CACHE_ENTRY).view(np.ndarray)
+
+    def _encode_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text with dividers, which is much cheaper than one by one.
+
+        The rare group in which a word has the divider's id is encoded one by one after all.
+        """
+        ids, _ = super().encode([_DIVIDER.join([*words, b""])])
+        if len(self._divider_ids) == 1:
+            ends = np.flatnonzero(ids == self._divider_ids)
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return super().encode(words)

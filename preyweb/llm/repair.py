@@ -42,57 +42,63 @@ def compress(ids: np.ndarray, ends: np.ndarray, min_count: int = 5) -> tuple[Gra
     """
     is_used = np.bincount(ids) > 0
     alphabet = np.flatnonzero(is_used)
-    symbols = (np.cumsum(is_used) - 1).take(ids)
-    lengths, no_rules = np.ones(len(alphabet), np.int64), np.empty(0, np.int64)
-    rules = [no_rules]
+    symbols = (np.cumsum(is_used, dtype=np.int32) - 1).take(ids)
+    lengths, halves = np.ones(len(alphabet), np.int64), [np.empty((2, 0), np.int64)]
 
     # Each symbol stands at the place of its first id in `result`; -1 fills the rest.
-    result, places = symbols.astype(np.int32), np.arange(len(ids))
+    result, places = symbols.copy(), np.arange(len(ids), dtype=np.uint32)
     joins_next = np.ones(len(ids), bool)
     joins_next[ends - 1] = False
-    while len(firsts := np.flatnonzero(joins_next)):
-        pairs, pair_of = factorize(symbols[firsts] << 32 | symbols[firsts + 1])
-        is_frequent, winners = _contest(firsts, pair_of, len(pairs), min_count)
+    while len(symbols):
+        pairs, pair_of = _number_pairs(symbols, joins_next, len(lengths))
+        joins_next, winners = _contest(pair_of, min_count)
         is_rule = np.bincount(pair_of[winners], minlength=len(pairs)) >= min_count
-        winners = winners[is_rule[pair_of[winners]]]
+        replaced = winners[np.flatnonzero(is_rule[pair_of[winners]])]
 
-        replaced = firsts[winners]
-        symbols[replaced] = (len(lengths) - 1 + np.cumsum(is_rule))[pair_of[winners]]
-        result[places[replaced]], result[places[replaced + 1]] = symbols[replaced], -1
-        rules.append(pairs[is_rule])
-        lengths = np.append(lengths, lengths[rules[-1] >> 32] + lengths[rules[-1] & 0xFFFFFFFF])
+        new_symbols = (len(lengths) - 1 + np.cumsum(is_rule, dtype=np.int32))[pair_of[replaced]]
+        symbols[replaced] = result[places[replaced]] = new_symbols
+        result[places[replaced + 1]] = -1
+        halves.append(np.array(divmod(pairs[is_rule].astype(np.int64) - 1, len(lengths))))
+        lengths = np.append(lengths, lengths[halves[-1]].sum(axis=0))
 
-        joins_next[firsts] = is_frequent
         joins_next[replaced] = joins_next[replaced + 1]
         is_live = joins_next | np.roll(joins_next, 1)
         is_live[replaced + 1] = False
         live = np.flatnonzero(is_live)
         symbols, places, joins_next = symbols[live], places[live], joins_next[live]
 
-    pairs = np.concatenate(rules)
-    grammar = Grammar(*map(narrowed, (alphabet, pairs >> 32, pairs & 0xFFFFFFFF, lengths)))
+    grammar = Grammar(*map(narrowed, (alphabet, *np.concatenate(halves, axis=1), lengths)))
     return grammar, narrowed(result[np.flatnonzero(result >= 0)])
 
 
-def _contest(
-    firsts: np.ndarray, pair_of: np.ndarray, n_pairs: int, min_count: int
+def _number_pairs(
+    symbols: np.ndarray, joins_next: np.ndarray, n_symbols: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Which occurrences are of frequent pairs, and the ones among them that beat their overlaps."""
-    overlaps_next = firsts[1:] == firsts[:-1] + 1
+    """`factorize` the pair at each symbol as 1 + left * n_symbols + right, or 0 if it has none."""
+    codes = symbols.astype(np.min_scalar_type(n_symbols**2))
+    return factorize((codes * n_symbols + np.roll(codes, -1) + 1) * joins_next)
+
+
+def _contest(pair_of: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which symbols begin a frequent pair, and those of them that beat both their neighbours."""
+    no_pair = pair_of[-1]
     # In a run of one symbol, only every other pair can be replaced.
-    in_run = np.flatnonzero(overlaps_next & (pair_of[1:] == pair_of[:-1])) + 1
+    in_run = np.flatnonzero(pair_of[1:] == pair_of[:-1]) + 1
     runs = run_starts(in_run - np.arange(len(in_run)))
     depth = in_run - np.repeat(in_run[runs], np.diff(runs, append=len(in_run)))
     skipped = in_run[depth % 2 == 0]
 
-    counts = np.bincount(pair_of) - np.bincount(pair_of[skipped], minlength=n_pairs)
+    counts = np.bincount(pair_of)
+    np.subtract.at(counts, pair_of[skipped], 1)
+    counts[no_pair] = 0
+    frequent = np.flatnonzero(counts >= min_count)
     # Scattered tie-breaks let a long repeat shrink everywhere at once instead of from one end.
-    tie_breaks = np.arange(n_pairs) * 0x9E3779B1 & 0xFFFFFFFF
-    strength = np.where(counts >= min_count, counts << 32 | tie_breaks, 0)[pair_of]
+    weakest_first = np.argsort(counts[frequent] << 32 | frequent * 0x9E3779B1 & 0xFFFFFFFF)
+    ranks = np.zeros(len(counts), np.int32)
+    ranks[frequent[weakest_first]] = np.arange(1, len(frequent) + 1)
+
+    strength = ranks[pair_of]
     is_frequent = strength > 0
     strength[skipped] = 0
-
-    wins = strength > 0
-    wins[:-1] &= ~overlaps_next | (strength[:-1] > strength[1:])
-    wins[1:] &= ~overlaps_next | (strength[1:] > strength[:-1])
+    wins = (strength > np.roll(strength, 1)) & (strength > np.roll(strength, -1))
     return is_frequent, np.flatnonzero(wins)

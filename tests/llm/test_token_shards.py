@@ -25,7 +25,7 @@ from tests.support import rows_of
 WORD_BPE = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
 BYTE_BPE = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
 ROWS = with_odd_rows(
-    [*(prose(seed % 40, 100) for seed in range(60)), "it's a<|endoftext|>b 's", prose(70, 40_000)]
+    [*(prose(n % 40, 100) for n in range(60)), "it's a<|endoftext|>b 's c\x01", prose(70, 40_000)]
 )
 
 
