@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from preyweb.llm.arrays import bounds_of, ranges, run_starts, segment_sums, text_slices, utf8_list
+from preyweb.llm.arrays import ranges, run_starts, segment_sums, text_slices, utf8_list
 from preyweb.llm.corpus import broadcast_with_code, doc_key, text_bytes, text_of, without_documents
 from preyweb.llm.simhash import HammingIndex, fingerprints
 from preyweb.llm.words import hash_windows, split_words, window_starts
