@@ -12,13 +12,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from preyweb.functions.text import words
 from preyweb.operators.interactions import LINK
+from preyweb.operators.lineage import usual_ancestors
 from preyweb.operators.relational import join_on
-from preyweb.scratch import materialize, materialize_measured
+from preyweb.scratch import materialize
 
 PLACING_RANKS = ("family", "order", "class")
 
-# A link is unusual if its surprise lies this many standard deviations above the mean.
+# A link is unusual if its surprise lies this many standard deviations above the mean of its basis.
 UNUSUAL_DEVIATIONS = 2
 
 # A link of more than average surprise is likely reversed if its reverse is this much likelier.
@@ -33,6 +35,23 @@ _SMOOTHING = 5
 _FOOD = ("food_rank", "food_group")
 
 
+def place_names(terms: DataFrame, lineages: DataFrame) -> DataFrame:
+    """The usual family, order and class of each `term_name`, from the lineages that it resolves to.
+
+    A name without any, such as "Gadus sp.", is placed like the names with the same first word.
+    """
+    first_word = F.lower(F.get(words("term_name"), 0))
+
+    def placed_by(key: str) -> DataFrame:
+        usual = usual_ancestors(lineages.withColumn("genus", first_word), [key], PLACING_RANKS)
+        return usual.groupBy(key).pivot("rank_label", list(PLACING_RANKS)).agg(F.min("rank_name"))
+
+    resolved = materialize(placed_by("term_name"), "placed-names")
+    others = terms.select("term_name").distinct().join(resolved, "term_name", "left_anti")
+    guessed = join_on(others.withColumn("genus", first_word), placed_by("genus"), ["genus"])
+    return resolved.unionByName(guessed.drop("genus")).withColumnRenamed("term_name", "name")
+
+
 def score_links(links: DataFrame, placings: DataFrame) -> DataFrame:
     """Add to each link its `surprise`, that of its reverse, their `basis` and a `verdict`.
 
@@ -50,9 +69,12 @@ def score_links(links: DataFrame, placings: DataFrame) -> DataFrame:
             F.expr("max(closeness) FILTER (WHERE as_stated) AS closeness"),
         )
     )
-    moments = "struct(coalesce(avg(surprise), 0D), coalesce(stddev_pop(surprise), 0D))"
-    scored, (mean, deviation) = materialize_measured(by_link, "surprises", moments)
-    surprise = F.col("surprise")
+    surprises = materialize(by_link, "surprises")
+    one_row_per_circle = surprises.groupBy("closeness").agg(
+        F.avg("surprise").alias("mean"), F.stddev_pop("surprise").alias("deviation")
+    )
+    scored = join_on(surprises, F.broadcast(one_row_per_circle), ["closeness"])
+    surprise, mean, deviation = F.col("surprise"), F.col("mean"), F.col("deviation")
     is_reversed = surprise - F.col("reverse_surprise") > math.log(REVERSAL_ODDS)
     verdict = (
         F.when(surprise.isNull(), "unassessed")
@@ -62,7 +84,9 @@ def score_links(links: DataFrame, placings: DataFrame) -> DataFrame:
     )
     basis = F.coalesce(F.get(F.lit(list(_CIRCLES)), "closeness"), F.lit("prey_not_placed"))
     judged = links.join(scored, list(LINK), "left")
-    return judged.withColumns({"basis": basis, "verdict": verdict}).drop("closeness")
+    return judged.withColumns({"basis": basis, "verdict": verdict}).drop(
+        "closeness", "mean", "deviation"
+    )
 
 
 def _both_readings(links: DataFrame, placings: DataFrame) -> DataFrame:

@@ -152,6 +152,7 @@ def test_planted_mistakes_are_the_most_suspicious_links(spark, tmp_path):
         for b in members
     ]
     mistakes = {("krill 1", "cod 1"): "likely_reversed", ("cod 2", "kelp 2"): "unusual_prey"}
+    mistakes["cod 4", "Kelp sp."] = "unusual_prey"
     unplaced = [("cod 3", "mud"), ("monster", "krill 3")]
     names = [(f"{kind} {number}", kind) for kind in kinds for number in members]
     data_dir = write_inputs(
