@@ -28,23 +28,21 @@ from preyweb.scratch import materialize
 
 _RESULT = "page_id long, url string, text string, n_blocks long, n_template_blocks long"
 
-# What a page costs in memory beyond its markup, so that empty pages also fill a cohort.
-_PAGE_OVERHEAD_BYTES = 100
-
 
 @dataclass(frozen=True)
 class TemplateSearch:
     """A run of `min_tokens` is template if it is on `min_share` of the pages and `min_pages`.
 
     Articles quote and copy each other, so inside a declared article it takes `min_article_pages`.
-    A host with more than `cohort_bytes` of markup is dealt at random into cohorts of about that
-    size, each with a suffix array of its own; a template has about the same share in all of them.
+    A host with more than `cohort_pages` or `cohort_bytes` is dealt at random into cohorts of about
+    that size, each with a suffix array of its own; a template has about the same share in all.
     """
 
     min_tokens: int = 6
     min_share: float = 0.5
     min_pages: int = 2
     min_article_pages: int = 6
+    cohort_pages: int = 256
     cohort_bytes: int = 4 << 20
 
 
@@ -63,8 +61,10 @@ def extract_main_text(pages: DataFrame, search: TemplateSearch = TemplateSearch(
         F.make_valid_utf8(text_of("html")).alias("html"),
         host_of(F.col("url")).alias("host"),
     )
-    host_bytes = F.sum(F.octet_length("html") + _PAGE_OVERHEAD_BYTES)
-    sizes = hosted.groupBy("host").agg(F.ceil(host_bytes / search.cohort_bytes).alias("n_cohorts"))
+    n_cohorts = F.greatest(
+        F.count("*") / search.cohort_pages, F.sum(F.octet_length("html")) / search.cohort_bytes
+    )
+    sizes = hosted.groupBy("host").agg(F.ceil(n_cohorts).alias("n_cohorts"))
     large_hosts = materialize(sizes.where("n_cohorts > 1"), "large-hosts")
     cohort = F.expr("pmod(xxhash64(page_id, url, html), coalesce(n_cohorts, 1))")
     dealt = join_on(hosted, large_hosts, ["host"], "left").withColumn("cohort", cohort)
