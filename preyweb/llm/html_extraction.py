@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from preyweb.llm.arrays import bounds_of, segment_sums
+from preyweb.llm.copies import number_copies
 from preyweb.llm.corpus import text_of
 from preyweb.llm.markup import host_of
 from preyweb.llm.page_blocks import ARTICLE, PAGE, Block, page_blocks
@@ -66,8 +67,9 @@ def extract_main_text(pages: DataFrame, search: TemplateSearch = TemplateSearch(
     )
     sizes = hosted.groupBy("host").agg(F.ceil(n_cohorts).alias("n_cohorts"))
     large_hosts = materialize(sizes.where("n_cohorts > 1"), "large-hosts")
-    cohort = F.expr("pmod(xxhash64(page_id, url, html), coalesce(n_cohorts, 1))")
-    dealt = join_on(hosted, large_hosts, ["host"], "left").withColumn("cohort", cohort)
+    sized = join_on(number_copies(hosted, "page_id"), large_hosts, ["host"], "left")
+    cohort = F.expr("pmod(xxhash64(page_id, url, html, copy), coalesce(n_cohorts, 1))")
+    dealt = sized.withColumn("cohort", cohort)
     return dealt.groupBy("host", "cohort").applyInArrow(lambda c: _extract(c, search), _RESULT)
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from preyweb.llm.copies import expand_copies
 from preyweb.llm.corpus import digest, keyed_rows, text_of, words_of
 from preyweb.operators.relational import join_on, number_rows
 from preyweb.scratch import materialize
@@ -63,7 +64,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     in id, source and text each get a row and follow each other in the order, so ties are harmless.
     An empty table gives an empty result.
     """
-    copies = _allot(docs, recipe).withColumn("copy", F.explode(F.expr("sequence(0, copies - 1)")))
+    copies = expand_copies(_allot(docs, recipe))
     taken = "epochs * size + least(size, greatest(0, last_epoch_words - copy * size)) AS taken"
     return copies.selectExpr("doc_id", "size", "source_size", "target", taken, "source")
 

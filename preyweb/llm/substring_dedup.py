@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from preyweb.llm.arrays import bounds_of, run_starts, scramble, segment_sums, utf8_list
 from preyweb.llm.blocks import Question, Sizing, TextBlocks, ask_at_most_twice, ask_by_short_key
+from preyweb.llm.copies import number_copies
 from preyweb.llm.corpus import ids_and_texts, text_bytes
 from preyweb.llm.packets import shard_of
 from preyweb.llm.words import Words, hash_windows, split_words, window_starts
@@ -63,7 +64,7 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    blocks = TextBlocks(ids_and_texts(docs), text_bytes(docs), sizing)
+    blocks = TextBlocks(number_copies(ids_and_texts(docs), "doc_id"), text_bytes(docs), sizing)
     passes = _Passes(window_words, blocks.n_shards)
     estimates = blocks.ask(passes.sketch, [4], sketch.estimate)
     repeats = blocks.ask(passes.fingerprints, [8, 4], _occurs_again, estimates)

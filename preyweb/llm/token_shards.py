@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from preyweb.llm.array_files import read_arrays, write_arrays
 from preyweb.llm.arrays import bounds_of, text_slices, utf8_list
+from preyweb.llm.copies import number_copies
 from preyweb.llm.corpus import broadcast_with_code, ids_and_texts, workspace
 from preyweb.llm.encoders import TextEncoder
 from preyweb.llm.repair import Grammar, compress
@@ -56,8 +57,9 @@ def write_token_shards(
             sizes = _write_shard(f"{location}/{file}", shard, shared_encoder.value, end_id)
             yield pa.RecordBatch.from_pylist([{"part": part, "file": file} | sizes])
 
-    in_order = ids_and_texts(docs).orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
     with workspace(spark):
+        texts = number_copies(ids_and_texts(docs), "doc_id")
+        in_order = texts.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), "copy")
         written = materialize(in_order.mapInArrow(write, _WRITTEN), "shards")
         _with_starts(written).write.parquet(f"{folder}/manifest")
     shared_encoder.destroy()
