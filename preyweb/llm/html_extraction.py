@@ -21,7 +21,8 @@ from preyweb.llm.arrays import bounds_of, segment_sums
 from preyweb.llm.copies import number_copies
 from preyweb.llm.corpus import text_of
 from preyweb.llm.markup import host_of
-from preyweb.llm.page_blocks import ARTICLE, PAGE, Block, page_blocks
+from preyweb.llm.page_blocks import Block, page_blocks
+from preyweb.llm.page_elements import ARTICLE, PAGE
 from preyweb.llm.suffix_array import shared_runs
 from preyweb.llm.words import split_words
 from preyweb.operators.relational import join_on

@@ -3,60 +3,28 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 from preyweb.llm.markup import BLOCK_TAGS, HIDDEN_CONTENT, TAG_REST
-
-# How plainly an element is declared to hold the content.
-PAGE, MAIN, ARTICLE = 0, 1, 2
+from preyweb.llm.page_elements import NO_BOX, Element, child_element
 
 _MARKUP = re.compile(
     rf"(?is){HIDDEN_CONTENT}|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<rest>{TAG_REST})"
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 # `unescape` refuses numbers of thousands of digits. None of this length is a character.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-
-# Classes such as "has-sidebar" describe an element's surroundings, not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-# Elements, ARIA roles, and words in a class or id that declare something to be page furniture.
-_FURNITURE_TAGS = frozenset(
-    "aside button canvas dialog footer form header menu nav object select svg template".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """
-    ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar signup social sponsor sponsored
-    subscribe widget
-    """.split()
-)
-
-
-class Element(NamedTuple):
-    """An open element, with what it inherits. `label` names the block element around it."""
-
-    tag: str = ""
-    label: str = ""
-    scope: int = PAGE
-    is_furniture: bool = False
-    is_heading_box: bool = False
-    is_link: bool = False
-
 
 class Block(NamedTuple):
-    """Decoded text with single spaces."""
+    """Decoded text with single spaces, and the facts about its `Element`."""
 
     text: str
     label: str
     scope: int
+    box: int
     is_furniture: bool
     is_mostly_links: bool
 
@@ -75,13 +43,30 @@ def page_blocks(html: str) -> list[Block]:
             reader.open(markup["tag"].lower(), markup["rest"])
     reader.add_text(html[position:])
     reader.end_block()
-    return reader.blocks
+    content_boxes = (NO_BOX, _content_box(reader.blocks))
+    return [
+        block if block.box in content_boxes else block._replace(is_furniture=True)
+        for block in reader.blocks
+    ]
+
+
+def _content_box(blocks: list[Block]) -> int:
+    """The box that wraps the content: it has a headline, and more prose than lies outside boxes."""
+    prose, headed = Counter(), [NO_BOX]
+    for block in blocks:
+        if block.is_furniture:
+            continue
+        if block.label.partition(".")[0] == "h1":
+            headed.append(block.box)
+        elif not block.is_mostly_links:
+            prose[block.box] += len(block.text)
+    return NO_BOX if NO_BOX in headed[1:] else max(headed, key=lambda box: prose[box])
 
 
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open, self._n_open = [Element()], Counter()
+        self._open, self._n_open, self._numbers = [Element()], Counter(), count(1)
         self._pieces: list[tuple[str, Element]] = []
 
     def add_text(self, text: str) -> None:
@@ -95,7 +80,7 @@ class _Reader:
             if tag == self._open[-1].tag == "li":
                 self.close("li")
         if tag not in _VOID_TAGS and not (tag == "svg" and rest.endswith("/>")):
-            self._open.append(_child(self._open[-1], tag, rest))
+            self._open.append(child_element(self._open[-1], tag, rest, next(self._numbers)))
             self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -111,37 +96,14 @@ class _Reader:
         visible = [element for text, element in pieces if text.strip()]
         if not visible:
             return
-        lead = min(visible, key=lambda element: element.is_furniture)
-        pieces = [piece for piece in pieces if piece[1].is_furniture <= lead.is_furniture]
+        lead = min(visible, key=_remoteness)
+        pieces = [piece for piece in pieces if _remoteness(piece[1]) <= _remoteness(lead)]
         text = " ".join("".join(text for text, _ in pieces).split())
         linked = sum(len(text.strip()) for text, element in pieces if element.is_link)
-        block = Block(text, lead.label, lead.scope, lead.is_furniture, 2 * linked > len(text))
-        self.blocks.append(block)
-
-
-def _child(parent: Element, tag: str, rest: str) -> Element:
-    attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(rest.lower())}
-    role, classes = attributes.get("role"), attributes.get("class", "")
-    label = ".".join([tag, *classes.split()]) if tag in BLOCK_TAGS else parent.label
-    if tag in ("html", "body"):
-        return Element(tag, label)
-    if "main" in (tag, role):
-        return Element(tag, label, max(parent.scope, MAIN))
-
-    names = _DESCRIPTIVE_CLASS.sub("", f"{classes} {attributes.get('id', '')}")
-    reasons = _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names)) | _FURNITURE_TAGS & {tag}
-    is_hidden = (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or _INVISIBLE.search(attributes.get("style", "")) is not None
-    )
-    is_marked = bool(reasons) or is_hidden or role in _FURNITURE_ROLES
-    # An article's own header is furniture, except for the headline in it.
-    is_heading_box = parent.is_heading_box and not is_marked
-    if reasons == {"header"} and parent.scope > PAGE and not parent.is_furniture:
-        is_heading_box = True
-    is_furniture = (is_marked or parent.is_furniture) and not (tag == "h1" and is_heading_box)
-
-    is_article = "article" in (tag, role) or attributes.get("itemprop") == "articlebody"
-    scope = ARTICLE if is_article else parent.scope
-    return Element(tag, label, scope, is_furniture, is_heading_box, parent.is_link or tag == "a")
+        self.blocks.append(
+            Block(text, lead.label, lead.scope, lead.box, lead.is_furniture, 2 * linked > len(text))
+        )
+
+
+def _remoteness(element: Element) -> tuple[bool, int]:
+    return element.is_furniture, element.box

@@ -66,6 +66,40 @@ def test_markup_alone_serves_single_and_odd_pages(spark):
     assert rows_of(found.select("page_id", "url", "text")) == expected
 
 
+def assert_extracted(spark, cases: dict[str, str]) -> None:
+    """Each page is the only one of its host."""
+    rows = [(n, f"http://{n}.test", html) for n, html in enumerate(cases)]
+    texts = extract_main_text(frame(spark, SCHEMA, rows)).select("page_id", "text")
+    assert dict(texts.collect()) == dict(enumerate(cases.values()))
+
+
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(spark):
+    article, long = "<h1>Title</h1><p>The body</p>", f"<p>{paragraph(1)}</p>"
+    pages = [
+        f"<form><nav>Menu</nav><article>{article}</article><footer>End</footer></form>",
+        f'<div class="page sidebar-left">{article}<div class="sidebar">{long}</div></div>',
+        f'<div class="menu-closed"><form>{article}<div id="comments">{long}</div></form></div>',
+        f'{article}<div class="sidebar"><h1>About us</h1>{long}</div>',
+        f"<form><h1>Sign up</h1>{long}</form><article>{article}</article>",
+        f'{article}<div class="widget"><article>{long}</article></div>',
+        f'<div class="hasSidebar">{article}</div><div class="siteFooter">{long}</div>',
+    ]
+    assert_extracted(spark, dict.fromkeys(pages, "Title\nThe body"))
+
+
+def test_headings_and_listings_are_not_mistaken_for_furniture(spark):
+    cases = {
+        '<article><h2 id="related-work">Related work</h2><p>Text': "Related work\nText",
+        "<article><section><header><h2>Part</h2><p>2 min read</header><p>Text": "Part\nText",
+        '<div class="post-header"><h1>Title</h1><p>By someone</div><p>Text': "Title\nText",
+        '<div class="site-header"><h1>Site</h1></div><p>Text': "Text",
+        "<article><header hidden><h1>Unseen</h1></header><p>Text": "Text",
+        '<h2><a name="part">Part</a></h2><p>Text<span class="menu">Edit</span>': "Part\nText",
+        '<pre><code>x = 1 <span class="comment"># one</span></code></pre>': "x = 1 # one",
+    }
+    assert_extracted(spark, cases)
+
+
 def test_the_sample_pages_give_their_articles(spark):
     data_dir, expected = sample_dir("sf0.01"), {}
     for page in jobs.read_corpus_table(spark, data_dir, "pages").collect():
