@@ -1,9 +1,10 @@
 """Finding licence texts and notices by their Dice coefficient, in built-in functions only.
 
 A notice is a small part of a document, so every sentence, line and paragraph is compared as well as
-the whole text. Two sets reach a coefficient of t only if neither is over (2 - t) / t times their
-overlap. So a passage meets just the templates of about its size, and only if enough of its bigrams
-are in any template at all.
+the whole text, and so is every run of lines that read like a licence, as in the header of a source
+file. Two sets reach a coefficient of t only if neither is over (2 - t) / t times their overlap. So
+a passage meets just the templates of about its size, and only if enough of its bigrams are in any
+template at all.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,12 @@ _MAX_BROADCAST_CHARS = 2_000_000
 
 _SENTENCE_END, _LINE_END, _PARAGRAPH_END = "[\t\n]", "\n", "\n[ \t]*\n"
 
+# A shorter run of lines is a stack of one-line notices, which are compared one by one.
+_MIN_RUN_WORDS = 25
+
+# The templates' bigrams are told by these bits of their hashes, which bounds the set of them.
+_KNOWN_BITS = (1 << 20) - 1
+
 # Keeps rounding from pruning a pair that is exactly at the limit.
 _SLACK = 1e-9
 
@@ -36,8 +43,14 @@ def scan_licenses(
     if not templates or not 0 < min_dice <= 1:
         raise ValueError("give at least one template, and a min_dice above 0 and up to 1")
     keyed = ids_and_texts(docs).select("doc_id", doc_key(), "text")
+    max_ratio = (2 - min_dice) / min_dice + _SLACK
+    wordings = _banded_templates(docs.sparkSession, templates, max_ratio)
+    passages = _passages(keyed, _reads_like_license(wordings, max_ratio))
+    if sum(len(text) for _, text in templates) <= _MAX_BROADCAST_CHARS:
+        wordings = F.broadcast(wordings)
     best_of_passage = (
-        _matches(_passages(keyed), templates, min_dice)
+        _compare(passages, wordings, max_ratio)
+        .where(F.col("dice") >= min_dice)
         .groupBy("doc_key", "place")
         .agg(F.min(F.struct((-F.col("dice")).alias("negated"), "license")).alias("best"))
     )
@@ -49,25 +62,28 @@ def scan_licenses(
     )
 
 
-def _passages(keyed: DataFrame) -> DataFrame:
-    pieces = (F.split("text", end) for end in (_SENTENCE_END, _LINE_END, _PARAGRAPH_END))
-    passages = F.array_distinct(F.concat(*pieces, F.array("text")))
-    numbered = F.posexplode(passages).alias("place", "text")
-    return _with_bigrams(_normalised(keyed).select("doc_key", numbered))
+def _passages(keyed: DataFrame, reads_like_license: str) -> DataFrame:
+    """The `bigrams` of each passage that could match. A bar stands for a line that could not."""
+    lined = _normalised(keyed).withColumn("lines", F.split("text", _LINE_END))
+    hashed = lined.withColumn("sets", F.transform(F.transform("lines", words_of), _bigrams_of))
+    lines = f"zip_with(lines, sets, (line, bigrams) -> if({reads_like_license}, line, '|'))"
+    barred = hashed.withColumn("lines", F.expr(lines))
 
+    runs = F.split(F.array_join("lines", " "), r"\|[| ]*")
+    long_runs = F.filter(runs, lambda run: F.size(words_of(run)) >= _MIN_RUN_WORDS)
+    pieces = (F.split("text", end) for end in (_SENTENCE_END, _PARAGRAPH_END))
+    passages = F.array_distinct(F.concat(*pieces, "lines", long_runs, F.array("text")))
+    numbered = barred.select("doc_key", F.posexplode(passages).alias("place", "text"))
+    return _with_bigrams(numbered).where(reads_like_license)
 
-def _matches(passages: DataFrame, templates: Sequence[Template], min_dice: float) -> DataFrame:
-    """Join on the size band, prune by the exact size bound, and only then intersect."""
-    max_ratio = (2 - min_dice) / min_dice + _SLACK
-    wordings = _banded_templates(passages.sparkSession, templates, max_ratio)
+
+def _compare(passages: DataFrame, wordings: DataFrame, max_ratio: float) -> DataFrame:
+    """Join on the size band, prune by the exact size bound, and only then compute the `dice`."""
     size, wanted = F.size("bigrams"), F.size("wording")
-    if sum(len(text) for _, text in templates) <= _MAX_BROADCAST_CHARS:
-        passages = passages.where(size <= _n_known_bigrams(wordings) * max_ratio)
-        wordings = F.broadcast(wordings)
     comparable = (size <= wanted * max_ratio) & (wanted <= size * max_ratio)
     dice = F.try_divide(2 * F.size(F.array_intersect("bigrams", "wording")), size + wanted)
     pairs = passages.where(size > 0).withColumn("band", _size_band(size)).join(wordings, "band")
-    return pairs.withColumn("dice", F.when(comparable, dice)).where(F.col("dice") >= min_dice)
+    return pairs.withColumn("dice", F.when(comparable, dice))
 
 
 def _banded_templates(
@@ -81,11 +97,13 @@ def _banded_templates(
     return table.withColumn("band", F.explode(bands)).withColumnRenamed("bigrams", "wording")
 
 
-def _n_known_bigrams(wordings: DataFrame) -> Column:
-    """How many of a passage's `bigrams` any template has."""
-    bigrams = wordings.select(F.explode("wording")).distinct().collect()
-    known = ", ".join(f"{bigram}L" for (bigram,) in bigrams) or "NULL"
-    return F.expr(f"size(filter(bigrams, bigram -> bigram IN ({known})))")
+def _reads_like_license(wordings: DataFrame, max_ratio: float) -> str:
+    """The SQL condition that enough of a passage's `bigrams` are in some template for a match."""
+    hashes = wordings.select(F.explode("wording").alias("bigram"))
+    marks = hashes.selectExpr(f"bigram & {_KNOWN_BITS}").distinct().collect()
+    known = ", ".join(f"{mark}L" for (mark,) in marks) or "NULL"
+    n_known = f"size(filter(bigrams, bigram -> (bigram & {_KNOWN_BITS}) IN ({known})))"
+    return f"size(bigrams) <= {n_known} * {max_ratio}D"
 
 
 def _size_band(size: Column) -> Column:
@@ -102,8 +120,11 @@ def _normalised(rows: DataFrame) -> DataFrame:
 def _with_bigrams(rows: DataFrame) -> DataFrame:
     """Replace a normalised `text` by the distinct hashes of its word `bigrams`."""
     worded = rows.withColumn("words", words_of(F.col("text")))
-    words = F.col("words")
+    hashed = worded.withColumn("bigrams", _bigrams_of(F.col("words"))).drop("text", "words")
+    return with_column_once(hashed, "bigrams", F.col("bigrams"))
+
+
+def _bigrams_of(words: Column) -> Column:
     places = F.when(F.size(words) > 1, F.sequence(F.lit(1), F.size(words) - 1)).otherwise(F.array())
     bigrams = F.transform(places, lambda place: F.xxhash64(words[place - 1], words[place]))
-    hashed = worded.withColumn("bigrams", F.array_distinct(bigrams)).drop("text", "words")
-    return with_column_once(hashed, "bigrams", F.col("bigrams"))
+    return F.array_distinct(bigrams)

@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import groupby
 
 from preyweb.llm import jobs
 from preyweb.llm.license_templates import COMMON_LICENSES, Template
@@ -14,12 +15,22 @@ def bigrams(text: str) -> set[tuple]:
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 WORDINGS = [(name, bigrams(text)) for name, text in COMMON_LICENSES]
+KNOWN = set().union(*(wording for _, wording in WORDINGS))
+
+
+def runs_of_license_lines(text: str) -> list[str]:
+    def is_known(line: str) -> bool:
+        return 2 * len(bigrams(line)) <= 3 * len(bigrams(line) & KNOWN)
+
+    joined = (" ".join(lines) for known, lines in groupby(text.split("\n"), is_known) if known)
+    return [run for run in joined if len(re.findall(r"[^\W_]+", run)) >= 25]
 
 
 def brute_force(text: str) -> tuple:
     found = []
     ends = (r"[.!?|] |[\t\n]", r"\n", r"\n[^\w\n]*\n")
-    for passage in map(bigrams, {text, *(piece for end in ends for piece in re.split(end, text))}):
+    pieces = (piece for end in ends for piece in re.split(end, text))
+    for passage in map(bigrams, {text, *pieces, *runs_of_license_lines(text)}):
         scores = ((-2 * len(passage & w) / (len(passage) + len(w)), name) for name, w in WORDINGS)
         if (best := min(scores))[0] <= -0.8:
             found.append(best)
@@ -52,6 +63,16 @@ def test_notices_and_commented_headers_are_told_apart(spark):
     assert [row.licenses for row in found] == [["GPL-2.0"], ["CC-BY-NC-4.0", "MIT"], [], [RESERVED]]
 
 
+def test_a_licence_of_several_paragraphs_is_found_within_a_longer_file(spark):
+    names, texts = ["BSD-2-Clause", "BSD-3-Clause", "MIT", "MPL-2.0"], []
+    for wanted in names:
+        terms = max((text for name, text in COMMON_LICENSES if name == wanted), key=len).strip()
+        comment = re.sub(r"(?<=[.:])\n", "\n\n", terms).replace("\n", "\n * ")
+        texts.append(f"{prose(1, 300)}\n/* {comment} */\n{prose(2, 300)}")
+    found = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [(row.license, row.dice) for row in found] == [(name, 1.0) for name in names]
+
+
 def test_the_size_bound_and_ties(spark):
     templates = [Template("B", "a b c d e f g"), Template("A", "a b c d e f g")]
     texts = ["a b c d", "a b c d e", "a b c d e f g h i j", "a b c d e f g h i j k"]
