@@ -14,6 +14,7 @@ _MAX_CACHED_IDS = 1 << 24
 _CACHE_ENTRY = np.dtype([("hash", "u8"), ("start", "u4"), ("count", "u4")])
 _WORDS_PER_CALL = 200
 _DIVIDER = b" \x01 "
+_PLAIN_WORDS = "word then, last. \N{GOTHIC LETTER AHSA}".encode().split()
 
 
 class TextEncoder:
@@ -48,6 +49,14 @@ class WordEncoder(TextEncoder):
         self._divider_ids, _ = super().encode([_DIVIDER])
         self._n_cached = _MAX_CACHED_IDS
 
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or " "
+        self._is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_end[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = 1
+        ids, counts = super().encode(_PLAIN_WORDS)
+        n_ends = segment_sums(self._is_end[ids], bounds_of(counts))
+        self._marks_ends = n_ends.tolist() == list(map(_least_ends, _PLAIN_WORDS))
+
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if self._n_cached >= _MAX_CACHED_IDS:
             self._start_cache()
@@ -67,22 +76,38 @@ class WordEncoder(TextEncoder):
 
     def _start_cache(self) -> None:
         self._entries = np.zeros(1 << _SLOT_BITS, _CACHE_ENTRY)
-        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        id_type = np.min_scalar_type(len(self._is_end) - 1)
         self._ids, self._n_cached = np.empty(_MAX_CACHED_IDS, id_type), 0
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> np.ndarray:
         """Tokenize the words, keep their ids, and return their cache entries."""
-        firsts = range(0, len(words) + 1, _WORDS_PER_CALL)
-        groups = (words[first : first + _WORDS_PER_CALL] for first in firsts)
-        ids, counts = map(np.concatenate, zip(*map(self._encode_together, groups)))
+        n_ends = np.fromiter(map(_least_ends, words), np.int64) * self._marks_ends
+        plain, others = np.flatnonzero(n_ends), np.flatnonzero(n_ends == 0)
+        words = np.array(words, object)
+        encoded = [self._encode_plain(words[group], n_ends[group]) for group in _groups(plain)]
+        encoded += [self._encode_together(words[group]) for group in _groups(others)]
+        ids, counts = map(np.concatenate, zip(*encoded))
+        places = np.argsort(np.concatenate([plain, others]))
+
         start, self._n_cached = self._n_cached, self._n_cached + len(ids)
         if self._n_cached > len(self._ids):
             self._ids = np.resize(self._ids, self._n_cached)
         self._ids[start : self._n_cached] = ids
-        columns = [hashes, start + bounds_of(counts)[:-1], counts]
+        columns = [hashes, start + bounds_of(counts)[places], counts[places]]
         return np.rec.fromarrays(columns, dtype=_CACHE_ENTRY).view(np.ndarray)
 
-    def _encode_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_plain(self, words: np.ndarray, n_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text, and part them where the tokenizer itself marks word ends.
+
+        No word has fewer ends than expected, so if the total is right, none has more.
+        """
+        ids, _ = super().encode([b" ".join(words)])
+        ends = np.flatnonzero(self._is_end[ids])
+        if len(ends) != n_ends.sum():
+            return self._encode_together(words)
+        return ids, np.diff(ends[np.cumsum(n_ends) - 1], prepend=-1)
+
+    def _encode_together(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode words as one text with dividers, which is much cheaper than one by one.
 
         The rare group in which a word has the divider's id is encoded one by one after all.
@@ -93,3 +118,13 @@ class WordEncoder(TextEncoder):
             if len(ends) == len(words):
                 return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
         return super().encode(words)
+
+
+def _least_ends(word: bytes) -> int:
+    """1 for a word of letters, 2 if a full stop or comma follows them, and 0 for any other."""
+    text = word.decode(errors="replace")
+    return 1 if text.isalpha() else 2 * (text[-1] in ".," and text[:-1].isalpha())
+
+
+def _groups(numbers: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(numbers, len(numbers) // _WORDS_PER_CALL + 1)
