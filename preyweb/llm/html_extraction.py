@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from preyweb.llm.arrays import bounds_of, segment_sums
+from preyweb.llm.arrays import bounds_of, ranges, segment_sums
 from preyweb.llm.copies import number_copies
 from preyweb.llm.corpus import text_of
 from preyweb.llm.markup import host_of
@@ -33,20 +33,32 @@ _RESULT = "page_id long, url string, text string, n_blocks long, n_template_bloc
 
 @dataclass(frozen=True)
 class TemplateSearch:
-    """A run of `min_tokens` is template if it is on `min_share` of the pages and `min_pages`.
+    """A run of `min_tokens` is template if it is on `min_share` of a host's distinct pages.
+
+    It must also be on `min_pages`, unless two pages are half of the host. Articles quote and copy
+    each other, so inside a declared article it takes `min_article_share` and `min_article_pages`.
+    A page that shares over `near_copy_share` of its content with a minority of the host is a near
+    copy. It loses only what is on half of the host, or on over twice as many pages as that content.
 
-    Articles quote and copy each other, so inside a declared article it takes `min_article_pages`.
     A host with more than `cohort_pages` or `cohort_bytes` is dealt at random into cohorts of about
     that size, each with a suffix array of its own; a template has about the same share in all.
     """
 
     min_tokens: int = 6
-    min_share: float = 0.5
-    min_pages: int = 2
+    min_share: float = 0.01
+    min_pages: int = 3
+    min_article_share: float = 0.1
     min_article_pages: int = 6
+    near_copy_share: float = 0.9
     cohort_pages: int = 256
     cohort_bytes: int = 4 << 20
 
+    def pages_needed(self, host_pages: int) -> tuple[int, int]:
+        """On how many pages a template run is at least: outside an article, and inside one."""
+        outside = max(self.min_pages, math.ceil(self.min_share * host_pages))
+        inside = max(self.min_article_pages, math.ceil(self.min_article_share * host_pages))
+        return min(outside, _half_of(host_pages)), inside
+
 
 def extract_main_text(pages: DataFrame, search: TemplateSearch = TemplateSearch()) -> DataFrame:
     """Per input row: `page_id`, `url`, the main `text`, `n_blocks` and `n_template_blocks`.
@@ -82,8 +94,18 @@ def _extract(cohort: pa.Table, search: TemplateSearch) -> pa.Table:
     if not cohort["host"][0].is_valid:
         owners = [0] * len(pages)
 
-    flags = iter(_template_flags(pages, np.array(owners), search).tolist())
-    templates = [list(islice(flags, len(blocks))) for blocks in pages]
+    words = split_words([f"<{b.label}> {b.text}".encode() for blocks in pages for b in blocks])
+    page_bounds = words.bounds[bounds_of(list(map(len, pages)))]
+    host_pages = max(owners) + 1
+    reach = _reach_in_cohort(words.hashes, page_bounds, owners, search)
+
+    reach[reach < min(search.pages_needed(host_pages))] = 0
+    spreads, sizes = _block_spreads(reach, words.bounds), np.diff(words.bounds) - 1
+    measures = zip(spreads.tolist(), sizes.tolist())
+    templates = [
+        _template_flags(blocks, content, list(islice(measures, len(blocks))), host_pages, search)
+        for blocks, content in zip(pages, contents)
+    ]
     texts = [
         "\n".join(text for place, text in content.items() if not is_template[place])
         for content, is_template in zip(contents, templates)
@@ -111,22 +133,51 @@ def _declared_content(blocks: list[Block]) -> dict[int, str]:
     }
 
 
-def _template_flags(
-    pages: list[list[Block]], owners: np.ndarray, search: TemplateSearch
+def _reach_in_cohort(
+    tokens: np.ndarray, page_bounds: np.ndarray, owners: list[int], search: TemplateSearch
 ) -> np.ndarray:
-    """For all blocks of all pages, whether template runs cover most of their words."""
-    blocks = [block for page in pages for block in page]
-    words = split_words([f"<{block.label}> {block.text}".encode() for block in blocks])
-    page_bounds = words.bounds[bounds_of(list(map(len, pages)))]
-
+    """Per token, the most distinct pages that share a run around it."""
     # A token of its own after each page keeps runs from reaching into the next.
-    separators = page_bounds[1:] + np.arange(len(pages))
-    tokens = np.insert(words.hashes, page_bounds[1:], np.arange(len(pages)))
+    separators = page_bounds[1:] + np.arange(len(owners))
+    tokens = np.insert(tokens, page_bounds[1:], np.arange(len(owners)))
     reach = shared_runs(tokens, np.repeat(owners, np.diff(page_bounds) + 1), search.min_tokens)
+    return np.delete(reach, separators)
+
+
+def _block_spreads(reach: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per block, the greatest reach that over half of the words after its element have."""
+    reach, bounds = np.delete(reach, bounds[:-1]), bounds - np.arange(len(bounds))
+    sizes, spreads = np.diff(bounds), np.zeros(len(bounds) - 1, np.int64)
+    shared = np.flatnonzero(2 * segment_sums(reach > 0, bounds) > sizes)
+    values = reach[ranges(bounds[shared], sizes[shared])]
+    values = values[np.lexsort([values, np.repeat(shared, sizes[shared])])]
+    spreads[shared] = values[bounds_of(sizes[shared])[:-1] + (sizes[shared] - 1) // 2]
+    return spreads
+
+
+def _template_flags(
+    blocks: list[Block],
+    content: dict[int, str],
+    measures: list[tuple[int, int]],
+    host_pages: int,
+    search: TemplateSearch,
+) -> list[bool]:
+    """Whether each block of a page is template, given its spread and its number of words."""
+    half = _half_of(host_pages)
+    own = sorted(measures[place] for place in content if measures[place][0] < half)
+    n_left = n_words = sum(size for _, size in own)
+    n_copies = 0
+    for spread, size in own:
+        if n_left > search.near_copy_share * n_words:
+            n_copies = spread
+        n_left -= size
+    beyond_copies = min(2 * n_copies + 1, half)
+    outside, inside = search.pages_needed(host_pages)
+    return [
+        spread >= max(beyond_copies, inside if block.scope == ARTICLE else outside)
+        for block, (spread, _) in zip(blocks, measures)
+    ]
+
 
-    least = max(search.min_pages, math.ceil(search.min_share * (owners.max() + 1)))
-    in_article = np.array([block.scope == ARTICLE for block in blocks], bool)
-    needed = np.where(in_article, max(least, search.min_article_pages), least)
-    is_covered = np.delete(reach, separators) >= np.repeat(needed, np.diff(words.bounds))
-    is_covered[words.bounds[:-1]] = False
-    return 2 * segment_sums(is_covered, words.bounds) > np.diff(words.bounds) - 1
+def _half_of(host_pages: int) -> int:
+    return max(2, math.ceil(host_pages / 2))

@@ -41,6 +41,38 @@ def test_repetition_alone_separates_template_from_article(spark, cohort_bytes):
     assert texts == {n: "\n".join(article) for n, article in enumerate(articles)}
 
 
+def host_texts(spark, pages: list[str], search: TemplateSearch = TemplateSearch()) -> list[str]:
+    rows = [(n, f"http://a.test/{n}", html) for n, html in enumerate(pages)]
+    found = extract_main_text(frame(spark, SCHEMA, rows), search)
+    return [text for _, text in sorted(found.select("page_id", "text").collect())]
+
+
+def test_section_templates_and_rare_notices_go(spark):
+    articles = [paragraph(n) for n in range(90)]
+    pages = [
+        unmarked_page(900 + 2 * (n % 3), article)
+        + f"<p>{paragraph(800)}</p>" * (n % 5 < 2)
+        + f"<p>{paragraph(801)}</p>" * (n < 3)
+        for n, article in enumerate(articles)
+    ]
+    assert host_texts(spark, pages) == articles
+
+
+def test_near_copies_and_quotations_stay_while_their_template_goes(spark):
+    articles = [[paragraph(n)] for n in range(60)]
+    articles += [[paragraph(300, 200), f"Edition {n}"] for n in range(8)]
+    articles += [[paragraph(n), paragraph(301)] for n in (100, 101)]
+    pages = [unmarked_page(900 + 2 * (n % 3), *article) for n, article in enumerate(articles)]
+    assert host_texts(spark, pages) == ["\n".join(article) for article in articles]
+
+    articles += [[paragraph(n), paragraph(302)] for n in range(110, 115)]
+    pages = [
+        f"<article><p>{'<p>'.join(article)}<div>{paragraph(900 + n % 3)}</div></article>"
+        for n, article in enumerate(articles)
+    ]
+    assert host_texts(spark, pages) == ["\n".join(article) for article in articles]
+
+
 def test_markup_alone_serves_single_and_odd_pages(spark):
     long = paragraph(1, 100_000)
     cases = {
