@@ -3,32 +3,38 @@
 The pages of a host become streams of tokens: for each block, its element and then its words. The
 streams are concatenated, and a suffix array finds the long runs that many distinct pages share.
 That is the site's template, however it is marked up; the unique runs between are the content.
+A host that is too large for one suffix array gets the same counts from fingerprints of its runs.
 
 Repetition can't see adverts and comments that change from page to page, nor anything on a host's
 only page. For those, what a page declares about itself is used as well.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from preyweb.llm.arrays import bounds_of, ranges, segment_sums
+from preyweb.llm.arrays import bounds_of, ranges, segment_sums, text_slices
 from preyweb.llm.copies import number_copies
-from preyweb.llm.corpus import text_of
+from preyweb.llm.corpus import digest, text_of, workspace
 from preyweb.llm.markup import host_of
 from preyweb.llm.page_blocks import Block, page_blocks
 from preyweb.llm.page_elements import ARTICLE, PAGE
+from preyweb.llm.run_counts import count_repeated_runs, fingerprint_runs
 from preyweb.llm.suffix_array import shared_runs
-from preyweb.llm.words import split_words
+from preyweb.llm.words import Words, split_words
 from preyweb.operators.relational import join_on
-from preyweb.scratch import materialize
+from preyweb.scratch import materialize, materialize_measured, scratch_folder, write_table
 
 _RESULT = "page_id long, url string, text string, n_blocks long, n_template_blocks long"
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -41,7 +47,7 @@ class TemplateSearch:
     copy. It loses only what is on half of the host, or on over twice as many pages as that content.
 
     A host with more than `cohort_pages` or `cohort_bytes` is dealt at random into cohorts of about
-    that size, each with a suffix array of its own; a template has about the same share in all.
+    that size, which are all cut by the counts of the whole host. They don't affect the result.
     """
 
     min_tokens: int = 6
@@ -78,26 +84,98 @@ def extract_main_text(pages: DataFrame, search: TemplateSearch = TemplateSearch(
     n_cohorts = F.greatest(
         F.count("*") / search.cohort_pages, F.sum(F.octet_length("html")) / search.cohort_bytes
     )
-    sizes = hosted.groupBy("host").agg(F.ceil(n_cohorts).alias("n_cohorts"))
-    large_hosts = materialize(sizes.where("n_cohorts > 1"), "large-hosts")
+    sizes = hosted.groupBy("host").agg(
+        F.ceil(n_cohorts).alias("n_cohorts"), F.sum(F.octet_length("html")).alias("n_bytes")
+    )
+    large_hosts, n_bytes = materialize_measured(
+        sizes.where("n_cohorts > 1"), "large-hosts", "sum(if(host IS NULL, 0, n_bytes))"
+    )
     sized = join_on(number_copies(hosted, "page_id"), large_hosts, ["host"], "left")
     cohort = F.expr("pmod(xxhash64(page_id, url, html, copy), coalesce(n_cohorts, 1))")
-    dealt = sized.withColumn("cohort", cohort)
+    dealt = sized.select(*hosted.columns, cohort.alias("cohort"))
+    if n_bytes:
+        templates = _host_templates(hosted, large_hosts, n_bytes, search)
+        each_cohort = F.explode(F.expr("sequence(0L, n_cohorts - 1)"))
+        templates = templates.withColumn("cohort", each_cohort).drop("n_cohorts")
+        dealt = dealt.unionByName(templates, allowMissingColumns=True)
     return dealt.groupBy("host", "cohort").applyInArrow(lambda c: _extract(c, search), _RESULT)
 
 
+def _host_templates(
+    hosted: DataFrame, large_hosts: DataFrame, n_bytes: int, search: TemplateSearch
+) -> DataFrame:
+    """Per large `host`: `n_cohorts`, its distinct `host_pages`, and the `runs` that many share.
+
+    A host has at most 1 / `min_share` times as many of these as its average page has runs.
+    """
+    spark = hosted.sparkSession
+    folder = scratch_folder(spark, "host-templates")
+    hosts = large_hosts.where("host IS NOT NULL").withColumn("site", F.xxhash64("host"))
+    pages = join_on(hosted, hosts, ["host"]).select(
+        "site", digest("host", "html").alias("page_key"), F.col("html").alias("text")
+    )
+    with workspace(spark):
+        owned = pages.mapInArrow(_owners, "site long, page_key binary, owner long")
+        owned = materialize(owned.groupBy(*owned.columns).count(), "page-owners")
+        owners = owned.groupBy("site", "owner").agg(F.sum("count").alias("n_rows"))
+        copied = join_on(owned, owners.where("n_rows > 1"), ["site", "owner"], "left_semi")
+        copied = materialize(copied.select("page_key", "owner"), "copied-pages")
+        singles = join_on(pages, copied, ["page_key"], "left_anti")
+        variants = join_on(pages, copied, ["page_key"]).distinct()
+        counts = count_repeated_runs(singles, variants, _tokenize, search.min_tokens, n_bytes)
+
+        totals = owners.groupBy("site").agg(F.count("*").alias("host_pages"))
+        totals = materialize(hosts.join(totals, "site"), "host-pages")
+        share = min(search.min_share, search.min_article_share, 0.5)
+        runs = (
+            join_on(counts, totals, ["site"])
+            .where(F.col("n_pages") >= share * F.col("host_pages"))
+            .groupBy("site")
+            .agg(F.sort_array(F.collect_list(F.struct("run", "n_pages"))).alias("runs"))
+        )
+        templates = totals.join(runs, "site", "left").selectExpr(
+            "host", "n_cohorts", "host_pages", "coalesce(runs, array()) AS runs"
+        )
+        return write_table(templates, folder)
+
+
+def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each page's markup by a hash of its content."""
+    for pages in text_slices(batches, _SLICE_BYTES):
+        contents = (_declared_content(page_blocks(html.as_py())) for html in pages["text"])
+        hashes = (blake2b("\n".join(c.values()).encode(), digest_size=8).digest() for c in contents)
+        owners = pa.array(np.frombuffer(b"".join(hashes), "<i8"))
+        yield pages.drop_columns("text").append_column("owner", owners)
+
+
+def _tokenize(markup: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words, page_bounds = _streams([page_blocks(html.as_py()) for html in markup])
+    return words.hashes, page_bounds
+
+
+def _streams(pages: list[list[Block]]) -> tuple[Words, np.ndarray]:
+    """The tokens of all blocks, and the pages' bounds in them."""
+    words = split_words([f"<{b.label}> {b.text}".encode() for blocks in pages for b in blocks])
+    return words, words.bounds[bounds_of(list(map(len, pages)))]
+
+
 def _extract(cohort: pa.Table, search: TemplateSearch) -> pa.Table:
+    """A large host's cohort has, beside its pages, a row with the counts of the whole host."""
+    counted = cohort.filter(cohort["html"].is_null())
+    cohort = cohort.filter(cohort["html"].is_valid())
     pages = [page_blocks(html.as_py()) for html in cohort["html"]]
     contents = [_declared_content(blocks) for blocks in pages]
-    numbers: dict[tuple[str, ...], int] = {}
-    owners = [numbers.setdefault(tuple(c.values()), len(numbers)) for c in contents]
-    if not cohort["host"][0].is_valid:
-        owners = [0] * len(pages)
-
-    words = split_words([f"<{b.label}> {b.text}".encode() for blocks in pages for b in blocks])
-    page_bounds = words.bounds[bounds_of(list(map(len, pages)))]
-    host_pages = max(owners) + 1
-    reach = _reach_in_cohort(words.hashes, page_bounds, owners, search)
+    words, page_bounds = _streams(pages)
+    if len(counted):
+        host_pages = counted["host_pages"][0].as_py()
+        reach = _reach_in_host(words.hashes, page_bounds, counted["runs"][0].values, search)
+    else:
+        numbers: dict[tuple[str, ...], int] = {}
+        owners = [numbers.setdefault(tuple(c.values()), len(numbers)) for c in contents]
+        if not cohort["host"][0].is_valid:
+            owners = [0] * len(pages)
+        host_pages = max(owners) + 1
+        reach = _reach_in_cohort(words.hashes, page_bounds, owners, search)
 
     reach[reach < min(search.pages_needed(host_pages))] = 0
     spreads, sizes = _block_spreads(reach, words.bounds), np.diff(words.bounds) - 1
@@ -114,9 +192,9 @@ def _extract(cohort: pa.Table, search: TemplateSearch) -> pa.Table:
         {
             "page_id": cohort["page_id"],
             "url": cohort["url"],
-            "text": texts,
-            "n_blocks": list(map(len, pages)),
-            "n_template_blocks": list(map(sum, templates)),
+            "text": pa.array(texts, pa.string()),
+            "n_blocks": pa.array(map(len, pages), pa.int64()),
+            "n_template_blocks": pa.array(map(sum, templates), pa.int64()),
         }
     )
 
@@ -144,6 +222,19 @@ def _reach_in_cohort(
     return np.delete(reach, separators)
 
 
+def _reach_in_host(
+    tokens: np.ndarray, page_bounds: np.ndarray, counted: pa.StructArray, search: TemplateSearch
+) -> np.ndarray:
+    """Per token, the largest `n_pages` among the counted runs around it."""
+    runs, starts, _ = fingerprint_runs(tokens, page_bounds, search.min_tokens)
+    places = pc.index_in(runs, counted.field("run")).fill_null(-1).to_numpy()
+    starts, n_pages = starts[places >= 0], counted.field("n_pages").to_numpy()[places[places >= 0]]
+    reach = np.zeros(len(tokens), np.int64)
+    for offset in range(search.min_tokens):
+        reach[starts + offset] = np.maximum(reach[starts + offset], n_pages)
+    return reach
+
+
 def _block_spreads(reach: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per block, the greatest reach that over half of the words after its element have."""
     reach, bounds = np.delete(reach, bounds[:-1]), bounds - np.arange(len(bounds))

@@ -73,6 +73,27 @@ def test_near_copies_and_quotations_stay_while_their_template_goes(spark):
     assert host_texts(spark, pages) == ["\n".join(article) for article in articles]
 
 
+def test_all_copies_of_a_page_lose_the_template_of_their_host(spark):
+    articles = [paragraph(0)] * 10_000 + [paragraph(n) for n in range(1, 21)]
+    pages = {article: unmarked_page(900, article) for article in set(articles)}
+    assert Counter(host_texts(spark, [pages[a] for a in articles])) == Counter(articles)
+
+
+def test_the_size_of_the_cohorts_does_not_change_the_result(spark):
+    articles = [paragraph(n) for n in range(12)] + [paragraph(0)] * 8
+    pages = [
+        f"<nav>{paragraph(700 + n // 5)}</nav><article><p>{article}<p>{paragraph(900)}</article>"
+        for n, article in enumerate(articles)
+    ]
+    rows = [(n, "http://a.test", html) for n, html in enumerate([*pages, "", None])]
+    rows += [(30 + n, "http://b.test", paragraph(900 + n)) for n in range(4)]
+    rows += [(40 + n, None, html) for n, html in enumerate(pages)]
+    table = frame(spark, SCHEMA, rows)
+    dealt = sorted(extract_main_text(table, TemplateSearch(cohort_bytes=500)).collect())
+    assert [row.text for row in dealt[: len(articles)]] == articles
+    assert dealt == sorted(extract_main_text(table).collect())
+
+
 def test_markup_alone_serves_single_and_odd_pages(spark):
     long = paragraph(1, 100_000)
     cases = {
