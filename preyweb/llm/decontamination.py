@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from preyweb.llm.arrays import ranges, run_starts, segment_sums, text_slices, utf8_list
 from preyweb.llm.corpus import broadcast_with_code, doc_key, text_bytes, text_of, without_documents
 from preyweb.llm.simhash import HammingIndex, fingerprints
-from preyweb.llm.words import hash_windows, split_words, window_starts
+from preyweb.llm.words import Words, hash_windows, split_words, window_starts
 from preyweb.scratch import materialize
 
 # A table of bytes blanks the frequent ASCII punctuation, and a pattern the rest.
@@ -42,7 +42,8 @@ class LeakSearch:
     The similarity is the share of a window's and an item's shingle weight that they have in common.
     A shingle weighs less the more items have it. Verbatim copies have equal fingerprints; at a
     similarity of 0.8 fingerprints differ in 13 bits on average, and in 19 at most 97 times in 100.
-    A benchmark of over `max_index_bytes` is searched in parts of that size, one pass each.
+    A benchmark of over `max_index_bytes` is searched in parts of that size, one pass each, all
+    with the weights of the whole benchmark.
     """
 
     shingle_words: int = 5
@@ -65,7 +66,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
     items = items.select(F.col("item_id").cast("long"), text).distinct()
     n_parts = max(1, math.ceil(text_bytes(items) / search.max_index_bytes))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-    found = [_search_part(texts, items.where(part == n).toArrow(), search) for n in range(n_parts)]
+    weights = _count_weights(items, search)
+    parts = (items.where(part == n).toArrow() for n in range(n_parts))
+    found = [_search_part(texts, _ItemIndex(table, weights, search)) for table in parts]
     return reduce(DataFrame.union, found)
 
 
@@ -90,8 +93,52 @@ def remove_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSea
     return without_documents(docs, find_leaks(docs, items, search))
 
 
-def _search_part(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:
-    shared = broadcast_with_code(texts.sparkSession, _ItemIndex(items, search))
+def _words(texts: pa.Array | pa.ChunkedArray) -> Words:
+    return split_words(utf8_list(pc.utf8_lower(texts)), _PUNCTUATION_TO_SPACE)
+
+
+def _shingle(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    starts, bounds = window_starts(words.bounds, length)
+    return hash_windows(words.hashes, starts, length), bounds
+
+
+def _places(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """The place of each value in a sorted array, or -1."""
+    first, end = (np.searchsorted(ordered, values, side) for side in ("left", "right"))
+    return np.where(end > first, first, -1)
+
+
+class _Weights:
+    """Lists only the shingles that items share. All others, unknown ones too, weigh `most`."""
+
+    def __init__(self, shared: pa.Table, n_items: int):
+        shingles = shared["shingle"].to_numpy().view(np.uint64)
+        order = np.argsort(shingles)
+        counts = np.append(shared["count"].to_numpy()[order], 1)
+        self._shared = shingles[order]
+        self._weights = np.ceil(16 * np.log1p(n_items / counts)).astype(np.int32)
+        self.most = self._weights[-1]
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        return self._weights[_places(shingles, self._shared)]
+
+
+def _count_weights(items: DataFrame, search: LeakSearch) -> _Weights:
+    """Count the items per shingle over the whole benchmark."""
+
+    def once_per_item(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            shingles, bounds = _shingle(_words(batch["text"]), search.shingle_words)
+            owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
+            shingles = shingles[np.lexsort([shingles, owners])].view(np.int64)
+            yield pa.record_batch({"shingle": shingles[run_starts(owners, shingles)]})
+
+    counts = items.mapInArrow(once_per_item, "shingle long").groupBy("shingle").count()
+    return _Weights(counts.where("count > 1").toArrow(), items.count())
+
+
+def _search_part(texts: DataFrame, index: "_ItemIndex") -> DataFrame:
+    shared = broadcast_with_code(texts.sparkSession, index)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(shared.value.leaks_in, text_slices(batches, _SLICE_BYTES))
@@ -105,17 +152,16 @@ def _search_part(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataF
 class _ItemIndex:
     """The items' weighted shingles and fingerprints. An item's size is its number of shingles."""
 
-    def __init__(self, items: pa.Table, search: LeakSearch):
+    def __init__(self, items: pa.Table, weights: _Weights, search: LeakSearch):
         self._search, self._item_ids = search, items["item_id"].combine_chunks()
-        self._shingles, self._bounds = self._shingle(items["text"])
+        self._weights, words = weights, _words(items["text"])
+        self._shingles, self._bounds = _shingle(words, search.shingle_words)
         sizes = np.diff(self._bounds)
 
         owners = np.repeat(np.arange(len(sizes)), sizes)
         order = np.lexsort([owners, sizes[owners], self._shingles])
         shingles, owners = self._shingles[order], owners[order]
-        self._known, n_items = np.unique(shingles[run_starts(shingles, owners)], return_counts=True)
-        # The last weight is for unknown shingles, which weigh as much as the rarest.
-        self._weights = np.ceil(16 * np.log1p(len(sizes) / np.append(n_items, 1))).astype(np.int32)
+        self._known = shingles[run_starts(shingles)]
 
         uses = run_starts(shingles, sizes[owners])
         self._use_sizes = sizes[owners[uses]]
@@ -128,7 +174,8 @@ class _ItemIndex:
         self._near = HammingIndex(stored, sizes, search.radius, search.n_blocks)
 
     def leaks_in(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        shingles, bounds = self._shingle(docs["text"])
+        words = _words(docs["text"])
+        shingles, bounds = _shingle(words, self._search.shingle_words)
         doc_of, starts, ends, sizes = self._possible_windows(shingles, bounds)
         queries = self._fingerprints(shingles, starts, ends)
         best: dict[tuple[int, int], float] = {}
@@ -146,28 +193,18 @@ class _ItemIndex:
             .append_column("similarity", pa.array(best.values(), pa.float64()))
         )
 
-    def _shingle(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(utf8_list(pc.utf8_lower(texts)), _PUNCTUATION_TO_SPACE)
-        starts, bounds = window_starts(words.bounds, self._search.shingle_words)
-        return hash_windows(words.hashes, starts, self._search.shingle_words), bounds
-
-    def _find(self, shingles: np.ndarray) -> np.ndarray:
-        """The number of each shingle among the known ones, or -1."""
-        first, end = (np.searchsorted(self._known, shingles, side) for side in ("left", "right"))
-        return np.where(end > first, first, -1)
-
     def _least_hits_by_size(self, sizes: np.ndarray) -> np.ndarray:
         """A similarity of t needs t / (2 - t) of an item's weight, even in its heaviest parts."""
         share = self._search.min_similarity / (2 - self._search.min_similarity)
-        item_weights = segment_sums(self._weights[self._find(self._shingles)], self._bounds)
+        item_weights = segment_sums(self._weights.of(self._shingles), self._bounds)
         needed = np.arange(sizes.max(initial=0) + 1)
-        np.minimum.at(needed, sizes, (share * item_weights / self._weights[-1]).astype(np.int64))
+        np.minimum.at(needed, sizes, (share * item_weights / self._weights.most).astype(np.int64))
         return np.maximum(needed, 1)
 
     def _hits(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sorted pairs of an item size and a place whose shingle is in an item of that size."""
         places = np.flatnonzero(self._may_be_known[shingles >> 64 - _FILTER_BITS])
-        known = self._find(shingles[places])
+        known = _places(shingles[places], self._known)
         places, known = places[known >= 0], known[known >= 0]
         n_sizes = self._use_bounds[known + 1] - self._use_bounds[known]
         sizes = self._use_sizes[ranges(self._use_bounds[known], n_sizes)]
@@ -199,12 +236,12 @@ class _ItemIndex:
         """Only the shingles inside some window are weighed and summed."""
         opened, closed = (np.bincount(at, minlength=len(shingles) + 1) for at in (starts, ends))
         covered = np.flatnonzero(np.cumsum(opened - closed))
-        weights = self._weights[self._find(shingles[covered])]
+        weights = self._weights.of(shingles[covered])
         return fingerprints(shingles[covered], weights, *np.searchsorted(covered, [starts, ends]))
 
     def _similarity(self, window: np.ndarray, item: int) -> float:
         both = np.concatenate([window, self._shingles[self._bounds[item] : self._bounds[item + 1]]])
         shingles, place, in_both = np.unique(both, return_inverse=True, return_counts=True)
         in_window = np.bincount(place[: len(window)], minlength=len(shingles))
-        weights = self._weights[self._find(shingles)]
+        weights = self._weights.of(shingles)
         return 2 * (weights @ np.minimum(in_window, in_both - in_window)) / (weights @ in_both)

@@ -61,6 +61,13 @@ def test_with_the_full_radius_the_search_equals_brute_force(spark):
     assert rows_of(leaks.drop("doc_key")) == brute_force(ROWS)
 
 
+def test_the_parts_of_a_benchmark_share_their_weights(spark):
+    rows = [*ROWS, (99, f"{' '.join(words(ITEMS[15][1])[9:])} {PROMPT}")]
+    search = LeakSearch(radius=64, n_blocks=8, max_index_bytes=2000)
+    leaks = find_leaks(documents(spark, rows), benchmark(spark), search)
+    assert rows_of(leaks.drop("doc_key")) == brute_force(rows)
+
+
 def test_the_default_radius_finds_all_verbatim_and_nearly_all_edited_items(spark):
     found = rows_of(find_leaks(documents(spark, ROWS), benchmark(spark)).drop("doc_key"))
     expected = brute_force(ROWS)
