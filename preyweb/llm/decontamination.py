@@ -3,7 +3,8 @@
 An item is compared with the windows of a document that have as many shingles as the item. A window
 gets a SimHash, a multi-index lookup gives all items of its size within a Hamming radius, and the
 exact weighted similarity of their shingles decides. A window in which too few shingles belong to
-any item of its size can't pass that last test, so its fingerprint is never computed.
+any item of its size can't pass that last test, so its fingerprint is never computed. An item with
+fewer words than a shingle is looked up exactly, among the windows of that many words.
 
 The index travels to the documents, which are searched where they are read.
 """
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from preyweb.llm.arrays import ranges, run_starts, segment_sums, text_slices, utf8_list
+from preyweb.llm.arrays import bounds_of, ranges, run_starts, segment_sums, text_slices, utf8_list
 from preyweb.llm.corpus import broadcast_with_code, doc_key, text_bytes, text_of, without_documents
 from preyweb.llm.simhash import HammingIndex, fingerprints
 from preyweb.llm.words import Words, hash_windows, split_words, window_starts
@@ -57,9 +58,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
     """`doc_id`, `doc_key`, `item_id` and best `similarity` for each item in each document.
 
     `items` has `item_id` and `text`. Case, punctuation and white space are ignored. A
-    document shorter than an item is compared whole. Null or blank texts, and those with fewer words
-    than a shingle, match nothing. Repeated rows give repeated results, ids may be null, and the
-    result is empty if either table is.
+    document shorter than an item is compared whole. An item with fewer words than a shingle must
+    occur word for word. Null texts and those without words match nothing. Repeated rows give
+    repeated results, ids may be null, and the result is empty if either table is.
     """
     text = F.regexp_replace(F.make_valid_utf8(text_of()), _OTHER_PUNCTUATION, " ").alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), doc_key(), text)
@@ -149,6 +150,29 @@ def _search_part(texts: DataFrame, index: "_ItemIndex") -> DataFrame:
         shared.destroy()
 
 
+class _ShortItems:
+    """The items of exactly `length` words, each as a single shingle."""
+
+    def __init__(self, words: Words, length: int):
+        items = np.flatnonzero(np.diff(words.bounds) == length)
+        shingles = hash_windows(words.hashes, words.bounds[items], length)
+        self._length, self._items = length, items[np.argsort(shingles)]
+        self._known, self._counts = np.unique(shingles, return_counts=True)
+        self._firsts = bounds_of(self._counts)
+
+    def found_in(self, words: Words) -> Iterator[tuple[int, int]]:
+        """Each pair of a document and an item in it, once."""
+        if not len(self._items):
+            return
+        shingles, bounds = _shingle(words, self._length)
+        known = _places(shingles, self._known)
+        hits = np.flatnonzero(known >= 0)
+        pairs = np.unique((np.searchsorted(bounds, hits, "right") - 1) << 32 | known[hits])
+        docs, known = pairs >> 32, pairs & 0xFFFFFFFF
+        counts = self._counts[known]
+        yield from zip(np.repeat(docs, counts), self._items[ranges(self._firsts[known], counts)])
+
+
 class _ItemIndex:
     """The items' weighted shingles and fingerprints. An item's size is its number of shingles."""
 
@@ -156,6 +180,7 @@ class _ItemIndex:
         self._search, self._item_ids = search, items["item_id"].combine_chunks()
         self._weights, words = weights, _words(items["text"])
         self._shingles, self._bounds = _shingle(words, search.shingle_words)
+        self._short = [_ShortItems(words, length) for length in range(1, search.shingle_words)]
         sizes = np.diff(self._bounds)
 
         owners = np.repeat(np.arange(len(sizes)), sizes)
@@ -178,7 +203,7 @@ class _ItemIndex:
         shingles, bounds = _shingle(words, self._search.shingle_words)
         doc_of, starts, ends, sizes = self._possible_windows(shingles, bounds)
         queries = self._fingerprints(shingles, starts, ends)
-        best: dict[tuple[int, int], float] = {}
+        best = {pair: 1.0 for short in self._short for pair in short.found_in(words)}
         for first in range(0, len(queries), _WINDOWS_PER_LOOKUP):
             part = slice(first, first + _WINDOWS_PER_LOOKUP)
             for window, item in self._near.neighbours(queries[part], sizes[part]) + [first, 0]:

@@ -33,8 +33,12 @@ def benchmark(spark, items=ITEMS):
     return frame(spark, "item_id long, text", items)
 
 
+def plain_words(text: str | None) -> tuple[str, ...]:
+    return tuple(re.findall(r"[^\W_]+", (text or "").lower()))
+
+
 def shingles(text: str | None) -> list[tuple]:
-    return runs(re.findall(r"[^\W_]+", (text or "").lower()), 5)
+    return runs(plain_words(text), 5)
 
 
 def brute_force(rows: list[tuple]) -> Counter:
@@ -53,6 +57,10 @@ def brute_force(rows: list[tuple]) -> Counter:
             best = max(2 * mass(window & item) / mass(window + item) for window in windows)
             if best >= 0.8:
                 found[doc_id, item_id, best] += 1
+    for item_id, item in ((item_id, plain_words(text)) for item_id, text in ITEMS):
+        for doc_id, text in rows if 0 < len(item) < 5 else ():
+            if item in runs(plain_words(text), len(item)):
+                found[doc_id, item_id, 1.0] += 1
     return found
 
 
@@ -68,6 +76,16 @@ def test_the_parts_of_a_benchmark_share_their_weights(spark):
     assert rows_of(leaks.drop("doc_key")) == brute_force(rows)
 
 
+def test_items_shorter_than_a_shingle_are_found_word_for_word(spark):
+    # The items and documents are made up for the test.
+    question = "小鱼吃什么，大鱼吃什么？"
+    items = ["Krill", "Who eats sand eels?", "WHO EATS SAND-EELS", question, "?!", "eels fast"]
+    texts = ["krill, krill", "So who eats sand eels", "fast krills", f"问：{question}", "who eats"]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    expected = [(0, 0, 1.0), (1, 1, 1.0), (1, 2, 1.0), (3, 3, 1.0)]
+    assert rows_of(leaks.drop("doc_key")) == Counter(expected)
+
+
 def test_the_default_radius_finds_all_verbatim_and_nearly_all_edited_items(spark):
     found = rows_of(find_leaks(documents(spark, ROWS), benchmark(spark)).drop("doc_key"))
     expected = brute_force(ROWS)
