@@ -2,9 +2,10 @@
 
 A notice is a small part of a document, so every sentence, line and paragraph is compared as well as
 the whole text, and so is every run of lines that read like a licence, as in the header of a source
-file. Two sets reach a coefficient of t only if neither is over (2 - t) / t times their overlap. So
-a passage meets just the templates of about its size, and only if enough of its bigrams are in any
-template at all.
+file. Within each of these, so is every maximal run of bigrams that the templates have, which frees
+a notice from the words around it. Two sets reach a coefficient of t only if neither is over
+(2 - t) / t times their overlap. So a passage meets just the templates of about its size, and only
+if enough of its bigrams are in any template at all.
 """
 
 from collections.abc import Sequence
@@ -24,9 +25,6 @@ _SENTENCE_END, _LINE_END, _PARAGRAPH_END = "[\t\n]", "\n", "\n[ \t]*\n"
 # A shorter run of lines is a stack of one-line notices, which are compared one by one.
 _MIN_RUN_WORDS = 25
 
-# The templates' bigrams are told by these bits of their hashes, which bounds the set of them.
-_KNOWN_BITS = (1 << 20) - 1
-
 # Keeps rounding from pruning a pair that is exactly at the limit.
 _SLACK = 1e-9
 
@@ -45,13 +43,13 @@ def scan_licenses(
     keyed = ids_and_texts(docs).select("doc_id", doc_key(), "text")
     max_ratio = (2 - min_dice) / min_dice + _SLACK
     wordings = _banded_templates(docs.sparkSession, templates, max_ratio)
-    passages = _passages(keyed, _reads_like_license(wordings, max_ratio))
+    passages = _passages(keyed, _known_bigrams(wordings), max_ratio)
     if sum(len(text) for _, text in templates) <= _MAX_BROADCAST_CHARS:
         wordings = F.broadcast(wordings)
     best_of_passage = (
         _compare(passages, wordings, max_ratio)
         .where(F.col("dice") >= min_dice)
-        .groupBy("doc_key", "place")
+        .groupBy("doc_key", "place", "part")
         .agg(F.min(F.struct((-F.col("dice")).alias("negated"), "license")).alias("best"))
     )
     found = best_of_passage.groupBy("doc_key").agg(
@@ -62,8 +60,10 @@ def scan_licenses(
     )
 
 
-def _passages(keyed: DataFrame, reads_like_license: str) -> DataFrame:
+def _passages(keyed: DataFrame, known: str, max_ratio: float) -> DataFrame:
     """The `bigrams` of each passage that could match. A bar stands for a line that could not."""
+    n_known = f"size(filter(bigrams, bigram -> bigram IN {known}))"
+    reads_like_license = f"size(bigrams) <= {n_known} * {max_ratio}D"
     lined = _normalised(keyed).withColumn("lines", F.split("text", _LINE_END))
     hashed = lined.withColumn("sets", F.transform(F.transform("lines", words_of), _bigrams_of))
     lines = f"zip_with(lines, sets, (line, bigrams) -> if({reads_like_license}, line, '|'))"
@@ -74,7 +74,21 @@ def _passages(keyed: DataFrame, reads_like_license: str) -> DataFrame:
     pieces = (F.split("text", end) for end in (_SENTENCE_END, _PARAGRAPH_END))
     passages = F.array_distinct(F.concat(*pieces, "lines", long_runs, F.array("text")))
     numbered = barred.select("doc_key", F.posexplode(passages).alias("place", "text"))
-    return _with_bigrams(numbered).where(reads_like_license)
+    return _with_known_runs(numbered, known).where(reads_like_license)
+
+
+def _with_known_runs(passages: DataFrame, known: str) -> DataFrame:
+    """Replace `text` by the `bigrams` of each `part`: the whole, and every run of known bigrams."""
+    worded = passages.withColumn("words", words_of(F.col("text")))
+    chained = worded.withColumn("chain", _bigram_chain(F.col("words"))).drop("text", "words")
+    chained = with_column_once(chained, "chain", F.col("chain"))
+    places = F.expr(f"transform(chain, (bigram, n) -> if(bigram IN {known}, n + 1, 0))")
+    marked = with_column_once(chained, "hits", F.array_remove(places, 0)).where("size(hits) > 0")
+    firsts = "filter(hits, (hit, n) -> NOT get(hits, n - 1) <=> hit - 1)"
+    lasts = "filter(hits, (hit, n) -> NOT get(hits, n + 1) <=> hit + 1)"
+    runs = F.expr(f"zip_with({firsts}, {lasts}, (low, high) -> slice(chain, low, high - low + 1))")
+    parts = F.posexplode(F.transform(F.concat(F.array("chain"), runs), F.array_distinct))
+    return marked.select("doc_key", "place", parts.alias("part", "bigrams"))
 
 
 def _compare(passages: DataFrame, wordings: DataFrame, max_ratio: float) -> DataFrame:
@@ -97,13 +111,11 @@ def _banded_templates(
     return table.withColumn("band", F.explode(bands)).withColumnRenamed("bigrams", "wording")
 
 
-def _reads_like_license(wordings: DataFrame, max_ratio: float) -> str:
-    """The SQL condition that enough of a passage's `bigrams` are in some template for a match."""
-    hashes = wordings.select(F.explode("wording").alias("bigram"))
-    marks = hashes.selectExpr(f"bigram & {_KNOWN_BITS}").distinct().collect()
-    known = ", ".join(f"{mark}L" for (mark,) in marks) or "NULL"
-    n_known = f"size(filter(bigrams, bigram -> (bigram & {_KNOWN_BITS}) IN ({known})))"
-    return f"size(bigrams) <= {n_known} * {max_ratio}D"
+def _known_bigrams(wordings: DataFrame) -> str:
+    """The SQL list of the bigrams that are in some template."""
+    bigrams = wordings.select(F.explode("wording")).distinct().collect()
+    listed = ", ".join(f"{bigram}L" for (bigram,) in bigrams) or "NULL"
+    return f"({listed})"
 
 
 def _size_band(size: Column) -> Column:
@@ -125,6 +137,9 @@ def _with_bigrams(rows: DataFrame) -> DataFrame:
 
 
 def _bigrams_of(words: Column) -> Column:
+    return F.array_distinct(_bigram_chain(words))
+
+
+def _bigram_chain(words: Column) -> Column:
     places = F.when(F.size(words) > 1, F.sequence(F.lit(1), F.size(words) - 1)).otherwise(F.array())
-    bigrams = F.transform(places, lambda place: F.xxhash64(words[place - 1], words[place]))
-    return F.array_distinct(bigrams)
+    return F.transform(places, lambda place: F.xxhash64(words[place - 1], words[place]))

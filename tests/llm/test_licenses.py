@@ -9,8 +9,12 @@ from tests.llm.corpora import documents, edited, prose, runs, with_clutter, with
 from tests.support import physical_plan, sample_dir
 
 
+def chain(text: str) -> list[tuple]:
+    return runs(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens")), 2)
+
+
 def bigrams(text: str) -> set[tuple]:
-    return set(runs(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens")), 2))
+    return set(chain(text))
 
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -30,7 +34,9 @@ def brute_force(text: str) -> tuple:
     found = []
     ends = (r"[.!?|] |[\t\n]", r"\n", r"\n[^\w\n]*\n")
     pieces = (piece for end in ends for piece in re.split(end, text))
-    for passage in map(bigrams, {text, *pieces, *runs_of_license_lines(text)}):
+    chains = list(map(chain, {text, *pieces, *runs_of_license_lines(text)}))
+    parts = [set(run) for c in chains for known, run in groupby(c, KNOWN.__contains__) if known]
+    for passage in [*map(set, chains), *parts]:
         scores = ((-2 * len(passage & w) / (len(passage) + len(w)), name) for name, w in WORDINGS)
         if (best := min(scores))[0] <= -0.8:
             found.append(best)
@@ -63,6 +69,19 @@ def test_notices_and_commented_headers_are_told_apart(spark):
     assert [row.licenses for row in found] == [["GPL-2.0"], ["CC-BY-NC-4.0", "MIT"], [], [RESERVED]]
 
 
+def test_a_notice_is_found_within_a_longer_sentence(spark):
+    # The notices are made up for the test.
+    cases = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Copyright 2020 Example Ltd, all rights reserved": [RESERVED],
+        "Our little parser was released under\nthe ISC License some years ago": ["ISC"],
+        "Tools licensed under the MIT License, pictures all rights reserved": [RESERVED, "MIT"],
+        "All rights of way were reserved under the MIT bridge": [],
+    }
+    found = scan_licenses(documents(spark, enumerate(cases))).orderBy("doc_id").collect()
+    assert [row.licenses for row in found] == list(cases.values())
+
+
 def test_a_licence_of_several_paragraphs_is_found_within_a_longer_file(spark):
     names, texts = ["BSD-2-Clause", "BSD-3-Clause", "MIT", "MPL-2.0"], []
     for wanted in names:
@@ -76,8 +95,10 @@ def test_a_licence_of_several_paragraphs_is_found_within_a_longer_file(spark):
 def test_the_size_bound_and_ties(spark):
     templates = [Template("B", "a b c d e f g"), Template("A", "a b c d e f g")]
     texts = ["a b c d", "a b c d e", "a b c d e f g h i j", "a b c d e f g h i j k"]
+    # With the extra words in the middle, no run matches and the size of the whole decides.
+    texts += ["a b c d x y d e f g", "a b c d x y z d e f g"]
     found = scan_licenses(documents(spark, enumerate(texts)), templates).orderBy("doc_id")
-    assert [row.license for row in found.collect()] == [None, "A", "A", None]
+    assert [row.license for row in found.collect()] == [None, "A", "A", "A", "A", None]
 
 
 def test_empty_table(spark):
