@@ -1,13 +1,18 @@
 """Named NumPy arrays in an Arrow IPC file on a shared store, written and read by tasks."""
 
+import os
 import re
+import shutil
 from collections.abc import Mapping
+from hashlib import sha256
+from pathlib import Path
 from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark import SparkFiles
 
 
 def write_arrays(location: str, arrays: Mapping[str, np.ndarray], compress: bool = False) -> None:
@@ -34,6 +39,25 @@ def read_arrays(location: str) -> dict[str, np.ndarray]:
     return {name: row[name].values.to_numpy() for name in row.column_names}
 
 
+def map_arrays(location: str) -> dict[str, np.ndarray]:
+    """`read_arrays`, mapped from any store. A file that isn't mounted is fetched first.
+
+    An executor's workers share the copy, in a folder that Spark removes with the application.
+    """
+    store, path = _locate(location)
+    if isinstance(store, LocalFileSystem):
+        return read_arrays(location)
+    info = store.get_file_info(path)
+    version = sha256(f"{location} {info.size} {info.mtime_ns}".encode()).hexdigest()
+    copy = Path(SparkFiles.getRootDirectory(), f"arrays-{version}.arrow").absolute()
+    if not copy.exists():
+        draft = f"{copy}.{uuid4().hex}.draft"
+        with store.open_input_stream(path) as source, open(draft, "wb") as sink:
+            shutil.copyfileobj(source, sink)
+        os.replace(draft, copy)
+    return read_arrays(f"file:{copy}")
+
+
 def _locate(location: str) -> tuple[FileSystem, str]:
     """Arrow's name for a path that is qualified in Hadoop's way."""
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))

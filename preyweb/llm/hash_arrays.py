@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from preyweb.llm.array_files import read_arrays, write_arrays
+from preyweb.llm.array_files import map_arrays, write_arrays
 from preyweb.llm.arrays import bounds_of, factorize, hash_rows, narrowed, one_place_each, run_starts
 from preyweb.llm.packets import shard_of, shard_order
 
@@ -78,7 +78,7 @@ class HashArrays:
         if shard not in self._mapped:
             if len(self._mapped) == _MAX_MAPPED_FILES:
                 self._mapped.popitem()
-            self._mapped[shard] = read_arrays(self._file(shard))
+            self._mapped[shard] = map_arrays(self._file(shard))
         return self._mapped[shard]
 
     def _file(self, shard: int) -> str:

@@ -17,7 +17,6 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from preyweb.llm.arrays import hash_rows, segment_sums, text_slices, utf8_list
@@ -86,9 +85,7 @@ def ngram_columns(ids: np.ndarray, bounds: np.ndarray, order: int) -> list[np.nd
     return [padded[starts + offset] for offset in range(order)]
 
 
-def score_documents(
-    docs: DataFrame, model: KneserNeyModel, max_copy_bytes: int = 64 << 30
-) -> DataFrame:
+def score_documents(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
     """Per input row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
 
     `score` is the log10 probability of the whole text and its end, and `base_score` the same under
@@ -96,12 +93,8 @@ def score_documents(
     one by one, so ids may be null or repeated, and an empty table gives an empty result.
 
     A model on a mounted file system is mapped in place, whatever its size. From any other store
-    Spark copies it to the executors, unless it is larger than `max_copy_bytes`.
+    tasks fetch the files that they need to their executor's disk, and map those.
     """
-    if not model.folder.startswith("file:"):
-        if StorePath(docs.sparkSession, model.folder).size() > max_copy_bytes:
-            raise ValueError(f"{model.folder} is too large to copy; it must be mounted")
-        docs.sparkSession.sparkContext.addFile(model.folder, recursive=True)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_Scorer(model).score, text_slices(batches, _SLICE_BYTES))
@@ -115,8 +108,6 @@ class _Scorer:
 
     def __init__(self, model: KneserNeyModel):
         self._model, folder = model, model.folder
-        if not folder.startswith("file:"):
-            folder = "file:" + SparkFiles.get(folder.rpartition("/")[2])
         self._tables = {name: model_table(folder, name, n) for name, n in model.n_shards.items()}
 
     def score(self, docs: pa.RecordBatch) -> pa.RecordBatch:

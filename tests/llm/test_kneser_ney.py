@@ -1,12 +1,16 @@
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark import SparkFiles
 
-from preyweb.llm import jobs
+from preyweb.llm import array_files, jobs
 from preyweb.llm.hash_arrays import HashArrays
-from preyweb.llm.kneser_ney import load_model, score_documents
+from preyweb.llm.kneser_ney import _Scorer, load_model, score_documents
 from preyweb.llm.kneser_ney_training import train_kneser_ney
 from preyweb.llm.packets import shard_of
 from tests.llm.corpora import documents, lower_words, prose, runs, with_clutter, with_odd_rows
@@ -81,6 +85,32 @@ def test_the_model_beats_unigrams_on_held_out_documents(spark):
     assert base_score < score < 0
 
 
+def test_workers_fetch_a_model_from_a_store_themselves(spark, tmp_path, monkeypatch):
+    model = train_kneser_ney(documents(spark, TRAINING), 2, str(tmp_path / "model"), 700)
+    docs = documents(spark, [(1, "of the")])
+    expected = score_documents(docs, model).drop("perplexity").first().asDict()
+
+    # The store is made up for the test. Spark can't open it, so only the workers' code can.
+    stored, locate = replace(model, folder="store:model"), array_files._locate
+    store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+
+    def locate_in_store(location: str) -> tuple:
+        scheme, _, path = location.partition(":")
+        return (store, path) if scheme == "store" else locate(location)
+
+    def score_and_list_copies() -> dict:
+        scores = _Scorer(stored).score(pa.record_batch({"doc_id": [1], "text": ["of the"]}))
+        assert scores.to_pylist() == [expected]
+        return {copy: copy.stat().st_ino for copy in tmp_path.glob("*.arrow")}
+
+    score_documents(docs, stored)
+    monkeypatch.setattr(array_files, "_locate", locate_in_store)
+    monkeypatch.setattr(SparkFiles, "getRootDirectory", lambda: str(tmp_path))
+    copies = score_and_list_copies()
+    assert 0 < len(copies) < len(list(tmp_path.glob("model/*.arrow")))
+    assert score_and_list_copies() == copies
+
+
 def test_empty_tables(spark):
     model = train_kneser_ney(documents(spark, []), order=2)
     assert score_documents(documents(spark, []), model).isEmpty()
