@@ -8,46 +8,73 @@ a band with the cube of their similarity. Diets that merely have common prey har
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from preyweb.operators.relational import join_on
 from preyweb.operators.salting import join_salted
-from preyweb.operators.screens import minhash_screen
+from preyweb.operators.screens import minhash_screen, wide_parity_screen
 from preyweb.operators.similarity import shorter_first, verified
 from preyweb.scratch import materialize
+from preyweb.session import shuffle_partitions
 
 _ORDERS_PER_BAND = 3
 
 # The chance that a pair right at the threshold meets in no band.
 _MISS_RATE = 0.005
 
+# A task holds all the keys of its diets in memory, and gets diets for about this many.
+_KEYS_PER_TASK = 400_000
+
 
 def likely_similar_diets(links: DataFrame, min_prey: int, min_jaccard: Fraction) -> DataFrame:
     """Nearly all the rows of `similar_diets`, and no others. Equal diets are never missed."""
-    links, screen = materialize(links, "links"), minhash_screen(min_jaccard)
-    diets = links.groupBy("pred_name").agg(F.count("*").alias("n"), screen.sketch.alias("sketch"))
-    diets = materialize(diets.where(f"n >= {min_prey}"), "diets")
-    pairs = band_meetings(join_on(links, diets, ["pred_name"], "left_semi"), min_jaccard).distinct()
-    for side in "ab":
-        sketches = diets.selectExpr(f"pred_name AS pred_{side}", f"sketch AS sketch_{side}")
-        pairs = join_on(pairs, sketches, [f"pred_{side}"])
-    return verified(pairs.where(screen.passes), links)
+    links = materialize(links, "links")
+    # Diets with two common prey meet ever more often as the web grows, so the meetings are
+    # screened in the task that makes them.
+    passes = wide_parity_screen().passes & minhash_screen(min_jaccard).passes
+    return verified(band_meetings(links, min_jaccard, min_prey).where(passes), links)
 
 
-def band_meetings(links: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """A row for every key that two diets of comparable size have in common."""
-    keys = materialize(_band_keys(links, min_jaccard), "band-keys")
-    meetings = join_salted(
-        keys.toDF("pred_a", "n_a", "key"), keys.toDF("pred_b", "n_b", "key"), ["key"]
+def band_meetings(links: DataFrame, min_jaccard: Fraction, min_prey: int = 1) -> DataFrame:
+    """A row, with both sketches, for every key that two diets of comparable size have in common."""
+    diets = _sketched_diets(links, min_jaccard, min_prey)
+    # Nearly every key is one diet's alone. Only the others get its name and sketches.
+    n_holders = F.count("*").over(Window.partitionBy("key"))
+    shared = _band_keys(diets, min_jaccard).withColumn("holders", n_holders).where("holders > 1")
+    keys = materialize(shared.join(diets, "diet").drop("diet", "holders", "prey"), "band-keys")
+    left, right = (
+        keys.selectExpr(
+            "key",
+            f"pred_name AS pred_{side}",
+            *(f"{name} AS {name}_{side}" for name in ("n", "sketch", "parity")),
+        )
+        for side in "ab"
     )
+    meetings = join_salted(left, right, ["key"])
     return shorter_first(meetings, min_jaccard).where("n_a >= needed").drop("key")
 
 
-def _band_keys(links: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """Each diet's size with its `key` in every band, and with one for the diet as a whole."""
+def _sketched_diets(links: DataFrame, min_jaccard: Fraction, min_prey: int) -> DataFrame:
+    """Each long enough diet with a number, its size, its sketches and the hashes of its `prey`."""
+    # A partial sketch is far larger than the few links that a task has of one diet.
+    diets = (
+        links.repartition("pred_name")
+        .groupBy("pred_name")
+        .agg(
+            F.count("*").alias("n"),
+            minhash_screen(min_jaccard).sketch.alias("sketch"),
+            wide_parity_screen().sketch.alias("parity"),
+            F.collect_list(F.xxhash64("prey_name")).alias("prey"),
+        )
+        .where(f"n >= {min_prey}")
+    )
+    return materialize(diets.withColumn("diet", F.monotonically_increasing_id()), "diets")
+
+
+def _band_keys(diets: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """Each `diet` with its `key` in every band, and with one for the diet as a whole."""
     n_bands = math.ceil(-math.log(_MISS_RATE) / min_jaccard**_ORDERS_PER_BAND)
-    hashed = links.select("pred_name", F.xxhash64("prey_name").alias("prey"))
+    n_tasks = max(shuffle_partitions(diets.sparkSession), diets.count() * n_bands // _KEYS_PER_TASK)
     # The upper half of a draw sorts the prey, and the lower half tells which one it is.
     firsts = (
         F.expr(f"min(shiftleft(xxhash64(prey, band, {order}), 32) | (prey & 4294967295))")
@@ -58,10 +85,12 @@ def _band_keys(links: DataFrame, min_jaccard: Fraction) -> DataFrame:
         f"shiftleft(firsts[0] ^ firsts[{order}], 32) != 0" for order in range(1, _ORDERS_PER_BAND)
     )
     banded = (
-        hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .groupBy("pred_name", "band")
-        .agg(F.count("*").alias("n"), F.array(*firsts).alias("firsts"))
+        diets.repartition(n_tasks, "diet")
+        .select("diet", F.explode("prey").alias("prey"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .groupBy("diet", "band")
+        .agg(F.array(*firsts).alias("firsts"))
         .where(has_two_prey)
-        .select("pred_name", "n", F.xxhash64("firsts").alias("key"))
+        .select("diet", F.xxhash64("firsts").alias("key"))
     )
-    return banded.union(hashed.groupBy("pred_name").agg(F.count("*"), F.bit_xor("prey")))
+    return banded.union(diets.selectExpr("diet", "aggregate(prey, 0L, (key, one) -> key ^ one)"))

@@ -37,6 +37,20 @@ def parity_screen() -> Screen:
     )
 
 
+def wide_parity_screen() -> Screen:
+    """`parity_screen` with 256 bits, for loose thresholds. It tests `parity_a` and `parity_b`."""
+    flips = (
+        f"bit_xor(IF(pmod(shiftright(xxhash64(prey_name), 6), {_WORDS}) = {word},"
+        " shiftleft(1L, int(xxhash64(prey_name) & 63)), 0L))"
+        for word in range(_WORDS)
+    )
+    different = (f"bit_count(parity_a[{word}] ^ parity_b[{word}])" for word in range(_WORDS))
+    return Screen(
+        sketch=F.array(*map(F.expr, flips)),
+        passes=F.expr(f"{' + '.join(different)} <= n_a + n_b - 2 * needed"),
+    )
+
+
 def minhash_screen(min_jaccard: Fraction, deviations: float = 2.75) -> Screen:
     """A screen of b-bit MinHashes (Li and König 2010), which is sharp for diets of any size.
 

@@ -3,6 +3,7 @@
 import gzip
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -109,6 +110,12 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def shuffle_keys(*plans: str) -> list[set[str]]:
+    """For every shuffle in the plans, the columns that it partitions by."""
+    shuffles = re.findall(r"Arguments: (?:hash|range)partitioning(.*)", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#\d+", shuffle)) for shuffle in shuffles]
+
+
 def rows_of(result: DataFrame) -> Counter:
     """The rows as a multiset of tuples, with timestamps in UTC."""
     return Counter(_tuples(result.toArrow()))

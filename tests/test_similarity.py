@@ -13,7 +13,7 @@ from preyweb.operators.similarity import prefix_meetings, similar_diets
 from preyweb.operators.spelling import nearest_names
 from preyweb.plans.curation import suggest_name_matches
 from preyweb.plans.estimates import approx_similar_diets
-from tests.support import eats, frame, records, rows_of, write_inputs
+from tests.support import eats, frame, records, rows_of, shuffle_keys, write_inputs, written_plans
 
 
 def random_diets(seed: int) -> dict[str, set[str]]:
@@ -67,6 +67,13 @@ def test_bands_pair_far_fewer_diets_than_the_exact_search_when_all_prey_are_comm
     assert band_meetings(links, Fraction(3, 10)).count() < n_exact / 10
 
 
+def test_band_keys_are_made_without_a_shuffled_row_per_band(spark):
+    links = frame(spark, "pred_name, prey_name", links_of(random_diets(3)))
+    with written_plans() as plans:
+        band_meetings(links, Fraction(3, 10))
+    assert shuffle_keys(*plans) and not any("band" in keys for keys in shuffle_keys(*plans))
+
+
 def test_equal_diets_meet_even_if_they_have_one_prey(spark):
     links = frame(spark, "pred_name, prey_name", map(tuple, ["ax", "bx", "cy"]))
     assert list(rows_of(likely_similar_diets(links, 1, Fraction(1, 2)))) == [("a", "b", 1, 1.0)]
