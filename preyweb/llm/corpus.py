@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from preyweb.scratch import scratch_scope
-from preyweb.session import changed_settings
+from preyweb.session import DROP_USED_SHUFFLES, changed_settings
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -17,8 +17,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 # What a row weighs without its text, so that very many empty ones still get split.
 _ROW_BYTES = 16
 
-_DROP_USED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def text_of(column: str = "text") -> Column:
     """A text column, with null read as the empty text."""
@@ -80,5 +78,5 @@ def workspace(spark: SparkSession) -> Iterator[None]:
     A shuffle is dropped once the table that it feeds is written, and scratch tables when the block
     ends. The folder for the result must therefore be taken before the block.
     """
-    with scratch_scope(spark), changed_settings(spark, _DROP_USED_SHUFFLES):
+    with scratch_scope(spark), changed_settings(spark, DROP_USED_SHUFFLES):
         yield

@@ -16,12 +16,16 @@ from preyweb.plans import outputs
 from preyweb.plans.inputs import read_export, read_taxonomy, revised_taxonomy
 from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_STUDY, StudyRules
-from preyweb.scratch import materialize
+from preyweb.scratch import materialize, scratch_scope
+from preyweb.session import DROP_USED_SHUFFLES, changed_settings
 from preyweb.sources.release import Release
 from preyweb.sources.schemas import PREDATOR, schema_of
 from preyweb.sources.text import read_numbered_folders, write_lines
 from preyweb.sources.text_tables import Header, read_text_table
 
+# Sorting reads a table twice, and each rank is sorted apart.
+_COMPARED_TABLES = ("named_ancestors", "links", "unaliased_diet", "diet")
+
 
 def vote_from_diet_files(
     spark: SparkSession,
@@ -114,15 +118,17 @@ def compare_releases(
 ) -> DataFrame:
     """Publish sorted link and diet files before and after the taxonomy revisions, and diff them."""
     folder, rules = Release(spark, out_dir).folder, replace(rules, sorted_files=True)
-    edges = materialize(counted_edges(read_export(spark, data_dir), rules), "edges")
-    current = read_taxonomy(spark, data_dir, rules.max_links)
 
-    def publish(age: str, taxonomy: Taxonomy) -> None:
+    def publish(age: str, edges: DataFrame, taxonomy: Taxonomy) -> None:
         resolved = replace_predators(edges, taxonomy, rules.predator_prefix)
-        study = DietStudy(resolved, taxonomy, rules, stored=["named_ancestors", "diet_rows"])
+        study = DietStudy(resolved, taxonomy, rules, stored=_COMPARED_TABLES)
         tables = outputs.per_rank(outputs.CURATED_OUTPUTS, rules)
         outputs.publish_outputs(Release(spark, f"{folder}/{age}"), study, tables)
 
-    revised = revised_taxonomy(current, data_dir)
-    run_side_by_side(spark, [partial(publish, "old", current), partial(publish, "new", revised)])
+    # The comparison reads the files alone, so nothing that led to them is kept.
+    with scratch_scope(spark), changed_settings(spark, DROP_USED_SHUFFLES):
+        edges = materialize(counted_edges(read_export(spark, data_dir), rules), "edges")
+        current = read_taxonomy(spark, data_dir, rules.max_links)
+        ages = {"old": current, "new": revised_taxonomy(current, data_dir)}
+        run_side_by_side(spark, (partial(publish, age, edges, ages[age]) for age in ages))
     return diff_releases(spark, folder, rules)

@@ -4,11 +4,21 @@ import gzip
 
 from preyweb.plans import republish
 from preyweb.plans.categories import prey_hierarchy
-from preyweb.plans.outputs import HIERARCHY_HEADER
+from preyweb.plans.outputs import HIERARCHY_HEADER, SORTED_LINES
 from preyweb.session import changed_settings
+from preyweb.sources.tsv import write_tsv
 from tests import golden_web
 from tests.golden_web import FISH_A, FISH_B
-from tests.support import day, part_files, published_lines, rows_of, write_inputs
+from tests.support import (
+    day,
+    frame,
+    part_files,
+    published_lines,
+    rows_of,
+    shuffle_keys,
+    write_inputs,
+    written_plans,
+)
 
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -35,6 +45,14 @@ def test_releases_are_sorted_and_differ_in_what_a_revision_touches(spark, tmp_pa
     assert set(rows_of(breadth)) == {("order", *FISH_A, 2, 5), ("order", *FISH_B, 4, 5)}
 
 
+def test_one_shuffle_sorts_lines_and_drops_their_repeats(spark, tmp_path):
+    rows = frame(spark, "name", [(name,) for name in 3 * ["eel", "cod", "ling"]])
+    with changed_settings(spark, MANY_FILES), written_plans() as plans:
+        write_tsv(rows, str(tmp_path), SORTED_LINES)
+    assert published_lines(tmp_path) == ["cod", "eel", "ling"]
+    assert shuffle_keys(*plans) == [{"line_text"}]
+
+
 def test_the_vote_reads_edited_diet_files_as_they_are(spark, tmp_path):
     lines = ["f\tcod\t\tclam\t1\tVenerida", "g\t\t\tclam\t1\tVenerida", "cut short"]
     lines += [*3 * ["h\teel\t\tclam\t2\tMyida"], "h\teel\t\tworm\t\tNo id"]
