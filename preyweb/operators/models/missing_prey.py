@@ -5,12 +5,17 @@ groups, to another predator of that group, and on to one of that predator's grou
 a sparse table with a row for each pair of groups that some predator eats both of.
 """
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from preyweb.operators.relational import first_per_group, join_on, number_rows
+from preyweb.operators.relational import join_on, number_rows
 from preyweb.operators.salting import join_salted
-from preyweb.scratch import materialize
+from preyweb.scratch import materialize, materialize_measured
 
 # Walks end at widespread groups too readily, so a weight is divided by this power of their number.
 _DAMPING = 0.3
@@ -18,6 +23,9 @@ _DAMPING = 0.3
 # What a group gets for being widespread. It orders the groups that no walk reaches.
 _PRIOR_WEIGHT = 1e-6
 
+_PAIRS_PER_BLOCK = 50_000
+_PLACES = "pred_id string, place int, slot long, score double"
+
 
 def hide_one_pair(pairs: DataFrame, min_pairs: int = 4) -> DataFrame:
     """Mark one of each well-known predator's distinct (pred_id, rank_name) as `is_hidden`."""
@@ -31,39 +39,86 @@ def hide_one_pair(pairs: DataFrame, min_pairs: int = 4) -> DataFrame:
 
 
 def likely_groups(pairs: DataFrame, limit: int) -> DataFrame:
-    """Per `pred_id`, the `limit` likeliest `rank_name`s that only other predators have."""
+    """Per `pred_id`, the `limit` likeliest `rank_name`s that only other predators have.
+
+    Predators are scored in blocks of bounded size, each of which gets the weights out of its own
+    groups once. The chances of all groups for all predators therefore never become rows.
+    """
     popularity = pairs.groupBy("rank_name").agg(F.count("*").alias("n_eaters"))
     numbered = number_rows(popularity, [F.desc("n_eaters"), "rank_name"], "slot")
     groups = materialize(numbered, "groups")
     sizes = pairs.groupBy("pred_id").agg(F.count("*").alias("n_eaten"))
     described = join_on(join_on(pairs, groups, ["rank_name"]), sizes, ["pred_id"])
-    eaten = materialize(described.select("pred_id", "n_eaten", "slot", "n_eaters"), "diets")
-
-    walked = join_salted(eaten, _walk_weights(eaten), ["slot"]).selectExpr(
-        "pred_id", "next_slot AS slot", "weight / n_eaten AS chance"
+    eaten, n_pairs = materialize_measured(
+        described.select("pred_id", "n_eaten", "slot", "n_eaters"), "diets", "count(*)"
     )
+    n_blocks = max(1, math.ceil(n_pairs / _PAIRS_PER_BLOCK))
+    block = F.pmod(F.xxhash64("pred_id"), F.lit(n_blocks)).alias("block")
+
     # Of the groups that no walk reaches, only the most widespread can take a place.
-    widespread = sizes.selectExpr(
-        "pred_id", f"explode(sequence(1, n_eaten + {limit})) AS slot", "0D AS chance"
-    )
-    offers = walked.union(widespread)
-    chances = offers.groupBy("pred_id", "slot").agg(F.sum("chance").alias("chance"))
-    uneaten = join_on(chances, eaten, ["pred_id", "slot"], "left_anti")
-    # Rounding keeps the order of a sum's terms from deciding between equal scores.
-    score = F.expr(f"round(chance + {_PRIOR_WEIGHT}D * ln(1 + n_eaters), 12)")
-    scored = join_on(uneaten, groups, ["slot"]).withColumn("score", score)
-    best = first_per_group(scored, ["pred_id"], [F.desc("score"), "slot"], limit)
-    return best.select("pred_id", "place", "rank_name", "score")
+    longest = eaten.groupBy(block).agg(F.max("n_eaten").alias("n_eaten"))
+    widespread = longest.selectExpr("block", f"explode(sequence(1, n_eaten + {limit})) AS slot")
+    wanted = eaten.select(block, "slot").union(widespread).distinct()
+    weights = wanted.join(_walk_weights(eaten), "slot").withColumnRenamed("block", "for_block")
+    diets = eaten.groupBy("pred_id").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    blocks = diets.withColumn("block", block).repartition(n_blocks, "block").groupBy("block")
+    with_weights = blocks.cogroup(weights.repartition(n_blocks, "for_block").groupBy("for_block"))
+    best = with_weights.applyInArrow(_block_scorer(limit), _PLACES)
+    return join_on(best, groups, ["slot"]).select("pred_id", "place", "rank_name", "score")
 
 
 def _walk_weights(eaten: DataFrame) -> DataFrame:
-    """The damped chance of getting from a `slot` to each `next_slot` through a predator."""
+    """Per `slot`, the damped chances of getting to its `next_slots`, and the `priors` of these.
+
+    A slot is among its own next slots.
+    """
     onward = eaten.selectExpr(
-        "pred_id", "slot AS next_slot", f"pow(n_eaters, -{_DAMPING}) / n_eaten AS step"
+        "pred_id",
+        "slot AS next_slot",
+        f"{_PRIOR_WEIGHT}D * ln(1 + n_eaters) AS prior",
+        f"pow(n_eaters, -{_DAMPING}) / n_eaten AS step",
     )
-    return (
+    weights = (
         join_salted(eaten, onward, ["pred_id"])
-        .where("slot != next_slot")
-        .groupBy("slot", "next_slot")
+        .groupBy("slot", "next_slot", "prior")
         .agg(F.expr("sum(step / n_eaters) AS weight"))
+        .groupBy("slot")
+        .agg(F.expr("sort_array(collect_list(struct(next_slot, prior, weight))) AS ends"))
+        .selectExpr(
+            "slot", "ends.next_slot AS next_slots", "ends.prior AS priors", "ends.weight AS weights"
+        )
     )
+    return materialize(weights, "walk-weights")
+
+
+def _block_scorer(limit: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Gives a block's diets their best places. As a closure, it needs no import on executors."""
+
+    def score(diets: pa.Table, walks: pa.Table) -> pa.Table:
+        ends, priors, weights = (
+            walks[name].combine_chunks() for name in ("next_slots", "priors", "weights")
+        )
+        cuts = np.cumsum(ends.value_lengths().to_numpy())[:-1]
+        slots, firsts, columns = np.unique(
+            ends.flatten().to_numpy(), return_index=True, return_inverse=True
+        )
+        priors, starts = priors.flatten().to_numpy()[firsts], walks["slot"].to_pylist()
+        columns = dict(zip(starts, np.split(columns, cuts)))
+        weights = dict(zip(starts, np.split(weights.flatten().to_numpy(), cuts)))
+
+        places = []
+        for pred_id, diet in zip(diets["pred_id"].to_pylist(), diets["slots"].to_pylist()):
+            chances = np.zeros(len(slots))
+            for slot in diet:
+                chances[columns[slot]] += weights[slot]
+            scores = np.round(chances / len(diet) + priors, 12)
+            scores[np.searchsorted(slots, diet)] = -np.inf
+            # Rounded, equal scores go by their slots, whatever the order of their sums' terms.
+            for place in range(1, min(limit, len(slots) - len(set(diet))) + 1):
+                at = scores.argmax()
+                places.append(dict(pred_id=pred_id, place=place, slot=slots[at], score=scores[at]))
+                scores[at] = -np.inf
+        types = dict(pred_id=pa.string(), place=pa.int32(), slot=pa.int64(), score=pa.float64())
+        return pa.Table.from_pylist(places, pa.schema(types))
+
+    return score
