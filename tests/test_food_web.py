@@ -8,10 +8,20 @@ from random import Random
 import numpy as np
 import pytest
 
+from preyweb.operators.graph import modules
 from preyweb.operators.graph.components import connected_groups
 from preyweb.operators.graph.loops import loop_groups
 from preyweb.plans import food_web
-from tests.support import eats, frame, records, rows_of, sample_dir, write_inputs
+from tests.support import (
+    eats,
+    frame,
+    records,
+    rows_of,
+    sample_dir,
+    shuffle_keys,
+    write_inputs,
+    written_plans,
+)
 
 
 def random_links(seed: int, n_names: int, n_links: int) -> set[tuple[str, str]]:
@@ -129,6 +139,15 @@ def test_modules_recover_planted_compartments(spark, tmp_path):
     assert connectors == {name for bridge in bridges for name in bridge}
 
 
+def test_a_sweep_gathers_split_neighbour_lists_by_node_alone(spark, monkeypatch):
+    monkeypatch.setattr(modules, "_WEIGHT_PER_LIST", 1, raising=False)
+    links = frame(spark, "pred_name, prey_name", ring("a", 3) | ring("b", 3))
+    with written_plans() as plans:
+        found = rows_of(modules.find_modules(links))
+    assert set(found) == {(f"{sea}{n}", f"{sea}0", 3, 2, 2) for sea in "ab" for n in range(3)}
+    assert not any({"source", "module"} <= keys for keys in shuffle_keys(*plans))
+
+
 def test_modules_are_swept_until_they_settle(spark, caplog):
     with caplog.at_level(logging.DEBUG, "preyweb.operators.graph.modules"):
         members = food_web.food_web_modules(spark, sample_dir("sf0.01"))
