@@ -6,6 +6,7 @@ from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from preyweb.parallel import run_side_by_side
@@ -23,6 +24,11 @@ def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     assert file_of(table).is_relative_to(spark.conf.get(SCRATCH_SETTING))
 
 
+def test_scratch_tables_are_tightly_compressed(spark):
+    stored = pq.read_metadata(file_of(materialize(spark.range(0, 3, 1, 1), "numbers")))
+    assert stored.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(applicationId="other", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SCRATCH_SETTING):
