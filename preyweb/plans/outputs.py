@@ -92,7 +92,7 @@ VOTE_OUTPUTS = (MAJORITY, MINORITY, EATEN, BREADTH)
 RANK_OUTPUTS = (RANKED, LINKS, HOMONYMS, UNALIASED, ALIASED, FREQUENCY, *VOTE_OUTPUTS)
 
 # The tables of a study that several of these outputs are made from.
-SHARED_TABLES = ("named_ancestors", "ranked_edges", "diet", "names_eaten")
+SHARED_TABLES = ("named_ancestors", "ranked_edges", "unaliased_diet", "diet", "names_eaten")
 
 
 def matrix_output(rules: StudyRules) -> Output:

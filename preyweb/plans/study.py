@@ -204,8 +204,12 @@ class RankTables:
 
     @table
     def diet(self) -> DataFrame:
-        """The distinct diet rows, with their spellings unified."""
-        return self.as_diet(self.diet_rows)
+        """The distinct diet rows, with their spellings unified.
+
+        Only the rows that an alias may make equal are compared again.
+        """
+        rows, merges = self.unaliased_diet, may_merge(DIET, self._rules.aliases_in_use)
+        return rows.where(~merges).union(self.as_diet(rows.where(merges)))
 
     def as_diet(self, rows: DataFrame) -> DataFrame:
         """The distinct diet rows among `rows`, with their spellings unified."""

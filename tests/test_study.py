@@ -126,6 +126,21 @@ def test_prey_that_an_alias_merges_pool_their_predators_votes(spark, tmp_path):
     assert orders(winners, "prey_name", "rank_name") == {("Veneroidae", "Widely eaten")}
 
 
+def test_only_rows_that_an_alias_may_merge_are_compared_again(spark, tmp_path, monkeypatch):
+    classes = {"X:1": "Actinopteri", "Y:1": "Actinopterygii", "Z:1": "Pisces"}
+    data_dir = write_inputs(
+        tmp_path,
+        interaction_export=records([eats("Fish a", "sprat")]),
+        taxon_map=[(None, "Fish a", FISH_A[0]), *((None, "sprat", key) for key in classes)],
+        taxon_cache=[FISH_A, *(taxon(k, "sprat", f"||{n}|", "c", "") for k, n in classes.items())],
+    )
+    ranks = DietStudy.from_tables(spark, data_dir, stored=["unaliased_diet"]).ranks
+    as_diet, compared = ranks.as_diet, []
+    monkeypatch.setattr(ranks, "as_diet", lambda rows: compared.append(rows) or as_diet(rows))
+    assert rows_of(ranks.diet.select("rank_name")) == {("Actinopterygii",): 1, ("Pisces",): 1}
+    assert [rows.count() for rows in compared] == [2]
+
+
 def test_ties_go_to_the_smallest_name_by_code_point(spark):
     votes = [
         ("order", None, "tie", "medusae", 1),
