@@ -16,6 +16,9 @@ SPOT = "_spot"
 
 _MAX_RANGES = 128
 
+# A gap of which this many fit in a range skips too few rows to be worth a test of every row.
+_GAPS_PER_RANGE = 8
+
 
 class Clustering:
     """Places rows by the hash of `columns`, or with `by_value` by one column of rising numbers."""
@@ -41,7 +44,8 @@ class Probe:
         stored, (low, high) = materialize_measured(spotted, "probe", extent)
         width = (high - low) // (_MAX_RANGES - 1) + 1
         ranges = stored.groupBy(F.expr(f"{SPOT} div {width}L")).agg(F.min(SPOT), F.max(SPOT))
-        self._ranges = [f"{SPOT} BETWEEN {start}L AND {end}L" for _, start, end in ranges.collect()]
+        spans = _bridged(sorted(row[1:] for row in ranges.collect()), width // _GAPS_PER_RANGE + 1)
+        self._ranges = [f"{SPOT} BETWEEN {start}L AND {end}L" for start, end in spans]
         self.rows = stored.drop(SPOT)
 
     @property
@@ -54,6 +58,16 @@ class Probe:
         return join_on(near, self.rows, key, "left_semi")
 
 
+def _bridged(spans: Sequence[tuple[int, int]], max_gap: int) -> list[tuple[int, int]]:
+    """Sorted spans, with those united that lie at most `max_gap` apart."""
+    united: list[tuple[int, int]] = []
+    for start, end in spans:
+        if united and start - united[-1][1] <= max_gap:
+            start, _ = united.pop()
+        united.append((start, end))
+    return united
+
+
 def _any_of(conditions: Sequence[str]) -> str:
     """Nested evenly, since a long chain of ORs is slow to plan."""
     if len(conditions) == 1:
