@@ -91,7 +91,8 @@ class RecordCounts:
         if new_ids.isEmpty():
             return
         records = delivery.select("record_id", "indexed_at", *blanks_as_null(self._key))
-        unseen = records.distinct().join(new_ids, "record_id", "left_semi")
+        # One shuffle by id serves both to drop a record's copies and to meet the new ids.
+        unseen = records.repartition("record_id").distinct().join(new_ids, "record_id")
         singly = unseen.selectExpr(
             "*", "1L AS n_records", "indexed_at AS first_indexed", "indexed_at AS last_indexed"
         )
