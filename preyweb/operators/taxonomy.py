@@ -208,15 +208,23 @@ def as_resolved(taxa: DataFrame) -> DataFrame:
     )
 
 
-def replace_predators(edges: DataFrame, taxonomy: Taxonomy, id_prefix: str = "") -> DataFrame:
+def provided_edges(edges: DataFrame | SaltedTable) -> SaltedTable:
+    """The edges as `replace_predators` stores them. Several taxonomies can share this one copy."""
+    if isinstance(edges, SaltedTable):
+        return edges
+    return SaltedTable(edges, PREDATOR, "provided-edges")
+
+
+def replace_predators(
+    edges: DataFrame | SaltedTable, taxonomy: Taxonomy, id_prefix: str = ""
+) -> DataFrame:
     """Replace each counted edge's predator by each of its taxa whose id starts with `id_prefix`.
 
     An edge without any drops out. Each distinct predator is resolved once, so the edges themselves
     meet only one join.
     """
     provided, _ = run_side_by_side(
-        edges.sparkSession,
-        [lambda: SaltedTable(edges, PREDATOR, "provided-edges"), lambda: taxonomy.links],
+        taxonomy.cache.sparkSession, [lambda: provided_edges(edges), lambda: taxonomy.links]
     )
     ids = taxonomy.match_within(provided.rows.select(*PREDATOR).distinct(), PREDATOR, id_prefix)
     within = taxonomy.cache.where(F.col("taxon_id").startswith(id_prefix)).distinct()

@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from preyweb.operators import revisions
 from preyweb.operators.interactions import counted_edges
 from preyweb.operators.matrix import changed_cells
-from preyweb.operators.taxonomy import Taxonomy, replace_predators
+from preyweb.operators.taxonomy import Taxonomy, provided_edges, replace_predators
 from preyweb.parallel import run_side_by_side
 from preyweb.plans.inputs import read_export, read_taxonomy, revised_taxonomy
 from preyweb.plans.stored_tables import RecordCounts, StoredCache
 from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_PREFIX, PREY_CATEGORIES
-from preyweb.scratch import materialize
 from preyweb.sources.release import Release
 from preyweb.sources.schemas import INTERACTION
 from preyweb.sources.tables import read_table
@@ -46,7 +45,7 @@ def follow_replaced_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the category matrix that change when the taxonomy revisions are applied."""
-    edges = materialize(counted_edges(read_export(spark, data_dir)), "edges")
+    edges = provided_edges(counted_edges(read_export(spark, data_dir)))
     current = read_taxonomy(spark, data_dir)
     revised = revised_taxonomy(current, data_dir)
 

@@ -12,7 +12,7 @@ from preyweb.sources.incremental import BatchLog, KeyedTable
 from preyweb.sources.schemas import INPUT_SCHEMAS, schema_of
 from preyweb.statements import statement
 from tests import odd_tables
-from tests.support import day, eats, frame, records, rows_of, sql_rows, write_inputs
+from tests.support import day, eats, frame, records, rows_of, sql_rows, write_inputs, written_plans
 
 PAIRS = schema_of("key", "value")
 
@@ -153,3 +153,9 @@ def test_changed_cells_are_the_difference_of_two_whole_matrices(spark, odd_dir,
     )
     assert expected
     assert rows_of(upkeep.matrix_revision_changes(spark, odd_dir)) == expected
+
+
+def test_both_taxonomies_share_one_stored_copy_of_the_provided_edges(spark, golden_dir):
+    with written_plans() as plans:
+        upkeep.matrix_revision_changes(spark, golden_dir)
+    assert sum("approx_top_k(xxhash64(pred_id" in plan for plan in plans) == 1
