@@ -241,14 +241,19 @@ class RankTables:
         Predators are counted only for terms that an alias may merge, as these pool their ballots.
         """
         merges = may_merge(PREY, self._rules.aliases_in_use)
-        papers = self.candidates.where(merges).withColumn("rank_id", F.explode("rank_ids"))
-        cast = self._study.with_predators(papers, only=merges).select("rank_label", *DIET)
-        # The candidates' ancestors are aliased already, and a second pass could change them again.
-        pooled = voting.count_votes(self._aliased(cast, [*PREDATOR, *PREY]).distinct())
         single = self.candidates.where(~merges).select(
             *voting.RANKED_PREY, "rank_name", F.size("rank_ids").alias("n_votes")
         )
-        return single.union(pooled)
+        return single.union(voting.count_votes(self._diet_of_terms(merges)))
+
+    def _diet_of_terms(self, chosen: Column) -> DataFrame:
+        """The diet rows, at least those that vote, of the prey terms that are `chosen`."""
+        if "unaliased_diet" in self.stored:
+            return self.as_diet(self.unaliased_diet.where(chosen))
+        papers = self.candidates.where(chosen).withColumn("rank_id", F.explode("rank_ids"))
+        cast = self._study.with_predators(papers, only=chosen).select("rank_label", *DIET)
+        # The candidates' ancestors are aliased already, and a second pass could change them again.
+        return self._aliased(cast, [*PREDATOR, *PREY]).distinct()
 
     @table
     def winners(self) -> DataFrame:

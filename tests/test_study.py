@@ -65,6 +65,10 @@ def test_the_vote_gives_each_prey_one_order(study):
     assert list(rows_of(study.ranks.minority)) == [("order", "Neoloricata")]
 
 
+def test_the_vote_takes_pooled_ballots_from_a_stored_diet_not_from_the_edges(study):
+    assert not set(study.ranks.standings.inputFiles()) & set(study.edges.inputFiles())
+
+
 def test_breadth_counts_majority_names_even_where_they_lost(study):
     ranks = study.ranks
     assert set(rows_of(ranks.breadth)) == {
