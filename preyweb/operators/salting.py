@@ -62,6 +62,25 @@ class SaltedTable:
         left, right = (side.withColumn("_slices", F.expr(self._n_slices)) for side in (left, right))
         return _join_slices(left, right, self._keys)
 
+    def join_distinct(self, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The distinct rows of the join of the table's keys and `columns` with `right`.
+
+        Each side loses its repeats in the shuffle that the join needs anyway. The product is then
+        distinct as it stands, and is never shuffled.
+        """
+        n_slices = F.expr(self._n_slices or "1")
+        sides = (self.rows.select(*self._keys, *columns), right)
+        salted = _salted(*(side.withColumn("_slices", n_slices) for side in sides))
+        parts = [*self._keys, "_salt"]
+        # Within a struct nulls are equal, to the join as to the aggregate. Both sides need the very
+        # same type, or the join would cast one of them and shuffle it again.
+        key = F.struct(*parts).cast(salted[0].select(*parts).schema.toNullable())
+        left, right = (
+            side.withColumn("_key", key).drop(*parts).repartition("_key").distinct()
+            for side in salted
+        )
+        return left.join(right, "_key").select("_key.*", "*").drop("_key", "_salt")
+
 
 def join_salted(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
@@ -79,7 +98,12 @@ def join_salted(
 
 def _join_slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Both sides hold their key's number of `_slices`, or null if it needs just one."""
+    return join_on(*_salted(left, right), [*keys, "_salt"]).drop("_salt")
+
+
+def _salted(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace `_slices` by a `_salt`: one of them for a left row, each of them for a right one."""
     n_slices = F.expr("coalesce(_slices, 1)")
     sliced = left.withColumn("_salt", F.pmod(F.hash(*left.columns), n_slices))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    return join_on(sliced.drop("_slices"), copied.drop("_slices"), [*keys, "_salt"]).drop("_salt")
+    return sliced.drop("_slices"), copied.drop("_slices")

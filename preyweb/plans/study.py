@@ -106,6 +106,10 @@ class DietStudy:
         """Each row on a prey term with each of its predators; on `only` some edges, if given."""
         return self._edges.join(prey_rows, only).drop("n_copies")
 
+    def with_distinct_predators(self, prey_rows: DataFrame) -> DataFrame:
+        """The distinct rows of `with_predators`."""
+        return self._edges.join_distinct(prey_rows, PREDATOR)
+
     def with_edges(self, prey_rows: DataFrame) -> DataFrame:
         """`with_predators`, with each edge's `n_copies`."""
         return self._edges.join(prey_rows)
@@ -199,8 +203,9 @@ class RankTables:
 
     @table
     def unaliased_diet(self) -> DataFrame:
-        """The distinct diet rows, spelt as in the taxonomies."""
-        return self.diet_rows.distinct()
+        """Each predator's distinct prey and their ancestors, without homonyms or aliases."""
+        ancestors = self.clear_ancestors.select("rank_label", *PREY, *ANCESTOR)
+        return self._study.with_distinct_predators(ancestors).select("rank_label", *DIET)
 
     @table
     def diet(self) -> DataFrame:

@@ -11,7 +11,7 @@ from preyweb.plans.outputs import SHARED_TABLES
 from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_STUDY, PREY_CATEGORIES, Category
 from tests.golden_web import FISH_A, FISH_B, FISH_C, taxon
-from tests.support import eats, frame, records, rows_of, write_inputs
+from tests.support import eats, frame, physical_plan, records, rows_of, shuffle_keys, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,13 @@ def test_a_homonym_is_dropped_only_in_its_own_taxonomy(study):
     }
 
 
+def test_diet_rows_are_distinct_without_a_shuffle_after_their_join(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("preyweb.operators.salting.ROWS_PER_SLICE", 2)
+    ranks = DietStudy.from_tables(spark, odd_dir, stored=["named_ancestors"]).ranks
+    assert shuffle_keys(physical_plan(ranks.unaliased_diet)) == [{"_key"}, {"_key"}]
+    assert rows_of(ranks.unaliased_diet) == rows_of(ranks.diet_rows.distinct())
+
+
 def test_frequency_counts_aliased_rows_with_or_without_an_id(study):
     assert orders(study.ranks.prey_frequency, "line_no", "prey_name", "rank_name", "n") == {
         (1, "krill", "Euphausiacea", 4),
