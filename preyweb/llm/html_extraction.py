@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +24,26 @@ from pyspark.sql import functions as F
 
 from preyweb.llm.arrays import bounds_of, ranges, segment_sums, text_slices
 from preyweb.llm.copies import number_copies
-from preyweb.llm.corpus import digest, text_of, workspace
+from preyweb.llm.corpus import text_of
 from preyweb.llm.markup import host_of
 from preyweb.llm.page_blocks import Block, page_blocks
-from preyweb.llm.page_elements import ARTICLE, PAGE
-from preyweb.llm.run_counts import count_repeated_runs, fingerprint_runs
+from preyweb.llm.page_elements import ARTICLE, PAGE, KnownElements
+from preyweb.llm.run_counts import COHORT, count_frequent_runs, draw_up_rosters, fingerprint_runs
 from preyweb.llm.suffix_array import shared_runs
 from preyweb.llm.words import Words, split_words
 from preyweb.operators.relational import join_on
-from preyweb.scratch import materialize, materialize_measured, scratch_folder, write_table
+from preyweb.scratch import materialize_measured
 
 _RESULT = "page_id long, url string, text string, n_blocks long, n_template_blocks long"
+_PARSED = """
+    page_id long, url string, host string, cohort long,
+    stream binary, n_bytes long, kinds binary, owner long, variant long, n_tokens long
+"""
 _SLICE_BYTES = 2 << 20
 
+# The bits of a block's kind.
+_IS_CONTENT, _IN_ARTICLE = 1, 2
+
 
 @dataclass(frozen=True)
 class TemplateSearch:
@@ -66,6 +74,21 @@ class TemplateSearch:
         return min(outside, _half_of(host_pages)), inside
 
 
+class _Page(NamedTuple):
+    """A parsed page. Each block has a line in `stream`, its element first, and a byte in `kinds`.
+
+    The stream is compressed from `n_bytes`, since the shuffle's own codec does little for prose.
+    `owner` is a hash of the page's content, and `variant` one of all its blocks.
+    """
+
+    stream: bytes
+    n_bytes: int
+    kinds: bytes
+    owner: int
+    variant: int
+    n_tokens: int
+
+
 def extract_main_text(pages: DataFrame, search: TemplateSearch = TemplateSearch()) -> DataFrame:
     """Per input row: `page_id`, `url`, the main `text`, `n_blocks` and `n_template_blocks`.
 
@@ -78,99 +101,124 @@ def extract_main_text(pages: DataFrame, search: TemplateSearch = TemplateSearch(
     hosted = pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
-        F.make_valid_utf8(text_of("html")).alias("html"),
+        F.make_valid_utf8(text_of("html")).alias("text"),
         host_of(F.col("url")).alias("host"),
     )
     n_cohorts = F.greatest(
-        F.count("*") / search.cohort_pages, F.sum(F.octet_length("html")) / search.cohort_bytes
-    )
-    sizes = hosted.groupBy("host").agg(
-        F.ceil(n_cohorts).alias("n_cohorts"), F.sum(F.octet_length("html")).alias("n_bytes")
+        F.count("*") / search.cohort_pages, F.sum(F.octet_length("text")) / search.cohort_bytes
     )
-    large_hosts, n_bytes = materialize_measured(
-        sizes.where("n_cohorts > 1"), "large-hosts", "sum(if(host IS NULL, 0, n_bytes))"
+    sizes = hosted.groupBy("host").agg(F.ceil(n_cohorts).alias("n_cohorts"))
+    large_hosts, n_large_hosts = materialize_measured(
+        sizes.where("n_cohorts > 1"), "large-hosts", "count(host)"
     )
     sized = join_on(number_copies(hosted, "page_id"), large_hosts, ["host"], "left")
-    cohort = F.expr("pmod(xxhash64(page_id, url, html, copy), coalesce(n_cohorts, 1))")
-    dealt = sized.select(*hosted.columns, cohort.alias("cohort"))
-    if n_bytes:
-        templates = _host_templates(hosted, large_hosts, n_bytes, search)
-        each_cohort = F.explode(F.expr("sequence(0L, n_cohorts - 1)"))
-        templates = templates.withColumn("cohort", each_cohort).drop("n_cohorts")
-        dealt = dealt.unionByName(templates, allowMissingColumns=True)
-    return dealt.groupBy("host", "cohort").applyInArrow(lambda c: _extract(c, search), _RESULT)
+    cohort = F.expr("pmod(xxhash64(page_id, url, text, copy), coalesce(n_cohorts, 1))")
+    dealt = sized.withColumn("cohort", cohort)
+    in_large_host = F.expr("host IS NOT NULL AND n_cohorts IS NOT NULL")
+    alone = _parsed(dealt.where(~in_large_host)).groupBy(*COHORT)
+    texts = alone.applyInArrow(lambda cohort: _extract(cohort, search), _RESULT)
+    if not n_large_hosts:
+        return texts
+    return texts.union(_extract_large(_parsed(dealt.where(in_large_host)), large_hosts, search))
 
 
-def _host_templates(
-    hosted: DataFrame, large_hosts: DataFrame, n_bytes: int, search: TemplateSearch
-) -> DataFrame:
-    """Per large `host`: `n_cohorts`, its distinct `host_pages`, and the `runs` that many share.
+def _extract_large(pages: DataFrame, large_hosts: DataFrame, search: TemplateSearch) -> DataFrame:
+    """Cut every cohort by its host's distinct `host_pages` and the `runs` that many of them share.
 
     A host has at most 1 / `min_share` times as many of these as its average page has runs.
     """
-    spark = hosted.sparkSession
-    folder = scratch_folder(spark, "host-templates")
-    hosts = large_hosts.where("host IS NOT NULL").withColumn("site", F.xxhash64("host"))
-    pages = join_on(hosted, hosts, ["host"]).select(
-        "site", digest("host", "html").alias("page_key"), F.col("html").alias("text")
+    rosters = draw_up_rosters(pages, min(search.min_share, search.min_article_share, 0.5))
+    # Counting and cutting stay in one plan, so they all read the files of this one shuffle.
+    pages = pages.repartition(*COHORT)
+    runs = (
+        count_frequent_runs(pages, rosters, _tokenize, search.min_tokens)
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list(F.struct("run", "n_pages"))).alias("runs"))
+    )
+    hosts = large_hosts.join(rosters.select("host", "host_pages").distinct(), "host")
+    templates = join_on(hosts, runs, ["host"], "left").selectExpr(
+        "host",
+        "explode(sequence(0L, n_cohorts - 1)) AS cohort",
+        "host_pages",
+        "coalesce(runs, array()) AS runs",
     )
-    with workspace(spark):
-        owned = pages.mapInArrow(_owners, "site long, page_key binary, owner long")
-        owned = materialize(owned.groupBy(*owned.columns).count(), "page-owners")
-        owners = owned.groupBy("site", "owner").agg(F.sum("count").alias("n_rows"))
-        copied = join_on(owned, owners.where("n_rows > 1"), ["site", "owner"], "left_semi")
-        copied = materialize(copied.select("page_key", "owner"), "copied-pages")
-        singles = join_on(pages, copied, ["page_key"], "left_anti")
-        variants = join_on(pages, copied, ["page_key"]).distinct()
-        counts = count_repeated_runs(singles, variants, _tokenize, search.min_tokens, n_bytes)
-
-        totals = owners.groupBy("site").agg(F.count("*").alias("host_pages"))
-        totals = materialize(hosts.join(totals, "site"), "host-pages")
-        share = min(search.min_share, search.min_article_share, 0.5)
-        runs = (
-            join_on(counts, totals, ["site"])
-            .where(F.col("n_pages") >= share * F.col("host_pages"))
-            .groupBy("site")
-            .agg(F.sort_array(F.collect_list(F.struct("run", "n_pages"))).alias("runs"))
-        )
-        templates = totals.join(runs, "site", "left").selectExpr(
-            "host", "n_cohorts", "host_pages", "coalesce(runs, array()) AS runs"
-        )
-        return write_table(templates, folder)
-
-
-def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each page's markup by a hash of its content."""
+
+    def cut(cohort: pa.Table, template: pa.Table) -> pa.Table:
+        return _extract(pa.concat_tables([cohort, template], promote_options="default"), search)
+
+    return pages.groupBy(*COHORT).cogroup(templates.groupBy(*COHORT)).applyInArrow(cut, _RESULT)
+
+
+def _parsed(dealt: DataFrame) -> DataFrame:
+    return dealt.select("page_id", "url", *COHORT, "text").mapInArrow(_parse, _PARSED)
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each page's markup by the fields of a `_Page`."""
+    known = KnownElements()
     for pages in text_slices(batches, _SLICE_BYTES):
-        contents = (_declared_content(page_blocks(html.as_py())) for html in pages["text"])
-        hashes = (blake2b("\n".join(c.values()).encode(), digest_size=8).digest() for c in contents)
-        owners = pa.array(np.frombuffer(b"".join(hashes), "<i8"))
-        yield pages.drop_columns("text").append_column("owner", owners)
+        columns = zip(*(_page_of(page_blocks(html.as_py(), known)) for html in pages["text"]))
+        pages = pages.drop_columns("text")
+        for name, values in zip(_Page._fields, columns):
+            pages = pages.append_column(name, pa.array(values))
+        yield pages
+
+
+def _page_of(blocks: list[Block]) -> _Page:
+    content = _declared_content(blocks)
+    stream = "\n".join(f"<{block.label}> {block.text}" for block in blocks).encode()
+    kinds = bytes(
+        _IS_CONTENT * (place in content) | _IN_ARTICLE * (block.scope == ARTICLE)
+        for place, block in enumerate(blocks)
+    )
+    return _Page(
+        stream=pa.compress(stream, "zstd", asbytes=True),
+        n_bytes=len(stream),
+        kinds=kinds,
+        owner=_hash("\n".join(content.values()).encode()),
+        variant=_hash(kinds + stream),
+        n_tokens=stream.count(b" ") + len(blocks),
+    )
 
 
-def _tokenize(markup: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, page_bounds = _streams([page_blocks(html.as_py()) for html in markup])
+def _hash(data: bytes) -> int:
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), signed=True)
+
+
+def _tokenize(pages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    words, page_bounds = _streams(_lines(pages))
     return words.hashes, page_bounds
 
 
-def _streams(pages: list[list[Block]]) -> tuple[Words, np.ndarray]:
+def _lines(pages: pa.Table) -> list[list[bytes]]:
+    streams = zip(pages["stream"].to_pylist(), pages["n_bytes"].to_pylist())
+    return [pa.decompress(*stream, "zstd", asbytes=True).splitlines() for stream in streams]
+
+
+def _streams(pages: list[list[bytes]]) -> tuple[Words, np.ndarray]:
     """The tokens of all blocks, and the pages' bounds in them."""
-    words = split_words([f"<{b.label}> {b.text}".encode() for blocks in pages for b in blocks])
+    words = split_words([line for lines in pages for line in lines])
     return words, words.bounds[bounds_of(list(map(len, pages)))]
 
 
+def _content(lines: list[bytes], kinds: bytes) -> dict[int, bytes]:
+    """The text, by place, of a parsed page's declared content."""
+    places = (place for place, kind in enumerate(kinds) if kind & _IS_CONTENT)
+    return {place: lines[place].partition(b" ")[2] for place in places}
+
+
 def _extract(cohort: pa.Table, search: TemplateSearch) -> pa.Table:
     """A large host's cohort has, beside its pages, a row with the counts of the whole host."""
-    counted = cohort.filter(cohort["html"].is_null())
-    cohort = cohort.filter(cohort["html"].is_valid())
-    pages = [page_blocks(html.as_py()) for html in cohort["html"]]
-    contents = [_declared_content(blocks) for blocks in pages]
+    counted = cohort.filter(cohort["stream"].is_null())
+    cohort = cohort.filter(cohort["stream"].is_valid())
+    pages, page_kinds = _lines(cohort), cohort["kinds"].to_pylist()
+    contents = list(map(_content, pages, page_kinds))
     words, page_bounds = _streams(pages)
     if len(counted):
         host_pages = counted["host_pages"][0].as_py()
         reach = _reach_in_host(words.hashes, page_bounds, counted["runs"][0].values, search)
     else:
-        numbers: dict[tuple[str, ...], int] = {}
+        numbers: dict[tuple[bytes, ...], int] = {}
         owners = [numbers.setdefault(tuple(c.values()), len(numbers)) for c in contents]
         if not cohort["host"][0].is_valid:
             owners = [0] * len(pages)
@@ -181,11 +229,11 @@ def _extract(cohort: pa.Table, search: TemplateSearch) -> pa.Table:
     spreads, sizes = _block_spreads(reach, words.bounds), np.diff(words.bounds) - 1
     measures = zip(spreads.tolist(), sizes.tolist())
     templates = [
-        _template_flags(blocks, content, list(islice(measures, len(blocks))), host_pages, search)
-        for blocks, content in zip(pages, contents)
+        _template_flags(kinds, content, list(islice(measures, len(kinds))), host_pages, search)
+        for kinds, content in zip(page_kinds, contents)
     ]
     texts = [
-        "\n".join(text for place, text in content.items() if not is_template[place])
+        b"\n".join(text for place, text in content.items() if not is_template[place])
         for content, is_template in zip(contents, templates)
     ]
     return pa.table(
@@ -247,8 +295,8 @@ def _block_spreads(reach: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _template_flags(
-    blocks: list[Block],
-    content: dict[int, str],
+    kinds: bytes,
+    content: dict[int, bytes],
     measures: list[tuple[int, int]],
     host_pages: int,
     search: TemplateSearch,
@@ -265,8 +313,8 @@ def _template_flags(
     beyond_copies = min(2 * n_copies + 1, half)
     outside, inside = search.pages_needed(host_pages)
     return [
-        spread >= max(beyond_copies, inside if block.scope == ARTICLE else outside)
-        for block, (spread, _) in zip(blocks, measures)
+        spread >= max(beyond_copies, inside if kind & _IN_ARTICLE else outside)
+        for kind, (spread, _) in zip(kinds, measures)
     ]
 
 

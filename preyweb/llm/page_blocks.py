@@ -7,7 +7,7 @@ from itertools import count
 from typing import NamedTuple
 
 from preyweb.llm.markup import BLOCK_TAGS, HIDDEN_CONTENT, TAG_REST
-from preyweb.llm.page_elements import NO_BOX, Element, child_element
+from preyweb.llm.page_elements import NO_BOX, Element, KnownElements
 
 _MARKUP = re.compile(
     rf"(?is){HIDDEN_CONTENT}|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<rest>{TAG_REST})"
@@ -29,18 +29,19 @@ class Block(NamedTuple):
     is_mostly_links: bool
 
 
-def page_blocks(html: str) -> list[Block]:
+def page_blocks(html: str, known: KnownElements | None = None) -> list[Block]:
     """All visible blocks in page order. Unclosed and stray tags are tolerated."""
     html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
-    reader, position = _Reader(), 0
+    reader, position = _Reader(known or KnownElements()), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             reader.add_text(html[position : markup.start()])
         position = markup.end()
-        if markup["end"]:
-            reader.close(markup["tag"].lower())
-        elif markup["tag"]:
-            reader.open(markup["tag"].lower(), markup["rest"])
+        _, is_end, tag, rest = markup.groups()
+        if is_end:
+            reader.close(tag.lower())
+        elif tag:
+            reader.open(tag.lower(), rest)
     reader.add_text(html[position:])
     reader.end_block()
     content_boxes = (NO_BOX, _content_box(reader.blocks))
@@ -64,8 +65,9 @@ def _content_box(blocks: list[Block]) -> int:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, known: KnownElements) -> None:
         self.blocks: list[Block] = []
+        self._known = known
         self._open, self._n_open, self._numbers = [Element()], Counter(), count(1)
         self._pieces: list[tuple[str, Element]] = []
 
@@ -80,7 +82,7 @@ class _Reader:
             if tag == self._open[-1].tag == "li":
                 self.close("li")
         if tag not in _VOID_TAGS and not (tag == "svg" and rest.endswith("/>")):
-            self._open.append(child_element(self._open[-1], tag, rest, next(self._numbers)))
+            self._open.append(self._known.child(self._open[-1], tag, rest, next(self._numbers)))
             self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -92,18 +94,27 @@ class _Reader:
 
     def end_block(self) -> None:
         """Furniture inside a block of other text, such as a button, is left out of it."""
+        if not self._pieces:
+            return
         pieces, self._pieces = self._pieces, []
         visible = [element for text, element in pieces if text.strip()]
         if not visible:
             return
-        lead = min(visible, key=_remoteness)
-        pieces = [piece for piece in pieces if _remoteness(piece[1]) <= _remoteness(lead)]
-        text = " ".join("".join(text for text, _ in pieces).split())
-        linked = sum(len(text.strip()) for text, element in pieces if element.is_link)
+        lead = visible[0]
+        if len(pieces) > 1:
+            lead = min(visible, key=_remoteness)
+            pieces = [piece for piece in pieces if _remoteness(piece[1]) <= _remoteness(lead)]
+        text = _single_spaced("".join([text for text, _ in pieces]))
+        linked = sum([len(text.strip()) for text, element in pieces if element.is_link])
         self.blocks.append(
             Block(text, lead.label, lead.scope, lead.box, lead.is_furniture, 2 * linked > len(text))
         )
 
 
+def _single_spaced(text: str) -> str:
+    """The plain space is the only printable white space, so most texts needn't be split."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _remoteness(element: Element) -> tuple[bool, int]:
     return element.is_furniture, element.box

@@ -10,6 +10,8 @@ PAGE, MAIN, ARTICLE = 0, 1, 2
 
 NO_BOX = 0
 
+_MAX_KNOWN_ELEMENTS, _MAX_KNOWN_LENGTH = 20_000, 500
+
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 _INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z])")
@@ -60,6 +62,24 @@ class Element(NamedTuple):
     is_code: bool = False
 
 
+class KnownElements:
+    """`child_element` with a bounded memory, since pages repeat most of their tags."""
+
+    def __init__(self) -> None:
+        self._children: dict[tuple[Element, str, str], Element] = {}
+
+    def child(self, parent: Element, tag: str, rest: str, number: int) -> Element:
+        element = self._children.get((parent, tag, rest))
+        if element is None:
+            element = child_element(parent, tag, rest, number)
+            if len(self._children) == _MAX_KNOWN_ELEMENTS:
+                self._children.clear()
+            # A box has another number wherever it stands.
+            if element.box != number and len(rest) <= _MAX_KNOWN_LENGTH:
+                self._children[parent, tag, rest] = element
+        return element
+
+
 def child_element(parent: Element, tag: str, rest: str, number: int) -> Element:
     """The element that a start tag opens. `rest` follows the tag's name; `number` counts from 1."""
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(rest)}

@@ -1,29 +1,42 @@
-"""Counting on how many distinct pages of a site each run of tokens stands, however large the site.
+"""Finding the runs of tokens that stand on many distinct pages of a host, however large the host.
 
-Tasks count the runs of the pages that they read, and send all counts, those of 1 too, to shards of
-bounded size that add them up. Within its site, a run is told by a fingerprint of 48 bits.
+Within its host, a run is told by a fingerprint of 48 bits. Most runs stand on a single page, and
+their fingerprints would outweigh the pages. So the runs are first counted by bucket, which takes
+a few bits each. No run is on more pages than its bucket, so only those in busy buckets can be
+frequent, and these are then counted by their fingerprints.
 """
 
-import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from preyweb.llm.arrays import factorize, hash_rows, narrowed, run_starts, text_slices
-from preyweb.llm.packets import group_evenly, pack, shard_of, unpack
+from preyweb.llm.arrays import run_starts
+from preyweb.llm.corpus import workspace
 from preyweb.llm.words import hash_windows, window_starts
+from preyweb.operators.relational import join_on
+from preyweb.scratch import materialize, scratch_folder, write_table
+
+COHORT = ("host", "cohort")
 
 _RUN_BYTES = 6
-_SLICE_BYTES = 2 << 20
-_SHARD_BYTES = 6 << 20
-_RUNS = "site long, owner long, run long"
-_PACKETS = "shard int, site long, n_pages long, packet binary"
-_COUNTS = "site long, run long, n_pages long"
+_SHARD_RUNS = 2 << 20
+
+# A bucket is busy at this many times the load of an average one.
+_HEADROOM = 32
+
+_LONG = pa.int64()
+_SENDER = {"host": pa.string(), "min_pages": _LONG, "owner": _LONG}
+_PACKETS = pa.schema(_SENDER | {"shard": _LONG, "n_buckets": _LONG, "packet": pa.binary()})
+_COUNTS = pa.schema(_SENDER | {"runs": pa.list_(_LONG), "counts": pa.list_(_LONG)})
 
-Batches = Iterator[pa.RecordBatch]
+Tokenizer = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
 def fingerprint_runs(
@@ -35,70 +48,152 @@ def fingerprint_runs(
     return runs.view(np.int64), starts, bounds
 
 
-def count_repeated_runs(
-    singles: DataFrame,
-    variants: DataFrame,
-    tokenize: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
-    length: int,
-    n_bytes: int,
+def draw_up_rosters(pages: DataFrame, min_share: float) -> DataFrame:
+    """Per `host` and `cohort`, the `variants` that it counts, and the figures of its host.
+
+    Equal pages have one `variant` and `n_tokens`, and only one cohort counts them. The variants
+    with one `owner` are one of the `host_pages`. A frequent run is on `min_pages` of those.
+    """
+    spark = pages.sparkSession
+    folder = scratch_folder(spark, "rosters")
+    with workspace(spark):
+        variants = pages.groupBy("host", "owner", "variant", "n_tokens")
+        variants = materialize(variants.agg(F.min("cohort").alias("cohort")), "variants")
+        owners = variants.groupBy("host", "owner").agg(
+            F.expr("min(cohort) != max(cohort) AS is_split"),
+            F.count("*").alias("n_variants"),
+            F.sum("n_tokens").alias("n_tokens"),
+        )
+        min_pages = F.greatest(F.lit(2), F.ceil(min_share * F.count("*")))
+        # The variants of a few owners can fill any number of buckets, so they get more room.
+        n_buckets = _HEADROOM * F.avg("n_variants") * (F.sum("n_tokens") + 1) / min_pages
+        n_buckets = F.least(n_buckets, F.lit(1 << 8 * _RUN_BYTES))
+        n_shards = F.ceil((F.sum("n_tokens") + 1) / _SHARD_RUNS)
+        hosts = owners.groupBy("host").agg(
+            F.count("*").alias("host_pages"),
+            min_pages.alias("min_pages"),
+            n_shards.alias("n_shards"),
+            F.ceil(n_buckets / n_shards).alias("shard_width"),
+        )
+        split = owners.where("is_split").select("host", "owner", "is_split")
+        rosters = (
+            join_on(variants, split, ["host", "owner"], "left")
+            .groupBy(*COHORT)
+            .agg(F.collect_list(F.struct("variant", "is_split")).alias("variants"))
+        )
+        return write_table(join_on(rosters, hosts, ["host"]), folder)
+
+
+def count_frequent_runs(
+    pages: DataFrame, rosters: DataFrame, tokenize: Tokenizer, length: int
 ) -> DataFrame:
-    """`site`, `run` and `n_pages` for each run that two or more owners of a site have.
+    """`host`, `run` and `n_pages` for each run that `min_pages` or more owners of a host have.
 
-    Both tables have `site` and `text`, of which `tokenize` gives the tokens and the pages' bounds.
-    Each of the `singles` is an owner of its own. The `variants` with one `owner` count as one page.
+    `tokenize` gives the tokens of some pages of a cohort, and the pages' bounds in them.
     """
-    n_shards = max(1, math.ceil(n_bytes / _SHARD_BYTES))
-
-    def list_runs(batches: Batches) -> Batches:
-        for pages in text_slices(batches, _SLICE_BYTES):
-            runs, _, bounds = fingerprint_runs(*tokenize(pages["text"]), length)
-            for of_page in np.split(runs, bounds[1:-1]):
-                of_page.sort()
-            page = np.repeat(np.arange(len(pages)), np.diff(bounds))
-            firsts = run_starts(page, runs)
-            keys = pages.drop_columns("text").take(page[firsts])
-            yield keys.append_column("run", pa.array(runs[firsts]))
-
-    def send(batches: Batches) -> Batches:
-        return (_packets(runs, n_shards) for runs in batches if len(runs))
-
-    of_singles = singles.select("site", "text").mapInArrow(lambda b: send(list_runs(b)), _PACKETS)
-    of_variants = variants.select("site", "owner", "text").mapInArrow(list_runs, _RUNS).distinct()
-    packets = of_singles.union(of_variants.mapInArrow(send, _PACKETS))
-    return group_evenly(packets, "shard", n_shards).applyInArrow(_add_up, _COUNTS)
-
-
-def _packets(listed: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
-    """Each distinct run once. The runs in a packet have the same shard, site and count."""
-    sites, runs = listed["site"].to_numpy(), listed["run"].to_numpy()
-    keys, places, counts = _sums(sites, runs, np.ones(len(runs), np.int64))
-    shards, sites, runs = shard_of(keys, n_shards), sites[places], runs[places]
-    order = np.lexsort([narrowed(column) for column in (counts, factorize(sites)[1], shards)])
-    firsts = run_starts(shards[order], sites[order], counts[order])
-    return pa.record_batch(
-        {
-            "shard": shards[order[firsts]].astype(np.int32),
-            "site": sites[order[firsts]],
-            "n_pages": counts[order[firsts]],
-            "packet": pack([runs[order]], [_RUN_BYTES], np.append(firsts, len(order))),
-        }
+
+    def count_buckets(cohort: pa.Table, roster: pa.Table) -> pa.Table:
+        packets = [
+            (host["host"], host["min_pages"], owner, *packet)
+            for host in roster.to_pylist()
+            for owner, runs in _runs_by_owner(cohort, host["variants"], tokenize, length)
+            for packet in _packets(_buckets(runs, host), host["shard_width"])
+        ]
+        return _table(packets, _PACKETS)
+
+    def count_runs(cohort: pa.Table, roster: pa.Table) -> pa.Table:
+        counted = []
+        for host, busy in zip(roster.drop_columns("busy").to_pylist(), roster["busy"]):
+            busy = np.sort(busy.values.to_numpy())
+            for owner, runs in _runs_by_owner(cohort, host["variants"], tokenize, length):
+                buckets = _buckets(runs, host)
+                is_busy = busy.take(np.searchsorted(busy, buckets), mode="clip") == buckets
+                tally = np.unique(runs[is_busy], return_counts=True)
+                counted.append((host["host"], host["min_pages"], owner, *tally))
+        return _table(counted, _COUNTS)
+
+    cohorts = pages.groupBy(*COHORT)
+    busy = (
+        cohorts.cogroup(rosters.groupBy(*COHORT))
+        .applyInArrow(count_buckets, from_arrow_schema(_PACKETS))
+        .groupBy("host", "shard")
+        .applyInArrow(_busy_buckets, "host string, bucket long")
+        .groupBy("host")
+        .agg(F.collect_list("bucket").alias("busy"))
+    )
+    return (
+        cohorts.cogroup(join_on(rosters, busy, ["host"]).groupBy(*COHORT))
+        .applyInArrow(count_runs, from_arrow_schema(_COUNTS))
+        .selectExpr("host", "min_pages", "owner", "inline(arrays_zip(runs, counts)) AS (run, n)")
+        .groupBy("host", "min_pages", "run", "owner")
+        .agg(F.expr("IF(owner IS NULL, sum(n), 1) AS n"))
+        .groupBy("host", "min_pages", "run")
+        .agg(F.sum("n").alias("n_pages"))
+        .where("n_pages >= min_pages")
+        .drop("min_pages")
     )
 
 
-def _add_up(shard: pa.Table) -> pa.Table:
-    n_runs = pc.binary_length(shard["packet"]).to_numpy() // _RUN_BYTES
-    sites, counts = (np.repeat(shard[name].to_numpy(), n_runs) for name in ("site", "n_pages"))
-    runs = unpack(shard["packet"], [_RUN_BYTES])[0].view(np.int64)
-    _, places, counts = _sums(sites, runs, counts)
-    places, counts = places[counts > 1], counts[counts > 1]
-    return pa.table({"site": sites[places], "run": runs[places], "n_pages": counts})
+def _runs_by_owner(
+    cohort: pa.Table, variants: list[dict], tokenize: Tokenizer, length: int
+) -> Iterator[tuple[int | None, np.ndarray]]:
+    """The distinct runs of each owner. Owners that no other cohort counts are pooled under None."""
+    wanted = pa.array([variant["variant"] for variant in variants], pa.int64())
+    pages = cohort.take(pc.index_in(wanted, cohort["variant"]))
+    runs, _, bounds = fingerprint_runs(*tokenize(pages), length)
+    of_owners, pools = defaultdict(list), defaultdict(list)
+    for owner, variant, (start, end) in zip(pages["owner"].to_pylist(), variants, pairwise(bounds)):
+        of_owners[owner, variant["is_split"]].append(runs[start:end])
+    for (owner, is_split), of_pages in of_owners.items():
+        pools[owner if is_split else None].append(_union(of_pages))
+    return ((owner, np.concatenate(pool)) for owner, pool in pools.items())
 
 
-def _sums(
-    sites: np.ndarray, runs: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per distinct pair of a site and a run: its hash, one of its places, and its total count."""
-    keys = hash_rows([sites.view(np.uint64), runs.view(np.uint64)])
-    order = np.argsort(keys)
-    firsts = run_starts(keys[order])
-    return keys[order[firsts]], order[firsts], np.add.reduceat(counts[order], firsts)
+def _buckets(runs: np.ndarray, host: dict) -> np.ndarray:
+    return runs % (host["n_shards"] * host["shard_width"])
+
+
+def _packets(buckets: np.ndarray, shard_width: int) -> Iterator[tuple[int, int, bytes]]:
+    """Per shard, the number of its buckets that occur, and those buckets with their counts.
+
+    The gaps between buckets are small numbers, which compress well once sorted by byte position.
+    """
+    buckets, counts = np.unique(buckets, return_counts=True)
+    shards = buckets // shard_width
+    for first, end in pairwise([*run_starts(shards), len(shards)]):
+        numbers = np.array([np.diff(buckets[first:end], prepend=0), counts[first:end]], "<i8")
+        planes = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+        yield shards[first], end - first, pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packet: bytes, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(packet, 16 * n_buckets, "zstd"), np.uint8)
+    gaps, counts = planes.reshape(8, -1).T.copy().view("<i8").reshape(2, -1)
+    return np.cumsum(gaps), counts
+
+
+def _busy_buckets(shard: pa.Table) -> pa.Table:
+    """The buckets that reach `min_pages`. An owner in several cohorts counts once in each."""
+    tallies, of_owners = [], defaultdict(list)
+    for row in shard.select(["owner", "n_buckets", "packet"]).to_pylist():
+        buckets, counts = _unpack(row["packet"], row["n_buckets"])
+        if row["owner"] is None:
+            tallies.append((buckets, counts))
+        else:
+            of_owners[row["owner"]].append(buckets)
+    tallies += [(buckets, np.ones_like(buckets)) for buckets in map(_union, of_owners.values())]
+    buckets, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(buckets, kind="stable")
+    firsts = run_starts(buckets[order])
+    is_busy = np.add.reduceat(counts[order], firsts) >= shard["min_pages"][0].as_py()
+    busy = buckets[order[firsts[is_busy]]]
+    return pa.table({"host": pa.repeat(shard["host"][0], len(busy)), "bucket": busy})
+
+
+def _union(arrays: list[np.ndarray]) -> np.ndarray:
+    values = np.sort(np.concatenate(arrays))
+    return values[run_starts(values)]
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))

@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 
 from preyweb.llm import jobs
 from preyweb.llm.html_extraction import TemplateSearch, extract_main_text
+from preyweb.llm.page_blocks import page_blocks
+from preyweb.llm.page_elements import KnownElements
 from preyweb.llm.suffix_array import shared_runs, suffix_array
 from tests.llm.corpora import prose, runs, with_clutter
-from tests.support import frame, rows_of, sample_dir
+from tests.support import frame, rows_of, sample_dir, shuffled_bytes
 
 SCHEMA = "page_id long, url, html"
 
@@ -94,6 +96,20 @@ def test_the_size_of_the_cohorts_does_not_change_the_result(spark):
     assert dealt == sorted(extract_main_text(table).collect())
 
 
+def test_a_large_host_shuffles_less_than_its_markup(spark):
+    rows = [(n, "http://a.test", unmarked_page(900, paragraph(n, 1000))) for n in range(300)]
+    found = extract_main_text(frame(spark, SCHEMA, rows))
+    assert 0 < shuffled_bytes(found) < sum(len(html) for *_, html in rows)
+
+
+def test_remembered_tags_do_not_merge_the_boxes_of_a_page():
+    box, known = '<div class="widget">{}</div>', KnownElements()
+    page = box.format("Beside") + box.format("<h1>Title</h1><p>The\N{NO-BREAK SPACE}body")
+    for html in (page, f"<b></b>{page}"):
+        kept = [block.text for block in page_blocks(html, known) if not block.is_furniture]
+        assert kept == ["Title", "The body"]
+
+
 def test_markup_alone_serves_single_and_odd_pages(spark):
     long = paragraph(1, 100_000)
     cases = {

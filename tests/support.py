@@ -110,6 +110,22 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute the rows, and add up what the shuffles of their plan have written."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.longMetric("shuffleBytesWritten").value() if node.nodeName() == "Exchange" else 0
+        children = node.children()
+        return own + sum(written(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def shuffle_keys(*plans: str) -> list[set[str]]:
     """For every shuffle in the plans, the columns that it partitions by."""
     shuffles = re.findall(r"Arguments: (?:hash|range)partitioning(.*)", "\n".join(plans))
