@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from preyweb.functions.text import blanks_as_null
 from preyweb.operators.relational import first_per_group, join_on
 from preyweb.operators.salting import SaltedTable
+from preyweb.operators.sieve import Sieve
 from preyweb.parallel import run_side_by_side
 from preyweb.rules import MAX_LINKS_PER_TERM
 from preyweb.scratch import materialize, scratch_folder, write_measured, write_table
@@ -108,6 +109,14 @@ class Taxonomy:
         links = self.links.where(within | F.expr(_SHOWS_ID_IS_KNOWN))
         return _look_up(terms, term, links, "resolved_id").where(within)
 
+    def possibly_within(self, rows: DataFrame, term: Sequence[str], id_prefix: str) -> DataFrame:
+        """Every row whose term `match_within` would find, and a few others, without a shuffle."""
+        within = self.links.where(F.col("resolved_id").startswith(id_prefix))
+        sieve = Sieve(within, F.xxhash64(*LOOKUP_KEY))
+        for kind, column in zip(("id", "name"), term, strict=True):
+            rows = sieve.mark(rows, F.xxhash64(F.lit(kind), column), f"_by_{kind}")
+        return rows.where("_by_id OR _by_name").drop("_by_id", "_by_name")
+
     def match_kind(self, terms: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
         """Add `matched_by`: 'id', 'name', or null for an unmatched term. No row is multiplied."""
         kinds = self.keys.withColumn("matched_by", F.expr("IF(usable, key_kind, NULL)"))

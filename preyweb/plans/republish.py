@@ -10,6 +10,7 @@ from preyweb.operators import matrix, voting
 from preyweb.operators.aliases import DIET
 from preyweb.operators.homonyms import without_ambiguous_ids
 from preyweb.operators.interactions import counted_edges
+from preyweb.operators.sieve import without_rare_repeats
 from preyweb.operators.taxonomy import Taxonomy, replace_predators
 from preyweb.parallel import run_side_by_side
 from preyweb.plans import outputs
@@ -47,7 +48,7 @@ def vote_from_diet_files(
         return parsed.rows.withColumn("rank_label", F.lit(output.rank))
 
     diet = reduce(DataFrame.union, map(read_diet, outputs.per_rank([outputs.ALIASED], rules)))
-    ballots = voting.ballots(diet).distinct()
+    ballots = without_rare_repeats(voting.ballots(diet))
     votes = materialize(voting.count_votes(ballots), "votes")
     majority = materialize(voting.distinct_names(voting.pick_winners(votes)), "majority")
     eaten = materialize(voting.names_eaten(ballots, majority), "names-eaten")

@@ -19,7 +19,7 @@ from preyweb.operators.homonyms import (
     mark_homonyms,
     without_ambiguous_ids,
 )
-from preyweb.operators.interactions import counted_edges, repeat_copies
+from preyweb.operators.interactions import counted_edges, orient, repeat_copies
 from preyweb.operators.lineage import ancestors_at
 from preyweb.operators.relational import number_rows
 from preyweb.operators.salting import SaltedTable
@@ -82,7 +82,8 @@ class DietStudy:
         rules: StudyRules = FISH_STUDY,
         stored: Collection[str] = (),
     ) -> Self:
-        edges = counted_edges(export, rules)
+        feeding = taxonomy.possibly_within(orient(export, rules), PREDATOR, rules.predator_prefix)
+        edges = counted_edges(feeding, rules)
         resolved = replace_predators(edges, taxonomy, rules.predator_prefix)
         return cls(resolved, taxonomy, rules, stored)
 
