@@ -68,18 +68,30 @@ class SaltedTable:
         Each side loses its repeats in the shuffle that the join needs anyway. The product is then
         distinct as it stands, and is never shuffled.
         """
+        left, right = self._dealt_with(right, columns)
+        return _join_dealt(left.distinct(), right.distinct())
+
+    def join_summed(self, right: DataFrame, columns: Sequence[str], count: str) -> DataFrame:
+        """Join `right` with one row for the table's keys and `columns`, their `count` summed.
+
+        The sum is taken in the shuffle that the join needs anyway.
+        """
+        left, right = self._dealt_with(right, columns, carried=[count])
+        total = F.sum(count).cast(self.rows.schema[count].dataType).alias(count)
+        return _join_dealt(left.groupBy("_key", *columns).agg(total), right)
+
+    def _dealt_with(
+        self, right: DataFrame, columns: Sequence[str], carried: Sequence[str] = ()
+    ) -> list[DataFrame]:
+        """Both sides, partitioned by a `_key` of the keys and a salt. Equal `columns` share it."""
         n_slices = F.expr(self._n_slices or "1")
-        sides = (self.rows.select(*self._keys, *columns), right)
-        salted = _salted(*(side.withColumn("_slices", n_slices) for side in sides))
+        sides = (self.rows.select(*self._keys, *columns, *carried), right)
+        salted = _salted(*(side.withColumn("_slices", n_slices) for side in sides), carried)
         parts = [*self._keys, "_salt"]
         # Within a struct nulls are equal, to the join as to the aggregate. Both sides need the very
         # same type, or the join would cast one of them and shuffle it again.
         key = F.struct(*parts).cast(salted[0].select(*parts).schema.toNullable())
-        left, right = (
-            side.withColumn("_key", key).drop(*parts).repartition("_key").distinct()
-            for side in salted
-        )
-        return left.join(right, "_key").select("_key.*", "*").drop("_key", "_salt")
+        return [side.withColumn("_key", key).drop(*parts).repartition("_key") for side in salted]
 
 
 def join_salted(
@@ -101,9 +113,15 @@ def _join_slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return join_on(*_salted(left, right), [*keys, "_salt"]).drop("_salt")
 
 
-def _salted(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _join_dealt(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.join(right, "_key").select("_key.*", "*").drop("_key", "_salt")
+
+
+def _salted(
+    left: DataFrame, right: DataFrame, ignored: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """Replace `_slices` by a `_salt`: one of them for a left row, each of them for a right one."""
     n_slices = F.expr("coalesce(_slices, 1)")
-    sliced = left.withColumn("_salt", F.pmod(F.hash(*left.columns), n_slices))
+    sliced = left.withColumn("_salt", F.pmod(F.hash(*left.drop(*ignored).columns), n_slices))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     return sliced.drop("_slices"), copied.drop("_slices")

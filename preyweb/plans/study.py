@@ -21,7 +21,7 @@ from preyweb.operators.homonyms import (
 )
 from preyweb.operators.interactions import counted_edges, orient, repeat_copies
 from preyweb.operators.lineage import ancestors_at
-from preyweb.operators.relational import number_rows
+from preyweb.operators.relational import first_of_equals, number_rows
 from preyweb.operators.salting import SaltedTable
 from preyweb.operators.taxonomy import MATCHED, UNMATCHED, Taxonomy, as_resolved, replace_predators
 from preyweb.plans.inputs import read_export, read_taxonomy
@@ -115,6 +115,10 @@ class DietStudy:
         """`with_predators`, with each edge's `n_copies`."""
         return self._edges.join(prey_rows)
 
+    def with_distinct_edges(self, prey_rows: DataFrame) -> DataFrame:
+        """`with_edges`, with one edge for each pair of a predator and a prey term."""
+        return self._edges.join_summed(prey_rows, PREDATOR, "n_copies")
+
     def with_every_edge(self, prey_rows: DataFrame) -> DataFrame:
         """`with_predators`, repeated for every copy of an edge."""
         return repeat_copies(self.with_edges(prey_rows))
@@ -141,8 +145,11 @@ class DietStudy:
     @table
     def unmatched_edges(self) -> DataFrame:
         """The edges whose prey resolves to nothing."""
-        unmatched = self.with_every_edge(self.prey_ids.where("resolved_id IS NULL"))
-        return unmatched.select(*PREY, *PREDATOR, F.lit(UNMATCHED).alias("relation"))
+        return _as_unmatched(self.with_every_edge(self.prey_ids.where("resolved_id IS NULL")))
+
+
+def _as_unmatched(edges: DataFrame) -> DataFrame:
+    return edges.select(*PREY, *PREDATOR, F.lit(UNMATCHED).alias("relation"))
 
 
 class RankTables:
@@ -152,6 +159,8 @@ class RankTables:
         self.stored = study.stored
         self._study = study
         self._rules = study.rules
+        # Where the largest join is stored, the unmatched edges and the diet are read off it.
+        self._joins_once = "ranked_edges" in self.stored
 
     @table
     def ancestors(self) -> DataFrame:
@@ -162,7 +171,14 @@ class RankTables:
     def named_ancestors(self) -> DataFrame:
         """The ancestors that have a name, and whether each comes from a homonym."""
         named = self.ancestors.where("rank_name IS NOT NULL")
-        return mark_homonyms(named, self._study.taxonomy.max_taxa_per_term)
+        marked = mark_homonyms(named, self._study.taxonomy.max_taxa_per_term)
+        if not self._joins_once:
+            return marked
+        return marked.select(
+            "*",
+            first_of_equals(PREY_LINK).alias("is_new_link"),
+            first_of_equals([*voting.RANKED_PREY, *ANCESTOR, "is_homonym"]).alias("is_new_group"),
+        )
 
     @table
     def clear_ancestors(self) -> DataFrame:
@@ -171,31 +187,46 @@ class RankTables:
 
     @table
     def ranked_edges(self) -> DataFrame:
-        """The counted edges with each named ancestor of their prey: the study's largest join."""
-        return self._study.with_edges(self.named_ancestors)
+        """The counted edges with each named ancestor of their prey: the study's largest join.
+
+        If it is stored, it also holds the unmatched edges, without a `resolved_id`.
+        """
+        if not self._joins_once:
+            return self._study.with_edges(self.named_ancestors)
+        unmatched = self._study.prey_ids.where("resolved_id IS NULL")
+        terms = self.named_ancestors.unionByName(unmatched, allowMissingColumns=True)
+        return self._study.with_distinct_edges(terms)
 
     @table
     def matched_edges(self) -> DataFrame:
         """Every edge with each named ancestor of its prey."""
-        return repeat_copies(self.ranked_edges).select(
+        return repeat_copies(self.ranked_edges.where("resolved_id IS NOT NULL")).select(
             *PREY, *PREDATOR, F.lit(MATCHED).alias("relation"), *_RESOLUTION
         )
 
     @table
     def unmatched_edges(self) -> DataFrame:
         """The study's unmatched edges in the columns of `matched_edges`."""
-        nothing = F.lit(None).cast("string")
-        return self._study.unmatched_edges.withColumns(dict.fromkeys(_RESOLUTION, nothing))
+        if self._joins_once:
+            edges = _as_unmatched(repeat_copies(self.ranked_edges.where("resolved_id IS NULL")))
+        else:
+            edges = self._study.unmatched_edges
+        return edges.withColumns(dict.fromkeys(_RESOLUTION, F.lit(None).cast("string")))
 
     @table
     def links(self) -> DataFrame:
         """Per rank, the distinct pairs of a prey term and a taxon with a named ancestor."""
-        return self.named_ancestors.select(*PREY_LINK).distinct()
+        return self._links_of(self.named_ancestors)
 
     @table
     def homonyms(self) -> DataFrame:
         """The links of the terms that have several within one taxonomy."""
-        return self.named_ancestors.where("is_homonym").select(*PREY_LINK).distinct()
+        return self._links_of(self.named_ancestors.where("is_homonym"))
+
+    def _links_of(self, ancestors: DataFrame) -> DataFrame:
+        if self._joins_once:
+            return ancestors.where("is_new_link").select(*PREY_LINK)
+        return ancestors.select(*PREY_LINK).distinct()
 
     @table
     def diet_rows(self) -> DataFrame:
@@ -205,6 +236,9 @@ class RankTables:
     @table
     def unaliased_diet(self) -> DataFrame:
         """Each predator's distinct prey and their ancestors, without homonyms or aliases."""
+        if self._joins_once:
+            rows = self.ranked_edges.where("is_new_group AND NOT is_homonym")
+            return rows.select("rank_label", *DIET)
         ancestors = self.clear_ancestors.select("rank_label", *PREY, *ANCESTOR)
         return self._study.with_distinct_predators(ancestors).select("rank_label", *DIET)
 
@@ -254,7 +288,7 @@ class RankTables:
 
     def _diet_of_terms(self, chosen: Column) -> DataFrame:
         """The diet rows, at least those that vote, of the prey terms that are `chosen`."""
-        if "unaliased_diet" in self.stored:
+        if self._joins_once or "unaliased_diet" in self.stored:
             return self.as_diet(self.unaliased_diet.where(chosen))
         papers = self.candidates.where(chosen).withColumn("rank_id", F.explode("rank_ids"))
         cast = self._study.with_predators(papers, only=chosen).select("rank_label", *DIET)

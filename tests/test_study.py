@@ -48,6 +48,23 @@ def test_diet_rows_are_distinct_without_a_shuffle_after_their_join(spark, odd_di
     assert rows_of(ranks.unaliased_diet) == rows_of(ranks.diet_rows.distinct())
 
 
+@pytest.fixture(scope="module")
+def odd_ranks(spark, odd_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("preyweb.operators.salting.ROWS_PER_SLICE", 2)
+        choices = (SHARED_TABLES, ["named_ancestors"])
+        return [DietStudy.from_tables(spark, odd_dir, stored=stored).ranks for stored in choices]
+
+
+@pytest.mark.parametrize(
+    "name", ["matched_edges", "unmatched_edges", "links", "homonyms", "unaliased_diet"]
+)
+def test_published_tables_are_read_off_the_stored_join_without_a_shuffle(odd_ranks, name):
+    shared, apart = (getattr(ranks, name) for ranks in odd_ranks)
+    assert not shuffle_keys(physical_plan(shared))
+    assert rows_of(shared) == rows_of(apart)
+
+
 def test_frequency_counts_aliased_rows_with_or_without_an_id(study):
     assert orders(study.ranks.prey_frequency, "line_no", "prey_name", "rank_name", "n") == {
         (1, "krill", "Euphausiacea", 4),
