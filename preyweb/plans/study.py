@@ -4,7 +4,7 @@ Edges far outnumber prey terms. So whatever depends on the prey alone, which is
 is worked out per distinct term, and only the outcome is joined to the edges.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property, wraps
 from typing import Self
 
@@ -26,7 +26,7 @@ from preyweb.operators.salting import SaltedTable
 from preyweb.operators.taxonomy import MATCHED, UNMATCHED, Taxonomy, as_resolved, replace_predators
 from preyweb.plans.inputs import read_export, read_taxonomy
 from preyweb.rules import FISH_STUDY, StudyRules
-from preyweb.scratch import materialize
+from preyweb.scratch import materialize, materialize_split
 from preyweb.sources.schemas import PREDATOR, PREY
 
 # The tables that even a single result reads more than once.
@@ -41,7 +41,7 @@ def table(build: Callable[..., DataFrame]) -> cached_property[DataFrame]:
     @wraps(build)
     def get(tables) -> DataFrame:
         rows, name = build(tables), build.__name__
-        return materialize(rows, name) if name in tables.stored else rows
+        return tables.store(rows, name) if name in tables.stored else rows
 
     return cached_property(get)
 
@@ -58,10 +58,12 @@ class DietStudy:
         taxonomy: Taxonomy,
         rules: StudyRules = FISH_STUDY,
         stored: Collection[str] = (),
+        split_by_rank: Mapping[str, Sequence[str]] | None = None,
     ):
         """Start from the counted edges that `replace_predators` gives. This runs a Spark job.
 
-        A caller that wants several results names in `stored` the tables that these share.
+        A caller that wants several results names in `stored` the tables that these share. Those in
+        `split_by_rank` are stored apart by rank, and by the boolean columns listed for them.
         """
         for name in stored:
             if not any(name in vars(tables) for tables in (DietStudy, RankTables, CategoryTables)):
@@ -69,6 +71,7 @@ class DietStudy:
         self.taxonomy = taxonomy
         self.rules = rules
         self.stored = {*_ALWAYS_STORED, *stored}
+        self._split_by_rank = split_by_rank or {}
         studied = resolved.where(F.col("pred_id").startswith(rules.predator_prefix))
         self._edges = SaltedTable(studied, PREY, "edges")
         self.ranks = RankTables(self)
@@ -98,6 +101,15 @@ class DietStudy:
         taxonomy = read_taxonomy(spark, data_dir, rules.max_links)
         return cls.from_export(read_export(spark, data_dir), taxonomy, rules, stored)
 
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute one of the study's tables now, and return a scan of it."""
+        if name not in self._split_by_rank:
+            return materialize(rows, name)
+        flags = self._split_by_rank[name]
+        # Unmatched prey have no rank, and make a part of their own.
+        n_parts = len(self.rules.ranks) * 2 ** len(flags) + 1
+        return materialize_split(rows, name, ["rank_label", *flags], n_parts)
+
     @property
     def edges(self) -> DataFrame:
         """The counted edges of the predators under study. A pair may still occur repeatedly."""
@@ -157,6 +169,7 @@ class RankTables:
 
     def __init__(self, study: DietStudy):
         self.stored = study.stored
+        self.store = study.store
         self._study = study
         self._rules = study.rules
         # Where the largest join is stored, the unmatched edges and the diet are read off it.
@@ -335,6 +348,7 @@ class CategoryTables:
 
     def __init__(self, study: DietStudy):
         self.stored = study.stored
+        self.store = study.store
         self._study = study
 
     @table

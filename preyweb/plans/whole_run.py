@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from preyweb.operators.interactions import (
     counted_edges,
@@ -20,7 +21,7 @@ from preyweb.plans import outputs
 from preyweb.plans.inputs import read_export, read_taxonomy
 from preyweb.plans.study import DietStudy
 from preyweb.rules import FISH_STUDY, StudyRules
-from preyweb.scratch import materialize
+from preyweb.scratch import materialize, materialize_split
 from preyweb.sources.progress import Progress
 from preyweb.sources.release import Release
 from preyweb.sources.schemas import INTERACTION, PREDATOR, PREY, schema_of
@@ -29,6 +30,15 @@ from preyweb.sources.tsv import Layout
 
 _INPUTS = ("interaction_export", "taxon_map", "taxon_cache")
 
+# Each rank has files of its own, which needn't read the rows of the other ranks.
+_SPLIT_BY_RANK = {
+    "named_ancestors": ["is_homonym"],
+    "ranked_edges": [],
+    "diet": [],
+    "candidates": [],
+    "names_eaten": [],
+}
+
 
 def full_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: StudyRules = FISH_STUDY
@@ -86,7 +96,7 @@ class StudyRun:
         yield _Table("build_interaction_table", lambda: self._interactions, outputs.CANONICAL)
         yield _Table("interaction_labels", self._labels, outputs.BY_TYPE)
         yield _Table("trophic_edges", self._edges, outputs.GZIPPED)
-        yield _Table("resolve_predators", lambda: repeat_copies(self._resolved), outputs.GZIPPED)
+        yield _Table("resolve_predators", self._resolved_edges, outputs.GZIPPED)
         for output in outputs.study_outputs(self._rules):
             yield _Table(output.folder, partial(self._rows_of, output), output.layout)
 
@@ -117,17 +127,24 @@ class StudyRun:
     def _edges(self) -> DataFrame:
         return feeding_edges(self._interactions, self._rules)
 
+    def _resolved_edges(self) -> DataFrame:
+        return repeat_copies(self._resolved.drop("is_studied"))
+
     @cached_property
     def _resolved(self) -> DataFrame:
+        """The counted edges of all predators, and whether the study is about that predator."""
+        is_studied = F.col("pred_id").startswith(self._rules.predator_prefix)
         if self._is_finished("resolve_predators"):
             edges = self._release.read("resolve_predators", schema_of(*PREY, *PREDATOR))
-            return edges.selectExpr("*", "1 AS n_copies")
+            return edges.withColumns({"n_copies": F.lit(1), "is_studied": is_studied})
         edges = counted_edges(self._interactions, self._rules)
-        return materialize(replace_predators(edges, self._taxonomy), "resolved")
+        resolved = replace_predators(edges, self._taxonomy).withColumn("is_studied", is_studied)
+        return materialize_split(resolved, "resolved", ["is_studied"], n_parts=2)
 
     @cached_property
     def _study(self) -> DietStudy:
-        return DietStudy(self._resolved, self._taxonomy, self._rules, stored=outputs.SHARED_TABLES)
+        edges = self._resolved.where("is_studied").drop("is_studied")
+        return DietStudy(edges, self._taxonomy, self._rules, outputs.SHARED_TABLES, _SPLIT_BY_RANK)
 
     def _rows_of(self, output: outputs.Output) -> DataFrame:
         return output.rows(self._study)

@@ -8,11 +8,20 @@ import pytest
 
 from preyweb.catalog import JOBS
 from preyweb.plans.whole_run import StudyRun, full_run, full_run_resume
+from preyweb.scratch import materialize_split
 from preyweb.session import changed_settings
 from preyweb.sources.progress import Progress
 from preyweb.sources.release import Release
 from preyweb.statements import statement
-from tests.support import assert_matches_sql, frame, part_files, published_lines, written_plans
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    part_files,
+    physical_plan,
+    published_lines,
+    rows_of,
+    written_plans,
+)
 
 BEFORE_HIERARCHY = [
     "build_interaction_table",
@@ -93,6 +102,68 @@ def test_a_whole_run_reads_its_edges_at_most_six_times(spark, golden_dir):
     assert 0 < len(re.findall(r"Location: .*/edges-\w+\]", "\n".join(plans))) <= 6
 
 
+class RecordingRelease(Release):
+    """Remembers the rows that each table was published from."""
+
+    def __init__(self, spark):
+        super().__init__(spark)
+        self.tables = {}
+
+    def publish(self, name, rows, layout):
+        self.tables[name] = rows
+        return super().publish(name, rows, layout)
+
+
+@pytest.fixture(scope="module")
+def odd_run(spark, odd_dir):
+    """The tables and the plans of a run on inputs with nulls, blanks and repeated rows."""
+    release = RecordingRelease(spark)
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        with written_plans() as plans:
+            StudyRun(odd_dir, release).publish()
+    return release.tables, plans
+
+
+def folder_filters(plans: list[str], table: str) -> list[str]:
+    """For each scan of a table, the filter by which it skips subfolders, or an empty text."""
+    scan = rf"Location: .*/{table}[-.]\w+\]\n(?:PartitionFilters: (.*))?"
+    return re.findall(scan, "\n".join(plans))
+
+
+def test_every_table_of_a_run_on_odd_rows_matches_its_statement(odd_run, odd_dir):
+    tables, _ = odd_run
+    assert len(tables) == 27
+    for folder, rows in tables.items():
+        rank, _, name = folder.rpartition("/")
+        sql = f"SELECT {', '.join(rows.columns)} FROM ({statement(name)})"
+        if rank and not name.startswith("diet_breadth"):
+            sql += f" WHERE rank_label = '{rank}'"
+        assert_matches_sql(rows, sql, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["resolve_prey_rank", "prey_links", "apply_aliases", "minority_ranks", "predator_ranks"]
+)
+def test_a_table_of_one_rank_opens_only_the_files_of_that_rank(odd_run, name):
+    tables, _ = odd_run
+    plan = physical_plan(tables[f"order/{name}"])
+    assert re.search(r"PartitionFilters: .*rank_label#\d+ = order", plan)
+
+
+def test_the_study_opens_only_the_edges_of_its_own_predators(odd_run):
+    _, plans = odd_run
+    filters = folder_filters(plans, "resolved")
+    assert sorted("is_studied" in text for text in filters) == [False, True]
+
+
+@pytest.mark.parametrize("rows", [[], 2 * [("a/b", True, ""), ("01", False, None), (None,) * 3]])
+def test_a_split_table_reads_back_unchanged(spark, rows):
+    table = frame(spark, "rank_label, flag boolean, name", rows)
+    stored = materialize_split(table, "split", ["rank_label", "flag"], n_parts=5)
+    assert stored.dtypes == table.dtypes
+    assert rows_of(stored) == rows_of(table)
+
+
 VOTE_FILES = ("majority_ranks", "minority_ranks", "predator_ranks")
 
 
