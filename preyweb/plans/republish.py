@@ -21,7 +21,7 @@ from preyweb.scratch import materialize, scratch_scope
 from preyweb.session import DROP_USED_SHUFFLES, changed_settings
 from preyweb.sources.release import Release
 from preyweb.sources.schemas import PREDATOR, schema_of
-from preyweb.sources.text import read_numbered_folders, write_lines
+from preyweb.sources.text import read_numbered_folders, tasks_sized_for_lines, write_lines
 from preyweb.sources.text_tables import Header, read_text_table
 
 # Sorting reads a table twice, and each rank is sorted apart.
@@ -91,13 +91,19 @@ def diff_releases(
     compared = outputs.per_rank(outputs.CURATED_OUTPUTS, rules)
     names = [f"{age}/{output.folder}" for age in ("old", "new") for output in compared]
     paths = {name: Release(spark, releases_dir).text_folder(name) for name in names}
+    # Computed within the block, as a later action would run with the session's own task sizes.
+    with tasks_sized_for_lines(spark, paths.values()):
+        return materialize(_changed_lines(read_numbered_folders(spark, paths)), "changes")
+
+
+def _changed_lines(lines: DataFrame) -> DataFrame:
+    """Of the numbered lines of folders `AGE/RANK/NAME`, those that only one age has."""
     parts = {
         name: F.split("folder", "/")[place]
         for place, name in enumerate(["age", "rank_label", "output_name"])
     }
     return (
-        read_numbered_folders(spark, paths)
-        .withColumns(parts)
+        lines.withColumns(parts)
         .groupBy("output_name", "rank_label", "line_text")
         .agg(
             F.expr("min(line_no) FILTER (WHERE age = 'old') AS old_no"),

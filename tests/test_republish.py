@@ -1,12 +1,15 @@
 """Rerunning a step from edited files, and comparing releases."""
 
 import gzip
+import re
+
+from pyspark.sql import functions as F
 
 from preyweb.plans import republish
 from preyweb.plans.categories import prey_hierarchy
 from preyweb.plans.outputs import HIERARCHY_HEADER, SORTED_LINES
-from preyweb.session import changed_settings
-from preyweb.sources.tsv import write_tsv
+from preyweb.session import changed_settings, shuffle_partitions
+from preyweb.sources.tsv import RowCounts, write_tsv
 from tests import golden_web
 from tests.golden_web import FISH_A, FISH_B
 from tests.support import (
@@ -53,6 +56,48 @@ def test_one_shuffle_sorts_lines_and_drops_their_repeats(spark, tmp_path):
     assert shuffle_keys(*plans) == [{"line_text"}]
 
 
+def test_sorted_lines_are_held_by_one_sort_and_no_hash_table(spark, tmp_path):
+    # The broken name is made up for the test.
+    names = 2 * [("eel", None), ("eel", ""), (None, None), ("a\tb", "c"), ("cod", "ling")]
+    with written_plans() as plans:
+        counts = write_tsv(frame(spark, "name, prey", names), str(tmp_path), SORTED_LINES)
+    assert published_lines(tmp_path) == ["\t", "cod\tling", "eel\t"]
+    assert counts == RowCounts(n_rows=4, n_quarantined=1)
+    assert re.findall(r"^\(\d+\) (Sort|\w+Aggregate)\b", plans[0], re.MULTILINE) == ["Sort"]
+
+
+def test_releases_are_compared_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    common = [f"prey {number:04}" for number in range(2000)]
+    links = {"old": ["", "gone", "gone", *common], "new": [*common, common[-1], "sprat"]}
+    for age, lines in links.items():
+        for rank in ("order", "class"):
+            for name in ("prey_links", "remove_homonyms", "apply_aliases"):
+                folder = tmp_path / age / rank / name / "status=published"
+                folder.mkdir(parents=True)
+                text = "\n".join(lines) if (rank, name) == ("order", "prey_links") else ""
+                (folder / "part-0.gz").write_bytes(gzip.compress(text.encode()))
+    read, sizes = republish.read_numbered_folders, {}
+
+    def measuring(*arguments):
+        lines = read(*arguments)
+        per_task = lines.groupBy(F.spark_partition_id()).count().collect()
+        sizes.update(lines=max(n for _, n in per_task), partitions=shuffle_partitions(spark))
+        return lines
+
+    monkeypatch.setattr(republish, "read_numbered_folders", measuring)
+    monkeypatch.setattr("preyweb.sources.text._LINES_PER_TASK", 200)
+    monkeypatch.setattr("preyweb.sources.text._PACKED_BYTES_PER_TASK", 500)
+    before = shuffle_partitions(spark)
+
+    assert rows_of(republish.diff_releases(spark, str(tmp_path))) == {
+        ("prey_links", "order", "removed", 1, ""): 1,
+        ("prey_links", "order", "removed", 2, "gone"): 1,
+        ("prey_links", "order", "added", 2002, "sprat"): 1,
+    }
+    assert sizes["lines"] == 200
+    assert sizes["partitions"] > before == shuffle_partitions(spark)
+
+
 def test_the_vote_reads_edited_diet_files_as_they_are(spark, tmp_path):
     lines = ["f\tcod\t\tclam\t1\tVenerida", "g\t\t\tclam\t1\tVenerida", "cut short"]
     lines += [*3 * ["h\teel\t\tclam\t2\tMyida"], "h\teel\t\tworm\t\tNo id"]
