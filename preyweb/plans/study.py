@@ -202,13 +202,17 @@ class RankTables:
     def ranked_edges(self) -> DataFrame:
         """The counted edges with each named ancestor of their prey: the study's largest join.
 
-        If it is stored, it also holds the unmatched edges, without a `resolved_id`.
+        If it is stored, it also holds the unmatched edges, without a `resolved_id`. Then `in_diet`
+        marks the rows of the unaliased diet, and `may_merge` those of them that an alias may touch.
         """
         if not self._joins_once:
             return self._study.with_edges(self.named_ancestors)
         unmatched = self._study.prey_ids.where("resolved_id IS NULL")
         terms = self.named_ancestors.unionByName(unmatched, allowMissingColumns=True)
-        return self._study.with_distinct_edges(terms)
+        in_diet = F.expr("(is_new_group AND NOT is_homonym) IS TRUE")
+        merges = in_diet & may_merge(DIET, self._rules.aliases_in_use)
+        edges = self._study.with_distinct_edges(terms)
+        return edges.withColumns({"in_diet": in_diet, "may_merge": merges})
 
     @table
     def matched_edges(self) -> DataFrame:
@@ -250,8 +254,7 @@ class RankTables:
     def unaliased_diet(self) -> DataFrame:
         """Each predator's distinct prey and their ancestors, without homonyms or aliases."""
         if self._joins_once:
-            rows = self.ranked_edges.where("is_new_group AND NOT is_homonym")
-            return rows.select("rank_label", *DIET)
+            return self.ranked_edges.where("in_diet").select("rank_label", *DIET)
         ancestors = self.clear_ancestors.select("rank_label", *PREY, *ANCESTOR)
         return self._study.with_distinct_predators(ancestors).select("rank_label", *DIET)
 
@@ -261,8 +264,19 @@ class RankTables:
 
         Only the rows that an alias may make equal are compared again.
         """
-        rows, merges = self.unaliased_diet, may_merge(DIET, self._rules.aliases_in_use)
-        return rows.where(~merges).union(self.as_diet(rows.where(merges)))
+        return self._unaliased_part(merging=False).union(self.merged_diet)
+
+    @table
+    def merged_diet(self) -> DataFrame:
+        """The part of the `diet` that comes from rows which an alias may change or make equal."""
+        return self.as_diet(self._unaliased_part(merging=True))
+
+    def _unaliased_part(self, merging: bool) -> DataFrame:
+        if self._joins_once:
+            rows, merges = self.ranked_edges.where("in_diet"), F.col("may_merge")
+        else:
+            rows, merges = self.unaliased_diet, may_merge(DIET, self._rules.aliases_in_use)
+        return rows.where(merges if merging else ~merges).select("rank_label", *DIET)
 
     def as_diet(self, rows: DataFrame) -> DataFrame:
         """The distinct diet rows among `rows`, with their spellings unified."""
@@ -300,7 +314,10 @@ class RankTables:
         return single.union(voting.count_votes(self._diet_of_terms(merges)))
 
     def _diet_of_terms(self, chosen: Column) -> DataFrame:
-        """The diet rows, at least those that vote, of the prey terms that are `chosen`."""
+        """The diet rows, at least those that vote, of the `chosen` terms: all that may merge."""
+        if "merged_diet" in self.stored:
+            # An alias leaves its new spelling behind, so the same terms are chosen after it.
+            return self.merged_diet.where(chosen)
         if self._joins_once or "unaliased_diet" in self.stored:
             return self.as_diet(self.unaliased_diet.where(chosen))
         papers = self.candidates.where(chosen).withColumn("rank_id", F.explode("rank_ids"))
@@ -332,7 +349,7 @@ class RankTables:
     @table
     def names_eaten(self) -> DataFrame:
         """The distinct majority names in each predator's diet."""
-        if "diet" in self.stored:
+        if "diet" in self.stored or "merged_diet" in self.stored:
             return voting.names_eaten(voting.ballots(self.diet), self.majority)
         rows = self._study.with_predators(self.candidates)
         return voting.names_eaten(self._aliased(rows, PREDATOR), self.majority)

@@ -30,11 +30,14 @@ from preyweb.sources.tsv import Layout
 
 _INPUTS = ("interaction_export", "taxon_map", "taxon_cache")
 
+# Most of the diet is read off the ranked edges, so only the part that aliases touch is stored.
+_STORED = ("named_ancestors", "ranked_edges", "merged_diet", "names_eaten")
+
 # Each rank has files of its own, which needn't read the rows of the other ranks.
 _SPLIT_BY_RANK = {
     "named_ancestors": ["is_homonym"],
-    "ranked_edges": [],
-    "diet": [],
+    "ranked_edges": ["in_diet", "may_merge"],
+    "merged_diet": [],
     "candidates": [],
     "names_eaten": [],
 }
@@ -144,7 +147,7 @@ class StudyRun:
     @cached_property
     def _study(self) -> DietStudy:
         edges = self._resolved.where("is_studied").drop("is_studied")
-        return DietStudy(edges, self._taxonomy, self._rules, outputs.SHARED_TABLES, _SPLIT_BY_RANK)
+        return DietStudy(edges, self._taxonomy, self._rules, _STORED, _SPLIT_BY_RANK)
 
     def _rows_of(self, output: outputs.Output) -> DataFrame:
         return output.rows(self._study)

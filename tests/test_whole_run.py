@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from preyweb.catalog import JOBS
+from preyweb.operators.aliases import may_merge, unify_spellings
 from preyweb.plans.whole_run import StudyRun, full_run, full_run_resume
 from preyweb.scratch import materialize_split
 from preyweb.session import changed_settings
@@ -156,6 +157,23 @@ def test_the_study_opens_only_the_edges_of_its_own_predators(odd_run):
     assert sorted("is_studied" in text for text in filters) == [False, True]
 
 
+def test_the_diet_is_aliased_once_and_its_other_rows_are_not_copied(odd_run):
+    tables, plans = odd_run
+    filters = folder_filters(plans, "ranked_edges")
+    assert sum("may_merge" in text and "NOT may_merge" not in text for text in filters) == 1
+    (untouched,) = folder_filters([physical_plan(tables["order/apply_aliases"])], "ranked_edges")
+    assert "in_diet" in untouched and "NOT may_merge" in untouched
+
+
+def test_the_same_terms_may_merge_before_and_after_their_aliases(spark):
+    aliases = {"order": (("Veneroida", "Clams"), ("Clams", "Myida")), "class": (("Aves", "Birds"),)}
+    names = [None, "", "cod", "Vener", "Veneroida sp.", "Clams", "Myida", "Aves"]
+    terms = frame(spark, "rank_label, name", [(rank, name) for rank in aliases for name in names])
+    merges = may_merge(["name"], aliases)
+    aliased = unify_spellings(terms.withColumn("before", merges), aliases, ["name"])
+    assert set(rows_of(aliased.select("before", merges))) == {(False, False), (True, True)}
+
+
 @pytest.mark.parametrize("rows", [[], 2 * [("a/b", True, ""), ("01", False, None), (None,) * 3]])
 def test_a_split_table_reads_back_unchanged(spark, rows):
     table = frame(spark, "rank_label, flag boolean, name", rows)
