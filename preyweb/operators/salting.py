compare_releases: hold each side of the diet join only once

Symptom: The tasks that join edges to their prey's ancestors held the most memory, with two hash tables and a sort for each side.
Evidence: On 250,000 records that stage peaked at 105 MB a task in both releases; no other stage passed 68 MB.
Fix: Drop repeated rows within the sort that the join needs anyway, so the stage builds no hash table. Salting of hot prey is unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 4175 -> 3732 s, shuffle 18.16 -> 18.56 GB, spill 2.39 -> 0.00 GB, read 10.80 -> 10.99 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 884 -> 344 MB; at 6 GB of input CPU 21649 -> 18033 s, shuffle 113.95 -> 116.04 GB, spill 16.00 -> 0.00 GB, read 66.38 -> 67.69 GB, longest task 54 -> 40 s, peak JVM execution memory of a task 1812 -> 705 MB; with hot keys, at 1 GB of input CPU 5236 -> 4452 s, shuffle 19.79 -> 20.16 GB, spill 2.61 -> 0.00 GB, read 11.68 -> 11.97 GB, longest task 40 -> 13 s, peak JVM execution memory of a task 1208 -> 428 MB.

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from preyweb.operators.relational import join_on
+from preyweb.operators.relational import first_of_equals, join_on
 from preyweb.scratch import materialize_measured
 from preyweb.session import shuffle_partitions
 
@@ -65,11 +65,11 @@ class SaltedTable:
     def join_distinct(self, right: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The distinct rows of the join of the table's keys and `columns` with `right`.
 
-        Each side loses its repeats in the shuffle that the join needs anyway. The product is then
-        distinct as it stands, and is never shuffled.
+        Each side loses its repeats in the shuffle and the sort that the join needs anyway, so a
+        task holds it just once. The product is then distinct as it stands, and is never shuffled.
         """
         left, right = self._dealt_with(right, columns)
-        return _join_dealt(left.distinct(), right.distinct())
+        return _join_dealt(_sorted_distinct(left), _sorted_distinct(right))
 
     def join_summed(self, right: DataFrame, columns: Sequence[str], count: str) -> DataFrame:
         """Join `right` with one row for the table's keys and `columns`, their `count` summed.
@@ -113,6 +113,12 @@ def _join_slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return join_on(*_salted(left, right), [*keys, "_salt"]).drop("_salt")
 
 
+def _sorted_distinct(dealt: DataFrame) -> DataFrame:
+    """The distinct rows, found by a sort that starts with `_key` and so also serves the join."""
+    is_first = first_of_equals(["_key", *dealt.drop("_key").columns])
+    return dealt.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
 def _join_dealt(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, "_key").select("_key.*", "*").drop("_key", "_salt")
 

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from preyweb.operators.salting import SaltedTable
 from preyweb.plans import republish
 from preyweb.plans.categories import prey_hierarchy
 from preyweb.plans.outputs import HIERARCHY_HEADER, SORTED_LINES
@@ -16,6 +17,7 @@ from tests.support import (
     day,
     frame,
     part_files,
+    physical_plan,
     published_lines,
     rows_of,
     shuffle_keys,
@@ -66,6 +68,22 @@ def test_sorted_lines_are_held_by_one_sort_and_no_hash_table(spark, tmp_path):
     assert re.findall(r"^\(\d+\) (Sort|\w+Aggregate)\b", plans[0], re.MULTILINE) == ["Sort"]
 
 
+def test_a_distinct_join_holds_each_side_in_one_sort_and_no_hash_table(spark):
+    edges = [("krill", f"fish {number}") for number in range(1500)]
+    edges += [(None, "cod"), (None, None), ("", "cod"), ("clam", ""), ("clam", None), ("weed", "")]
+    orders = [("krill", "a"), ("krill", "b"), (None, "c"), ("", None), ("clam", None), ("eel", "d")]
+    table = SaltedTable(frame(spark, "prey, fish", 2 * edges), ["prey"], "edges")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        ranks = frame(spark, "prey, rank_name", 2 * orders)
+        joined = table.join_distinct(ranks, ["fish"])
+        holders = re.findall(r"^\(\d+\) (Sort|\w+Aggregate)\b", physical_plan(joined), re.MULTILINE)
+        assert rows_of(joined) == {
+            (prey, fish, name): 1 for prey, fish in edges for term, name in orders if term == prey
+        }
+        assert not rows_of(table.join_distinct(ranks.limit(0), ["fish"]))
+    assert holders == ["Sort", "Sort"]
+
+
 def test_releases_are_compared_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
     common = [f"prey {number:04}" for number in range(2000)]
     links = {"old": ["", "gone", "gone", *common], "new": [*common, common[-1], "sprat"]}
