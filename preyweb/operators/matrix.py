@@ -21,9 +21,11 @@ def classify(taxa: DataFrame, categories: Sequence[Category]) -> DataFrame:
     return fenced.withColumn("mask", category_mask("_fenced", categories)).drop("_fenced")
 
 
-def taxon_masks(cache: DataFrame, categories: Sequence[Category]) -> DataFrame:
-    """The distinct ids, names and masks of the cache. The long lineages are never shuffled."""
-    return classify(cache, categories).select("taxon_id", "taxon_name", "mask").distinct()
+def taxon_masks(
+    taxa: DataFrame, categories: Sequence[Category], key: Sequence[str] = ("taxon_id", "taxon_name")
+) -> DataFrame:
+    """The distinct pairs of a taxon's `key` and mask. The long lineages are never shuffled."""
+    return classify(taxa, categories).select(*key, "mask").distinct()
 
 
 def with_species(edges: DataFrame, rules: StudyRules) -> DataFrame:

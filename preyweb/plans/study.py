@@ -178,6 +178,8 @@ class RankTables:
     @table
     def ancestors(self) -> DataFrame:
         """Every prey taxon at every rank, with nulls where it lacks an ancestor there."""
+        if "prey_taxa" in self.stored:
+            return ancestors_at(self._study.prey_taxa, self._rules.ranks)
         return self._study.describe_prey(ancestors_at(self._study.taxa_eaten, self._rules.ranks))
 
     @table
@@ -386,6 +388,9 @@ class CategoryTables:
     def prey_masks(self) -> DataFrame:
         """Every prey term with the id, name and category `mask` of each of its taxa."""
         study = self._study
+        if "prey_taxa" in self.stored:
+            link = [*PREY, "resolved_id", "resolved_name"]
+            return matrix.taxon_masks(study.prey_taxa, study.rules.categories, link)
         return study.describe_prey(matrix.taxon_masks(study.taxonomy.cache, study.rules.categories))
 
     @table

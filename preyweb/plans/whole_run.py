@@ -31,7 +31,7 @@ from preyweb.sources.tsv import Layout
 _INPUTS = ("interaction_export", "taxon_map", "taxon_cache")
 
 # Most of the diet is read off the ranked edges, so only the part that aliases touch is stored.
-_STORED = ("named_ancestors", "ranked_edges", "merged_diet", "names_eaten")
+_STORED = ("prey_taxa", "named_ancestors", "ranked_edges", "merged_diet", "names_eaten")
 
 # Each rank has files of its own, which needn't read the rows of the other ranks.
 _SPLIT_BY_RANK = {

@@ -165,6 +165,11 @@ def test_the_diet_is_aliased_once_and_its_other_rows_are_not_copied(odd_run):
     assert "in_diet" in untouched and "NOT may_merge" in untouched
 
 
+def test_the_cache_is_read_once_each_for_links_predators_and_prey(odd_run):
+    _, plans = odd_run
+    assert len(folder_filters(plans, "taxon_cache")) == 3
+
+
 def test_the_same_terms_may_merge_before_and_after_their_aliases(spark):
     aliases = {"order": (("Veneroida", "Clams"), ("Clams", "Myida")), "class": (("Aves", "Birds"),)}
     names = [None, "", "cod", "Vener", "Veneroida sp.", "Clams", "Myida", "Aves"]
